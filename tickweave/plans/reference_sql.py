@@ -1,0 +1,113 @@
+"""DuckDB SQL that states what the published queries return.
+
+These are independent restatements of the query semantics, run by the tests
+over the same landing tables (registered as views under their table names) to
+check the Spark plans. Each constant is named for what it computes. Shared
+steps are common table expressions that later statements build on.
+"""
+
+from __future__ import annotations
+
+# Price lines with their venue conventions, a parsed date and a parsed price.
+# Date patterns are matched in full with a regex (MM and dd two digits, M and d
+# one or two, yyyy four) and then read with strptime as a real calendar day.
+PRICE_LINES_PARSED_CTE = r"""
+located AS (
+  SELECT p.file_id, p.line_no, p.asset, f.venue, f.landed_at,
+         trim(p.date) AS dt, p.price AS pt,
+         v.date_format, v.thousands_sep, v.decimal_mark, v.weekend_trading
+  FROM price_lines p
+  JOIN feed_files f ON f.file_id = p.file_id
+  LEFT JOIN venues v ON v.venue = f.venue
+),
+dated AS (
+  SELECT *,
+    coalesce(
+      CASE date_format
+        WHEN 'MM/dd/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%m/%d/%Y') AS DATE) END
+        WHEN 'M/d/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                             THEN CAST(try_strptime(dt, '%m/%d/%Y') AS DATE) END
+        WHEN 'dd.MM.yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%d.%m.%Y') AS DATE) END
+        WHEN 'dd/MM/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%d/%m/%Y') AS DATE) END
+        WHEN 'yyyy-MM-dd' THEN CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                               THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END
+      END,
+      CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END) AS date,
+    CASE WHEN decimal_mark <> '.'
+         THEN replace(CASE WHEN thousands_sep <> '' THEN replace(trim(pt), thousands_sep, '')
+                           ELSE trim(pt) END, decimal_mark, '.')
+         ELSE CASE WHEN thousands_sep <> '' THEN replace(trim(pt), thousands_sep, '')
+                   ELSE trim(pt) END END AS num_text
+  FROM located
+),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(num_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(num_text AS FLOAT))
+         THEN CAST(TRY_CAST(num_text AS FLOAT) AS DOUBLE) END AS num
+  FROM dated
+),
+typed AS (
+  SELECT *, CASE WHEN num = -1 THEN NULL ELSE num END AS price
+  FROM parsed
+)"""
+
+SILVER_PRICES_CTE = PRICE_LINES_PARSED_CTE + r""",
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, venue, date
+                               ORDER BY landed_at DESC, file_id DESC, line_no DESC) AS rn
+  FROM typed WHERE date IS NOT NULL
+),
+unfilled AS (
+  SELECT asset, venue, date, price, weekend_trading FROM ranked WHERE rn = 1
+),
+silver AS (
+  SELECT asset, venue, date,
+         coalesce(price, avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                                          ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS price
+  FROM unfilled
+)"""
+
+SILVER_INTEREST_CTE = r"""
+ilocated AS (
+  SELECT i.file_id, i.line_no, i.asset, f.landed_at, trim(i.week) AS wt, trim(i.value) AS vt
+  FROM interest_lines i JOIN feed_files f ON f.file_id = i.file_id
+),
+ityped AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(wt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(wt, '%Y-%m-%d') AS DATE) END AS week,
+    CASE WHEN regexp_full_match(vt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(vt AS DOUBLE)) AS INTEGER) END AS interest
+  FROM ilocated
+),
+iranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, week
+                               ORDER BY landed_at DESC, file_id DESC, line_no DESC) AS rn
+  FROM ityped WHERE week IS NOT NULL AND interest IS NOT NULL
+),
+silver_interest AS (
+  SELECT asset, week, interest FROM iranked WHERE rn = 1
+)"""
+
+GOLD_CTE = "WITH " + SILVER_PRICES_CTE + "," + SILVER_INTEREST_CTE + r""",
+smoothed AS (
+  SELECT asset, venue, date, price,
+         avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                          ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS price_ma
+  FROM silver
+),
+gold AS (
+  SELECT s.asset, s.venue, s.date, s.price_ma, i.interest
+  FROM smoothed s JOIN silver_interest i ON i.asset = s.asset AND i.week = s.date
+)"""
+
+SILVER_PRICES_SQL = "WITH " + SILVER_PRICES_CTE + "\nSELECT asset, venue, date, price FROM silver"
+
+SILVER_INTEREST_SQL = "WITH " + SILVER_INTEREST_CTE + "\nSELECT asset, week, interest FROM silver_interest"
+
+GOLD_PRICE_INTEREST_SQL = GOLD_CTE + "\nSELECT asset, venue, date, price_ma, interest FROM gold"
