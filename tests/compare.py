@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -20,19 +21,27 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    """A comparable plain value: None for NULL/NaN/NaT, ISO text for dates and times."""
     if value is None:
         return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value
-    if hasattr(value, "isoformat") and not isinstance(value, str):
-        return str(pd.Timestamp(value).date()) if len(str(value)) <= 10 or str(value).endswith("00:00:00") else str(pd.Timestamp(value))
     try:
         if pd.isna(value):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(value, float):
+        return value
+    if isinstance(value, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(value)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        if ts == ts.normalize():
+            return ts.date().isoformat()
+        return ts.isoformat(sep=" ")
+    if isinstance(value, datetime.date):
+        return value.isoformat()
+    if hasattr(value, "item"):
+        return value.item()
     return value
 
 

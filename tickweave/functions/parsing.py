@@ -142,3 +142,11 @@ def interest_value(text: Column) -> Column:
     trimmed = F.trim(text)
     as_double = F.when(trimmed.rlike(NUMBER_REGEX), trimmed.try_cast("double"))
     return as_double.try_cast("int")
+
+
+def interest_text_invalid(text: Column) -> Column:
+    """True when an interest text is NULL, '<1' or not a number.
+
+    A number too large for an int also cannot become an interest value.
+    """
+    return interest_value(text).isNull()

@@ -4,19 +4,26 @@ Each function reads the landing tables under ``root`` and returns a lazy
 DataFrame. Stages that publish a layer write it under a fresh folder of the
 session's shared root (see ``tickweave.session``) and return it read back, so
 the result reflects what was stored and the lineage is cut at the layer.
+Queries that only report build their plan from the landing tables directly;
+Catalyst fuses the silver stages into them, so nothing is written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweave.plans import analytics
 from tickweave.plans import gold as gold_plans
+from tickweave.plans import quality
+from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.session import run_folder
 from tickweave.sinks.parquet import write_layer
 from tickweave.sources.landing import Landing
 
 
+# ---------------------------------------------------------------- layers
+
 def silver_prices(spark: SparkSession, root: str, out: str | None = None,
                   mode: str = "errorifexists") -> DataFrame:
     """Write the silver price layer and return it."""
@@ -43,3 +50,229 @@ def gold_price_interest(spark: SparkSession, root: str, out: str | None = None,
     interest = silver_interest(spark, root)
     path = out or run_folder(spark, "gold")
     return write_layer(gold_plans.gold_from_silver(prices, interest), path, mode)
+
+
+def gold_nearest_week(spark: SparkSession, root: str, out: str | None = None,
+                      mode: str = "errorifexists", tolerance_days: int = 3) -> DataFrame:
+    """Write the prose variant of gold: ten-calendar-day mean, nearest week."""
+    landing = Landing(spark, root)
+    gold = gold_plans.gold_nearest_week(silver_plans.silver_prices(landing),
+                                        silver_plans.silver_interest(landing),
+                                        tolerance_days=tolerance_days)
+    return write_layer(gold, out or run_folder(spark, "gold-nearest-week"), mode)
+
+
+def price_quarantine(spark: SparkSession, root: str, out: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Write quarantined price lines with their raw text; return their keys and reasons."""
+    landing = Landing(spark, root)
+    stored = write_layer(quality.price_quarantine(landing),
+                         out or run_folder(spark, "price-quarantine"), mode)
+    return stored.select(*quality.QUARANTINE_COLUMNS)
+
+
+def interest_quarantine(spark: SparkSession, root: str, out: str | None = None,
+                        mode: str = "errorifexists") -> DataFrame:
+    """Write quarantined interest lines with their raw text; return keys and reasons."""
+    landing = Landing(spark, root)
+    stored = write_layer(quality.interest_quarantine(landing),
+                         out or run_folder(spark, "interest-quarantine"), mode)
+    return stored.select(*quality.QUARANTINE_COLUMNS)
+
+
+# ---------------------------------------------------------------- plans without a layer
+
+def _gold(landing: Landing) -> DataFrame:
+    return gold_plans.gold_from_silver(silver_plans.silver_prices(landing),
+                                       silver_plans.silver_interest(landing))
+
+
+def join_nearest_week(spark: SparkSession, root: str, tolerance_days: int = 3) -> DataFrame:
+    """Each silver price with the interest of the nearest week within the tolerance."""
+    landing = Landing(spark, root)
+    return gold_plans.prices_nearest_week(silver_plans.silver_prices(landing),
+                                          silver_plans.silver_interest(landing),
+                                          tolerance_days)
+
+
+def weekly_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Sunday-started weekly mean and count of silver prices."""
+    return series_plans.weekly_resample(Landing(spark, root))
+
+
+def monthly_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-month mean and count of silver prices."""
+    return series_plans.monthly_resample(Landing(spark, root))
+
+
+def weekly_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    """First, high, low and last silver price per week."""
+    return series_plans.weekly_ohlc_prices(Landing(spark, root))
+
+
+def moving_avg_days(spark: SparkSession, root: str, days: int = 10) -> DataFrame:
+    """Silver prices with their ten-calendar-day mean."""
+    return series_plans.moving_avg_calendar_days(Landing(spark, root), days)
+
+
+def smoothed_prices(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Silver prices with their trailing ``n``-row mean."""
+    return series_plans.smoothed_prices(Landing(spark, root), n)
+
+
+def gold_weekly_resampled(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean prices matched to the interest of the same week."""
+    landing = Landing(spark, root)
+    return gold_plans.gold_weekly_resampled(silver_plans.silver_prices(landing),
+                                            silver_plans.silver_interest(landing))
+
+
+def densify_daily_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Silver prices on every trading day of each series' span."""
+    return series_plans.densify_daily_calendar(Landing(spark, root))
+
+
+def impute_calendar_days(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbour-mean fill after absent trading days are made explicit."""
+    return series_plans.impute_calendar_days(Landing(spark, root))
+
+
+def iterative_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbour-mean fill repeated until nothing more can be filled."""
+    return series_plans.iterative_gap_fill(Landing(spark, root))
+
+
+def silver_prices_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Silver prices from the files landed by ``as_of`` (default: now)."""
+    import datetime as _dt
+    moment = as_of if as_of is not None else _dt.datetime.now(_dt.timezone.utc).replace(
+        tzinfo=None)
+    return silver_plans.silver_prices_as_of(Landing(spark, root), moment)
+
+
+# ---------------------------------------------------------------- quality reports
+
+def price_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per price file: kept, superseded, missing and rejected line counts."""
+    return quality.price_validation_report(Landing(spark, root))
+
+
+def interest_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per interest file: kept, superseded and rejected line counts."""
+    return quality.interest_validation_report(Landing(spark, root))
+
+
+def series_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per price series: span, absent days, missing and unfilled prices."""
+    return quality.series_coverage(Landing(spark, root))
+
+
+def price_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading days each price series lacks."""
+    return quality.price_calendar_gaps(Landing(spark, root))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Series days delivered with different prices."""
+    return quality.price_revisions(Landing(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per price file: lines older than what earlier files had reached."""
+    return quality.late_arrivals(Landing(spark, root))
+
+
+def repeated_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price lines repeated verbatim within a series."""
+    return quality.repeated_price_lines(Landing(spark, root))
+
+
+def gold_unmatched_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Interest weeks inside a price series' span that gold's exact match drops."""
+    return quality.gold_unmatched_weeks(Landing(spark, root))
+
+
+def price_format_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per price file and known date pattern: how many date texts parse."""
+    return quality.price_format_profile(Landing(spark, root))
+
+
+def asset_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Asset codes compared across the asset list, the manifest and the lines."""
+    return quality.asset_reference_check(Landing(spark, root))
+
+
+# ---------------------------------------------------------------- analytics
+
+def price_interest_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: correlation of smoothed price with search interest."""
+    return analytics.price_interest_correlation(_gold(Landing(spark, root)))
+
+
+def lagged_interest_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per series and lag of -4 to 4 weeks: correlation with shifted interest."""
+    landing = Landing(spark, root)
+    return analytics.lagged_interest_correlation(_gold(landing),
+                                                 silver_plans.silver_interest(landing))
+
+
+def interest_peak_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset: the weeks of highest search interest."""
+    return analytics.interest_peak_weeks(silver_plans.silver_interest(Landing(spark, root)))
+
+
+def interest_yearly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and year: search-interest summary."""
+    return analytics.interest_yearly_profile(silver_plans.silver_interest(Landing(spark, root)))
+
+
+def gold_rollup_asset_year(spark: SparkSession, root: str) -> DataFrame:
+    """Gold per series and year, per series and overall."""
+    return analytics.gold_rollup_asset_year(_gold(Landing(spark, root)))
+
+
+def gold_week_over_week(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows with the change since the series' previous gold row."""
+    return analytics.gold_week_over_week(_gold(Landing(spark, root)))
+
+
+def venue_consensus_price(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day: cross-venue median, range and spread."""
+    return analytics.venue_consensus_price(silver_plans.silver_prices(Landing(spark, root)))
+
+
+def price_spike_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Silver prices far from the median of their neighbouring rows."""
+    return analytics.price_spike_outliers(silver_plans.silver_prices(Landing(spark, root)))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: approximate 5th, 50th and 95th price percentiles."""
+    return analytics.approx_price_quantiles(silver_plans.silver_prices(Landing(spark, root)))
+
+
+def approx_distinct_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset: estimated number of distinct days with a silver price row."""
+    return analytics.approx_distinct_days(silver_plans.silver_prices(Landing(spark, root)))
+
+
+def approx_interest_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset: approximate interest quartiles."""
+    return analytics.approx_interest_quantiles(silver_plans.silver_interest(Landing(spark, root)))
+
+
+def audit_sample_prices(spark: SparkSession, root: str, fraction: float = 0.01,
+                        seed: int = 17) -> DataFrame:
+    """A repeatable one-percent sample of silver price rows."""
+    return analytics.audit_sample_prices(silver_plans.silver_prices(Landing(spark, root)),
+                                         fraction, seed)
+
+
+def price_interest_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: least-squares line of interest on smoothed price."""
+    return analytics.price_interest_regression(_gold(Landing(spark, root)))
+
+
+def cross_asset_daily_panel(spark: SparkSession, root: str) -> DataFrame:
+    """All price series side by side, one column per series."""
+    return analytics.cross_asset_daily_panel(silver_plans.silver_prices(Landing(spark, root)))

@@ -111,3 +111,451 @@ SILVER_PRICES_SQL = "WITH " + SILVER_PRICES_CTE + "\nSELECT asset, venue, date,
 SILVER_INTEREST_SQL = "WITH " + SILVER_INTEREST_CTE + "\nSELECT asset, week, interest FROM silver_interest"
 
 GOLD_PRICE_INTEREST_SQL = GOLD_CTE + "\nSELECT asset, venue, date, price_ma, interest FROM gold"
+
+# ---------------------------------------------------------------------------
+# Line classification with every line kept (unknown files included).
+
+PRICE_LINES_CLASSIFIED_CTE = r"""
+all_located AS (
+  SELECT p.file_id, p.line_no, p.asset, p.date AS date_text, p.price AS price_text,
+         f.file_id IS NOT NULL AS known, f.venue, f.landed_at,
+         trim(p.date) AS dt, p.price AS pt,
+         v.date_format, v.thousands_sep, v.decimal_mark, v.weekend_trading
+  FROM price_lines p
+  LEFT JOIN feed_files f ON f.file_id = p.file_id
+  LEFT JOIN venues v ON v.venue = f.venue
+),
+all_dated AS (
+  SELECT *,
+    coalesce(
+      CASE date_format
+        WHEN 'MM/dd/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%m/%d/%Y') AS DATE) END
+        WHEN 'M/d/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                             THEN CAST(try_strptime(dt, '%m/%d/%Y') AS DATE) END
+        WHEN 'dd.MM.yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%d.%m.%Y') AS DATE) END
+        WHEN 'dd/MM/yyyy' THEN CASE WHEN regexp_full_match(dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                               THEN CAST(try_strptime(dt, '%d/%m/%Y') AS DATE) END
+        WHEN 'yyyy-MM-dd' THEN CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                               THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END
+      END,
+      CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END) AS date,
+    CASE WHEN decimal_mark <> '.'
+         THEN replace(CASE WHEN thousands_sep <> '' THEN replace(trim(pt), thousands_sep, '')
+                           ELSE trim(pt) END, decimal_mark, '.')
+         ELSE CASE WHEN thousands_sep <> '' THEN replace(trim(pt), thousands_sep, '')
+                   ELSE trim(pt) END END AS num_text
+  FROM all_located
+),
+all_parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(num_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(num_text AS FLOAT))
+         THEN CAST(TRY_CAST(num_text AS FLOAT) AS DOUBLE) END AS num
+  FROM all_dated
+),
+classified AS (
+  SELECT *, CASE WHEN num = -1 THEN NULL ELSE num END AS price,
+    CASE WHEN NOT known THEN 'unknown_file'
+         WHEN date IS NULL THEN 'bad_date'
+         WHEN pt IS NOT NULL AND trim(pt) <> '-1' AND num IS NULL THEN 'bad_price'
+    END AS reason
+  FROM all_parsed
+)"""
+
+INTEREST_LINES_CLASSIFIED_CTE = r"""
+i_all AS (
+  SELECT i.file_id, i.line_no, i.asset, f.file_id IS NOT NULL AS known, f.landed_at,
+         trim(i.week) AS wt, trim(i.value) AS vt
+  FROM interest_lines i LEFT JOIN feed_files f ON f.file_id = i.file_id
+),
+i_typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(wt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(wt, '%Y-%m-%d') AS DATE) END AS week,
+    CASE WHEN regexp_full_match(vt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trunc(TRY_CAST(vt AS DOUBLE)) AS INTEGER) END AS interest
+  FROM i_all
+),
+i_classified AS (
+  SELECT *, CASE WHEN NOT known THEN 'unknown_file'
+                 WHEN week IS NULL THEN 'bad_week'
+                 WHEN interest IS NULL THEN 'bad_value' END AS reason
+  FROM i_typed
+)"""
+
+PRICE_QUARANTINE_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r"""
+SELECT DISTINCT file_id, line_no, asset, reason FROM classified WHERE reason IS NOT NULL"""
+
+INTEREST_QUARANTINE_SQL = "WITH " + INTEREST_LINES_CLASSIFIED_CTE + r"""
+SELECT DISTINCT file_id, line_no, asset, reason FROM i_classified WHERE reason IS NOT NULL"""
+
+PRICE_VALIDATION_REPORT_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r""",
+ranked_all AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, venue, date
+                               ORDER BY landed_at DESC, file_id DESC, line_no DESC) AS rn
+  FROM classified WHERE known AND date IS NOT NULL
+),
+per_file AS (
+  SELECT file_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE date IS NULL) AS n_bad_date,
+         count(*) FILTER (WHERE reason = 'bad_price') AS n_bad_price,
+         count(*) FILTER (WHERE date IS NOT NULL AND (pt IS NULL OR trim(pt) = '-1')) AS n_missing_price
+  FROM classified WHERE known GROUP BY file_id
+),
+kept AS (
+  SELECT file_id, count(*) FILTER (WHERE rn = 1) AS n_kept,
+         count(*) FILTER (WHERE rn > 1) AS n_superseded
+  FROM ranked_all GROUP BY file_id
+)
+SELECT f.file_id, f.asset, f.venue,
+       coalesce(p.n_lines, 0) AS n_lines, coalesce(p.n_bad_date, 0) AS n_bad_date,
+       coalesce(p.n_bad_price, 0) AS n_bad_price, coalesce(p.n_missing_price, 0) AS n_missing_price,
+       coalesce(k.n_kept, 0) AS n_kept, coalesce(k.n_superseded, 0) AS n_superseded
+FROM feed_files f LEFT JOIN per_file p USING (file_id) LEFT JOIN kept k USING (file_id)
+WHERE f.feed = 'price'"""
+
+INTEREST_VALIDATION_REPORT_SQL = "WITH " + INTEREST_LINES_CLASSIFIED_CTE + r""",
+i_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, week
+                               ORDER BY landed_at DESC, file_id DESC, line_no DESC) AS rn
+  FROM i_classified WHERE reason IS NULL
+),
+per_file AS (
+  SELECT file_id, count(*) AS n_lines,
+         count(*) FILTER (WHERE reason = 'bad_week') AS n_bad_week,
+         count(*) FILTER (WHERE reason = 'bad_value') AS n_bad_value
+  FROM i_classified WHERE known GROUP BY file_id
+),
+kept AS (
+  SELECT file_id, count(*) FILTER (WHERE rn = 1) AS n_kept,
+         count(*) FILTER (WHERE rn > 1) AS n_superseded
+  FROM i_ranked GROUP BY file_id
+)
+SELECT f.file_id, f.asset, coalesce(p.n_lines, 0) AS n_lines,
+       coalesce(p.n_bad_week, 0) AS n_bad_week, coalesce(p.n_bad_value, 0) AS n_bad_value,
+       coalesce(k.n_kept, 0) AS n_kept, coalesce(k.n_superseded, 0) AS n_superseded
+FROM feed_files f LEFT JOIN per_file p USING (file_id) LEFT JOIN kept k USING (file_id)
+WHERE f.feed = 'interest'"""
+
+# Silver prices with the venue's weekend flag, shared by the calendar queries.
+SILVER_WITH_VENUE_CTE = "WITH " + SILVER_PRICES_CTE + r""",
+sv AS (
+  SELECT s.asset, s.venue, s.date, s.price, u.price AS price_raw, v.weekend_trading
+  FROM silver s
+  JOIN unfilled u ON u.asset = s.asset AND u.venue IS NOT DISTINCT FROM s.venue AND u.date = s.date
+  LEFT JOIN venues v ON v.venue = s.venue
+),
+spans AS (
+  SELECT asset, venue, any_value(weekend_trading) AS weekend_trading,
+         min(date) AS first_date, max(date) AS last_date
+  FROM sv GROUP BY asset, venue
+),
+cal AS (
+  SELECT sp.asset, sp.venue, CAST(d.d AS DATE) AS date, sp.weekend_trading
+  FROM spans sp, LATERAL (SELECT unnest(generate_series(sp.first_date, sp.last_date,
+                                                        INTERVAL 1 DAY)) AS d) d
+),
+expected AS (
+  SELECT * FROM cal WHERE weekend_trading OR isodow(date) <= 5
+)"""
+
+SERIES_COVERAGE_SQL = SILVER_WITH_VENUE_CTE + r""",
+exp_counts AS (
+  SELECT e.asset, e.venue, count(*) AS n_expected,
+         count(*) FILTER (WHERE s.date IS NULL) AS n_absent
+  FROM expected e LEFT JOIN sv s
+    ON s.asset = e.asset AND s.venue IS NOT DISTINCT FROM e.venue AND s.date = e.date
+  GROUP BY e.asset, e.venue
+)
+SELECT sp.asset, sp.venue, sp.first_date, sp.last_date,
+       (SELECT count(*) FROM sv WHERE sv.asset = sp.asset AND sv.venue IS NOT DISTINCT FROM sp.venue) AS n_rows,
+       coalesce(ec.n_expected, 0) AS n_expected, coalesce(ec.n_absent, 0) AS n_absent,
+       (SELECT count(*) FROM sv WHERE sv.asset = sp.asset AND sv.venue IS NOT DISTINCT FROM sp.venue
+          AND sv.price_raw IS NULL) AS n_missing,
+       (SELECT count(*) FROM sv WHERE sv.asset = sp.asset AND sv.venue IS NOT DISTINCT FROM sp.venue
+          AND sv.price IS NULL) AS n_unfilled
+FROM spans sp LEFT JOIN exp_counts ec ON ec.asset = sp.asset AND ec.venue IS NOT DISTINCT FROM sp.venue"""
+
+PRICE_CALENDAR_GAPS_SQL = SILVER_WITH_VENUE_CTE + r""",
+marked AS (
+  SELECT e.asset, e.venue, e.date, s.date IS NULL AS missing,
+         row_number() OVER (PARTITION BY e.asset, e.venue ORDER BY e.date) AS pos
+  FROM expected e LEFT JOIN sv s
+    ON s.asset = e.asset AND s.venue IS NOT DISTINCT FROM e.venue AND s.date = e.date
+),
+islands AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY asset, venue ORDER BY date) AS grp
+  FROM marked WHERE missing
+)
+SELECT asset, venue, min(date) AS gap_start, max(date) AS gap_end, CAST(count(*) AS INTEGER) AS n_days
+FROM islands GROUP BY asset, venue, grp"""
+
+DENSIFY_DAILY_CALENDAR_SQL = SILVER_WITH_VENUE_CTE + r"""
+SELECT coalesce(e.asset, s.asset) AS asset, coalesce(e.venue, s.venue) AS venue,
+       coalesce(e.date, s.date) AS date, s.date IS NOT NULL AS present, s.price
+FROM expected e FULL OUTER JOIN sv s
+  ON s.asset = e.asset AND s.venue IS NOT DISTINCT FROM e.venue AND s.date = e.date"""
+
+IMPUTE_CALENDAR_DAYS_SQL = SILVER_WITH_VENUE_CTE + r""",
+dense AS (
+  SELECT coalesce(e.asset, s.asset) AS asset, coalesce(e.venue, s.venue) AS venue,
+         coalesce(e.date, s.date) AS date, s.date IS NOT NULL AS present, s.price_raw AS price
+  FROM expected e FULL OUTER JOIN sv s
+    ON s.asset = e.asset AND s.venue IS NOT DISTINCT FROM e.venue AND s.date = e.date
+)
+SELECT asset, venue, date, present,
+       coalesce(price, avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                                        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS price
+FROM dense"""
+
+PRICE_REVISIONS_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r""",
+valid AS (SELECT * FROM classified WHERE known AND date IS NOT NULL)
+SELECT asset, venue, date, count(*) AS n_lines,
+       count(DISTINCT price) + max(CASE WHEN price IS NULL THEN 1 ELSE 0 END) AS n_values,
+       arg_min_null(price, (landed_at, file_id, line_no)) AS first_price,
+       arg_max_null(price, (landed_at, file_id, line_no)) AS last_price
+FROM valid GROUP BY asset, venue, date
+HAVING count(DISTINCT price) + max(CASE WHEN price IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+LATE_ARRIVALS_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r""",
+valid AS (SELECT * FROM classified WHERE known AND date IS NOT NULL),
+files AS (
+  SELECT DISTINCT file_id, asset, venue, landed_at FROM valid
+),
+water AS (
+  SELECT f.file_id, f.asset, f.venue,
+         (SELECT max(v.date) FROM valid v
+           WHERE v.asset = f.asset AND v.venue IS NOT DISTINCT FROM f.venue
+             AND v.landed_at < f.landed_at) AS high_water
+  FROM files f
+)
+SELECT v.file_id, v.asset, v.venue, any_value(v.landed_at) AS landed_at, count(*) AS n_valid,
+       count(*) FILTER (WHERE v.date < w.high_water) AS n_late, any_value(w.high_water) AS high_water
+FROM valid v JOIN water w ON w.file_id = v.file_id AND w.asset = v.asset
+  AND w.venue IS NOT DISTINCT FROM v.venue
+GROUP BY v.file_id, v.asset, v.venue"""
+
+REPEATED_PRICE_LINES_SQL = r"""
+SELECT p.asset, f.venue, p.date AS date_text, p.price AS price_text,
+       count(*) AS n_copies, count(DISTINCT p.file_id) AS n_files
+FROM price_lines p JOIN feed_files f ON f.file_id = p.file_id
+GROUP BY p.asset, f.venue, p.date, p.price
+HAVING count(*) >= 2"""
+
+GOLD_UNMATCHED_WEEKS_SQL = SILVER_WITH_VENUE_CTE + "," + SILVER_INTEREST_CTE + r"""
+SELECT sp.asset, sp.venue, i.week, i.interest,
+       CASE WHEN sp.weekend_trading = false THEN 'closed_weekends' ELSE 'absent_day' END AS cause
+FROM spans sp JOIN silver_interest i
+  ON i.asset = sp.asset AND i.week BETWEEN sp.first_date AND sp.last_date
+WHERE NOT EXISTS (SELECT 1 FROM sv WHERE sv.asset = sp.asset
+                  AND sv.venue IS NOT DISTINCT FROM sp.venue AND sv.date = i.week)"""
+
+PRICE_FORMAT_PROFILE_SQL = r"""
+WITH lines AS (
+  SELECT p.file_id, f.venue, trim(p.date) AS dt, p.date IS NOT NULL AS has_date
+  FROM price_lines p JOIN feed_files f ON f.file_id = p.file_id WHERE f.feed = 'price'
+),
+patterns AS (
+  SELECT DISTINCT date_format FROM venues
+),
+checked AS (
+  SELECT l.file_id, l.venue, l.has_date, p.date_format,
+    CASE p.date_format
+      WHEN 'MM/dd/yyyy' THEN regexp_full_match(l.dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                             AND try_strptime(l.dt, '%m/%d/%Y') IS NOT NULL
+      WHEN 'M/d/yyyy' THEN regexp_full_match(l.dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                           AND try_strptime(l.dt, '%m/%d/%Y') IS NOT NULL
+      WHEN 'dd.MM.yyyy' THEN regexp_full_match(l.dt, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}')
+                             AND try_strptime(l.dt, '%d.%m.%Y') IS NOT NULL
+      WHEN 'dd/MM/yyyy' THEN regexp_full_match(l.dt, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                             AND try_strptime(l.dt, '%d/%m/%Y') IS NOT NULL
+      WHEN 'yyyy-MM-dd' THEN regexp_full_match(l.dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                             AND try_strptime(l.dt, '%Y-%m-%d') IS NOT NULL
+    END AS ok
+  FROM lines l CROSS JOIN patterns p
+)
+SELECT c.file_id, c.venue, c.date_format,
+       coalesce(c.date_format = any_value(v.date_format), false) AS is_venue_format,
+       count(*) FILTER (WHERE c.has_date) AS n_lines,
+       count(*) FILTER (WHERE c.ok) AS n_parsed
+FROM checked c LEFT JOIN venues v ON v.venue = c.venue
+GROUP BY c.file_id, c.venue, c.date_format"""
+
+ASSET_REFERENCE_CHECK_SQL = r"""
+WITH codes AS (
+  SELECT asset FROM assets UNION SELECT asset FROM feed_files
+  UNION SELECT asset FROM price_lines UNION SELECT asset FROM interest_lines
+),
+all_lines AS (
+  SELECT file_id, asset, 'price' AS kind FROM price_lines
+  UNION ALL SELECT file_id, asset, 'interest' FROM interest_lines
+)
+SELECT c.asset,
+       EXISTS (SELECT 1 FROM assets a WHERE a.asset = c.asset) AS in_assets,
+       (SELECT count(*) FROM feed_files f WHERE f.asset = c.asset AND f.feed = 'price') AS n_price_files,
+       (SELECT count(*) FROM feed_files f WHERE f.asset = c.asset AND f.feed = 'interest') AS n_interest_files,
+       (SELECT count(*) FROM price_lines p WHERE p.asset = c.asset) AS n_price_lines,
+       (SELECT count(*) FROM interest_lines i WHERE i.asset = c.asset) AS n_interest_lines,
+       (SELECT count(*) FROM all_lines l JOIN feed_files f ON f.file_id = l.file_id
+         WHERE l.asset = c.asset AND f.asset <> l.asset) AS n_mismatched_lines
+FROM codes c"""
+
+SMOOTHED_PRICES_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, venue, date, price,
+       avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                        ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS price_ma
+FROM silver"""
+
+MOVING_AVG_DAYS_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, venue, date, price,
+       avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                        RANGE BETWEEN INTERVAL 9 DAYS PRECEDING AND CURRENT ROW) AS price_ma_days
+FROM silver"""
+
+WEEKLY_RESAMPLE_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, venue, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week,
+       avg(price) AS price_avg, count(price) AS n_obs
+FROM silver GROUP BY ALL"""
+
+MONTHLY_RESAMPLE_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, venue, CAST(date_trunc('month', date) AS DATE) AS month,
+       avg(price) AS price_avg, count(price) AS n_obs
+FROM silver GROUP BY ALL"""
+
+WEEKLY_OHLC_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, venue, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week,
+       arg_min(price, date) FILTER (WHERE price IS NOT NULL) AS first_price,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, date) FILTER (WHERE price IS NOT NULL) AS last_price,
+       count(*) AS n_days
+FROM silver GROUP BY ALL"""
+
+JOIN_NEAREST_WEEK_SQL = "WITH " + SILVER_PRICES_CTE + "," + SILVER_INTEREST_CTE + r""",
+cand AS (
+  SELECT s.asset, s.venue, s.date, s.price, i.week, i.interest,
+         row_number() OVER (PARTITION BY s.asset, s.venue, s.date
+                            ORDER BY abs(s.date - i.week), i.week) AS rn
+  FROM silver s JOIN silver_interest i
+    ON i.asset = s.asset AND abs(s.date - i.week) <= 3
+)
+SELECT asset, venue, date, price, week, interest FROM cand WHERE rn = 1"""
+
+GOLD_NEAREST_WEEK_SQL = "WITH " + SILVER_PRICES_CTE + "," + SILVER_INTEREST_CTE + r""",
+ma AS (
+  SELECT asset, venue, date,
+         avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                          RANGE BETWEEN INTERVAL 9 DAYS PRECEDING AND CURRENT ROW) AS price_ma
+  FROM silver
+),
+cand AS (
+  SELECT m.asset, m.venue, m.date, m.price_ma, i.week, i.interest,
+         row_number() OVER (PARTITION BY m.asset, m.venue, m.date
+                            ORDER BY abs(m.date - i.week), i.week) AS rn
+  FROM ma m JOIN silver_interest i ON i.asset = m.asset AND abs(m.date - i.week) <= 3
+)
+SELECT asset, venue, date, price_ma, week, interest FROM cand WHERE rn = 1"""
+
+GOLD_WEEKLY_RESAMPLED_SQL = "WITH " + SILVER_PRICES_CTE + "," + SILVER_INTEREST_CTE + r""",
+wk AS (
+  SELECT asset, venue, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week,
+         avg(price) AS price_avg, count(price) AS n_obs
+  FROM silver GROUP BY ALL
+)
+SELECT w.asset, w.venue, w.week, w.price_avg, w.n_obs, i.interest
+FROM wk w JOIN silver_interest i ON i.asset = w.asset AND i.week = w.week"""
+
+PRICE_INTEREST_CORRELATION_SQL = GOLD_CTE + r"""
+SELECT asset, venue, count(price_ma) AS n_pairs,
+       CASE WHEN count(price_ma) >= 3 AND var_pop(price_ma) > 0
+                 AND var_pop(interest) FILTER (WHERE price_ma IS NOT NULL) > 0
+            THEN corr(price_ma, interest) END AS r
+FROM gold GROUP BY asset, venue"""
+
+LAGGED_INTEREST_CORRELATION_SQL = GOLD_CTE + r""",
+series AS (SELECT DISTINCT asset, venue FROM gold),
+lags AS (SELECT unnest(range(-4, 5)) AS lag_weeks),
+pairs AS (
+  SELECT g.asset, g.venue, l.lag_weeks, g.price_ma AS x, i.interest AS y
+  FROM gold g CROSS JOIN lags l
+  JOIN silver_interest i ON i.asset = g.asset AND i.week = g.date + CAST(7 * l.lag_weeks AS INTEGER)
+  WHERE g.price_ma IS NOT NULL
+)
+SELECT s.asset, s.venue, CAST(l.lag_weeks AS INTEGER) AS lag_weeks, count(p.x) AS n_pairs,
+       CASE WHEN count(p.x) >= 3 AND var_pop(p.x) > 0 AND var_pop(p.y) > 0
+            THEN corr(p.x, p.y) END AS r
+FROM series s CROSS JOIN lags l
+LEFT JOIN pairs p ON p.asset = s.asset AND p.venue IS NOT DISTINCT FROM s.venue
+  AND p.lag_weeks = l.lag_weeks
+GROUP BY s.asset, s.venue, l.lag_weeks"""
+
+INTEREST_PEAK_WEEKS_SQL = "WITH " + SILVER_INTEREST_CTE + r""",
+top AS (SELECT asset, max(interest) AS m FROM silver_interest GROUP BY asset)
+SELECT i.asset, i.week, i.interest,
+       count(*) OVER (PARTITION BY i.asset) AS n_peaks
+FROM silver_interest i JOIN top t ON t.asset = i.asset AND i.interest = t.m"""
+
+INTEREST_YEARLY_PROFILE_SQL = "WITH " + SILVER_INTEREST_CTE + r"""
+SELECT asset, CAST(year(week) AS INTEGER) AS year, count(*) AS n_weeks,
+       avg(interest) AS mean_interest, min(interest) AS min_interest, max(interest) AS max_interest
+FROM silver_interest GROUP BY ALL"""
+
+GOLD_ROLLUP_ASSET_YEAR_SQL = GOLD_CTE + r"""
+SELECT 'year' AS level, asset, venue, CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows,
+       avg(price_ma) AS avg_price_ma, avg(interest) AS avg_interest
+FROM gold GROUP BY asset, venue, year(date)
+UNION ALL
+SELECT 'series', asset, venue, NULL, count(*), avg(price_ma), avg(interest)
+FROM gold GROUP BY asset, venue
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, count(*), avg(price_ma), avg(interest) FROM gold"""
+
+GOLD_WEEK_OVER_WEEK_SQL = GOLD_CTE + r""",
+w AS (
+  SELECT *, lag(date) OVER s AS prev_date, lag(price_ma) OVER s AS prev_ma,
+         lag(interest) OVER s AS prev_interest
+  FROM gold WINDOW s AS (PARTITION BY asset, venue ORDER BY date)
+)
+SELECT asset, venue, date, prev_date,
+       CASE WHEN prev_ma IS NOT NULL AND price_ma IS NOT NULL AND prev_ma <> 0
+            THEN price_ma / prev_ma - 1 END AS price_change,
+       CAST(interest - prev_interest AS INTEGER) AS interest_change
+FROM w"""
+
+VENUE_CONSENSUS_PRICE_SQL = "WITH " + SILVER_PRICES_CTE + r"""
+SELECT asset, date, count(price) AS n_venues, median(price) AS median_price,
+       min(price) AS min_price, max(price) AS max_price,
+       CASE WHEN median(price) <> 0 THEN (max(price) - min(price)) / median(price) END AS spread
+FROM silver GROUP BY asset, date"""
+
+PRICE_SPIKE_OUTLIERS_SQL = "WITH " + SILVER_PRICES_CTE + r""",
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, venue ORDER BY date) AS pos FROM silver
+),
+nb AS (
+  SELECT a.asset, a.venue, a.date, a.price, count(b.price) AS n_nb, median(b.price) AS m
+  FROM numbered a JOIN numbered b
+    ON b.asset = a.asset AND b.venue IS NOT DISTINCT FROM a.venue
+   AND b.pos BETWEEN a.pos - 3 AND a.pos + 3 AND b.pos <> a.pos
+  WHERE a.price IS NOT NULL
+  GROUP BY a.asset, a.venue, a.date, a.price
+)
+SELECT asset, venue, date, price, m AS neighbour_median, price / m AS ratio
+FROM nb WHERE n_nb >= 4 AND m > 0 AND abs(price - m) > 0.5 * m"""
+
+PRICE_INTEREST_REGRESSION_SQL = GOLD_CTE + r""",
+pts AS (SELECT * FROM gold WHERE price_ma IS NOT NULL),
+fit AS (
+  SELECT asset, venue, count(*) AS n, regr_intercept(interest, price_ma) AS a,
+         regr_slope(interest, price_ma) AS b, var_pop(interest) AS vy, avg(interest) AS my,
+         var_pop(price_ma) AS vx
+  FROM pts GROUP BY asset, venue
+)
+SELECT f.asset, f.venue, f.n, f.a AS intercept, f.b AS slope,
+       CASE WHEN f.vy > 0 THEN 1 - sum(power(p.interest - (f.a + f.b * p.price_ma), 2))
+                                  / sum(power(p.interest - f.my, 2)) END AS r2
+FROM fit f JOIN pts p ON p.asset = f.asset AND p.venue IS NOT DISTINCT FROM f.venue
+WHERE f.n >= 3 AND f.vx > 0
+GROUP BY f.asset, f.venue, f.n, f.a, f.b, f.vy"""

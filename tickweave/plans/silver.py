@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.parsing import (interest_value, line_date, parse_iso_date,
-                                         price_text_state, price_value)
+from tickweave.functions.parsing import (interest_text_invalid, interest_value, line_date,
+                                         parse_iso_date, price_text_state, price_value)
 from tickweave.operators.cleaning import impute_centered_mean, latest_per_key
 from tickweave.sources.landing import Landing
 
@@ -99,6 +99,39 @@ def silver_prices(landing: Landing, lines: DataFrame | None = None,
         *PRICE_KEYS, "price")
 
 
+def silver_prices_with_raw(landing: Landing, lines: DataFrame | None = None,
+                           files: DataFrame | None = None) -> DataFrame:
+    """Silver prices with ``price_raw``, the kept line's price before the fill."""
+    unfilled = silver_prices_unfilled(landing, lines, files).withColumn(
+        "price_raw", F.col("price"))
+    return fill_prices(unfilled).select(*PRICE_KEYS, "price_raw", "price")
+
+
+def price_lines_classified(landing: Landing, lines: DataFrame | None = None) -> DataFrame:
+    """Every price line with its parse results and why it cannot feed silver.
+
+    Lines of files missing from the manifest are kept (left join) so they can
+    be reported. Columns: file_id, line_no, asset, date_text, price_text,
+    venue, landed_at, weekend_trading, date, price, state ('missing', 'bad' or
+    'ok' for the price text) and reason ('unknown_file', 'bad_date',
+    'bad_price' or NULL for a usable line).
+    """
+    lines = landing.price_lines if lines is None else lines
+    files = landing.feed_files.select("file_id", "venue", "landed_at",
+                                      F.lit(True).alias("_known"))
+    located = (lines.select("file_id", "line_no", "asset", F.col("date").alias("date_text"),
+                            F.col("price").alias("price_text"))
+               .join(files, "file_id", "left")
+               .join(landing.venue_lookup().frame, "venue", "left"))
+    typed = (located.withColumn("date", parsed_date(landing))
+             .withColumn("price", parsed_price())
+             .withColumn("state", price_state()))
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_file"))
+              .when(F.col("date").isNull(), F.lit("bad_date"))
+              .when(F.col("state") == F.lit("bad"), F.lit("bad_price")))
+    return typed.withColumn("reason", reason).drop("_known")
+
+
 def silver_prices_as_of(landing: Landing, as_of) -> DataFrame:
     """Silver prices rebuilt from only the files landed at or before ``as_of``."""
     files = landing.feed_files.where(F.col("landed_at") <= F.lit(as_of).cast("timestamp"))
@@ -123,6 +156,24 @@ def interest_lines_typed(landing: Landing, lines: DataFrame | None = None,
             .withColumn("interest", interest_value(F.col("value_text"))))
 
 
+def interest_lines_classified(landing: Landing, lines: DataFrame | None = None) -> DataFrame:
+    """Every interest line with its parse results and why silver drops it.
+
+    reason: 'unknown_file', 'bad_week', 'bad_value' or NULL for a usable line.
+    """
+    lines = landing.interest_lines if lines is None else lines
+    files = landing.feed_files.select("file_id", "landed_at", F.lit(True).alias("_known"))
+    located = (lines.select("file_id", "line_no", "asset", F.col("week").alias("week_text"),
+                            F.col("value").alias("value_text"))
+               .join(files, "file_id", "left"))
+    typed = (located.withColumn("week", parse_iso_date(F.trim(F.col("week_text"))))
+             .withColumn("interest", interest_value(F.col("value_text"))))
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_file"))
+              .when(F.col("week").isNull(), F.lit("bad_week"))
+              .when(interest_text_invalid(F.col("value_text")), F.lit("bad_value")))
+    return typed.withColumn("reason", reason).drop("_known")
+
+
 def silver_interest(landing: Landing, lines: DataFrame | None = None,
                     files: DataFrame | None = None, with_origin: bool = False) -> DataFrame:
     """The silver interest table: asset, week, interest.
