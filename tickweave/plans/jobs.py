@@ -17,6 +17,9 @@ from tickweave.plans import gold as gold_plans
 from tickweave.plans import quality
 from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
+from tickweave.plans import warehouse as wh
+from tickweave.sinks.warehouse import create_schema
+from tickweave.sources.raw import ingest_raw
 from tickweave.session import run_folder
 from tickweave.sinks.parquet import write_layer
 from tickweave.sources.landing import Landing
@@ -276,3 +279,58 @@ def price_interest_regression(spark: SparkSession, root: str) -> DataFrame:
 def cross_asset_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     """All price series side by side, one column per series."""
     return analytics.cross_asset_daily_panel(silver_plans.silver_prices(Landing(spark, root)))
+
+
+# ---------------------------------------------------------------- raw layer and warehouse
+
+def raw_ingest(spark: SparkSession, root: str, out: str | None = None,
+               mode: str = "errorifexists") -> DataFrame:
+    """Land every line in the raw layer; report each manifest entry."""
+    return ingest_raw(Landing(spark, root), out or run_folder(spark, "raw"), mode)
+
+
+def _new_warehouse(spark: SparkSession) -> str:
+    schema = wh.new_schema_name()
+    create_schema(spark, schema, run_folder(spark, "warehouse"))
+    return schema
+
+
+def warehouse_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append gold to a warehouse table (a new empty one by default); return its rows."""
+    gold = gold_price_interest(spark, root)
+    if table is None:
+        table = f"{_new_warehouse(spark)}.gold"
+        wh.create_gold_table(spark, table)
+    wh.load_gold(gold, table)
+    return spark.table(table).select(*wh.GOLD_TABLE_SCHEMA.fieldNames())
+
+
+def warehouse_split(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """Hold gold in a price table and an interest table; return both as one set."""
+    gold = gold_price_interest(spark, root)
+    if schema is None:
+        schema = wh.new_schema_name()
+        location = run_folder(spark, "warehouse")
+    else:
+        location = None
+    price_table, interest_table = wh.load_split(gold, schema, location)
+    return wh.split_tables_as_one(spark, price_table, interest_table)
+
+
+def warehouse_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge gold into a table keyed by (asset, venue, date); return the table."""
+    gold = gold_price_interest(spark, root)
+    if table is None:
+        table = f"{_new_warehouse(spark)}.gold"
+        wh.create_gold_table(spark, table, partitioned=True)
+    wh.upsert_gold(gold, table, run_folder(spark, "merge-staging"))
+    return spark.table(table).select(*wh.GOLD_TABLE_SCHEMA.fieldNames())
+
+
+def raw_to_warehouse(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Run ingest, silver, gold and load as one job; report each stage."""
+    if table is None:
+        table = f"{_new_warehouse(spark)}.gold"
+        wh.create_gold_table(spark, table)
+    report = wh.run_pipeline(Landing(spark, root), run_folder(spark, "lake"), table)
+    return report.to_frame(spark)

@@ -559,3 +559,37 @@ SELECT f.asset, f.venue, f.n, f.a AS intercept, f.b AS slope,
 FROM fit f JOIN pts p ON p.asset = f.asset AND p.venue IS NOT DISTINCT FROM f.venue
 WHERE f.n >= 3 AND f.vx > 0
 GROUP BY f.asset, f.venue, f.n, f.a, f.b, f.vy"""
+
+RAW_INGEST_SQL = r"""
+WITH counts AS (
+  SELECT file_id, 'price' AS feed, count(*) AS n FROM price_lines GROUP BY file_id
+  UNION ALL
+  SELECT file_id, 'interest', count(*) FROM interest_lines GROUP BY file_id
+)
+SELECT f.file_id, f.feed, f.asset,
+       CASE WHEN coalesce(c.n, 0) > 0 THEN 'landed' ELSE 'missing_or_empty' END AS status,
+       coalesce(c.n, 0) AS n_rows
+FROM feed_files f LEFT JOIN counts c ON c.file_id = f.file_id AND c.feed = f.feed"""
+
+WAREHOUSE_SPLIT_SQL = GOLD_CTE + r"""
+SELECT 'price' AS target, asset, venue, date AS day, price_ma AS value FROM gold
+UNION ALL
+SELECT DISTINCT 'interest', asset, CAST(NULL AS VARCHAR), date, CAST(interest AS DOUBLE) FROM gold"""
+
+RAW_TO_WAREHOUSE_SQL = r"""
+WITH manifest AS (
+  SELECT count(*) FILTER (WHERE coalesce(n, 0) = 0) AS n_bad
+  FROM feed_files f LEFT JOIN (
+    SELECT file_id, 'price' AS feed, count(*) AS n FROM price_lines GROUP BY file_id
+    UNION ALL SELECT file_id, 'interest', count(*) FROM interest_lines GROUP BY file_id
+  ) c ON c.file_id = f.file_id AND c.feed = f.feed
+),
+landed AS (
+  SELECT (SELECT count(*) FROM price_lines) + (SELECT count(*) FROM interest_lines) AS n
+)
+SELECT 'ingest' AS stage, CASE WHEN n_bad > 0 THEN 'failed' ELSE 'done' END AS status,
+       (SELECT n FROM landed) AS n_rows
+FROM manifest
+UNION ALL SELECT stage, 'skipped', 0 FROM (VALUES ('silver_prices'), ('silver_interest'),
+                                                 ('gold'), ('load')) t(stage)
+WHERE (SELECT n_bad FROM manifest) > 0"""
