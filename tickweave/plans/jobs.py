@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.plans import analytics
 from tickweave.plans import gold as gold_plans
+from tickweave.plans import incremental
 from tickweave.plans import quality
 from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
@@ -334,3 +335,34 @@ def raw_to_warehouse(spark: SparkSession, root: str, table: str | None = None) -
         wh.create_gold_table(spark, table)
     report = wh.run_pipeline(Landing(spark, root), run_folder(spark, "lake"), table)
     return report.to_frame(spark)
+
+
+# ---------------------------------------------------------------- incremental upkeep
+
+def silver_prices_incremental(spark: SparkSession, root: str, runs: int = 4,
+                              store: str | None = None) -> DataFrame:
+    """Keep silver prices in a store over ``runs`` landing-time runs; return the store."""
+    landing = Landing(spark, root)
+    job = incremental.SilverPricesIncremental(
+        landing, store or run_folder(spark, "silver-prices-incremental"))
+    job.run_all(incremental.landing_cutoffs(landing, runs))
+    return job.table()
+
+
+def silver_interest_incremental(spark: SparkSession, root: str, runs: int = 4,
+                                store: str | None = None) -> DataFrame:
+    """Keep silver interest in a store over ``runs`` landing-time runs; return the store."""
+    landing = Landing(spark, root)
+    job = incremental.SilverInterestIncremental(
+        landing, store or run_folder(spark, "silver-interest-incremental"))
+    job.run_all(incremental.landing_cutoffs(landing, runs))
+    return job.table()
+
+
+def gold_incremental_refresh(spark: SparkSession, root: str, runs: int = 4,
+                             store: str | None = None) -> DataFrame:
+    """Refresh gold by touched asset over ``runs`` landing-time runs; return the store."""
+    landing = Landing(spark, root)
+    job = incremental.GoldIncrementalRefresh(landing, store or run_folder(spark, "gold-refresh"))
+    job.run_all(incremental.landing_cutoffs(landing, runs))
+    return job.table()
