@@ -128,8 +128,11 @@ class SilverPricesIncremental(_IncrementalJob):
         self.log.commit(new, uuid.uuid4().hex)
         return new.count()
 
-    def merge(self, candidates: DataFrame) -> None:
-        """Fold candidate representatives into the stores and refill touched series."""
+    def merge(self, candidates: DataFrame) -> DataFrame:
+        """Fold candidate representatives into the stores and refill touched series.
+
+        Returns the new silver rows of the touched partitions (as stored).
+        """
         touched = candidates.select("part").distinct()
         old = self.reps.read().join(touched, "part", "left_semi")
         both = old.unionByName(candidates.select(*PRICE_REPS_SCHEMA.fieldNames()))
@@ -137,7 +140,7 @@ class SilverPricesIncremental(_IncrementalJob):
             "part", hash_bucket("asset", self.n_buckets))
         staged = self.reps.replace_partitions(merged, self.staging)
         filled = silver_plans.fill_prices(staged.select(*PRICE_KEYS, "price", "part"))
-        self.silver.replace_partitions(filled, self.staging)
+        return self.silver.replace_partitions(filled, self.staging)
 
     def table(self) -> DataFrame:
         return self.silver.read().select(*PRICE_KEYS, "price")
@@ -164,13 +167,14 @@ class SilverInterestIncremental(_IncrementalJob):
         self.log.commit(new, uuid.uuid4().hex)
         return new.count()
 
-    def merge(self, candidates: DataFrame) -> None:
+    def merge(self, candidates: DataFrame) -> DataFrame:
+        """Fold candidate lines into the store; return the touched partitions as stored."""
         touched = candidates.select("part").distinct()
         old = self.reps.read().join(touched, "part", "left_semi")
         both = old.unionByName(candidates.select(*INTEREST_REPS_SCHEMA.fieldNames()))
         merged = latest_per_key(both, INTEREST_KEYS, DELIVERY_ORDER, ("interest",)).withColumn(
             "part", hash_bucket("asset", self.n_buckets))
-        self.reps.replace_partitions(merged, self.staging)
+        return self.reps.replace_partitions(merged, self.staging)
 
     def table(self) -> DataFrame:
         return self.reps.read().select(*INTEREST_KEYS, "interest")

@@ -593,3 +593,24 @@ FROM manifest
 UNION ALL SELECT stage, 'skipped', 0 FROM (VALUES ('silver_prices'), ('silver_interest'),
                                                  ('gold'), ('load')) t(stage)
 WHERE (SELECT n_bad FROM manifest) > 0"""
+
+STREAMING_WEEKLY_CLOSE_SQL = "WITH " + PRICE_LINES_PARSED_CTE + r""",
+on_time AS (
+  SELECT * FROM typed
+  WHERE date IS NOT NULL
+    AND landed_at < CAST(CAST(date - CAST(dayofweek(date) AS INTEGER) + 21 AS DATE) AS TIMESTAMPTZ)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, venue, date
+                               ORDER BY landed_at DESC, file_id DESC, line_no DESC) AS rn
+  FROM on_time
+),
+filled AS (
+  SELECT asset, venue, date,
+         coalesce(price, avg(price) OVER (PARTITION BY asset, venue ORDER BY date
+                                          ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)) AS price
+  FROM ranked WHERE rn = 1
+)
+SELECT asset, venue, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week,
+       avg(price) AS price_avg, count(price) AS n_obs
+FROM filled GROUP BY ALL"""

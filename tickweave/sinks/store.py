@@ -66,7 +66,8 @@ class PartitionedStore:
         parquet_sink(rows.select(*self.schema.fieldNames()), staging)
         staged = parquet_scan(self.spark, staging)
         # One task per touched partition, so each partition gets one file.
-        (staged.repartition(self.partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.repartition(self.partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
         return staged
 
