@@ -19,21 +19,17 @@ from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
 MIN_PAIRS = 3
 
 
-def _guarded_corr(x: str, y: str, n: Column) -> Column:
-    """Pearson correlation, NULL under ``MIN_PAIRS`` pairs or with a zero variance."""
-    return F.when((n >= MIN_PAIRS) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y))
-
-
 def price_interest_correlation(gold: DataFrame) -> DataFrame:
     """Per series: pairs with a smoothed price, and the correlation with interest."""
-    pairs = gold.where(F.col("price_ma").isNotNull() & F.col("interest").isNotNull())
-    series = gold.select(*SERIES_KEYS).distinct()
-    stats = pairs.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        _guarded_corr("price_ma", "interest", F.count(F.lit(1))).alias("r"))
-    return (series.join(stats, list(SERIES_KEYS), "left")
-            .select(*SERIES_KEYS, F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long")
-                    .alias("n_pairs"), "r"))
+    pair = F.col("price_ma").isNotNull() & F.col("interest").isNotNull()
+    x = F.when(pair, F.col("price_ma"))
+    y = F.when(pair, F.col("interest"))
+    n = F.count(x)
+    return (gold.groupBy(*SERIES_KEYS)
+            .agg(n.alias("n_pairs"),
+                 F.when((n >= MIN_PAIRS) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
+                        F.corr(x, y)).alias("r"))
+            .select(*SERIES_KEYS, F.col("n_pairs").cast("long"), "r"))
 
 
 def lagged_interest_correlation(gold: DataFrame, interest: DataFrame,

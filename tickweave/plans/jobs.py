@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave.plans import analytics
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import incremental
+from tickweave.plans import models
 from tickweave.plans import quality
 from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
@@ -366,3 +367,31 @@ def gold_incremental_refresh(spark: SparkSession, root: str, runs: int = 4,
     job = incremental.GoldIncrementalRefresh(landing, store or run_folder(spark, "gold-refresh"))
     job.run_all(incremental.landing_cutoffs(landing, runs))
     return job.table()
+
+
+# ---------------------------------------------------------------- models and derived series
+
+def asset_interest_similarity(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Each asset's five most alike weekly interest curves."""
+    return models.asset_interest_similarity(silver_plans.silver_interest(Landing(spark, root)), k)
+
+
+def interest_rescale_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping interest downloads of each asset stitched onto one scale."""
+    lines = silver_plans.interest_lines_classified(Landing(spark, root))
+    return models.interest_rescale_overlap(lines.where(lines["reason"].isNull()))
+
+
+def interest_forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
+    """Next-week interest forecasts from a model trained on past gold rows."""
+    return models.interest_forecast_next_week(_gold(Landing(spark, root)))
+
+
+def asset_interest_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Clusters of assets by the shape of their normalised weekly interest."""
+    return models.asset_interest_clusters(silver_plans.silver_interest(Landing(spark, root)), k)
+
+
+def price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver price scored by how unusual its daily move is for its series."""
+    return models.price_anomaly_model(silver_plans.silver_prices(Landing(spark, root)))

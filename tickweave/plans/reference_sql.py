@@ -614,3 +614,17 @@ filled AS (
 SELECT asset, venue, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week,
        avg(price) AS price_avg, count(price) AS n_obs
 FROM filled GROUP BY ALL"""
+
+ASSET_INTEREST_SIMILARITY_SQL = "WITH " + SILVER_INTEREST_CTE + r""",
+pairs AS (
+  SELECT a.asset, b.asset AS other_asset, count(*) AS n_weeks,
+         corr(a.interest, b.interest) AS r,
+         var_pop(a.interest) AS va, var_pop(b.interest) AS vb
+  FROM silver_interest a JOIN silver_interest b ON a.week = b.week AND a.asset <> b.asset
+  GROUP BY a.asset, b.asset
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY r DESC, other_asset) AS rank
+  FROM pairs WHERE n_weeks >= 52 AND va > 0 AND vb > 0
+)
+SELECT asset, CAST(rank AS INTEGER) AS rank, other_asset, r, n_weeks FROM ranked WHERE rank <= 5"""
