@@ -202,6 +202,11 @@ def price_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.price_format_profile(Landing(spark, root))
 
 
+def interest_header_match(spark: SparkSession, root: str) -> DataFrame:
+    """Per interest file: whether its header names the asset's search term."""
+    return quality.interest_header_match(Landing(spark, root))
+
+
 def asset_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Asset codes compared across the asset list, the manifest and the lines."""
     return quality.asset_reference_check(Landing(spark, root))
