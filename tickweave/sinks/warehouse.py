@@ -116,8 +116,15 @@ def merge_by_key(df: DataFrame, table: str, keys: Sequence[str], partition_col:
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     parquet_sink(merged, staging)
     staged = parquet_scan(spark, staging).select(*order)
-    (staged.write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(table, overwrite=True))
+    # Catalog inserts take the overwrite mode from the session, not from
+    # writer options, so it is set for this insert only.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     n = parquet_scan(spark, staging).count()
     return spark.createDataFrame([(table, "merged", n)],
                                  "table string, status string, rows_written bigint")
