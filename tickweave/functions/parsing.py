@@ -52,13 +52,14 @@ def pattern_regex(date_format: str) -> tuple[str, dict[str, int]]:
 
 
 def parse_date(text: Column, date_format: str) -> Column:
-    """Parse already-trimmed text with one fixed pattern; NULL when invalid."""
-    regex, groups = pattern_regex(date_format)
-    year = F.regexp_extract(text, regex, groups["y"])
-    month = F.lpad(F.regexp_extract(text, regex, groups["m"]), 2, "0")
-    day = F.lpad(F.regexp_extract(text, regex, groups["d"]), 2, "0")
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(text.rlike(regex), F.try_to_date(iso, ISO_DATE))
+    """Parse already-trimmed text with one fixed pattern; NULL when invalid.
+
+    A full-match regex enforces the digit counts of the pattern (Spark's own
+    parser is lenient about them); ``try_to_date`` then reads the fields and
+    rejects impossible calendar days. One regex and one parse per row.
+    """
+    regex, _ = pattern_regex(date_format)
+    return F.when(text.rlike(regex), F.try_to_date(text, date_format))
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDING_TABLES = ("venues", "assets", "feed_files", "price_lines", "interest_lines")
+LINE_TABLES = ("price_lines", "interest_lines")
 
 #: Largest venue table the library ships to every task as a broadcast.
 VENUE_BROADCAST_LIMIT = 10_000
@@ -37,6 +38,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    A landing table made of a few large row groups scans in a few tasks, and
+    every per-line expression after it (date and number parsing) would run
+    there. Counting splits only plans the scan; no job runs. A large table
+    has far more splits than cores and is left as it is, so this never adds
+    a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Landing:
     """Lazy handles on the landing tables under one root folder."""
@@ -47,7 +63,10 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            if name in LINE_TABLES:
+                df = spread_small_input(df)
+            self._cache[name] = df
         return self._cache[name]
 
     @property
