@@ -128,3 +128,26 @@ def merge_by_key(df: DataFrame, table: str, keys: Sequence[str], partition_col:
     n = parquet_scan(spark, staging).count()
     return spark.createDataFrame([(table, "merged", n)],
                                  "table string, status string, rows_written bigint")
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                num_partitions: int | None = None, batch_size: int = 10_000) -> DataFrame:
+    """Append ``df`` to an existing JDBC table after checking its columns by name.
+
+    The target's schema is read from the database before any row is sent;
+    rows are written in parallel, one transaction per partition, so a
+    failure can leave some partitions written. Errors propagate. Returns one
+    report row like ``append_rows``.
+    """
+    spark = df.sparkSession
+    props = dict(properties or {})
+    target = spark.read.jdbc(url, table, properties=props)
+    order = check_schema(df, target, table)
+    n = df.count()
+    out = _aligned(df, order)
+    if num_partitions:
+        out = out.repartition(num_partitions)
+    props["batchsize"] = str(batch_size)
+    out.write.jdbc(url, table, mode="append", properties=props)
+    return spark.createDataFrame([(table, "loaded", n)],
+                                 "table string, status string, rows_appended bigint")
