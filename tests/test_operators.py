@@ -147,7 +147,7 @@ def test_densify_skips_weekends_at_weekday_venues_unless_present(spark):
 
 
 def brute_force_rounds(values, radius=2):
-    """Plain-Python reference for the repeated neighbour fill."""
+    """Plain-Python restatement of the repeated neighbour fill."""
     v = [None if x is None else float(x) for x in values]
     rounds = [0 if x is not None else None for x in v]
     k = 0

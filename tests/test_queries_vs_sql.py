@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duckdb_result
 from tickweave.plans import jobs
-from tickweave.plans import reference_sql as sql
+from tickweave.plans import expected_sql as sql
 
 CASES = {
     "silver_prices": (jobs.silver_prices, sql.SILVER_PRICES_SQL),
