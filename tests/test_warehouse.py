@@ -142,3 +142,16 @@ def test_csv_scan_maps_differently_named_columns(spark, scratch):
     both = a.unionByName(b)
     assert dict(both.dtypes)["value"] == "string"
     assert sorted(r["value"] for r in both.collect()) == ["12.7", "40", "<1"]
+
+
+def test_tag_assets_builds_one_keyed_table(spark):
+    from tickweave.sources.raw import tag_assets
+    # Two made-up per-asset interest tables with their own column names.
+    a = spark.createDataFrame([("2024-01-07", "5")], "Settimana string, `interest a` string")
+    b = spark.createDataFrame([("2024-01-07", "9")], "Settimana string, B_interest string")
+    out = tag_assets({"AAA": a, "BBB": b},
+                     {"AAA": {"Settimana": "week", "interest a": "value"},
+                      "BBB": {"Settimana": "week", "B_interest": "value"}})
+    assert out.columns == ["asset", "week", "value"]
+    assert sorted(map(tuple, out.collect())) == [("AAA", "2024-01-07", "5"),
+                                                 ("BBB", "2024-01-07", "9")]

@@ -598,7 +598,7 @@ STREAMING_WEEKLY_CLOSE_SQL = "WITH " + PRICE_LINES_PARSED_CTE + r""",
 on_time AS (
   SELECT * FROM typed
   WHERE date IS NOT NULL
-    AND landed_at < CAST(CAST(date - CAST(dayofweek(date) AS INTEGER) + 21 AS DATE) AS TIMESTAMPTZ)
+    AND landed_at < timezone('UTC', CAST(CAST(date - CAST(dayofweek(date) AS INTEGER) + 21 AS DATE) AS TIMESTAMP))
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY asset, venue, date

@@ -26,6 +26,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def scaled_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20
+                ) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes``.
+
+    The initial shuffle partition count aims at ``target_partition_bytes``
+    per partition (at least two per core) so sorts and window buffers fit in
+    executor memory; adaptive execution then coalesces small partitions and
+    splits skewed ones at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tickweave",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -112,10 +112,11 @@ class VenueLookup:
     def from_table(cls, venues: DataFrame) -> "VenueLookup":
         cols = venues.select("venue", "date_format", "thousands_sep", "decimal_mark",
                              "weekend_trading")
-        n_rows = cols.limit(VENUE_BROADCAST_LIMIT + 1).count()
+        probe = cols.agg(F.count(F.lit(1)).alias("n"),
+                         F.slice(F.array_sort(F.collect_set("date_format")), 1,
+                                 DATE_FORMAT_LIMIT + 1).alias("formats")).first()
+        n_rows, formats = probe["n"], list(probe["formats"] or [])
         frame = F.broadcast(cols) if n_rows <= VENUE_BROADCAST_LIMIT else cols
-        formats = [r[0] for r in cols.select("date_format").distinct()
-                   .limit(DATE_FORMAT_LIMIT + 1).collect() if r[0] is not None]
         if len(formats) > DATE_FORMAT_LIMIT:
             raise ValueError(f"more than {DATE_FORMAT_LIMIT} distinct venue date formats")
         return cls(frame, tuple(sorted(formats)))

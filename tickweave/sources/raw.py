@@ -95,3 +95,24 @@ def unify_columns(df: DataFrame, mapping: Mapping[str, str], keep=("file_name",)
         raise ValueError(f"columns not found in the file header: {missing}")
     return df.select(*[F.col(f"`{src}`").cast("string").alias(dst) for src, dst in mapping.items()],
                      *[c for c in keep if c in df.columns])
+
+
+def tag_assets(frames: Mapping[str, DataFrame], mapping: Mapping[str, Mapping[str, str]] | None = None
+               ) -> DataFrame:
+    """One keyed table from per-asset tables: rename, tag with ``asset``, union.
+
+    ``frames`` maps an asset code to its table; ``mapping`` optionally maps
+    an asset code to that table's own column names (source -> target). The
+    result has an ``asset`` column first, so every later window and join is
+    keyed by asset and one plan serves all of them.
+    """
+    out = None
+    for asset, df in frames.items():
+        cols = (mapping or {}).get(asset)
+        if cols:
+            df = unify_columns(df, cols, keep=())
+        tagged = df.select(F.lit(asset).alias("asset"), *df.columns)
+        out = tagged if out is None else out.unionByName(tagged)
+    if out is None:
+        raise ValueError("no tables to combine")
+    return out
