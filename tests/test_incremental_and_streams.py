@@ -64,11 +64,11 @@ def test_restart_between_store_updates(spark, data_dir, scratch, monkeypatch):
     original = store_mod.PartitionedStore.replace_partitions
     calls = {"n": 0}
 
-    def flaky(self, rows, staging_root):
+    def flaky(self, rows, staging_root, **kwargs):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped")
-        return original(self, rows, staging_root)
+        return original(self, rows, staging_root, **kwargs)
 
     monkeypatch.setattr(store_mod.PartitionedStore, "replace_partitions", flaky)
     with pytest.raises(RuntimeError):

@@ -196,3 +196,26 @@ def test_iterative_fill_first_round_is_single_pass(spark):
     s1 = {r["date"]: r["price"] for r in single.where(F.col("price").isNotNull()).collect()}
     assert r1 == s1
     assert all(r["price"] is not None for r in rounds.collect())
+
+
+def test_iterative_gap_fill_matches_brute_force_on_landing_tables(spark, data_dir):
+    import pandas as pd
+    from tickweave.plans import series as series_plans
+    from tickweave.plans import silver as silver_plans
+    from tickweave.sources.landing import Landing
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    got = {(r["asset"], r["venue"], r["date"]): (r["price"], r["round_filled"])
+           for r in series_plans.iterative_gap_fill(landing).collect()}
+    unfilled = silver_plans.silver_prices_unfilled(landing).toPandas()
+    n = 0
+    for (asset, venue), grp in unfilled.groupby(["asset", "venue"], dropna=False):
+        grp = grp.sort_values("date")
+        values = [None if pd.isna(x) else float(x) for x in grp["price"]]
+        exp, rounds = brute_force_rounds(values)
+        venue = None if pd.isna(venue) else venue
+        for d, e, r in zip(grp["date"], exp, rounds):
+            price, rnd = got[(asset, venue, d)]
+            assert rnd == r
+            assert (price is None and e is None) or price == pytest.approx(e, rel=1e-12)
+            n += 1
+    assert n == len(got)

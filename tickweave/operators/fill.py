@@ -5,8 +5,8 @@ One pass of the neighbour mean is a plain window (see
 fixed point per series whose number of rounds depends on the longest run of
 missing values, so it is computed per series with ``applyInPandas``: Spark
 shuffles the rows by series key and each task iterates over whole series in
-numpy. A series holds at most one row per day of its span, which bounds every
-group.
+numpy. Only series that one window pass cannot settle take that path. A
+series holds at most one row per day of its span, which bounds every group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The per-series functions below run in Python workers; shipping this module
@@ -69,8 +70,32 @@ def iterative_fill(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
     Adds ``round_col``: 0 for values valid from the start, k for values filled
     in round k, NULL for values that can never be filled.
+
+    Round 1 is a window over every series in the JVM. Only series that still
+    hold a NULL after it and have at least one valid value (so later rounds
+    will change them) go through the per-series loop in Python; the rest keep
+    the window's result.
     """
     keys = list(keys)
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    whole = Window.partitionBy(*keys)
+    nb = F.avg(value).over(ordered.rowsBetween(-radius, radius))
+    v = F.col(value)
+    first = (df.withColumn("_nb", nb)
+             .withColumn(round_col, F.when(v.isNotNull(), F.lit(0))
+                         .when(F.col("_nb").isNotNull(), F.lit(1)).cast("int"))
+             .withColumn(value, F.coalesce(v, F.col("_nb")))
+             .withColumn("_pending", F.max(v.isNull().cast("int")).over(whole)
+                         * F.max(v.isNotNull().cast("int")).over(whole)))
+    out_cols = [*df.columns, round_col]
+    settled = first.where(F.col("_pending") == 0).select(*out_cols)
+    hard_keys = first.where(F.col("_pending") == 1).select(*keys).distinct()
+    hard = df.join(hard_keys, keys, "left_semi") if len(keys) else df
+    return settled.unionByName(_fill_in_python(hard, keys, order, value, radius, round_col))
+
+
+def _fill_in_python(df: DataFrame, keys: list[str], order: str, value: str, radius: int,
+                    round_col: str) -> DataFrame:
     fields = [f for f in df.schema.fields]
     out_schema = T.StructType([*fields, T.StructField(round_col, T.IntegerType(), True)])
 

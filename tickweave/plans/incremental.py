@@ -140,7 +140,9 @@ class SilverPricesIncremental(_IncrementalJob):
             "part", hash_bucket("asset", self.n_buckets))
         staged = self.reps.replace_partitions(merged, self.staging)
         filled = silver_plans.fill_prices(staged.select(*PRICE_KEYS, "price", "part"))
-        return self.silver.replace_partitions(filled, self.staging)
+        self.silver.replace_partitions(filled, self.staging, reads_store=False)
+        touched_parts = staged.select("part").distinct()
+        return self.silver.read().join(touched_parts, "part", "left_semi")
 
     def table(self) -> DataFrame:
         return self.silver.read().select(*PRICE_KEYS, "price")
@@ -207,7 +209,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
             self.landing, lines=self.landing.interest_lines.join(assets, "asset", "left_semi"),
             files=visible)
         gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold, self.staging)
+        self.gold.replace_partitions(gold, self.staging, reads_store=False)
         self.log.commit(new, uuid.uuid4().hex)
         return new.count()
 

@@ -57,19 +57,28 @@ class PartitionedStore:
         df = read_or_empty(self.spark, self.path, self.schema)
         return df.select(*self.schema.fieldNames())
 
-    def replace_partitions(self, rows: DataFrame, staging_root: str) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, staging_root: str,
+                           reads_store: bool = True) -> DataFrame:
         """Make ``rows`` the whole content of the partitions they touch.
 
-        Returns the staged rows (read back), for further use in the same run.
+        When ``rows`` are computed from this store (``reads_store``), they are
+        staged first, because one job cannot read and overwrite the same
+        files. Returns the new content of the touched partitions.
         """
-        staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-        parquet_sink(rows.select(*self.schema.fieldNames()), staging)
-        staged = parquet_scan(self.spark, staging)
+        if reads_store:
+            staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+            parquet_sink(rows.select(*self.schema.fieldNames()), staging)
+            source = parquet_scan(self.spark, staging)
+        else:
+            source = rows.select(*self.schema.fieldNames())
         # One task per touched partition, so each partition gets one file.
-        (staged.repartition(self.partition_col).write.mode("overwrite")
+        (source.repartition(self.partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_col).parquet(self.path))
-        return staged
+        if reads_store:
+            return source
+        touched = source.select(self.partition_col).distinct()
+        return self.read().join(touched, self.partition_col, "left_semi")
 
 
 PROCESSED_SCHEMA = T.StructType([
