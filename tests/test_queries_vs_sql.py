@@ -58,6 +58,11 @@ CASES = {
     "gold_incremental_refresh": (jobs.gold_incremental_refresh, sql.GOLD_PRICE_INTEREST_SQL),
     "asset_interest_similarity": (jobs.asset_interest_similarity,
                                   sql.ASSET_INTEREST_SIMILARITY_SQL),
+    "price_typed": (jobs.price_typed, sql.PRICE_LINES_TYPED_SQL),
+    "sentinel_to_null": (jobs.sentinel_to_null, sql.PRICE_LINES_SENTINEL_NULL_SQL),
+    "interest_typed": (jobs.interest_typed, sql.INTEREST_LINES_TYPED_SQL),
+    "drop_incomplete": (jobs.drop_incomplete, sql.INTEREST_LINES_COMPLETE_SQL),
+    "join_exact_date": (jobs.join_exact_date, sql.SMOOTHED_PRICES_ON_INTEREST_WEEKS_SQL),
 }
 
 KEYS = {
@@ -66,6 +71,8 @@ KEYS = {
     "interest_validation_report": ("file_id",), "late_arrivals": ("file_id",),
     "price_format_profile": ("file_id", "date_format"), "asset_reference_check": ("asset",),
     "raw_to_warehouse": ("stage",),
+    "price_typed": ("file_id", "line_no"), "sentinel_to_null": ("file_id", "line_no"),
+    "interest_typed": ("file_id", "line_no"), "drop_incomplete": ("file_id", "line_no"),
 }
 
 

@@ -628,3 +628,27 @@ ranked AS (
   FROM pairs WHERE n_weeks >= 52 AND va > 0 AND vb > 0
 )
 SELECT asset, CAST(rank AS INTEGER) AS rank, other_asset, r, n_weeks FROM ranked WHERE rank <= 5"""
+
+INTEREST_LINES_AS_TEXT_SQL = r"""
+SELECT file_id, week, value FROM interest_lines"""
+
+INTEREST_LINES_BY_ASSET_SQL = r"""
+SELECT f.asset, i.file_id, i.week, i.value
+FROM interest_lines i LEFT JOIN feed_files f ON f.file_id = i.file_id"""
+
+PRICE_LINES_TYPED_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r"""
+SELECT file_id, line_no, asset, venue, date, num AS price FROM classified"""
+
+PRICE_LINES_SENTINEL_NULL_SQL = "WITH " + PRICE_LINES_CLASSIFIED_CTE + r"""
+SELECT file_id, line_no, asset, venue, date, price FROM classified"""
+
+INTEREST_LINES_TYPED_SQL = "WITH " + INTEREST_LINES_CLASSIFIED_CTE + r"""
+SELECT file_id, line_no, asset, week, interest FROM i_typed"""
+
+INTEREST_LINES_COMPLETE_SQL = "WITH " + INTEREST_LINES_CLASSIFIED_CTE + r"""
+SELECT file_id, line_no, asset, week, interest FROM i_typed
+WHERE week IS NOT NULL AND interest IS NOT NULL"""
+
+SMOOTHED_PRICES_ON_INTEREST_WEEKS_SQL = GOLD_CTE + r"""
+SELECT s.asset, s.venue, s.date, s.price, s.price_ma, i.interest
+FROM smoothed s JOIN silver_interest i ON i.asset = s.asset AND i.week = s.date"""

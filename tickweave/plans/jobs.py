@@ -400,3 +400,40 @@ def asset_interest_clusters(spark: SparkSession, root: str, k: int = 4) -> DataF
 def price_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Each silver price scored by how unusual its daily move is for its series."""
     return models.price_anomaly_model(silver_plans.silver_prices(Landing(spark, root)))
+
+
+# ---------------------------------------------------------------- single steps of the flow
+
+def price_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Every price line with its parsed date and number; no line dropped, -1 kept."""
+    lines = silver_plans.price_lines_classified(Landing(spark, root))
+    return lines.select("file_id", "line_no", "asset", "venue", "date",
+                        lines["price_number"].alias("price"))
+
+
+def sentinel_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Every price line with its parsed date and price, the -1 sentinel as NULL."""
+    lines = silver_plans.price_lines_classified(Landing(spark, root))
+    return lines.select("file_id", "line_no", "asset", "venue", "date", "price")
+
+
+def interest_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Every interest line with its parsed week and integer value; no line dropped."""
+    lines = silver_plans.interest_lines_classified(Landing(spark, root))
+    return lines.select("file_id", "line_no", "asset", "week", "interest")
+
+
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Typed interest lines without those missing a week or a value."""
+    from tickweave.operators.cleaning import drop_incomplete as drop
+    return drop(interest_typed(spark, root), ["week", "interest"])
+
+
+def join_exact_date(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed daily prices matched to the interest week of the same date, unprojected."""
+    from tickweave.operators.align import join_exact_date as exact
+    landing = Landing(spark, root)
+    smoothed = series_plans.smoothed_prices(landing)
+    interest = silver_plans.silver_interest(landing)
+    return exact(smoothed, interest, keys=("asset",)).select(
+        "asset", "venue", "date", "price", "price_ma", "interest")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.parsing import (interest_text_invalid, interest_value, line_date,
+                                         normalise_number_text, parse_float_number,
                                          parse_iso_date, price_text_state, price_value)
 from tickweave.operators.cleaning import impute_centered_mean, latest_per_key
 from tickweave.sources.landing import Landing
@@ -62,6 +63,15 @@ def parsed_price() -> Column:
     return price_value(F.col("price_text"), F.col("thousands_sep"), F.col("decimal_mark"))
 
 
+def parsed_number() -> Column:
+    """The price text of a located line read as a float-precision number.
+
+    Unlike ``parsed_price`` the -1 sentinel is kept; NaN and bad text are NULL.
+    """
+    return parse_float_number(normalise_number_text(
+        F.col("price_text"), F.col("thousands_sep"), F.col("decimal_mark")))
+
+
 def price_state() -> Column:
     """'missing', 'bad' or 'ok' for the price text of a located line."""
     return price_text_state(F.col("price_text"), F.col("thousands_sep"), F.col("decimal_mark"))
@@ -112,9 +122,10 @@ def price_lines_classified(landing: Landing, lines: DataFrame | None = None) ->
 
     Lines of files missing from the manifest are kept (left join) so they can
     be reported. Columns: file_id, line_no, asset, date_text, price_text,
-    venue, landed_at, weekend_trading, date, price, state ('missing', 'bad' or
-    'ok' for the price text) and reason ('unknown_file', 'bad_date',
-    'bad_price' or NULL for a usable line).
+    venue, landed_at, weekend_trading, date, price_number (the number, -1
+    kept), price (-1 as NULL), state ('missing', 'bad' or 'ok' for the price
+    text) and reason ('unknown_file', 'bad_date', 'bad_price' or NULL for a
+    usable line).
     """
     lines = landing.price_lines if lines is None else lines
     files = landing.feed_files.select("file_id", "venue", "landed_at",
@@ -124,7 +135,8 @@ def price_lines_classified(landing: Landing, lines: DataFrame | None = None) ->
                .join(files, "file_id", "left")
                .join(landing.venue_lookup().frame, "venue", "left"))
     typed = (located.withColumn("date", parsed_date(landing))
-             .withColumn("price", parsed_price())
+             .withColumn("price_number", parsed_number())
+             .withColumn("price", F.nullif(F.col("price_number"), F.lit(-1.0)))
              .withColumn("state", price_state()))
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_file"))
               .when(F.col("date").isNull(), F.lit("bad_date"))

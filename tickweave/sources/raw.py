@@ -71,17 +71,21 @@ def landed_line_count(spark: SparkSession, raw_root: str) -> DataFrame:
     return total.agg(F.sum("n").cast("long").alias("n_rows"))
 
 
-def scan_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def scan_csv_text(spark: SparkSession, path: str, sep: str = ",",
+                  null_value: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header, every field as a string, plus ``file_name``.
 
     No schema inference: inference costs an extra pass and guesses types
     that the cleaning steps would have to undo. Headers may be quoted and may
-    contain spaces.
+    contain spaces. ``null_value`` names the text that stands for NULL;
+    ``multi_line`` allows quoted fields that span lines.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("sep", sep).option("quote", '"').option("mode", "PERMISSIVE")
-          .csv(path))
-    return df.withColumn("file_name", F.col("_metadata.file_path"))
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("sep", sep).option("quote", '"').option("mode", "PERMISSIVE")
+              .option("multiLine", multi_line))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path).withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def unify_columns(df: DataFrame, mapping: Mapping[str, str], keep=("file_name",)) -> DataFrame:
@@ -116,3 +120,14 @@ def tag_assets(frames: Mapping[str, DataFrame], mapping: Mapping[str, Mapping[st
     if out is None:
         raise ValueError("no tables to combine")
     return out
+
+
+def tag_from_manifest(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Key scanned lines by the asset of their file, taken from the manifest.
+
+    Files that share a layout are scanned together and tagged here by
+    file_id, so the plan grows with the number of layouts, not assets.
+    Lines of files missing from the manifest keep a NULL asset.
+    """
+    files = manifest.select("file_id", "asset")
+    return lines.join(files, "file_id", "left").select("asset", *lines.columns)
