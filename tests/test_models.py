@@ -53,7 +53,8 @@ def test_similarity_exact_across_blocks(spark):
                 rows.append((f"A{a}", w, int(v)))
     rows += [("FLAT", w, 5) for w in weeks]
     df = spark.createDataFrame(rows, "asset string, week date, interest int")
-    got = top_correlated(df, "asset", "week", "interest", k=5, min_shared=52, block_size=2)
+    got = top_correlated(df, "asset", "week", "interest", k=5, min_shared=52, n_blocks=4,
+                         chunk_rows=2)
     got_map = {}
     for r in got.orderBy("key", "rank").collect():
         got_map.setdefault(r["key"], []).append((r["other"], r["r"], r["n_shared"]))

@@ -5,17 +5,24 @@ count and the sums of x, y, x², y² and xy over the shared weeks. With each
 series held as a dense vector over the week axis (zero where absent) and a
 0/1 mask, all of these are matrix products of the series matrices.
 
-Series are hashed into blocks of about ``block_size``. Every block is sent to
-the tasks of the block pairs it belongs to (an explode over block numbers and
-a group by pair, never a cross join), each task multiplies its two blocks in
-numpy and keeps only the best ``k`` partners per series, and a final ranking
-merges those few candidates per series. No pair is ever emitted as a row, and
-the result is exact: a partner in the overall top k is in the top k of its
-own block pair.
+Series are hashed into ``b`` blocks. Every block is sent to the tasks of the
+``b`` block pairs it belongs to (an explode over block numbers and a group by
+pair, never a cross join), each task multiplies its two blocks in numpy, a
+chunk of rows at a time, and keeps only the best ``k`` partners per series,
+and a final ranking merges those few candidates per series. No pair is ever
+emitted as a row, and the result is exact: a partner in the overall top k is
+in the top k of its own block pair and chunk.
+
+All-pairs work is quadratic in the number of series whatever the layout;
+what the layout controls is data movement, which is the series data times
+``b``. So ``b`` is set from the parallelism wanted (about ``b * b / 2``
+tasks), not from the number of series: more series make blocks larger, not
+more numerous, and the row chunks keep a task's matrices small.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -72,13 +79,21 @@ def _top(keys_a, keys_b, n, r, vx, vy, k, min_shared, same):
     return out
 
 
+def n_blocks_for(n_keys: int, parallelism: int, min_block: int = 16) -> int:
+    """Blocks so that block pairs give about four tasks per core, never tiny blocks."""
+    wanted = max(1, math.ceil(math.sqrt(8 * parallelism)))
+    return max(1, min(wanted, n_keys // min_block))
+
+
 def top_correlated(series: DataFrame, key: str, time: str, value: str, k: int = 5,
-                   min_shared: int = 52, block_size: int = 256) -> DataFrame:
+                   min_shared: int = 52, n_blocks: int | None = None,
+                   chunk_rows: int = 1024) -> DataFrame:
     """For each ``key``, its ``k`` most correlated other keys over shared times.
 
     Returns key, rank (1..k), other, r, n_shared. Pairs with fewer than
     ``min_shared`` shared times or a zero variance on either side are left
-    out. Ties in r go to the smaller other key.
+    out. Ties in r go to the smaller other key. ``n_blocks`` defaults to a
+    value set from the session's parallelism.
     """
     points = series.select(F.col(key).alias("key"), F.col(time).alias("t"),
                            F.col(value).cast("double").alias("v")).where(
@@ -87,8 +102,9 @@ def top_correlated(series: DataFrame, key: str, time: str, value: str, k: int =
     # The time axis is the distinct times (weeks of a bounded calendar span).
     axis = times.withColumn("idx", (F.dense_rank().over(Window.orderBy("t")) - 1).cast("int"))
     width = axis.agg(F.count(F.lit(1))).first()[0]
-    n_keys = points.select("key").distinct().count()
-    n_blocks = max(1, -(-n_keys // block_size))
+    if n_blocks is None:
+        n_keys = points.select("key").distinct().count()
+        n_blocks = n_blocks_for(n_keys, series.sparkSession.sparkContext.defaultParallelism)
     pts = points.join(F.broadcast(axis), "t")
     vectors = (pts.groupBy("key")
                .agg(F.sort_array(F.collect_list(F.struct("idx", "v"))).alias("_p"))
@@ -103,20 +119,26 @@ def top_correlated(series: DataFrame, key: str, time: str, value: str, k: int =
         i, j = int(pdf["pi"].iloc[0]), int(pdf["pj"].iloc[0])
         a = pdf[pdf["block"] == i].drop_duplicates("key").reset_index(drop=True)
         b = pdf[pdf["block"] == j].drop_duplicates("key").reset_index(drop=True)
-        xa, ma = _dense(a, width)
-        keys_a = list(a["key"])
-        if i == j:
-            n, r, vx, vy = pair_statistics(xa, ma, xa, ma)
-            rows = _top(keys_a, keys_a, n, r, vx, vy, k, min_shared, True)
-        else:
-            xb, mb = _dense(b, width)
-            keys_b = list(b["key"])
+        xb, mb = _dense(b, width)
+        keys_b = list(b["key"])
+        rows = []
+        for start in range(0, len(a), chunk_rows):
+            part = a.iloc[start:start + chunk_rows]
+            xa, ma = _dense(part, width)
+            keys_a = list(part["key"])
             n, r, vx, vy = pair_statistics(xa, ma, xb, mb)
-            rows = _top(keys_a, keys_b, n, r, vx, vy, k, min_shared, False)
-            rows += _top(keys_b, keys_a, n.T, r.T, vy.T, vx.T, k, min_shared, False)
+            if i == j:
+                same = np.equal.outer(np.array(keys_a, dtype=object),
+                                      np.array(keys_b, dtype=object))
+                r = np.where(same, np.nan, r)
+                rows += _top(keys_a, keys_b, n, r, vx, vy, k, min_shared, False)
+            else:
+                rows += _top(keys_a, keys_b, n, r, vx, vy, k, min_shared, False)
+                rows += _top(keys_b, keys_a, n.T, r.T, vy.T, vx.T, k, min_shared, False)
         return pd.DataFrame(rows, columns=["key", "other", "r", "n"])
 
-    candidates = replicated.groupBy("pi", "pj").applyInPandas(per_pair, CANDIDATE_SCHEMA)
+    candidates = (replicated.groupBy("pi", "pj").applyInPandas(per_pair, CANDIDATE_SCHEMA)
+                  .dropDuplicates(["key", "other"]))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("r"), F.asc("other")))
     return (candidates.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("key", F.col("rank").cast("int"), "other", "r",

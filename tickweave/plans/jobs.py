@@ -150,8 +150,7 @@ def iterative_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 def silver_prices_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Silver prices from the files landed by ``as_of`` (default: now)."""
     import datetime as _dt
-    moment = as_of if as_of is not None else _dt.datetime.now(_dt.timezone.utc).replace(
-        tzinfo=None)
+    moment = as_of if as_of is not None else _dt.datetime.now(_dt.timezone.utc)
     return silver_plans.silver_prices_as_of(Landing(spark, root), moment)
 
 
