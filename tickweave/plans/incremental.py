@@ -29,7 +29,7 @@ from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS
 from tickweave.sinks.parquet import parquet_scan, parquet_sink
 from tickweave.sinks.store import (DEFAULT_BUCKETS, PartitionedStore, ProcessedLog,
-                                   hash_bucket)
+                                   hash_bucket, remove_folder)
 from tickweave.sources.landing import Landing
 
 PRICE_REPS_SCHEMA = T.StructType([
@@ -102,6 +102,24 @@ class _IncrementalJob:
         return sum(self.run(c) for c in cutoffs)
 
     def run(self, up_to=None) -> int:
+        """Process the files landed since the last committed run (up to ``up_to``).
+
+        Staged copies live in a folder of this run only, removed when the run
+        ends; a run that stops part way leaves it to no one but is redone.
+        """
+        staging = f"{self.staging}/run-{uuid.uuid4().hex[:12]}"
+        try:
+            new = _new_files(self.landing, self.log, up_to, staging)
+            if new is None:
+                return 0
+            n = new.count()
+            self.process(new, staging)
+            self.log.commit(new, uuid.uuid4().hex)
+            return n
+        finally:
+            remove_folder(self.spark, staging)
+
+    def process(self, new: DataFrame, staging: str) -> None:
         raise NotImplementedError
 
 
@@ -116,19 +134,14 @@ class SilverPricesIncremental(_IncrementalJob):
         self.silver = PartitionedStore(self.spark, f"{self.root}/silver",
                                        SILVER_PRICES_SCHEMA, "part")
 
-    def run(self, up_to=None) -> int:
-        new = _new_files(self.landing, self.log, up_to, self.staging)
-        if new is None:
-            return 0
+    def process(self, new: DataFrame, staging: str) -> None:
         lines = self.landing.price_lines.join(new.select("file_id"), "file_id", "left_semi")
         candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
                                                           files=new, with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
-        self.merge(candidates)
-        self.log.commit(new, uuid.uuid4().hex)
-        return new.count()
+        self.merge(candidates, staging)
 
-    def merge(self, candidates: DataFrame) -> DataFrame:
+    def merge(self, candidates: DataFrame, staging: str) -> DataFrame:
         """Fold candidate representatives into the stores and refill touched series.
 
         Returns the new silver rows of the touched partitions (as stored).
@@ -138,9 +151,9 @@ class SilverPricesIncremental(_IncrementalJob):
         both = old.unionByName(candidates.select(*PRICE_REPS_SCHEMA.fieldNames()))
         merged = latest_per_key(both, PRICE_KEYS, DELIVERY_ORDER, ("price",)).withColumn(
             "part", hash_bucket("asset", self.n_buckets))
-        staged = self.reps.replace_partitions(merged, self.staging)
+        staged = self.reps.replace_partitions(merged, staging)
         filled = silver_plans.fill_prices(staged.select(*PRICE_KEYS, "price", "part"))
-        self.silver.replace_partitions(filled, self.staging, reads_store=False)
+        self.silver.replace_partitions(filled, staging, reads_store=False)
         touched_parts = staged.select("part").distinct()
         return self.silver.read().join(touched_parts, "part", "left_semi")
 
@@ -157,26 +170,21 @@ class SilverInterestIncremental(_IncrementalJob):
         self.reps = PartitionedStore(self.spark, f"{self.root}/silver",
                                      INTEREST_REPS_SCHEMA, "part")
 
-    def run(self, up_to=None) -> int:
-        new = _new_files(self.landing, self.log, up_to, self.staging)
-        if new is None:
-            return 0
+    def process(self, new: DataFrame, staging: str) -> None:
         lines = self.landing.interest_lines.join(new.select("file_id"), "file_id", "left_semi")
         candidates = (silver_plans.silver_interest(self.landing, lines=lines, files=new,
                                                    with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
-        self.merge(candidates)
-        self.log.commit(new, uuid.uuid4().hex)
-        return new.count()
+        self.merge(candidates, staging)
 
-    def merge(self, candidates: DataFrame) -> DataFrame:
+    def merge(self, candidates: DataFrame, staging: str) -> DataFrame:
         """Fold candidate lines into the store; return the touched partitions as stored."""
         touched = candidates.select("part").distinct()
         old = self.reps.read().join(touched, "part", "left_semi")
         both = old.unionByName(candidates.select(*INTEREST_REPS_SCHEMA.fieldNames()))
         merged = latest_per_key(both, INTEREST_KEYS, DELIVERY_ORDER, ("interest",)).withColumn(
             "part", hash_bucket("asset", self.n_buckets))
-        return self.reps.replace_partitions(merged, self.staging)
+        return self.reps.replace_partitions(merged, staging)
 
     def table(self) -> DataFrame:
         return self.reps.read().select(*INTEREST_KEYS, "interest")
@@ -197,9 +205,11 @@ class GoldIncrementalRefresh(_IncrementalJob):
         return new.select("asset").unionByName(from_lines[0]).unionByName(from_lines[1]).distinct()
 
     def run(self, up_to=None) -> int:
-        new = _new_files(self.landing, self.log, up_to, self.staging)
-        if new is None:
-            return 0
+        self._up_to = up_to
+        return super().run(up_to)
+
+    def process(self, new: DataFrame, staging: str) -> None:
+        up_to = self._up_to
         assets = self.touched_assets(new)
         visible = _visible_files(self.landing, up_to)
         prices = silver_plans.silver_prices(
@@ -209,9 +219,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
             self.landing, lines=self.landing.interest_lines.join(assets, "asset", "left_semi"),
             files=visible)
         gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold, self.staging, reads_store=False)
-        self.log.commit(new, uuid.uuid4().hex)
-        return new.count()
+        self.gold.replace_partitions(gold, staging, reads_store=False)
 
     def table(self) -> DataFrame:
         return self.gold.read().select("asset", "venue", "date", "price_ma", "interest")

@@ -34,6 +34,13 @@ def hash_bucket(col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created (any Hadoop file system: local, HDFS, S3)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet dataset, or an empty frame of ``schema`` when it does not exist."""
     try:

@@ -19,6 +19,7 @@ started again on the same checkpoint and stores.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
 
@@ -34,7 +35,7 @@ from tickweave.plans import gold as gold_plans
 from tickweave.plans import incremental
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, PRICE_KEYS, SERIES_KEYS
-from tickweave.sinks.store import PartitionedStore, hash_bucket, read_or_empty
+from tickweave.sinks.store import PartitionedStore, hash_bucket, read_or_empty, remove_folder
 from tickweave.sources.landing import Landing
 
 
@@ -47,6 +48,16 @@ def line_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+@contextlib.contextmanager
+def _batch_staging(spark: SparkSession, root: str, batch_id: int):
+    """A staging folder for one micro-batch, removed when the batch is folded in."""
+    path = f"{root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
            name: str) -> StreamingQuery:
     writer = (df.writeStream.foreachBatch(handler)
@@ -71,21 +82,22 @@ class StreamingSilverPrices:
                           T.StructField("price_ma", T.DoubleType()),
                           T.StructField("part", T.IntegerType())]), "part")
 
-    def fold(self, lines: DataFrame) -> DataFrame:
+    def fold(self, lines: DataFrame, staging: str) -> DataFrame:
         """Merge a batch of price lines; return the touched silver partitions."""
         candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
                                                           with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.store.n_buckets)))
-        silver = self.store.merge(candidates)
+        silver = self.store.merge(candidates, staging)
         if self.ma_rows:
             smoothed = moving_avg_rows(silver, SERIES_KEYS, "date", "price", self.ma_rows,
                                        "price_ma")
-            self.smoothed.replace_partitions(smoothed, self.store.staging, reads_store=False)
+            self.smoothed.replace_partitions(smoothed, staging, reads_store=False)
         return silver
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if batch.limit(1).count():
-            self.fold(batch)
+            with _batch_staging(self.landing.spark, self.store.staging, batch_id) as staging:
+                self.fold(batch, staging)
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -107,14 +119,15 @@ class StreamingSilverInterest:
         self.landing = landing
         self.store = incremental.SilverInterestIncremental(landing, store_root)
 
-    def fold(self, lines: DataFrame) -> DataFrame:
+    def fold(self, lines: DataFrame, staging: str) -> DataFrame:
         candidates = (silver_plans.silver_interest(self.landing, lines=lines, with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.store.n_buckets)))
-        return self.store.merge(candidates)
+        return self.store.merge(candidates, staging)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if batch.limit(1).count():
-            self.fold(batch)
+            with _batch_staging(self.landing.spark, self.store.staging, batch_id) as staging:
+                self.fold(batch, staging)
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -143,28 +156,31 @@ class StreamingGold:
         self.gold = PartitionedStore(landing.spark, f"{self.root}/gold",
                                      incremental.GOLD_SCHEMA, "asset")
 
-    def refresh(self, assets: DataFrame) -> None:
+    def refresh(self, assets: DataFrame, staging: str) -> None:
         prices = self.prices.table().join(assets, "asset", "left_semi")
         interest = self.interest.table().join(assets, "asset", "left_semi")
         gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold, self.prices.store.staging, reads_store=False)
+        self.gold.replace_partitions(gold, staging, reads_store=False)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Fold both feeds of one micro-batch, then refresh gold for their assets."""
         if not batch.limit(1).count():
             return
-        touched = None
-        prices = batch.where(F.col("feed") == F.lit("price")).select(
-            "file_id", "line_no", "asset", F.col("t1").alias("date"), F.col("t2").alias("price"))
-        if prices.limit(1).count():
-            touched = self.prices.fold(prices).select("asset")
-        interest = batch.where(F.col("feed") == F.lit("interest")).select(
-            "file_id", "line_no", "asset", F.col("t1").alias("week"), F.col("t2").alias("value"))
-        if interest.limit(1).count():
-            more = self.interest.fold(interest).select("asset")
-            touched = more if touched is None else touched.unionByName(more)
-        if touched is not None:
-            self.refresh(touched.distinct())
+        with _batch_staging(self.landing.spark, f"{self.root}/_staging", batch_id) as staging:
+            touched = None
+            prices = batch.where(F.col("feed") == F.lit("price")).select(
+                "file_id", "line_no", "asset", F.col("t1").alias("date"),
+                F.col("t2").alias("price"))
+            if prices.limit(1).count():
+                touched = self.prices.fold(prices, staging).select("asset")
+            interest = batch.where(F.col("feed") == F.lit("interest")).select(
+                "file_id", "line_no", "asset", F.col("t1").alias("week"),
+                F.col("t2").alias("value"))
+            if interest.limit(1).count():
+                more = self.interest.fold(interest, staging).select("asset")
+                touched = more if touched is None else touched.unionByName(more)
+            if touched is not None:
+                self.refresh(touched.distinct(), staging)
 
     def start(self, price_folder: str, interest_folder: str, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
@@ -229,7 +245,8 @@ class StreamingWeeklyClose:
         candidates = (latest_per_key(on_time, PRICE_KEYS, DELIVERY_ORDER, ("price",))
                       .withColumn("part", hash_bucket("asset", self.silver.n_buckets)))
         touched_assets = on_time.select("asset").distinct()
-        self.silver.merge(candidates)
+        with _batch_staging(self.landing.spark, self.silver.staging, batch_id) as staging:
+            self.silver.merge(candidates, staging)
         landed = (batch.select("file_id").distinct()
                   .join(self.landing.feed_files.select("file_id", "landed_at"), "file_id"))
         (landed.agg(F.lit(batch_id).cast("long").alias("batch_id"),
