@@ -155,3 +155,15 @@ def test_tag_assets_builds_one_keyed_table(spark):
     assert out.columns == ["asset", "week", "value"]
     assert sorted(map(tuple, out.collect())) == [("AAA", "2024-01-07", "5"),
                                                  ("BBB", "2024-01-07", "9")]
+
+
+def test_command_line_writes_a_job_result(spark, data_dir, scratch):
+    from tickweave.__main__ import job_names, main
+    assert "gold_price_interest" in job_names() and "_gold" not in job_names()
+    out = f"{scratch}/cli-out"
+    assert main(["interest_yearly_profile", f"{data_dir}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).columns == ["asset", "year", "n_weeks", "mean_interest",
+                                               "min_interest", "max_interest"]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        main(["interest_yearly_profile", f"{data_dir}/sf0.001", out])
+    assert main(["interest_yearly_profile", f"{data_dir}/sf0.001", out, "--overwrite"]) == 0
