@@ -1,7 +1,7 @@
 """Run one batch job from the command line and write its result as Parquet.
 
     python -m tickweave <job> <landing_root> <output_path> [--overwrite]
-    spark-submit --py-files tickweave.zip -m tickweave gold_price_interest /landing /out
+    spark-submit --py-files tickweave.zip tickweave/__main__.py gold_price_interest /landing /out
 
 ``<job>`` is any function of ``tickweave.plans.jobs`` that takes
 ``(spark, landing_root)``. The session is the one ``spark-submit`` provides
