@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickweave.session import materialize
+
 # The per-series functions below run in Python workers; shipping this module
 # by value means executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,16 +83,17 @@ def iterative_fill(df: DataFrame, keys: Sequence[str], order: str, value: str,
     whole = Window.partitionBy(*keys)
     nb = F.avg(value).over(ordered.rowsBetween(-radius, radius))
     v = F.col(value)
-    first = (df.withColumn("_nb", nb)
-             .withColumn(round_col, F.when(v.isNotNull(), F.lit(0))
-                         .when(F.col("_nb").isNotNull(), F.lit(1)).cast("int"))
-             .withColumn(value, F.coalesce(v, F.col("_nb")))
-             .withColumn("_pending", F.max(v.isNull().cast("int")).over(whole)
-                         * F.max(v.isNotNull().cast("int")).over(whole)))
+    first = materialize(
+        df.withColumn("_orig", v).withColumn("_nb", nb)
+        .withColumn(round_col, F.when(v.isNotNull(), F.lit(0))
+                    .when(F.col("_nb").isNotNull(), F.lit(1)).cast("int"))
+        .withColumn(value, F.coalesce(v, F.col("_nb")))
+        .withColumn("_pending", F.max(v.isNull().cast("int")).over(whole)
+                    * F.max(v.isNotNull().cast("int")).over(whole)))
     out_cols = [*df.columns, round_col]
     settled = first.where(F.col("_pending") == 0).select(*out_cols)
-    hard_keys = first.where(F.col("_pending") == 1).select(*keys).distinct()
-    hard = df.join(hard_keys, keys, "left_semi") if len(keys) else df
+    hard = first.where(F.col("_pending") == 1).select(
+        *[F.col("_orig").alias(c) if c == value else F.col(c) for c in df.columns])
     return settled.unionByName(_fill_in_python(hard, keys, order, value, radius, round_col))
 
 

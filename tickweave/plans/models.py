@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators.cleaning import latest_per_key
-from tickweave.operators.joins import join_on_keys
 from tickweave.operators.similarity import top_correlated
 from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
+from tickweave.session import materialize
 
 
 # ---------------------------------------------------------------- similarity
@@ -59,9 +59,11 @@ def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
     interest (double, stitched), n_files (files covering the week),
     n_unscaled (those among them that overlapped nothing and kept factor 1).
     """
-    per_file = latest_per_key(interest_lines_typed, ("asset", "file_id", "week"), ("line_no",),
-                              ("interest", "landed_at")).select(
-        "asset", "file_id", "landed_at", "week", F.col("interest").cast("double").alias("v"))
+    per_file = materialize(
+        latest_per_key(interest_lines_typed, ("asset", "file_id", "week"), ("line_no",),
+                       ("interest", "landed_at"))
+        .select("asset", "file_id", "landed_at", "week",
+                F.col("interest").cast("double").alias("v")))
     sizes = per_file.groupBy("asset", "file_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("landed_at"))
     anchor = (sizes.groupBy("asset")
@@ -214,22 +216,22 @@ def price_anomaly_model(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     The model of a series is the median and the median absolute deviation
     (MAD) of its log returns between consecutive rows with positive prices,
-    both from ``percentile_approx``. The score is |return - median| /
+    both from ``percentile_approx`` over the series window, so the whole
+    model is one shuffle by series. The score is |return - median| /
     (1.4826 * MAD), a robust z-score; ``is_anomaly`` marks scores above
     ``threshold``. Rows without a return (first row, NULL or non-positive
     prices) get NULL scores.
     """
     w = Window.partitionBy(*SERIES_KEYS).orderBy("date")
+    whole = Window.partitionBy(*SERIES_KEYS)
     prev = F.lag("price").over(w)
     ret = F.when((F.col("price") > 0) & (prev > 0), F.log(F.col("price") / prev))
     returns = silver.select(*PRICE_KEYS, "price", ret.alias("log_return"))
-    med = returns.groupBy(*SERIES_KEYS).agg(
-        F.percentile_approx("log_return", 0.5, 10_000).alias("ret_median"))
-    with_med = join_on_keys(returns, med, SERIES_KEYS, "left")
-    mad = (with_med.groupBy(*SERIES_KEYS)
-           .agg(F.percentile_approx(F.abs(F.col("log_return") - F.col("ret_median")), 0.5,
-                                    10_000).alias("ret_mad")))
-    scored = join_on_keys(with_med, mad, SERIES_KEYS, "left")
+    with_med = returns.withColumn(
+        "ret_median", F.percentile_approx("log_return", 0.5, 10_000).over(whole))
+    scored = with_med.withColumn(
+        "ret_mad", F.percentile_approx(F.abs(F.col("log_return") - F.col("ret_median")), 0.5,
+                                       10_000).over(whole))
     scale = F.lit(1.4826) * F.col("ret_mad")
     score = F.when(scale > 0, F.abs(F.col("log_return") - F.col("ret_median")) / scale)
     return scored.select(*PRICE_KEYS, "price", "log_return", score.alias("score"),

@@ -15,6 +15,7 @@ from tickweave.operators.fill import iterative_fill
 from tickweave.operators.rolling import moving_avg_days, moving_avg_rows, resample, weekly_ohlc
 from tickweave.plans.silver import (PRICE_KEYS, SERIES_KEYS, silver_prices,
                                     silver_prices_unfilled)
+from tickweave.session import materialize
 from tickweave.sources.landing import Landing
 
 
@@ -24,7 +25,7 @@ def _trading(landing: Landing) -> DataFrame:
 
 def densify_daily_calendar(landing: Landing, silver: DataFrame | None = None) -> DataFrame:
     """Silver prices on every trading day of each series' span; added days marked."""
-    silver = silver_prices(landing) if silver is None else silver
+    silver = materialize(silver_prices(landing)) if silver is None else silver
     return densify_calendar(silver.select(*PRICE_KEYS, "price"), _trading(landing),
                             SERIES_KEYS)
 
@@ -35,7 +36,8 @@ def impute_calendar_days(landing: Landing, radius: int = 2) -> DataFrame:
     Prices are those before the silver fill; added days start NULL. The fill
     is one pass over rows of the densified series.
     """
-    dense = densify_calendar(silver_prices_unfilled(landing), _trading(landing), SERIES_KEYS)
+    unfilled = materialize(silver_prices_unfilled(landing).select(*PRICE_KEYS, "price"))
+    dense = densify_calendar(unfilled, _trading(landing), SERIES_KEYS)
     return impute_centered_mean(dense, SERIES_KEYS, "date", "price", radius).select(
         *PRICE_KEYS, "present", "price")
 

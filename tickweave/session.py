@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the library is tuned for. AQE re-plans joins from runtime
 #: sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -103,3 +103,15 @@ def local_path(uri: str) -> str | None:
     if "://" in uri:
         return None
     return os.path.abspath(uri)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    For an intermediate result that several branches of one plan read:
+    without it, each branch prunes columns differently, so Spark cannot
+    reuse the shared work and recomputes it per branch. Uses a reliable
+    checkpoint in the shared folder (see ``shared_root``), never a local one.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
