@@ -167,3 +167,15 @@ def test_command_line_writes_a_job_result(spark, data_dir, scratch):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         main(["interest_yearly_profile", f"{data_dir}/sf0.001", out])
     assert main(["interest_yearly_profile", f"{data_dir}/sf0.001", out, "--overwrite"]) == 0
+
+
+def test_pipeline_can_proceed_past_missing_files(spark, scratch):
+    root = _landing(spark, f"{scratch}/landing", with_missing_file=True)
+    schema = _schema(spark, scratch, "wh_pipe_allow")
+    wh.create_gold_table(spark, f"{schema}.gold")
+    report = wh.run_pipeline(Landing(spark, root), f"{scratch}/lake", f"{schema}.gold",
+                             allow_missing_files=True)
+    assert [st for _, st, _, _ in report.rows] == ["done"] * 5
+    missing = spark.read.parquet(f"{scratch}/lake/raw/manifest_report").where(
+        "status = 'missing_or_empty'").collect()
+    assert [r["file_id"] for r in missing] == [3]

@@ -131,12 +131,14 @@ class StageFailed(RuntimeError):
     """A pipeline stage did not complete."""
 
 
-def run_pipeline(landing: Landing, lake_root: str, table: str) -> StageReport:
+def run_pipeline(landing: Landing, lake_root: str, table: str,
+                 allow_missing_files: bool = False) -> StageReport:
     """Raw ingest, silver prices, silver interest, gold and load, stopping at a failure.
 
     Ingest fails when any manifest entry is missing or empty (its row count
-    is still reported). Every later stage is then reported as skipped with no
-    rows and writes nothing.
+    is still reported), unless ``allow_missing_files`` is set; the per-entry
+    report is kept in the raw layer either way. After a failure every later
+    stage is reported as skipped with no rows and writes nothing.
     """
     spark = landing.spark
     report = StageReport()
@@ -144,12 +146,13 @@ def run_pipeline(landing: Landing, lake_root: str, table: str) -> StageReport:
     state: dict[str, DataFrame] = {}
 
     def ingest() -> int:
-        manifest_report = ingest_raw(landing, f"{root}/raw")
+        manifest_report = write_layer(ingest_raw(landing, f"{root}/raw"),
+                                      f"{root}/raw/manifest_report")
         agg = manifest_report.agg(
             F.sum("n_rows").alias("n"),
             F.count(F.when(F.col("status") != F.lit("landed"), F.lit(1))).alias("bad")).first()
         landed = landed_line_count(spark, f"{root}/raw").first()["n_rows"] or 0
-        if agg["bad"]:
+        if agg["bad"] and not allow_missing_files:
             raise StageFailed(f"{agg['bad']} manifest entries are missing or empty", landed)
         return landed
 
