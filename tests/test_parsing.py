@@ -1,4 +1,8 @@
-"""Text parsing of landed fields: dates, prices and interest values."""
+"""Text parsing of landed fields: dates, prices and interest values.
+
+The texts below are made up for the tests, including deliberately broken ones
+(impossible dates, HTML error text, numbers with the wrong separators).
+"""
 
 from __future__ import annotations
 

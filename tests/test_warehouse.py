@@ -15,6 +15,7 @@ from tickweave.sources.landing import Landing
 
 
 def _gold(spark):
+    # Made-up gold rows for the warehouse tests.
     rows = [("XYZ", "AAA", "2024-01-07", 1.5, 10), ("XYZ", "BBB", "2024-01-07", None, 10),
             ("QQQ", None, "2024-01-14", 2.0, 3)]
     return (spark.createDataFrame(rows, "asset string, venue string, d string, price_ma double, "
