@@ -30,6 +30,7 @@ from tickweave.plans.silver import DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS
 from tickweave.sinks.parquet import parquet_scan, parquet_sink
 from tickweave.sinks.store import (DEFAULT_BUCKETS, PartitionedStore, ProcessedLog,
                                    hash_bucket, remove_folder)
+from tickweave.session import materialize
 from tickweave.sources.landing import Landing
 
 PRICE_REPS_SCHEMA = T.StructType([
@@ -146,6 +147,7 @@ class SilverPricesIncremental(_IncrementalJob):
 
         Returns the new silver rows of the touched partitions (as stored).
         """
+        candidates = materialize(candidates)
         touched = candidates.select("part").distinct()
         old = self.reps.read().join(touched, "part", "left_semi")
         both = old.unionByName(candidates.select(*PRICE_REPS_SCHEMA.fieldNames()))
@@ -179,6 +181,7 @@ class SilverInterestIncremental(_IncrementalJob):
 
     def merge(self, candidates: DataFrame, staging: str) -> DataFrame:
         """Fold candidate lines into the store; return the touched partitions as stored."""
+        candidates = materialize(candidates)
         touched = candidates.select("part").distinct()
         old = self.reps.read().join(touched, "part", "left_semi")
         both = old.unionByName(candidates.select(*INTEREST_REPS_SCHEMA.fieldNames()))
