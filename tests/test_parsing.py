@@ -78,3 +78,20 @@ def test_interest_value(spark, text, expected):
     got = spark.createDataFrame([(text,)], "t string").select(
         interest_value(F.col("t")).alias("v")).first()["v"]
     assert got == expected
+
+
+def test_single_source_typing_keeps_every_row(spark):
+    from tickweave.operators.cleaning import drop_incomplete, interest_typed, price_typed
+    raw = spark.createDataFrame([("03/12/2024", "65,123.4"), ("2024-03-12", "-1"), ("x", "n/a")],
+                                "Date string, Price string")
+    typed = price_typed(raw, date_format="MM/dd/yyyy", thousands_sep=",").collect()
+    assert [(r["date"], r["price"]) for r in typed] == [
+        (dt.date(2024, 3, 12), 65123.3984375), (None, -1.0), (None, None)]
+    as_double = price_typed(raw, thousands_sep=",", value_type="double").collect()
+    assert as_double[0]["price"] == 65123.4
+    weekly = spark.createDataFrame([("2024-03-10", "12.7"), ("2024-03-17", "<1"), (None, "5")],
+                                   "Settimana string, `interest x` string")
+    got = interest_typed(weekly, "Settimana", "interest x")
+    assert got.count() == 3
+    assert [tuple(r) for r in drop_incomplete(got, ["week", "interest"]).collect()] == [
+        (dt.date(2024, 3, 10), 12)]

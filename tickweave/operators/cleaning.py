@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.parsing import (interest_value, parse_date, parse_float_number,
-                                         parse_iso_date, normalise_number_text)
+from tickweave.functions.parsing import (NUMBER_REGEX, interest_value, normalise_number_text,
+                                         parse_date, parse_float_number, parse_iso_date)
 
 
 def series_window(keys: Sequence[str], order: str | Sequence[str]):
@@ -39,8 +39,7 @@ def price_typed(raw: DataFrame, date_col: str = "Date", price_col: str = "Price"
     if value_type == "float":
         price = parse_float_number(number)
     elif value_type == "double":
-        price = F.when(number.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"),
-                       number.try_cast("double"))
+        price = F.when(number.rlike(NUMBER_REGEX), number.try_cast("double"))
     else:
         raise ValueError(f"value_type must be 'float' or 'double', not {value_type!r}")
     return raw.select(*keep, date.alias("date"), price.alias("price"))
