@@ -10,13 +10,15 @@ so one Spark plan handles any number of assets and venues at once.
 Sub-packages:
 
 - ``functions``: column expressions (text parsing, calendars, text matching).
-- ``sources``: readers for the landing tables, CSV and Parquet scans, raw ingest.
-- ``operators``: cleaning, rolling windows, alignment joins, calendars,
-  quality reports, statistics and models.
-- ``plans``: the composed silver, gold, warehouse and incremental dataflows,
-  plus one job function per published query.
-- ``sinks``: Parquet layer writes and warehouse loads.
-- ``streaming``: Structured Streaming versions of the silver and gold flows.
+- ``sources``: readers for the landing tables, CSV scans, the raw layer.
+- ``operators``: cleaning and deduplication, gap fills, rolling windows and
+  resamples, alignment joins, calendars, NULL-safe joins, top-k correlation.
+- ``plans``: the composed silver, gold, quality, analytics, model, warehouse
+  and incremental dataflows, one job function per query (``jobs``) and their
+  DuckDB restatements (``expected_sql``).
+- ``sinks``: Parquet layers, partitioned stores, warehouse tables.
+- ``streaming``: Structured Streaming upkeep of silver, smoothed prices, gold
+  and weekly closes.
 """
 
 __all__ = ["__version__"]
