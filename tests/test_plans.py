@@ -44,3 +44,15 @@ def test_reports_have_no_single_partition_exchange(landing):
     for df in (quality.price_validation_report(landing), quality.series_coverage(landing),
                quality.price_calendar_gaps(landing), quality.late_arrivals(landing)):
         assert "SinglePartition" not in plan_text(df)
+
+
+def test_bucketed_silver_feeds_the_gold_window_without_a_shuffle(spark, data_dir, scratch):
+    from tickweave.plans import jobs
+    prices = jobs.silver_prices(spark, f"{data_dir}/sf0.001", out=f"{scratch}/silver",
+                                buckets=8)
+    interest = silver_plans.silver_interest(Landing(spark, f"{data_dir}/sf0.001"))
+    text = plan_text(gold_plans.gold_from_silver(prices, interest))
+    window_side = text.split("Window [")[1]
+    below_window = window_side.split("FileScan")[0]
+    assert "Exchange" not in below_window
+    assert "Bucketed: true" in text

@@ -10,6 +10,8 @@ Catalyst fuses the silver stages into them, so nothing is written twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.plans import analytics
@@ -23,20 +25,34 @@ from tickweave.plans import warehouse as wh
 from tickweave.sinks.warehouse import create_schema
 from tickweave.sources.raw import ingest_raw
 from tickweave.session import run_folder
-from tickweave.sinks.parquet import write_layer
+from tickweave.sinks.parquet import write_layer, write_series_layer
 from tickweave.sources.landing import Landing
 
 
 # ---------------------------------------------------------------- layers
 
 def silver_prices(spark: SparkSession, root: str, out: str | None = None,
-                  mode: str = "errorifexists") -> DataFrame:
-    """Write the silver price layer and return it."""
+                  mode: str = "errorifexists", buckets: int | None = None) -> DataFrame:
+    """Write the silver price layer and return it.
+
+    With ``buckets`` the layer is a Parquet table bucketed by series and
+    sorted by date (see ``write_series_layer``), for readers that work per
+    series.
+    """
     landing = Landing(spark, root)
     path = out or run_folder(spark, "silver-prices")
+    if buckets:
+        table = f"silver_prices_{uuid.uuid4().hex[:12]}"
+        return write_series_layer(silver_plans.silver_prices(landing), path, table, buckets,
+                                  mode=mode)
     return write_layer(silver_plans.silver_prices(landing), path, mode)
 
 
+def series_buckets(spark: SparkSession) -> int:
+    """Bucket count for series layers: the session's shuffle partition count."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def silver_interest(spark: SparkSession, root: str, out: str | None = None,
                     mode: str = "errorifexists") -> DataFrame:
     """Write the silver interest layer and return it."""
@@ -50,8 +66,10 @@ def gold_price_interest(spark: SparkSession, root: str, out: str | None = None,
     """Write silver prices, silver interest and gold; return gold.
 
     Gold is computed from the silver layers as stored, like a staged pipeline.
+    Silver prices are stored bucketed by series, so the moving average reads
+    them without a shuffle.
     """
-    prices = silver_prices(spark, root)
+    prices = silver_prices(spark, root, buckets=series_buckets(spark))
     interest = silver_interest(spark, root)
     path = out or run_folder(spark, "gold")
     return write_layer(gold_plans.gold_from_silver(prices, interest), path, mode)

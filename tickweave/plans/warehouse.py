@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import silver as silver_plans
-from tickweave.sinks.parquet import write_layer
+from tickweave.sinks.parquet import write_layer, write_series_layer
 from tickweave.sinks.warehouse import (append_rows, check_schema, create_schema, create_table,
                                        merge_by_key)
 from tickweave.sources.landing import Landing
@@ -157,7 +157,10 @@ def run_pipeline(landing: Landing, lake_root: str, table: str,
         return landed
 
     def silver_p() -> int:
-        state["prices"] = write_layer(silver_plans.silver_prices(landing), f"{root}/silver/prices")
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state["prices"] = write_series_layer(
+            silver_plans.silver_prices(landing), f"{root}/silver/prices",
+            f"silver_prices_{uuid.uuid4().hex[:12]}", buckets)
         return state["prices"].count()
 
     def silver_i() -> int:
