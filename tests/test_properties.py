@@ -62,3 +62,32 @@ def test_formatted_numbers_read_back_at_float_precision(spark, sep, mark):
     got = [r["p"] for r in df.collect()]
     expected = [float(np.float32(v)) if float(np.float32(v)) != -1.0 else None for v in values]
     assert got == expected
+
+
+def test_fused_and_staged_gold_agree(spark, data_dir):
+    from tickweave.plans import jobs
+    root = f"{data_dir}/sf0.001"
+    landing = Landing(spark, root)
+    fused = gold_plans.gold_from_silver(silver_plans.silver_prices(landing),
+                                        silver_plans.silver_interest(landing))
+    staged = jobs.gold_price_interest(spark, root)
+    assert _rows(fused) == _rows(staged.select(*fused.columns))
+
+
+def test_centred_fill_leaves_valid_prices_alone(spark, data_dir):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    both = silver_plans.silver_prices_with_raw(landing)
+    changed = both.where(F.col("price_raw").isNotNull()
+                         & ~F.col("price_raw").eqNullSafe(F.col("price")))
+    assert changed.count() == 0
+    assert both.where(F.col("price_raw").isNull()).count() > 0
+
+
+def test_wrong_header_is_refused(spark, scratch):
+    from tickweave.sources.raw import scan_csv_text, unify_columns
+    path = f"{scratch}/wrong.csv"
+    # A made-up download whose value column is not the expected one.
+    with open(path, "w") as fh:
+        fh.write('"Week","something else"\n2024-01-07,4\n')
+    with pytest.raises(ValueError, match="not found in the file header"):
+        unify_columns(scan_csv_text(spark, path), {"Week": "week", "interest xyz": "value"})
