@@ -74,6 +74,19 @@ def _new_files(landing: Landing, log: ProcessedLog, up_to, staging: str) -> Data
     return parquet_scan(landing.spark, path)
 
 
+def lines_of(lines: DataFrame, new: DataFrame) -> DataFrame:
+    """The lines of the files in ``new``.
+
+    The id range of the new files is added as a plain filter: Parquet can use
+    it against row-group statistics, so when lines are appended file by file
+    the row groups of older files are skipped rather than read. The semi-join
+    then keeps exactly the new files' lines.
+    """
+    bounds = new.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
+    in_range = F.col("file_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    return lines.where(in_range).join(new.select("file_id"), "file_id", "left_semi")
+
+
 def landing_cutoffs(landing: Landing, n_runs: int) -> list:
     """Landing-time cut-offs that split the manifest into ``n_runs`` similar runs.
 
@@ -136,7 +149,7 @@ class SilverPricesIncremental(_IncrementalJob):
                                        SILVER_PRICES_SCHEMA, "part")
 
     def process(self, new: DataFrame, staging: str) -> None:
-        lines = self.landing.price_lines.join(new.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(self.landing.price_lines, new)
         candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
                                                           files=new, with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
@@ -173,7 +186,7 @@ class SilverInterestIncremental(_IncrementalJob):
                                      INTEREST_REPS_SCHEMA, "part")
 
     def process(self, new: DataFrame, staging: str) -> None:
-        lines = self.landing.interest_lines.join(new.select("file_id"), "file_id", "left_semi")
+        lines = lines_of(self.landing.interest_lines, new)
         candidates = (silver_plans.silver_interest(self.landing, lines=lines, files=new,
                                                    with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
