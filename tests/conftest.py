@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -25,10 +24,11 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session. Its checkpoint folder is the one the environment
+    configures; when none is configured, ``tickweave.session.shared_root``
+    gives a local session a fresh folder of its own."""
     from tickweave.session import build_session
-    scratch = tempfile.mkdtemp(prefix="tickweave-tests-")
-    session = build_session("local[4]", app_name="tickweave-tests", shuffle_partitions=8,
-                            extra_conf={"spark.checkpoint.dir": f"{scratch}/checkpoints"})
+    session = build_session("local[4]", app_name="tickweave-tests", shuffle_partitions=8)
     yield session
     session.stop()
 
