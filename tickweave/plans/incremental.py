@@ -74,7 +74,13 @@ def _new_files(landing: Landing, log: ProcessedLog, up_to, staging: str) -> Data
     return parquet_scan(landing.spark, path)
 
 
-def lines_of(lines: DataFrame, new: DataFrame) -> DataFrame:
+def file_summary(new: DataFrame):
+    """Number of new files and their smallest and largest id, in one small job."""
+    return new.agg(F.count(F.lit(1)).alias("n"), F.min("file_id").alias("lo"),
+                   F.max("file_id").alias("hi")).first()
+
+
+def lines_of(lines: DataFrame, new: DataFrame, summary=None) -> DataFrame:
     """The lines of the files in ``new``.
 
     The id range of the new files is added as a plain filter: Parquet can use
@@ -82,8 +88,8 @@ def lines_of(lines: DataFrame, new: DataFrame) -> DataFrame:
     the row groups of older files are skipped rather than read. The semi-join
     then keeps exactly the new files' lines.
     """
-    bounds = new.agg(F.min("file_id").alias("lo"), F.max("file_id").alias("hi")).first()
-    in_range = F.col("file_id").between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    summary = summary or file_summary(new)
+    in_range = F.col("file_id").between(F.lit(summary["lo"]), F.lit(summary["hi"]))
     return lines.where(in_range).join(new.select("file_id"), "file_id", "left_semi")
 
 
@@ -126,10 +132,10 @@ class _IncrementalJob:
             new = _new_files(self.landing, self.log, up_to, staging)
             if new is None:
                 return 0
-            n = new.count()
+            self.summary = file_summary(new)
             self.process(new, staging)
             self.log.commit(new, uuid.uuid4().hex)
-            return n
+            return self.summary["n"]
         finally:
             remove_folder(self.spark, staging)
 
@@ -149,7 +155,7 @@ class SilverPricesIncremental(_IncrementalJob):
                                        SILVER_PRICES_SCHEMA, "part")
 
     def process(self, new: DataFrame, staging: str) -> None:
-        lines = lines_of(self.landing.price_lines, new)
+        lines = lines_of(self.landing.price_lines, new, self.summary)
         candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
                                                           files=new, with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
@@ -186,7 +192,7 @@ class SilverInterestIncremental(_IncrementalJob):
                                      INTEREST_REPS_SCHEMA, "part")
 
     def process(self, new: DataFrame, staging: str) -> None:
-        lines = lines_of(self.landing.interest_lines, new)
+        lines = lines_of(self.landing.interest_lines, new, self.summary)
         candidates = (silver_plans.silver_interest(self.landing, lines=lines, files=new,
                                                    with_origin=True)
                       .withColumn("part", hash_bucket("asset", self.n_buckets)))
