@@ -22,11 +22,11 @@ from tickweave.plans import quality
 from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.plans import warehouse as wh
-from tickweave.sinks.warehouse import create_schema
-from tickweave.sources.raw import ingest_raw
 from tickweave.session import run_folder
 from tickweave.sinks.parquet import write_layer, write_series_layer
+from tickweave.sinks.warehouse import create_schema
 from tickweave.sources.landing import Landing
+from tickweave.sources.raw import ingest_raw
 
 
 # ---------------------------------------------------------------- layers
@@ -48,7 +48,7 @@ def silver_prices(spark: SparkSession, root: str, out: str | None = None,
     return write_layer(silver_plans.silver_prices(landing), path, mode)
 
 
-def series_buckets(spark: SparkSession) -> int:
+def _series_buckets(spark: SparkSession) -> int:
     """Bucket count for series layers: the session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -69,7 +69,7 @@ def gold_price_interest(spark: SparkSession, root: str, out: str | None = None,
     Silver prices are stored bucketed by series, so the moving average reads
     them without a shuffle.
     """
-    prices = silver_prices(spark, root, buckets=series_buckets(spark))
+    prices = silver_prices(spark, root, buckets=_series_buckets(spark))
     interest = silver_interest(spark, root)
     path = out or run_folder(spark, "gold")
     return write_layer(gold_plans.gold_from_silver(prices, interest), path, mode)
