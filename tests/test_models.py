@@ -191,3 +191,36 @@ def test_header_term_matching(header, term, expected):
     assert names_term(header, term) is expected if expected is not None else (
         names_term(header, term) is None)
     assert normalise_text("  A_b\tC  ") == "a b c"
+
+
+def test_header_match_over_manifest_equals_plain_python(spark, data_dir):
+    from tickweave.plans import quality
+    for scale in ("sf0.01", "odd"):
+        landing = Landing(spark, f"{data_dir}/{scale}")
+        got = {r["file_id"]: r["matches"] for r in quality.interest_header_match(landing).collect()}
+        files = pd.read_parquet(f"{data_dir}/{scale}/feed_files.parquet")
+        assets = pd.read_parquet(f"{data_dir}/{scale}/assets.parquet")
+        terms = dict(zip(assets["asset"], assets["search_term"]))
+        expected = {}
+        for row in files[files["feed"] == "interest"].itertuples():
+            term = terms.get(row.asset)
+            term = term if isinstance(term, str) else None
+            expected[row.file_id] = names_term(row.header_line, term)
+        assert got == expected
+
+
+def test_cross_asset_panel_round_trips_to_silver(landing01):
+    silver = silver_plans.silver_prices(landing01)
+    panel = analytics.cross_asset_daily_panel(silver)
+    series_cols = [c for c in panel.columns if c != "date"]
+    stacked = panel.select("date", F.explode(F.map_from_arrays(
+        F.array(*[F.lit(c) for c in series_cols]),
+        F.array(*[F.col(f"`{c}`") for c in series_cols]))).alias("series", "price"))
+    got = sorted((r["series"], r["date"], r["price"]) for r in
+                 stacked.where(F.col("price").isNotNull()).collect())
+    name = F.concat_ws("_", F.col("asset"), F.coalesce(F.col("venue"), F.lit("NA")))
+    expected = sorted((r["series"], r["date"], r["price"]) for r in
+                      silver.where(F.col("price").isNotNull())
+                      .select(name.alias("series"), "date", "price").collect())
+    assert got == expected
+    assert panel.count() == silver.select("date").distinct().count()
