@@ -91,3 +91,13 @@ def test_wrong_header_is_refused(spark, scratch):
         fh.write('"Week","something else"\n2024-01-07,4\n')
     with pytest.raises(ValueError, match="not found in the file header"):
         unify_columns(scan_csv_text(spark, path), {"Week": "week", "interest xyz": "value"})
+
+
+def test_scaled_conf_sizes_partitions_from_input():
+    from tickweave.session import scaled_conf
+    small = scaled_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = scaled_conf(100 * 2 ** 40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
+    assert big["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == str(256 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
