@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import exact, main_text, packing, quality, sharding, toxicity
+from tickweave.llm import exact, main_text, near, packing, quality, sharding, toxicity
 from tickweave.llm.stage import staged
 
 BYTE_BPE = "byte_bpe_50k.tiktoken"
@@ -69,3 +69,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality.judged(counted, cutoffs).select(
         "doc_id", *[f"counts.{name}" for name in names], "base_failed", "kept")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its class of near duplicates and whether it stays."""
+    return near.near_duplicates(_table(spark, root, "documents")).drop("node")
