@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import exact, main_text, near, packing, quality, sharding, toxicity
+from tickweave.llm import (
+    attribution, exact, lines, main_text, near, packing, pieces, quality, sharding, toxicity)
 from tickweave.llm.stage import staged
 
 BYTE_BPE = "byte_bpe_50k.tiktoken"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +76,23 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its class of near duplicates and whether it stays."""
     return near.near_duplicates(_table(spark, root, "documents")).drop("node")
+
+
+def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every different line of the documents with its number of near copies."""
+    return lines.near_lines(_table(spark, root, "documents")).drop("line")
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its exact text."""
+    path = vocabulary(PIECE_BPE)
+    encoded = _table(spark, root, "documents").select("doc_id", "text", pieces.encode("text", path).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (
+        pieces.decode("ids", path) == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def line_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The tokens of every line of every document, from one encoding per document."""
+    parts = attribution.part_tokens("text", attribution.line_borders("text"), vocabulary())
+    return _table(spark, root, "documents").select("doc_id", F.posexplode(parts).alias("line", "part")).select(
+        "doc_id", "line", "part.*")
