@@ -10,7 +10,7 @@ from tickweave.llm.stage import staged
 
 def _lowest(directed: DataFrame) -> DataFrame:
     """Each edge (u, v) with the lowest number among u and its neighbours."""
-    low = staged(directed.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "lowest")
+    low = directed.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
     return directed.join(low, "u")
 
 
@@ -24,15 +24,15 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                    .where("u <> v").distinct(), "links")
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        higher = _lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        found = _lowest(staged(higher, "higher"))
+        higher = staged(_lowest(both).where("v > u")
+                        .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "higher")
+        found = _lowest(higher)
         edges = staged(found.select(F.col("v").alias("u"), F.col("low").alias("v"))
                        .unionByName(found.select("u", F.col("low").alias("v")))
                        .where("u <> v").distinct(), "links")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
+        counts = edges.groupBy("u").count()
+        hanging = edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi")
+        if counts.where("count > 1").isEmpty() and hanging.isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before = state
