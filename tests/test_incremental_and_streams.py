@@ -64,11 +64,11 @@ def test_restart_between_store_updates(spark, data_dir, scratch, monkeypatch):
     original = store_mod.PartitionedStore.replace_partitions
     calls = {"n": 0}
 
-    def flaky(self, rows, staging_root, **kwargs):
+    def flaky(self, rows):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped")
-        return original(self, rows, staging_root, **kwargs)
+        return original(self, rows)
 
     monkeypatch.setattr(store_mod.PartitionedStore, "replace_partitions", flaky)
     with pytest.raises(RuntimeError):
@@ -105,3 +105,25 @@ def test_stream_resumes_from_checkpoint(spark, data_dir, scratch):
         assert query.exception() is None
     expected = silver_plans.silver_interest(landing).toPandas()
     assert_same_rows(job.table(), expected, ["asset", "week", "interest"], ["asset", "week"])
+
+
+def test_store_keeps_old_content_until_the_commit(spark, scratch, monkeypatch):
+    """A replacement stopped before its commit changes nothing; a rerun completes it."""
+    from pyspark.sql import types as T
+    from tickweave.sinks.store import PartitionedStore
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("part", T.IntegerType())])
+    store = PartitionedStore(spark, f"{scratch}/store", schema, "part")
+    store.replace_partitions(spark.createDataFrame([(1, 0), (2, 1)], schema))
+    new = store.read().where("part = 1").selectExpr("k + 10 AS k", "part")
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedStore, "_commit", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace_partitions(new)
+    assert sorted(map(tuple, store.read().collect())) == [(1, 0), (2, 1)]
+    untouched = store.read().where("part = 0").inputFiles()
+    store.replace_partitions(new)
+    assert sorted(map(tuple, store.read().collect())) == [(1, 0), (12, 1)]
+    assert set(store.read().inputFiles()) & set(untouched)

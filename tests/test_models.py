@@ -211,16 +211,16 @@ def test_header_match_over_manifest_equals_plain_python(spark, data_dir):
 
 def test_cross_asset_panel_round_trips_to_silver(landing01):
     silver = silver_plans.silver_prices(landing01)
-    panel = analytics.cross_asset_daily_panel(silver)
-    series_cols = [c for c in panel.columns if c != "date"]
-    stacked = panel.select("date", F.explode(F.map_from_arrays(
-        F.array(*[F.lit(c) for c in series_cols]),
-        F.array(*[F.col(f"`{c}`") for c in series_cols]))).alias("series", "price"))
-    got = sorted((r["series"], r["date"], r["price"]) for r in
-                 stacked.where(F.col("price").isNotNull()).collect())
-    name = F.concat_ws("_", F.col("asset"), F.coalesce(F.col("venue"), F.lit("NA")))
-    expected = sorted((r["series"], r["date"], r["price"]) for r in
-                      silver.where(F.col("price").isNotNull())
-                      .select(name.alias("series"), "date", "price").collect())
-    assert got == expected
-    assert panel.count() == silver.select("date").distinct().count()
+    venues = sorted(r["venue"] for r in landing01.venues.collect())
+    panel = analytics.cross_asset_daily_panel(silver, venues)
+    assert panel.columns == ["asset", "date", *venues]
+    stacked = panel.unpivot(["asset", "date"], venues, "venue", "price")
+    got = sorted(map(tuple, stacked.where("price IS NOT NULL").collect()))
+    assert got == sorted(map(tuple, silver.where("price IS NOT NULL")
+                             .select("asset", "date", "venue", "price").collect()))
+
+
+def test_cross_asset_panel_takes_any_number_of_series(spark):
+    silver = spark.range(2500).selectExpr(  # made-up prices
+        "concat('A', id) AS asset", "'X' AS venue", "DATE'2024-01-01' AS date", "1.0D AS price")
+    assert analytics.cross_asset_daily_panel(silver, ["X"]).count() == 2500

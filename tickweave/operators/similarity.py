@@ -34,10 +34,6 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Most distinct times (weeks) a series vector may span; the axis table is
-#: broadcast, and each series becomes a dense vector of this length.
-MAX_AXIS = 100_000
-
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("other", T.StringType()),
     T.StructField("r", T.DoubleType()), T.StructField("n", T.LongType())])
@@ -106,12 +102,10 @@ def top_correlated(series: DataFrame, key: str, time: str, value: str, k: int =
     # The time axis is the distinct times (weeks of a bounded calendar span).
     axis = times.withColumn("idx", (F.dense_rank().over(Window.orderBy("t")) - 1).cast("int"))
     width = axis.agg(F.count(F.lit(1))).first()[0]
-    if width > MAX_AXIS:
-        raise ValueError(f"{width} distinct times; at most {MAX_AXIS} fit a dense vector")
     if n_blocks is None:
         n_keys = points.select("key").distinct().count()
         n_blocks = n_blocks_for(n_keys, series.sparkSession.sparkContext.defaultParallelism)
-    pts = points.join(F.broadcast(axis), "t")
+    pts = points.join(axis, "t")
     vectors = (pts.groupBy("key")
                .agg(F.sort_array(F.collect_list(F.struct("idx", "v"))).alias("_p"))
                .select("key", F.expr("transform(_p, p -> p.idx)").alias("idx"),

@@ -221,22 +221,10 @@ def price_interest_regression(gold: DataFrame) -> DataFrame:
                     F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2")))
 
 
-#: Most series laid side by side as columns of one panel.
-PANEL_MAX_SERIES = 2_000
+def cross_asset_daily_panel(silver: DataFrame, venues: list[str]) -> DataFrame:
+    """One row per asset and day, one price column per venue.
 
-
-def cross_asset_daily_panel(silver: DataFrame, max_series: int = PANEL_MAX_SERIES) -> DataFrame:
-    """One row per day, one price column per series named ``ASSET_VENUE``.
-
-    The pivot needs its column names when the plan is built; they are the
-    distinct series, read with a bound so a growing catalogue fails loudly
-    rather than producing an unusable width. Days run over the union of the
-    series' dates; a series without a row on a day has NULL there.
+    The columns follow the venue table, so their number stays small however many
+    assets there are. A venue without a row on a day has NULL there.
     """
-    name = F.concat_ws("_", F.col("asset"), F.coalesce(F.col("venue"), F.lit("NA")))
-    named = silver.select("date", name.alias("series"), "price")
-    series = [r[0] for r in named.select("series").distinct()
-              .limit(max_series + 1).collect()]
-    if len(series) > max_series:
-        raise ValueError(f"more than {max_series} series; select assets before pivoting")
-    return named.groupBy("date").pivot("series", sorted(series)).agg(F.first("price"))
+    return silver.groupBy("asset", "date").pivot("venue", venues).agg(F.first("price"))

@@ -172,9 +172,9 @@ class SilverPricesIncremental(_IncrementalJob):
         both = old.unionByName(candidates.select(*PRICE_REPS_SCHEMA.fieldNames()))
         merged = latest_per_key(both, PRICE_KEYS, DELIVERY_ORDER, ("price",)).withColumn(
             "part", hash_bucket("asset", self.n_buckets))
-        staged = self.reps.replace_partitions(merged, staging)
+        staged = self.reps.replace_partitions(merged)
         filled = silver_plans.fill_prices(staged.select(*PRICE_KEYS, "price", "part"))
-        self.silver.replace_partitions(filled, staging, reads_store=False)
+        self.silver.replace_partitions(filled)
         touched_parts = staged.select("part").distinct()
         return self.silver.read().join(touched_parts, "part", "left_semi")
 
@@ -206,7 +206,7 @@ class SilverInterestIncremental(_IncrementalJob):
         both = old.unionByName(candidates.select(*INTEREST_REPS_SCHEMA.fieldNames()))
         merged = latest_per_key(both, INTEREST_KEYS, DELIVERY_ORDER, ("interest",)).withColumn(
             "part", hash_bucket("asset", self.n_buckets))
-        return self.reps.replace_partitions(merged, staging)
+        return self.reps.replace_partitions(merged)
 
     def table(self) -> DataFrame:
         return self.reps.read().select(*INTEREST_KEYS, "interest")
@@ -241,7 +241,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
             self.landing, lines=self.landing.interest_lines.join(assets, "asset", "left_semi"),
             files=visible)
         gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold, staging, reads_store=False)
+        self.gold.replace_partitions(gold)
 
     def table(self) -> DataFrame:
         return self.gold.read().select("asset", "venue", "date", "price_ma", "interest")

@@ -10,8 +10,6 @@ Catalyst fuses the silver stages into them, so nothing is written twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.plans import analytics
@@ -23,7 +21,7 @@ from tickweave.plans import series as series_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.plans import warehouse as wh
 from tickweave.session import run_folder
-from tickweave.sinks.parquet import write_layer, write_series_layer
+from tickweave.sinks.parquet import write_layer
 from tickweave.sinks.warehouse import create_schema
 from tickweave.sources.landing import Landing
 from tickweave.sources.raw import ingest_raw
@@ -32,27 +30,13 @@ from tickweave.sources.raw import ingest_raw
 # ---------------------------------------------------------------- layers
 
 def silver_prices(spark: SparkSession, root: str, out: str | None = None,
-                  mode: str = "errorifexists", buckets: int | None = None) -> DataFrame:
-    """Write the silver price layer and return it.
-
-    With ``buckets`` the layer is a Parquet table bucketed by series and
-    sorted by date (see ``write_series_layer``), for readers that work per
-    series.
-    """
+                  mode: str = "errorifexists") -> DataFrame:
+    """Write the silver price layer and return it."""
     landing = Landing(spark, root)
     path = out or run_folder(spark, "silver-prices")
-    if buckets:
-        table = f"silver_prices_{uuid.uuid4().hex[:12]}"
-        return write_series_layer(silver_plans.silver_prices(landing), path, table, buckets,
-                                  mode=mode)
     return write_layer(silver_plans.silver_prices(landing), path, mode)
 
 
-def _series_buckets(spark: SparkSession) -> int:
-    """Bucket count for series layers: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def silver_interest(spark: SparkSession, root: str, out: str | None = None,
                     mode: str = "errorifexists") -> DataFrame:
     """Write the silver interest layer and return it."""
@@ -66,10 +50,8 @@ def gold_price_interest(spark: SparkSession, root: str, out: str | None = None,
     """Write silver prices, silver interest and gold; return gold.
 
     Gold is computed from the silver layers as stored, like a staged pipeline.
-    Silver prices are stored bucketed by series, so the moving average reads
-    them without a shuffle.
     """
-    prices = silver_prices(spark, root, buckets=_series_buckets(spark))
+    prices = silver_prices(spark, root)
     interest = silver_interest(spark, root)
     path = out or run_folder(spark, "gold")
     return write_layer(gold_plans.gold_from_silver(prices, interest), path, mode)
@@ -166,10 +148,10 @@ def iterative_gap_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_prices_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Silver prices from the files landed by ``as_of`` (default: now)."""
-    import datetime as _dt
-    moment = as_of if as_of is not None else _dt.datetime.now(_dt.timezone.utc)
-    return silver_plans.silver_prices_as_of(Landing(spark, root), moment)
+    """Silver prices from the files landed by ``as_of`` (default: all files)."""
+    landing = Landing(spark, root)
+    return (silver_plans.silver_prices(landing) if as_of is None
+            else silver_plans.silver_prices_as_of(landing, as_of))
 
 
 # ---------------------------------------------------------------- quality reports
@@ -301,8 +283,10 @@ def price_interest_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_asset_daily_panel(spark: SparkSession, root: str) -> DataFrame:
-    """All price series side by side, one column per series."""
-    return analytics.cross_asset_daily_panel(silver_plans.silver_prices(Landing(spark, root)))
+    """Daily prices of every asset side by side, one column per venue."""
+    landing = Landing(spark, root)
+    venues = sorted(r["venue"] for r in landing.venues.select("venue").distinct().collect())
+    return analytics.cross_asset_daily_panel(silver_plans.silver_prices(landing), venues)
 
 
 # ---------------------------------------------------------------- raw layer and warehouse

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators.cleaning import latest_per_key
-from tickweave.operators.similarity import MAX_AXIS, top_correlated
+from tickweave.operators.similarity import top_correlated
 from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
 from tickweave.session import materialize
 
@@ -178,9 +178,7 @@ def interest_curves(interest: DataFrame, min_weeks: int = 2) -> DataFrame:
     axis = (interest.select("week").distinct()
             .withColumn("idx", (F.dense_rank().over(Window.orderBy("week")) - 1).cast("int")))
     width = axis.agg(F.count(F.lit(1))).first()[0]
-    if width > MAX_AXIS:
-        raise ValueError(f"{width} distinct weeks; at most {MAX_AXIS} fit a dense curve")
-    pts = z.join(F.broadcast(axis), "week")
+    pts = z.join(axis, "week")
     dense = (pts.groupBy("asset", "n_weeks")
              .agg(F.map_from_entries(F.collect_list(F.struct("idx", "z"))).alias("_m"))
              .select("asset", "n_weeks",

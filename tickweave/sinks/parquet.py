@@ -39,20 +39,3 @@ def write_layer(df: DataFrame, path: str, mode: str = "errorifexists",
     """Write a layer and return it read back from storage (lineage cut)."""
     parquet_sink(df, path, mode, partition_by)
     return parquet_scan(df.sparkSession, path)
-
-
-def write_series_layer(df: DataFrame, path: str, table: str, buckets: int,
-                       by: Sequence[str] = ("asset", "venue"), sort_by: Sequence[str] = ("date",),
-                       mode: str = "errorifexists") -> DataFrame:
-    """Write a layer as a Parquet table bucketed by series and sorted by time.
-
-    Readers of the table (``spark.table``) find each series in one bucket,
-    already in time order, so per-series windows and aggregations downstream
-    need no shuffle. The table is registered in the session catalog under
-    ``table``; its files live at ``path``.
-    """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    (df.write.mode(mode).bucketBy(int(buckets), *by).sortBy(*by, *sort_by)
-     .option("path", path).saveAsTable(table))
-    return df.sparkSession.table(table)

@@ -15,6 +15,7 @@ rows.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.sinks.parquet import parquet_scan, parquet_sink
+from tickweave.sinks.parquet import parquet_scan
 
 #: Default number of hash buckets when a store is partitioned by key hash.
 DEFAULT_BUCKETS = 64
@@ -53,39 +54,71 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 @dataclass
 class PartitionedStore:
-    """A Parquet dataset at ``path`` partitioned by ``partition_col``."""
+    """A Parquet dataset under ``path`` whose partitions are replaced all at once.
+
+    New partitions go to a fresh folder. A small commit file then names the folder of
+    every current partition, and readers follow the latest commit, so a run stopped at
+    any point leaves the old content or the new one. Replaced folders are kept for
+    readers that still use them; clear them by age.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_col: str
 
+    def _files(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _names(self, path: str) -> list[str]:
+        files, folder = self._files(path)
+        return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+
+    def _current(self) -> tuple[int, dict[str, str]]:
+        """Number of the latest commit, and the folder that holds each partition."""
+        commits = [n for n in self._names(f"{self.path}/commits") if n.endswith(".json")]
+        if not commits:
+            return 0, {}
+        files, latest = self._files(f"{self.path}/commits/{commits[-1]}")
+        stream = files.open(latest)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(commits[-1].removesuffix(".json")), json.loads(text)
+
+    def _commit(self, number: int, partitions: dict[str, str]) -> None:
+        files, draft = self._files(f"{self.path}/commits/{uuid.uuid4().hex}.draft")
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(partitions), "utf-8"))
+        stream.close()
+        _, final = self._files(f"{self.path}/commits/{number:012d}.json")
+        if not files.rename(draft, final):
+            raise RuntimeError(f"another run has written commit {number} of {self.path}")
+
+    def _load(self, partitions: dict[str, str]) -> DataFrame:
+        if not partitions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/{folder}/{name}" for name, folder in partitions.items()])
+
     def read(self) -> DataFrame:
-        df = read_or_empty(self.spark, self.path, self.schema)
-        return df.select(*self.schema.fieldNames())
+        return self._load(self._current()[1])
 
-    def replace_partitions(self, rows: DataFrame, staging_root: str,
-                           reads_store: bool = True) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the partitions they touch.
 
-        When ``rows`` are computed from this store (``reads_store``), they are
-        staged first, because one job cannot read and overwrite the same
-        files. Returns the new content of the touched partitions.
+        ``rows`` may be computed from this store. Returns the new content of the touched
+        partitions. A large partition is written by several tasks.
         """
-        if reads_store:
-            staging = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-            parquet_sink(rows.select(*self.schema.fieldNames()), staging)
-            source = parquet_scan(self.spark, staging)
-        else:
-            source = rows.select(*self.schema.fieldNames())
-        # One task per touched partition, so each partition gets one file.
-        (source.repartition(self.partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
-        if reads_store:
-            return source
-        touched = source.select(self.partition_col).distinct()
-        return self.read().join(touched, self.partition_col, "left_semi")
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        (rows.select(*self.schema.fieldNames(), F.col(self.partition_col).alias("slice"))
+         .hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.path}/{folder}"))
+        written = {n: folder for n in self._names(f"{self.path}/{folder}") if n.startswith("slice=")}
+        number, partitions = self._current()
+        self._commit(number + 1, partitions | written)
+        return self._load(written)
 
 
 PROCESSED_SCHEMA = T.StructType([

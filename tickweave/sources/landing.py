@@ -24,8 +24,6 @@ LINE_TABLES = ("price_lines", "interest_lines")
 
 #: Largest venue table the library ships to every task as a broadcast.
 VENUE_BROADCAST_LIMIT = 10_000
-#: Largest number of distinct date patterns planned as literal branches.
-DATE_FORMAT_LIMIT = 256
 
 
 def table_path(root: str, name: str) -> str:
@@ -113,10 +111,7 @@ class VenueLookup:
         cols = venues.select("venue", "date_format", "thousands_sep", "decimal_mark",
                              "weekend_trading")
         probe = cols.agg(F.count(F.lit(1)).alias("n"),
-                         F.slice(F.array_sort(F.collect_set("date_format")), 1,
-                                 DATE_FORMAT_LIMIT + 1).alias("formats")).first()
+                         F.collect_set("date_format").alias("formats")).first()
         n_rows, formats = probe["n"], list(probe["formats"] or [])
         frame = F.broadcast(cols) if n_rows <= VENUE_BROADCAST_LIMIT else cols
-        if len(formats) > DATE_FORMAT_LIMIT:
-            raise ValueError(f"more than {DATE_FORMAT_LIMIT} distinct venue date formats")
         return cls(frame, tuple(sorted(formats)))

@@ -91,7 +91,7 @@ class StreamingSilverPrices:
         if self.ma_rows:
             smoothed = moving_avg_rows(silver, SERIES_KEYS, "date", "price", self.ma_rows,
                                        "price_ma")
-            self.smoothed.replace_partitions(smoothed, staging, reads_store=False)
+            self.smoothed.replace_partitions(smoothed)
         return silver
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -160,7 +160,7 @@ class StreamingGold:
         prices = self.prices.table().join(assets, "asset", "left_semi")
         interest = self.interest.table().join(assets, "asset", "left_semi")
         gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold, staging, reads_store=False)
+        self.gold.replace_partitions(gold)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Fold both feeds of one micro-batch, then refresh gold for their assets."""
