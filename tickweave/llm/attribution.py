@@ -63,14 +63,17 @@ def field_tokens(rows: DataFrame, fields: list[str], vocabulary: str, between: s
     NULL fields are empty. A field's part includes the separator after it.
     """
     whole = F.concat_ws(between, *[F.coalesce(f, F.lit("")) for f in fields])
-    border, borders = F.lit(0), []
-    for f in fields[:-1]:
-        border = border + F.length(F.coalesce(f, F.lit(""))) + len(between)
+    border, borders, sizes = F.lit(0), [], []
+    for f in fields:
+        sizes.append(F.length(F.coalesce(f, F.lit(""))) + len(between))
         borders.append(border)
+        border = border + sizes[-1]
     parts = part_tokens(whole, F.array(*borders).cast("array<int>"), vocabulary, rule)
-    names = rows.columns
     counted = rows.withColumn("_parts", parts)
-    starts = [F.lit(0), *borders]
-    return counted.select(*[F.col(f"`{c}`") for c in names], *[
-        F.coalesce(F.element_at(F.filter("_parts", lambda p, s=s: p["start"] == s), 1)["n_tokens"], F.lit(0))
-        .alias(f"{f}_tokens") for f, s in zip(fields, starts, strict=True)])
+
+    def tokens(start: Column, size: Column) -> Column:
+        own = F.filter("_parts", lambda part: part["start"] == start)
+        return F.when(size > 0, F.coalesce(F.get(own, F.lit(0))["n_tokens"], F.lit(0))).otherwise(0)
+    return counted.select(*[F.col(f"`{c}`") for c in rows.columns], *[
+        tokens(start, size).alias(f"{f}_tokens")
+        for f, start, size in zip(fields, borders, sizes, strict=True)])
