@@ -17,26 +17,26 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.stage import staged
 
-LETTERS = "etanisor"
+LETTERS = "etanisorhdlucmgw"
 
 
 def _letter_counts(line: Column) -> Column:
-    """Counts of eight frequent letters, each modulo 256, in one number."""
+    """Counts of sixteen frequent letters, each modulo 16, in one number."""
     packed = F.lit(0).cast("long")
     for letter in LETTERS:
         count = F.length(line) - F.length(F.replace(line, F.lit(letter), F.lit("")))
-        packed = F.shiftleft(packed, 8).bitwiseOR(count.bitwiseAND(255).cast("long"))
+        packed = F.shiftleft(packed, 4).bitwiseOR(count.bitwiseAND(15).cast("long"))
     return packed
 
 
 def _apart(a: Column, b: Column) -> Column:
     """Sum of the letter count differences; an edit changes it by at most 2."""
-    def byte(n: Column, i: int) -> Column:
-        return F.shiftrightunsigned(n, 8 * i).bitwiseAND(255)
+    def count(n: Column, i: int) -> Column:
+        return F.shiftrightunsigned(n, 4 * i).bitwiseAND(15)
 
     def one(i: int) -> Column:
-        gap = F.abs(byte(a, i) - byte(b, i))
-        return F.least(gap, 256 - gap)
+        gap = F.abs(count(a, i) - count(b, i))
+        return F.least(gap, 16 - gap)
     return reduce(lambda x, y: x + y, [one(i) for i in range(len(LETTERS))])
 
 
