@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from landing_fixtures import FILES_DDL, price_file, ts, write_landing
 from tickweave.plans import incremental
 from tickweave.plans import silver as silver_plans
 from tickweave.plans import gold as gold_plans
@@ -127,3 +128,52 @@ def test_store_keeps_old_content_until_the_commit(spark, scratch, monkeypatch):
     store.replace_partitions(new)
     assert sorted(map(tuple, store.read().collect())) == [(1, 0), (12, 1)]
     assert set(store.read().inputFiles()) & set(untouched)
+
+
+def test_lines_wait_for_their_manifest_entry(spark, scratch):
+    from tickweave.streaming.pipelines import StreamingSilverPrices
+    lines = [(1, 2, "XYZ", "2024-01-02", "10"), (2, 2, "XYZ", "2024-01-03", "11"),
+             (3, 2, "XYZ", "2024-01-04", "12")]  # made-up prices
+    root = write_landing(spark, f"{scratch}/landing", [price_file(1, "XYZ", "AAA", ts("2024-01-05"))],
+                         lines, [])
+    landing = Landing(spark, root)
+    job = StreamingSilverPrices(landing, f"{scratch}/store")
+
+    def arrive(condition):
+        landing.price_lines.where(condition).write.mode("append").parquet(f"{scratch}/incoming")
+        job.start(f"{scratch}/incoming", f"{scratch}/checkpoint").awaitTermination()
+        return sorted(r["price"] for r in job.table().collect())
+    assert arrive("file_id < 3") == [10.0]
+    later = [price_file(k, "XYZ", "AAA", ts("2024-01-06")) for k in (2, 3)]
+    spark.createDataFrame(later, FILES_DDL).write.mode("append").parquet(f"{root}/feed_files.parquet")
+    assert arrive("file_id = 3") == [10.0, 11.0, 12.0]
+
+
+def test_replayed_batch_closes_its_weeks(spark, scratch, monkeypatch):
+    """A batch stopped after its progress is stored ends like an undisturbed one."""
+    from tickweave.streaming.pipelines import StreamingWeeklyClose
+    root = write_landing(  # made-up prices; the second file brings one line too late
+        spark, f"{scratch}/landing",
+        [price_file(1, "XYZ", "AAA", ts("2024-01-15")), price_file(2, "QQQ", "AAA", ts("2024-02-20"))],
+        [(1, 2, "XYZ", "2024-01-08", "10"), (1, 3, "XYZ", "2024-01-09", "12"),
+         (2, 2, "QQQ", "2024-02-12", "20"), (2, 3, "QQQ", "2024-01-09", "30")], [])
+    landing = Landing(spark, root)
+    batches = [landing.price_lines.where(f"file_id = {k}") for k in (1, 2)]
+
+    def rows(job):
+        return (sorted(map(tuple, job.table().collect())),
+                [(r["file_id"], r["line_no"]) for r in job.late_lines().collect()])
+    calm, stopped = (StreamingWeeklyClose(landing, f"{scratch}/{name}") for name in ("calm", "stopped"))
+    for job in (calm, stopped):
+        job.handle(batches[0], 0)
+    calm.handle(batches[1], 1)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamingWeeklyClose, "_emit", stop)
+        with pytest.raises(RuntimeError):
+            stopped.handle(batches[1], 1)
+    stopped.handle(batches[1], 1)
+    assert rows(stopped) == rows(calm)
+    assert len(rows(calm)[0]) == 1 and rows(calm)[1] == [(2, 3)]

@@ -126,15 +126,17 @@ def test_audit_sample_is_repeatable_and_sized(spark, data_dir):
     silver.unpersist()
 
 
-def test_forecast_beats_or_matches_persistence_on_held_out_weeks(landing01):
-    gold = gold_plans.gold_from_silver(silver_plans.silver_prices(landing01),
-                                       silver_plans.silver_interest(landing01))
-    pred = models.interest_forecast_next_week(gold).toPandas()
+def test_forecast_beats_persistence_with_one_row_per_asset_and_week(landing01):
+    interest = silver_plans.silver_interest(landing01)
+    gold = gold_plans.gold_from_silver(silver_plans.silver_prices(landing01), interest)
+    pred = models.interest_forecast_next_week(gold, interest).toPandas()
+    assert len(pred) == interest.count() and not pred.duplicated(["asset", "week"]).any()
+    assert pred.prediction.notna().all()
     test = pred[pred.split == "test"]
     assert len(test) > 50
     mae_model = (test.prediction - test.next_interest).abs().mean()
     mae_naive = (test.interest - test.next_interest).abs().mean()
-    assert mae_model <= 1.1 * mae_naive
+    assert mae_model < mae_naive
 
 
 def test_clusters_separate_made_up_shapes(spark):
@@ -163,6 +165,32 @@ def test_anomaly_model_flags_made_up_spike(spark):
     assert len(flagged) <= 4
 
 
+def test_anomaly_model_scores_zero_and_negative_prices(spark):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    noise = np.random.default_rng(4).normal(scale=0.01, size=60)
+    prices = [float(p) for p in 100 * np.exp(np.cumsum(noise))]  # made-up series with bad ticks
+    prices[0], prices[30], prices[31], prices[45] = -5.0, 0.0, None, -100.0
+    df = spark.createDataFrame([("XYZ", "AAA", *row) for row in zip(days, prices)],
+                               "asset string, venue string, date date, price double")
+    got = {r["date"]: r for r in models.price_anomaly_model(df).collect()}
+    assert [d for d in days if got[d]["score"] is None] == [days[31]]
+    assert [d for d in days if got[d]["is_anomaly"]] == [days[0], days[30], days[45]]
+    assert got[days[32]]["score"] < 6 and got[days[46]]["score"] < 6
+
+
+def test_rescale_overlap_follows_whole_chains(spark):
+    weeks = [dt.date(2022, 1, 2) + dt.timedelta(days=7 * i) for i in range(60)]
+    landed = dt.datetime(2024, 1, 1)
+    # Made-up downloads of one curve, each overlapping only the one before it.
+    rows = [(f, i + 2, "XYZ", landed, weeks[i], (10 + i) * (f + 1))
+            for f in range(5) for i in range(f * 10, f * 10 + (15 if f else 16))]
+    df = spark.createDataFrame(rows, "file_id bigint, line_no int, asset string, "
+                                     "landed_at timestamp, week date, interest int")
+    got = models.interest_rescale_overlap(df).orderBy("week").toPandas()
+    assert got.interest.tolist() == pytest.approx([100 * (10 + i) / 64 for i in range(55)])
+    assert got.n_unscaled.sum() == 0
+
+
 def test_rescale_overlap_recovers_one_scale(spark):
     weeks = [dt.date(2022, 1, 2) + dt.timedelta(days=7 * i) for i in range(30)]
     truth = [10 + i for i in range(30)]

@@ -68,18 +68,28 @@ def gold_nearest_week(spark: SparkSession, root: str, out: str | None = None,
 
 
 def price_quarantine(spark: SparkSession, root: str, out: str | None = None,
-                     mode: str = "errorifexists") -> DataFrame:
-    """Write quarantined price lines with their raw text; return their keys and reasons."""
+                     mode: str = "errorifexists", accepted: str | None = None) -> DataFrame:
+    """Write quarantined price lines with their raw text; return their keys and reasons.
+
+    All other lines are written unchanged to ``accepted``.
+    """
     landing = Landing(spark, root)
+    write_layer(quality.accepted_price_lines(landing),
+                accepted or run_folder(spark, "price-accepted"), mode)
     stored = write_layer(quality.price_quarantine(landing),
                          out or run_folder(spark, "price-quarantine"), mode)
     return stored.select(*quality.QUARANTINE_COLUMNS)
 
 
 def interest_quarantine(spark: SparkSession, root: str, out: str | None = None,
-                        mode: str = "errorifexists") -> DataFrame:
-    """Write quarantined interest lines with their raw text; return keys and reasons."""
+                        mode: str = "errorifexists", accepted: str | None = None) -> DataFrame:
+    """Write quarantined interest lines with their raw text; return keys and reasons.
+
+    All other lines are written unchanged to ``accepted``.
+    """
     landing = Landing(spark, root)
+    write_layer(quality.accepted_interest_lines(landing),
+                accepted or run_folder(spark, "interest-accepted"), mode)
     stored = write_layer(quality.interest_quarantine(landing),
                          out or run_folder(spark, "interest-quarantine"), mode)
     return stored.select(*quality.QUARANTINE_COLUMNS)
@@ -389,8 +399,9 @@ def interest_rescale_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
-    """Next-week interest forecasts from a model trained on past gold rows."""
-    return models.interest_forecast_next_week(_gold(Landing(spark, root)))
+    """Each asset's interest of the next week, from a model trained on past weeks."""
+    landing = Landing(spark, root)
+    return models.interest_forecast_next_week(_gold(landing), silver_plans.silver_interest(landing))
 
 
 def asset_interest_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

@@ -4,12 +4,12 @@
   (exact Pearson over shared weeks, blocked matrix products).
 - ``interest_rescale_overlap``: separately scaled downloads of one asset
   stitched into one comparable weekly series.
-- ``interest_forecast_next_week``: a linear model trained on past gold rows
-  that forecasts next week's interest, with a time-based hold-out.
+- ``interest_forecast_next_week``: a linear model trained on past weeks that
+  forecasts each asset's interest of the next week, with a time-based hold-out.
 - ``asset_interest_clusters``: k-means over each asset's normalised weekly
   interest curve.
-- ``price_anomaly_model``: a robust per-series model of daily log returns
-  that scores every silver price.
+- ``price_anomaly_model``: a robust per-series model of daily moves that
+  scores every silver price.
 
 Models are fitted with Spark ML (distributed) or per-series statistics from
 built-in aggregates; none collects data to the driver.
@@ -48,9 +48,10 @@ def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
     Each file is its own scale (its peak is near 100). Per asset, the anchor
     is the file with the most valid weeks (then the latest landed, then the
     larger file_id). Every other file is mapped onto the anchor's scale by the
-    least-squares factor over the weeks both have, sum(a*f) / sum(f*f); a
-    file without such weeks is mapped by the same rule onto the stitched
-    series of the scaled files. The stitched value of a week is the mean of
+    least-squares factor over the weeks both have, sum(a*f) / sum(f*f). Files
+    without such weeks are mapped by the same rule onto the stitched series of
+    the files scaled so far, round by round, until no further file overlaps
+    it. The stitched value of a week is the mean of
     its scaled values, and the asset's series is finally rescaled so that its
     peak is 100.
 
@@ -69,19 +70,16 @@ def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
     anchor = (sizes.groupBy("asset")
               .agg(F.max(F.struct("n", "landed_at", "file_id")).alias("_a"))
               .select("asset", F.col("_a.file_id").alias("anchor_id")))
-    anchored = per_file.join(anchor, "asset")
-    ref = anchored.where(F.col("file_id") == F.col("anchor_id")).select(
-        "asset", "week", F.col("v").alias("ref"))
-    first = _factors(anchored.where(F.col("file_id") != F.col("anchor_id")), ref)
-    anchor_factors = anchor.select("asset", F.col("anchor_id").alias("file_id"),
-                                   F.lit(1.0).alias("factor"))
-    scaled1 = per_file.join(first.unionByName(anchor_factors), ["asset", "file_id"])
-    stitched1 = (scaled1.groupBy("asset", "week")
-                 .agg(F.avg(F.col("v") * F.col("factor")).alias("ref")))
-    rest = per_file.join(first.unionByName(anchor_factors).select("asset", "file_id"),
-                         ["asset", "file_id"], "left_anti")
-    second = _factors(rest, stitched1)
-    factors = first.unionByName(anchor_factors).unionByName(second)
+    factors = anchor.select("asset", F.col("anchor_id").alias("file_id"),
+                            F.lit(1.0).alias("factor"))
+    while True:
+        stitched = (per_file.join(factors, ["asset", "file_id"]).groupBy("asset", "week")
+                    .agg(F.avg(F.col("v") * F.col("factor")).alias("ref")))
+        rest = per_file.join(factors, ["asset", "file_id"], "left_anti")
+        gained = materialize(_factors(rest, stitched))
+        if gained.isEmpty():
+            break
+        factors = factors.unionByName(gained)
     scaled = (per_file.join(factors, ["asset", "file_id"], "left")
               .withColumn("_unscaled", F.col("factor").isNull())
               .withColumn("factor", F.coalesce(F.col("factor"), F.lit(1.0))))
@@ -107,46 +105,56 @@ def _factors(files: DataFrame, ref: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting
 
-FORECAST_FEATURES = ("interest", "interest_lag1", "interest_lag2", "price_move")
+FORECAST_FEATURES = ("interest", "interest_lag1", "interest_lag2", "recent_mean", "price_move")
 
 
-def forecast_features(gold: DataFrame) -> DataFrame:
-    """Per gold row: recent interest, the price move since the last row, next interest.
+def _days(keys: tuple[str, ...], order: str, first: int, last: int):
+    """Window over the rows of a series dated ``first`` to ``last`` days from each row."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date(order)).rangeBetween(first, last)
 
-    Rows come from one (asset, venue) series ordered by date; the target is
-    the interest of the series' next gold row when it is exactly one week
-    later.
+
+def forecast_features(gold: DataFrame, interest: DataFrame) -> DataFrame:
+    """One row per asset and week: recent interest, the price move, next week's interest.
+
+    Earlier and later weeks are looked up by date. A missing earlier week takes
+    the value of the week after it. ``recent_mean`` covers eight weeks, and
+    ``price_move`` is the mean over venues of the smoothed price's change in a
+    week, 0 where no venue has one.
     """
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("date")
-    prev_ma = F.lag("price_ma").over(w)
-    nxt_date = F.lead("date").over(w)
-    move = F.when(prev_ma.isNotNull() & (prev_ma != 0) & F.col("price_ma").isNotNull(),
-                  F.col("price_ma") / prev_ma - 1)
-    return gold.select(
-        *PRICE_KEYS, F.col("interest").cast("double").alias("interest"),
-        F.lag("interest", 1).over(w).cast("double").alias("interest_lag1"),
-        F.lag("interest", 2).over(w).cast("double").alias("interest_lag2"),
-        move.alias("price_move"),
-        F.when(F.datediff(nxt_date, F.col("date")) == 7,
-               F.lead("interest").over(w).cast("double")).alias("next_interest"))
-
-
-def interest_forecast_next_week(gold: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
-    """Fit next-week interest on recent interest and price moves; predict every row.
+    week_ago = F.max("price_ma").over(_days(SERIES_KEYS, "date", -7, -7))
+    moves = (gold.select("asset", F.col("date").alias("week"),
+                         F.when(week_ago > 0, F.col("price_ma") / week_ago - 1).alias("move"))
+             .groupBy("asset", "week").agg(F.avg("move").alias("price_move")))
+    value = F.col("interest").cast("double")
+
+    def at(days: int) -> F.Column:
+        return F.max(value).over(_days(("asset",), "week", days, days))
+    weekly = interest.select(
+        "asset", "week", value.alias("interest"),
+        F.coalesce(at(-7), value).alias("interest_lag1"),
+        F.coalesce(at(-14), at(-7), value).alias("interest_lag2"),
+        F.avg(value).over(_days(("asset",), "week", -49, 0)).alias("recent_mean"),
+        at(7).alias("next_interest"))
+    return weekly.join(moves, ["asset", "week"], "left").na.fill(0.0, subset=["price_move"])
+
+
+def interest_forecast_next_week(gold: DataFrame, interest: DataFrame,
+                                holdout_fraction: float = 0.2) -> DataFrame:
+    """Fit next week's interest on recent interest and price moves; predict every week.
 
     Training rows are those dated before the cut-off date that leaves about
-    ``holdout_fraction`` of the labelled rows for testing. Returns asset,
-    venue, date, interest, next_interest (NULL when unknown), prediction and
-    split ('train', 'test' or 'forecast' for rows without a known next week).
+    ``holdout_fraction`` of the labelled rows for testing. Returns one row per
+    asset and week: asset, week, interest, next_interest (NULL when unknown),
+    prediction and split ('train', 'test' or 'forecast' for weeks without a
+    known next one).
     """
-    feats = forecast_features(gold).na.fill(0.0, subset=["price_move"]).where(
-        F.col("interest_lag2").isNotNull())
+    feats = materialize(forecast_features(gold, interest))
     labelled = feats.where(F.col("next_interest").isNotNull())
-    cutoff = labelled.agg(F.percentile_approx(F.unix_date("date"), 1 - holdout_fraction,
+    cutoff = labelled.agg(F.percentile_approx(F.unix_date("week"), 1 - holdout_fraction,
                                               10_000)).first()[0]
     if cutoff is None:
-        raise ValueError("no labelled gold rows to train on")
-    is_train = F.unix_date("date") < F.lit(int(cutoff))
+        raise ValueError("no asset has two weeks in a row to train on")
+    is_train = F.unix_date("week") < F.lit(int(cutoff))
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="next_interest",
                           predictionCol="prediction", regParam=0.0)
@@ -154,7 +162,7 @@ def interest_forecast_next_week(gold: DataFrame, holdout_fraction: float = 0.2)
     scored = model.transform(feats)
     split = (F.when(F.col("next_interest").isNull(), F.lit("forecast"))
              .when(is_train, F.lit("train")).otherwise(F.lit("test")))
-    return scored.select(*PRICE_KEYS, "interest", "next_interest", "prediction",
+    return scored.select("asset", "week", "interest", "next_interest", "prediction",
                          split.alias("split"))
 
 
@@ -211,28 +219,31 @@ def asset_interest_clusters(interest: DataFrame, k: int = 4, seed: int = 7) -> D
 
 # ---------------------------------------------------------------- anomalies
 
-def price_anomaly_model(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score each silver price by how unusual its daily log return is for its series.
+def price_anomaly_model(silver: DataFrame, threshold: float = 6.0,
+                        least_spread: float = 0.001) -> DataFrame:
+    """Score each silver price by how unusual its move is for its series.
 
+    A move is the relative change from the last positive price before the
+    row, so zero and negative prices have one too, and so does the row after
+    them. Rows up to the first positive price are compared with that price.
     The model of a series is the median and the median absolute deviation
-    (MAD) of its log returns between consecutive rows with positive prices,
-    both from ``percentile_approx`` over the series window, so the whole
-    model is one shuffle by series. The score is |return - median| /
-    (1.4826 * MAD), a robust z-score; ``is_anomaly`` marks scores above
-    ``threshold``. Rows without a return (first row, NULL or non-positive
-    prices) get NULL scores.
+    (MAD) of its moves, both from ``percentile_approx`` over the series
+    window, so the whole model is one shuffle by series. The score is
+    |move - median| / (1.4826 * MAD), a robust z-score whose divisor is at
+    least ``least_spread``; ``is_anomaly`` marks scores above ``threshold``.
+    Only NULL prices and series without a positive price have no score.
     """
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("date")
     whole = Window.partitionBy(*SERIES_KEYS)
-    prev = F.lag("price").over(w)
-    ret = F.when((F.col("price") > 0) & (prev > 0), F.log(F.col("price") / prev))
-    returns = silver.select(*PRICE_KEYS, "price", ret.alias("log_return"))
-    with_med = returns.withColumn(
-        "ret_median", F.percentile_approx("log_return", 0.5, 10_000).over(whole))
-    scored = with_med.withColumn(
-        "ret_mad", F.percentile_approx(F.abs(F.col("log_return") - F.col("ret_median")), 0.5,
-                                       10_000).over(whole))
-    scale = F.lit(1.4826) * F.col("ret_mad")
-    score = F.when(scale > 0, F.abs(F.col("log_return") - F.col("ret_median")) / scale)
-    return scored.select(*PRICE_KEYS, "price", "log_return", score.alias("score"),
+    earlier = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    positive = F.col("price") > 0
+    reference = F.coalesce(
+        F.last(F.when(positive, F.col("price")), ignorenulls=True).over(earlier),
+        F.min_by("price", F.when(positive, F.col("date"))).over(whole))
+    moves = silver.select(*PRICE_KEYS, "price", (F.col("price") / reference - 1).alias("move"))
+    with_median = moves.withColumn(
+        "median", F.percentile_approx("move", 0.5, 10_000).over(whole))
+    off = F.abs(F.col("move") - F.col("median"))
+    scored = with_median.withColumn("mad", F.percentile_approx(off, 0.5, 10_000).over(whole))
+    score = off / F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(least_spread))
+    return scored.select(*PRICE_KEYS, "price", "move", score.alias("score"),
                          (score > F.lit(threshold)).alias("is_anomaly"))

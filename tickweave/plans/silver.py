@@ -117,9 +117,12 @@ def silver_prices_with_raw(landing: Landing, lines: DataFrame | None = None,
     return fill_prices(unfilled).select(*PRICE_KEYS, "price_raw", "price")
 
 
-def price_lines_classified(landing: Landing, lines: DataFrame | None = None) -> DataFrame:
+def price_lines_classified(landing: Landing, lines: DataFrame | None = None,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Every price line with its parse results and why it cannot feed silver.
 
+    ``keep`` names further columns of the lines to carry along.
+
     Lines of files missing from the manifest are kept (left join) so they can
     be reported. Columns: file_id, line_no, asset, date_text, price_text,
     venue, landed_at, weekend_trading, date, price_number (the number, -1
@@ -131,7 +134,7 @@ def price_lines_classified(landing: Landing, lines: DataFrame | None = None) ->
     files = landing.feed_files.select("file_id", "venue", "landed_at",
                                       F.lit(True).alias("_known"))
     located = (lines.select("file_id", "line_no", "asset", F.col("date").alias("date_text"),
-                            F.col("price").alias("price_text"))
+                            F.col("price").alias("price_text"), *keep)
                .join(files, "file_id", "left")
                .join(landing.venue_lookup().frame, "venue", "left"))
     typed = (located.withColumn("date", parsed_date(landing))

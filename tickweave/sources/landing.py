@@ -67,6 +67,11 @@ class Landing:
             self._cache[name] = df
         return self._cache[name]
 
+    def reload(self, name: str) -> DataFrame:
+        """Read a table again, with the files that have landed since."""
+        self._cache.pop(name, None)
+        return self.table(name)
+
     @property
     def venues(self) -> DataFrame:
         return self.table("venues")

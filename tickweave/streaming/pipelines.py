@@ -35,7 +35,8 @@ from tickweave.plans import gold as gold_plans
 from tickweave.plans import incremental
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, PRICE_KEYS, SERIES_KEYS
-from tickweave.sinks.store import PartitionedStore, hash_bucket, read_or_empty, remove_folder
+from tickweave.sinks.store import (PartitionedStore, ProcessedLog, hash_bucket, read_or_empty,
+                                   remove_folder)
 from tickweave.sources.landing import Landing
 
 
@@ -58,9 +59,35 @@ def _batch_staging(spark: SparkSession, root: str, batch_id: int):
         remove_folder(spark, path)
 
 
-def _start(df: DataFrame, handler, checkpoint: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    writer = (df.writeStream.foreachBatch(handler)
+def _with_waiting_lines(landing: Landing, root: str, handler):
+    """Read the manifest afresh for each batch, and let lines wait for their file's entry.
+
+    Lines of files that the manifest does not name yet are set aside under ``root`` and
+    join the first batch after their entry has landed. The handlers fold a line that
+    they see again into the same rows, so a replayed batch changes nothing.
+    """
+    spark = landing.spark
+    log = ProcessedLog(spark, f"{root}/waited")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        files = landing.reload("feed_files").select("file_id", "landed_at")
+        waiting = read_or_empty(spark, f"{root}/waiting", batch.schema)
+        due = (waiting.join(log.read(), "file_id", "left_anti")
+               .join(files, "file_id", "left_semi"))
+        unknown = batch.join(files, "file_id", "left_anti")
+        if not unknown.isEmpty():
+            unknown.write.mode("append").parquet(f"{root}/waiting")
+        if due.isEmpty():
+            handler(batch, batch_id)
+        else:
+            handler(batch.unionByName(due), batch_id)
+            log.commit(files.join(due, "file_id", "left_semi"), str(batch_id))
+    return handle
+
+
+def _start(landing: Landing, root: str, df: DataFrame, handler, checkpoint: str,
+           available_now: bool, name: str) -> StreamingQuery:
+    writer = (df.writeStream.foreachBatch(_with_waiting_lines(landing, root, handler))
               .option("checkpointLocation", checkpoint)
               .queryName(f"{name}_{uuid.uuid4().hex[:8]}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -103,7 +130,8 @@ class StreamingSilverPrices:
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         lines = line_stream(self.landing.spark, folder, self.landing.price_lines.schema,
                             max_files_per_trigger)
-        return _start(lines, self.handle, checkpoint, available_now, "silver_prices")
+        return _start(self.landing, self.root, lines, self.handle, checkpoint, available_now,
+                      "silver_prices")
 
     def table(self) -> DataFrame:
         return self.store.table()
@@ -133,7 +161,8 @@ class StreamingSilverInterest:
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         lines = line_stream(self.landing.spark, folder, self.landing.interest_lines.schema,
                             max_files_per_trigger)
-        return _start(lines, self.handle, checkpoint, available_now, "silver_interest")
+        return _start(self.landing, self.store.root, lines, self.handle, checkpoint, available_now,
+                      "silver_interest")
 
     def table(self) -> DataFrame:
         return self.store.table()
@@ -192,7 +221,8 @@ class StreamingGold:
         i = line_stream(spark, interest_folder, self.landing.interest_lines.schema).select(
             F.lit("interest").alias("feed"), "file_id", "line_no", "asset",
             F.col("week").alias("t1"), F.col("value").alias("t2"))
-        return _start(p.unionByName(i), self.handle, checkpoint, available_now, "gold")
+        return _start(self.landing, self.root, p.unionByName(i), self.handle, checkpoint,
+                      available_now, "gold")
 
     def table(self) -> DataFrame:
         return self.gold.read().select("asset", "venue", "date", "price_ma", "interest")
@@ -222,17 +252,23 @@ class StreamingWeeklyClose:
     def _deadline(self, week: F.Column) -> F.Column:
         return utc_midnight(F.date_add(week, 7 + self.grace_days))
 
-    def _watermark(self):
+    def _watermark(self, before_batch: int):
+        """Latest landing time seen by the batches before ``before_batch``.
+
+        A replayed batch has left its own progress already, which must not count as
+        earlier, or the weeks that it closes would seem closed.
+        """
         spark = self.landing.spark
         schema = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("max_landed_at", T.TimestampType())])
-        return read_or_empty(spark, self.progress_path, schema).agg(
-            F.max("max_landed_at").alias("w")).first()["w"]
+        return (read_or_empty(spark, self.progress_path, schema)
+                .where(F.col("batch_id") < before_batch)
+                .agg(F.max("max_landed_at").alias("w")).first()["w"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.limit(1).count():
             return
-        before = self._watermark()
+        before = self._watermark(batch_id)
         typed = (silver_plans.price_lines_typed(self.landing, lines=batch)
                  .where(F.col("date").isNotNull())
                  .withColumn("week", week_start_sunday(F.col("date"))))
@@ -252,7 +288,7 @@ class StreamingWeeklyClose:
         (landed.agg(F.lit(batch_id).cast("long").alias("batch_id"),
                     F.max("landed_at").alias("max_landed_at"))
          .write.mode("append").parquet(self.progress_path))
-        after = self._watermark()
+        after = self._watermark(batch_id + 1)
         self._emit(batch_id, touched_assets, before, after)
 
     def _emit(self, batch_id: int, touched_assets: DataFrame, before, after) -> None:
@@ -284,7 +320,8 @@ class StreamingWeeklyClose:
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         lines = line_stream(self.landing.spark, folder, self.landing.price_lines.schema,
                             max_files_per_trigger)
-        return _start(lines, self.handle, checkpoint, available_now, "weekly_close")
+        return _start(self.landing, self.root, lines, self.handle, checkpoint, available_now,
+                      "weekly_close")
 
     def table(self) -> DataFrame:
         """The latest emitted summary of every closed week."""
@@ -301,4 +338,5 @@ class StreamingWeeklyClose:
             "asset", "venue", "week", "price_avg", "n_obs")
 
     def late_lines(self) -> DataFrame:
-        return self.landing.spark.read.parquet(self.late_path)
+        """Every late line once, also where a replayed batch stored it again."""
+        return self.landing.spark.read.parquet(self.late_path).dropDuplicates(["file_id", "line_no"])
