@@ -2,9 +2,9 @@
 
 A line is cut into ``edits + 1`` segments. Whatever the edits are, one segment stays whole
 and lies at most ``edits`` characters off, so each line is looked up by the substrings at
-those places, for every length that a partner can have. Candidates whose letter counts
-are too far apart are dropped in the same join, and the others are compared by a banded
-edit distance. Equal lines count as one line; lines shorter than ``shortest`` characters
+those places, for every length that a partner can have. Most lines find nobody and are done.
+The others are joined by these keys; candidates whose letter counts are too far apart are
+dropped in the same join, and the rest are compared by a banded edit distance. Equal lines count as one line; lines shorter than ``shortest`` characters
 have only equal partners, because a few edits would turn them into anything.
 """
 
@@ -48,13 +48,17 @@ def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -
 
 
 def _lookups(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys under which partners of equal or smaller length may be found."""
-    keys = []
+    """Keys under which partners of equal or smaller length may be found.
+
+    The first ``edits + 1`` are the line's own segments.
+    """
+    keys = [_segment(line, length, i, edits) for i in range(edits + 1)]
     for shorter in range(edits + 1):
         for i in range(edits + 1):
             left, right = i, edits - i
             for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
-                keys.append(_segment(line, length - shorter, i, edits, shift))
+                if shorter or shift:
+                    keys.append(_segment(line, length - shorter, i, edits, shift))
     return keys
 
 
@@ -68,20 +72,31 @@ def near_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFrame
     rows = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''")
     lines = staged(rows.groupBy(F.xxhash64("line").alias("line_id"))
                    .agg(F.any_value("line").alias("line"), F.count("*").alias("copies")), "lines")
-    line = F.col("line")
-    long = lines.where(F.length(line) >= shortest).select(
-        "line_id", "line", F.length(line).alias("length"), _letter_counts(line).alias("letters"))
-    index = long.select(F.explode(F.array(*[
-        _segment(line, F.col("length"), i, edits) for i in range(edits + 1)])).alias("key"),
-        F.col("line_id").alias("a"), F.col("letters").alias("of_a"), F.col("length").alias("size_a"))
-    probes = long.select(F.explode(F.array(*_lookups(line, F.col("length"), edits))).alias("key"),
-                         F.col("line_id").alias("b"), F.col("letters").alias("of_b"), F.col("length").alias("size_b"))
+    line, length = F.col("line"), F.length("line")
+    long = lines.where(length >= shortest)
+    buckets = (long.select(F.explode(F.array(*[_segment(line, length, i, edits) for i in range(edits + 1)]))
+                           .alias("key"), "line_id")
+               .groupBy("key").agg(F.count("*").alias("n"), F.min("line_id").alias("first")))
+    hits = staged(long.select(F.posexplode(F.array(*_lookups(line, length, edits))).alias("at", "key"),
+                              F.col("line_id").alias("b"))
+                  .join(buckets, "key").where("n > 1 OR first <> b")
+                  .select("key", "b", (F.col("at") <= edits).alias("own"), "n", "first"), "line-hits")
+    members = (hits.where("own AND n > 1").select("key", F.col("b").alias("a"))
+               .unionByName(hits.where("n = 1").select("key", F.col("first").alias("a"))).distinct())
+    found = hits.select(F.col("b").alias("line_id")).unionByName(members.select(F.col("a").alias("line_id")))
+    alike = staged(long.join(found.distinct(), "line_id", "left_semi").select(
+        "line_id", "line", length.alias("size"), _letter_counts(line).alias("letters")), "alike-lines")
+
+    def traits(side: str) -> DataFrame:
+        return alike.select(F.col("line_id").alias(side), F.col("size").alias(f"size_{side}"),
+                            F.col("letters").alias(f"of_{side}"))
     once = (F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b"))
-    pairs = (index.join(probes, "key").where((F.col("a") != F.col("b")) & once
-                                             & (_apart(F.col("of_a"), F.col("of_b")) <= 2 * edits))
+    pairs = (members.join(traits("a"), "a").join(hits.select("key", "b").join(traits("b"), "b"), "key")
+             .where((F.col("a") != F.col("b")) & once
+                    & (_apart(F.col("of_a"), F.col("of_b")) <= 2 * edits))
              .select("a", "b").distinct())
-    close = staged(pairs.join(lines.select(F.col("line_id").alias("a"), line.alias("line_a")), "a")
-                   .join(lines.select(F.col("line_id").alias("b"), line.alias("line_b")), "b")
+    close = staged(pairs.join(alike.select(F.col("line_id").alias("a"), line.alias("line_a")), "a")
+                   .join(alike.select(F.col("line_id").alias("b"), line.alias("line_b")), "b")
                    .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"), "line-links")
     links = (close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .groupBy(F.col("a").alias("line_id")).agg(F.count("*").alias("n_links"), F.min("b").alias("lowest")))
