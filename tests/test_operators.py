@@ -92,13 +92,12 @@ def test_nearest_week_tolerance_and_ties(spark):
     weekly = spark.createDataFrame([("XYZ", day(7), 70), ("XYZ", day(14), 140)],
                                    "asset string, week date, interest int")
     got = {r["date"]: r["week"] for r in join_nearest_week(
-        daily, weekly, ("asset",), 3, daily_key=("asset", "venue", "date")).collect()}
+        daily, weekly, ("asset",), 3).collect()}
     assert got == {day(10): day(7), day(11): day(14)}
     tie = series(spark, [1], days=[14])
     weekly2 = spark.createDataFrame([("XYZ", day(7), 70), ("XYZ", day(21), 210)],
                                     "asset string, week date, interest int")
-    got2 = join_nearest_week(tie, weekly2, ("asset",), 7,
-                             daily_key=("asset", "venue", "date")).collect()
+    got2 = join_nearest_week(tie, weekly2, ("asset",), 7).collect()
     assert [(r["date"], r["week"]) for r in got2] == [(day(14), day(7))]
 
 
@@ -106,7 +105,7 @@ def test_nearest_week_with_zero_tolerance_is_exact_match(spark):
     daily = series(spark, [1, 2, 3, 4], days=[6, 7, 8, 14])
     weekly = spark.createDataFrame([("XYZ", day(7), 70), ("XYZ", day(14), 140)],
                                    "asset string, week date, interest int")
-    near = join_nearest_week(daily, weekly, ("asset",), 0, daily_key=("asset", "venue", "date"))
+    near = join_nearest_week(daily, weekly, ("asset",), 0)
     exact = join_exact_date(daily, weekly, ("asset",))
     assert sorted((r["date"], r["interest"]) for r in near.collect()) == sorted(
         (r["date"], r["interest"]) for r in exact.collect())

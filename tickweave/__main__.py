@@ -6,7 +6,8 @@
 ``<job>`` is any function of ``tickweave.plans.jobs`` that takes
 ``(spark, landing_root)``. The session is the one ``spark-submit`` provides
 (or a local one when run with plain Python); layers the job publishes go
-under ``spark.checkpoint.dir`` as usual.
+under ``spark.checkpoint.dir`` as usual. If a job reports stages and one of them
+failed, the command ends with status 1 after writing the report.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tickweave-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.landing_root)
     parquet_sink(result, args.output_path, "overwrite" if args.overwrite else "errorifexists")
+    if args.job == "raw_to_warehouse":
+        return int(not result.where("status = 'failed'").isEmpty())
     return 0
 
 

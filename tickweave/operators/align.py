@@ -28,15 +28,13 @@ def join_exact_date(daily: DataFrame, weekly: DataFrame, keys: Sequence[str] = (
 
 
 def join_nearest_week(daily: DataFrame, weekly: DataFrame, keys: Sequence[str] = ("asset",),
-                      tolerance_days: int = 3, date: str = "date", week: str = "week",
-                      daily_key: Sequence[str] | None = None) -> DataFrame:
+                      tolerance_days: int = 3, date: str = "date", week: str = "week") -> DataFrame:
     """Pair each daily row with the nearest weekly row within ``tolerance_days``.
 
     Inner join: daily rows with no week in range are dropped. The tolerance is
     inclusive, a later week may match and the earlier week wins a tie.
-    ``daily_key`` names the columns that identify a daily row (by default the
-    keys plus any other daily column that is not the date); one row per daily
-    key is returned with all weekly columns.
+    Which week is nearest depends on the day alone, so it is chosen on the
+    weekly side, and the daily side is joined once.
     """
     if tolerance_days < 0:
         raise ValueError("tolerance_days must not be negative")
@@ -45,18 +43,13 @@ def join_nearest_week(daily: DataFrame, weekly: DataFrame, keys: Sequence[str] =
     offsets = F.sequence(F.lit(-tolerance_days), F.lit(tolerance_days))
     expanded = (weekly.select(*keys, *weekly_cols, F.explode(offsets).alias("_offset"))
                 .withColumn("_day", F.date_add(F.col(week), F.col("_offset"))))
-    joined = daily.join(expanded.withColumnRenamed("_day", date), [*keys, date], "inner")
-    daily_cols = [c for c in daily.columns]
-    key_cols = list(daily_key) if daily_key else daily_cols
-    carried = [c for c in daily_cols if c not in key_cols]
-    best = F.min(F.struct(F.abs(F.col("_offset")).alias("_dist"), F.col(week).alias("_week"),
-                          *[F.col(c) for c in weekly_cols if c != week],
-                          *[F.col(c) for c in carried])).alias("_b")
-    out_weekly = [c for c in weekly_cols if c != week]
-    return (joined.groupBy(*key_cols).agg(best)
-            .select(*key_cols, *[F.col(f"_b.{c}").alias(c) for c in carried],
-                    F.col("_b._week").alias(week),
-                    *[F.col(f"_b.{c}").alias(c) for c in out_weekly]))
+    others = [c for c in weekly_cols if c != week]
+    best = (expanded.groupBy(*keys, F.col("_day").alias(date))
+            .agg(F.min(F.struct(F.abs(F.col("_offset")).alias("_dist"), F.col(week).alias("_week"),
+                                *others)).alias("_b"))
+            .select(*keys, date, F.col("_b._week").alias(week),
+                    *[F.col(f"_b.{c}").alias(c) for c in others]))
+    return daily.join(best, [*keys, date], "inner").select(*daily.columns, week, *others)
 
 
 def gold_project(joined: DataFrame, keys: Sequence[str] = ("asset", "venue"),

@@ -10,7 +10,6 @@ resample before the merge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickweave.operators.align import gold_project, join_exact_date, join_nearest_week
 from tickweave.operators.rolling import moving_avg_days, moving_avg_rows, resample
@@ -44,8 +43,7 @@ def gold_nearest_week(silver_prices: DataFrame, silver_interest: DataFrame,
     smoothed = moving_avg_days(silver_prices, SERIES_KEYS, "date", "price", days, "price_ma")
     paired = join_nearest_week(smoothed.select(*PRICE_KEYS, "price_ma"),
                                silver_interest.select("asset", "week", "interest"),
-                               keys=("asset",), tolerance_days=tolerance_days,
-                               daily_key=PRICE_KEYS)
+                               keys=("asset",), tolerance_days=tolerance_days)
     return paired.select(*PRICE_KEYS, "price_ma", "week", "interest")
 
 
@@ -62,12 +60,5 @@ def prices_nearest_week(silver_prices: DataFrame, silver_interest: DataFrame,
     """Each silver price with the interest of the nearest week within tolerance."""
     paired = join_nearest_week(silver_prices.select(*PRICE_KEYS, "price"),
                                silver_interest.select("asset", "week", "interest"),
-                               keys=("asset",), tolerance_days=tolerance_days,
-                               daily_key=PRICE_KEYS)
+                               keys=("asset",), tolerance_days=tolerance_days)
     return paired.select(*PRICE_KEYS, "price", "week", "interest")
-
-
-def gold_columns(df: DataFrame) -> DataFrame:
-    """Select the gold columns in their published order and types."""
-    return df.select(F.col("asset"), F.col("venue"), F.col("date"),
-                     F.col("price_ma").cast("double"), F.col("interest").cast("int"))
