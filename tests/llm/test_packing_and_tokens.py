@@ -86,6 +86,6 @@ def test_pieces_decode_exactly_and_score_best(documents, odd_rows):
         def best(rest):
             return 0.0 if not rest else max(
                 model.score[rest[:n]] + best(rest[n:]) for n in range(1, len(rest) + 1) if rest[:n] in model.score)
-        names = [model.raw[i].decode().replace(" ", "▁") for i in model.best(word)]
+        names = [model.raw[i].as_py().decode().replace(" ", "▁") for i in model.best(word)]
         assert "".join(names) == word
         assert sum(model.score[n] for n in names) == pytest.approx(best(word))

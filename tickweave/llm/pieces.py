@@ -15,14 +15,17 @@ from __future__ import annotations
 import math
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, IntegerType, StringType, StructField, StructType)
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -34,21 +37,22 @@ class Pieces:
 
     def __init__(self, path: str, remember: int = 500_000) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.raw, self.byte, self.score = [], {}, {}
+        raw, self.byte, self.score = [], {}, {}
         self.automaton = ahocorasick.Automaton()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte[int(piece[1:-1], 16)] = i
-                self.raw.append(bytes([int(piece[1:-1], 16)]))
+                raw.append(bytes([int(piece[1:-1], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
-                self.raw.append(b"")
+                raw.append(b"")
             else:
-                self.raw.append(piece.replace(SPACE, " ").encode())
+                raw.append(piece.replace(SPACE, " ").encode())
                 if SPACE not in piece.lstrip(SPACE):
                     self.score[piece] = -math.log(i + 1)
                     self.automaton.add_word(piece, (len(piece), self.score[piece], i))
         self.automaton.make_automaton()
+        self.raw = pa.array(raw, pa.large_binary())
         self.remember, self.known = remember, {}
 
     def best(self, word: str) -> list[int]:
@@ -101,9 +105,21 @@ class Pieces:
     def _plain(self, text: str) -> bytes:
         return b"".join(map(self._word, WORDS.findall(text.replace(" ", SPACE))))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids that ``encode`` gave."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")[1:]
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; NULL counts as empty."""
+        found = [self.encode(t.as_py() or "") for t in texts]
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        values = np.concatenate(found) if found else np.zeros(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+    def decode_all(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids that ``encode`` gave; NULL counts as empty."""
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        parts = self.raw.take(rows.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False))])
+        ends = ends[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int64)
+        data = memoryview(parts.buffers()[2] or b"")  # ``take`` stores the parts one after another
+        return pa.array([str(data[a + 1: b], "utf-8", "replace") for a, b in pairwise(ends)], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -116,10 +132,7 @@ def encode(text: str | Column, vocabulary: str) -> Column:
     """Piece ids of a text; an empty array for an empty or NULL text."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def run(texts: pa.Array) -> pa.Array:
-        found = [pieces(vocabulary).encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        values = np.concatenate(found) if found else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        return pieces(vocabulary).encode_all(texts)
     return run(text)
 
 
@@ -127,5 +140,17 @@ def decode(ids: str | Column, vocabulary: str) -> Column:
     """The text of an array of piece ids; empty for an empty or NULL array."""
     @F.arrow_udf(StringType())
     def run(rows: pa.Array) -> pa.Array:
-        return pa.array([pieces(vocabulary).decode(r.as_py() or []) for r in rows], pa.string())
+        return pieces(vocabulary).decode_all(rows)
     return run(ids)
+
+
+def encode_checked(text: str | Column, vocabulary: str) -> Column:
+    """``ids`` of a text, and whether they decode to it (``exact``), from one encoding."""
+    shape = StructType([StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
+
+    @F.arrow_udf(shape)
+    def run(texts: pa.Array) -> pa.Array:
+        ids = pieces(vocabulary).encode_all(texts)
+        exact = pc.equal(pieces(vocabulary).decode_all(ids), pc.fill_null(texts, "").cast(pa.string()))
+        return pa.StructArray.from_arrays([ids, exact], names=["ids", "exact"])
+    return run(text)

@@ -85,10 +85,9 @@ def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its exact text."""
-    path = vocabulary(PIECE_BPE)
-    encoded = _table(spark, root, "documents").select("doc_id", "text", pieces.encode("text", path).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (
-        pieces.decode("ids", path) == F.coalesce("text", F.lit(""))).alias("exact"))
+    encoded = pieces.encode_checked("text", vocabulary(PIECE_BPE)).alias("encoded")
+    return _table(spark, root, "documents").select("doc_id", encoded).select(
+        "doc_id", F.size("encoded.ids").alias("n_ids"), "encoded.ids", "encoded.exact")
 
 
 def line_tokens(spark: SparkSession, root: str) -> DataFrame:
