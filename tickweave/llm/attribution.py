@@ -48,12 +48,14 @@ def part_tokens(text: str | Column, borders: str | Column, vocabulary: str, rule
     return run(text, borders)
 
 
-def line_borders(text: str) -> Column:
+def line_borders(text: str | Column) -> Column:
     """Where the lines of a text start; a newline belongs to the line that it ends."""
-    ends = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda line: F.length(line) + 1)
-    start = F.aggregate(ends, F.array(F.lit(0)), lambda found, n: F.concat(
-        found, F.array(F.element_at(found, -1) + n)))
-    return F.slice(start, 1, F.size(ends))
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def run(texts: pa.Array) -> pa.Array:
+        codes = [np.frombuffer((t.as_py() or "").encode("utf-32-le"), np.uint32) for t in texts]
+        starts = [np.append(0, np.flatnonzero(c == ord("\n")) + 1).astype(np.int32) for c in codes]
+        return pa.array(starts, pa.list_(pa.int32()))
+    return run(text)
 
 
 def field_tokens(rows: DataFrame, fields: list[str], vocabulary: str, between: str = "\n",
