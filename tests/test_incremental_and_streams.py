@@ -26,6 +26,17 @@ def test_silver_prices_incremental_any_batching(spark, data_dir, scratch, runs):
                      ["asset", "venue", "date"])
 
 
+def test_stores_get_more_partitions_as_they_grow(spark, data_dir, scratch):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    cuts = incremental.landing_cutoffs(landing, 2)
+    incremental.SilverPricesIncremental(landing, f"{scratch}/store").run(cuts[0])
+    job = incremental.SilverPricesIncremental(landing, f"{scratch}/store", rows_per_bucket=10)
+    job.run(cuts[1])
+    assert job.reps.bucket_count() == job.silver.bucket_count() == job.n_buckets > 64
+    assert_same_rows(job.table(), _batch_silver(landing), ["asset", "venue", "date", "price"],
+                     ["asset", "venue", "date"])
+
+
 def test_rerun_without_new_files_changes_nothing(spark, data_dir, scratch):
     landing = Landing(spark, f"{data_dir}/sf0.001")
     job = incremental.GoldIncrementalRefresh(landing, f"{scratch}/gold")

@@ -58,20 +58,52 @@ def test_upsert_updates_inserts_and_is_idempotent(spark, scratch):
     schema = _schema(spark, scratch, "wh_upsert")
     table = f"{schema}.gold"
     wh.create_gold_table(spark, table, partitioned=True)
-    wh.upsert_gold(_gold(spark), table, f"{scratch}/staging")
+    wh.upsert_gold(_gold(spark), table)
     changed = _gold(spark).where(F.col("asset") == "XYZ").withColumn("interest", F.lit(99))
     extra = spark.createDataFrame([("XYZ", "AAA", "2024-01-14", 4.0, 7)],
                                   "asset string, venue string, d string, price_ma double, "
                                   "interest int").select(
         "asset", "venue", F.to_date("d").alias("date"), "price_ma", "interest")
     for _ in range(2):
-        wh.upsert_gold(changed.unionByName(extra), table, f"{scratch}/staging")
+        wh.upsert_gold(changed.unionByName(extra), table)
         rows = sorted((r["asset"], r["venue"], str(r["date"]), r["interest"])
                       for r in spark.table(table).collect())
         assert rows == [("QQQ", None, "2024-01-14", 3), ("XYZ", "AAA", "2024-01-07", 99),
                         ("XYZ", "AAA", "2024-01-14", 7), ("XYZ", "BBB", "2024-01-07", 99)]
 
 
+def test_a_stopped_upsert_loses_no_row(spark, scratch, monkeypatch):
+    """Stopped before or between its partitions, a merge keeps all other keys; a rerun completes it."""
+    from tickweave.sinks import warehouse as sink
+    table = f"{_schema(spark, scratch, 'wh_stopped')}.gold"
+    wh.create_gold_table(spark, table, partitioned=True)
+    odd = _gold(spark).where("asset = 'QQQ'").withColumn("asset", F.lit("a/b='c'"))
+    nameless = odd.withColumn("asset", F.lit(None).cast("string"))
+    wh.upsert_gold(_gold(spark).unionByName(odd).unionByName(nameless), table)
+
+    def keys():
+        return {(r["asset"], r["venue"], r["interest"]) for r in spark.table(table).collect()}
+    before = keys()
+    assert before == {("QQQ", None, 3), ("XYZ", "AAA", 10), ("XYZ", "BBB", 10), ("a/b='c'", None, 3), (None, None, 3)}
+    change = (_gold(spark).where("venue IS NULL OR venue = 'AAA'").unionByName(nameless)
+              .withColumn("interest", F.lit(50)))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "_point_partitions", stop)
+        with pytest.raises(RuntimeError):
+            wh.upsert_gold(change, table)
+    assert keys() == before
+    names = sink.folder_names
+    with monkeypatch.context() as patch:
+        patch.setattr(sink, "folder_names", lambda *a: [n for n in names(*a) if "QQQ" in n])
+        wh.upsert_gold(change, table)
+    assert keys() == before - {("QQQ", None, 3)} | {("QQQ", None, 50)}
+    wh.upsert_gold(change, table)
+    assert keys() == {("QQQ", None, 50), ("XYZ", "AAA", 50), ("XYZ", "BBB", 10), ("a/b='c'", None, 3), (None, None, 50)}
+
+
 def test_split_tables_have_declared_types(spark, scratch):
     p, i = wh.load_split(_gold(spark), "wh_split", f"{scratch}/wh_split")
     assert dict(spark.table(p).dtypes) == {"asset": "string", "venue": "string", "date": "date",

@@ -28,8 +28,8 @@ from tickweave.plans import gold as gold_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS
 from tickweave.sinks.parquet import parquet_scan, parquet_sink
-from tickweave.sinks.store import (DEFAULT_BUCKETS, PartitionedStore, ProcessedLog,
-                                   hash_bucket, remove_folder)
+from tickweave.sinks.store import (DEFAULT_BUCKETS, ROWS_PER_BUCKET, PartitionedStore,
+                                   ProcessedLog, hash_bucket, remove_folder)
 from tickweave.session import materialize
 from tickweave.sources.landing import Landing
 
@@ -142,19 +142,32 @@ class _IncrementalJob:
     def process(self, new: DataFrame, staging: str) -> None:
         raise NotImplementedError
 
+    def fit_buckets(self, *stores: PartitionedStore) -> None:
+        """Double the number of asset buckets while they hold too many rows on average.
+
+        All ``stores`` get the same number, also after a stop between two of them.
+        """
+        n_rows = stores[0].read().count()
+        while n_rows > self.n_buckets * self.rows_per_bucket:
+            self.n_buckets *= 2
+        for store in stores:
+            store.regroup("asset", self.n_buckets)
+
 
 class SilverPricesIncremental(_IncrementalJob):
     """Stored silver prices kept current as price files land."""
 
-    def __init__(self, landing: Landing, store_root: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, landing: Landing, store_root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         super().__init__(landing, store_root)
-        self.n_buckets = n_buckets
+        self.rows_per_bucket = rows_per_bucket
         self.reps = PartitionedStore(self.spark, f"{self.root}/representatives",
                                      PRICE_REPS_SCHEMA, "part")
         self.silver = PartitionedStore(self.spark, f"{self.root}/silver",
                                        SILVER_PRICES_SCHEMA, "part")
+        self.n_buckets = self.reps.bucket_count() or DEFAULT_BUCKETS
 
     def process(self, new: DataFrame, staging: str) -> None:
+        self.fit_buckets(self.reps, self.silver)
         lines = lines_of(self.landing.price_lines, new, self.summary)
         candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
                                                           files=new, with_origin=True)
@@ -185,13 +198,15 @@ class SilverPricesIncremental(_IncrementalJob):
 class SilverInterestIncremental(_IncrementalJob):
     """Stored silver interest kept current as interest files land."""
 
-    def __init__(self, landing: Landing, store_root: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, landing: Landing, store_root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
         super().__init__(landing, store_root)
-        self.n_buckets = n_buckets
+        self.rows_per_bucket = rows_per_bucket
         self.reps = PartitionedStore(self.spark, f"{self.root}/silver",
                                      INTEREST_REPS_SCHEMA, "part")
+        self.n_buckets = self.reps.bucket_count() or DEFAULT_BUCKETS
 
     def process(self, new: DataFrame, staging: str) -> None:
+        self.fit_buckets(self.reps)
         lines = lines_of(self.landing.interest_lines, new, self.summary)
         candidates = (silver_plans.silver_interest(self.landing, lines=lines, files=new,
                                                    with_origin=True)
@@ -222,7 +237,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
     def touched_assets(self, new: DataFrame) -> DataFrame:
         """Assets named by the new files' manifest entries or carried by their lines."""
         ids = new.select("file_id")
-        from_lines = [self.landing.table(t).join(ids, "file_id", "left_semi").select("asset")
+        from_lines = [lines_of(self.landing.table(t), ids, self.summary).select("asset")
                       for t in ("price_lines", "interest_lines")]
         return new.select("asset").unionByName(from_lines[0]).unionByName(from_lines[1]).distinct()
 
@@ -232,7 +247,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
 
     def process(self, new: DataFrame, staging: str) -> None:
         up_to = self._up_to
-        assets = self.touched_assets(new)
+        assets = materialize(self.touched_assets(new))
         visible = _visible_files(self.landing, up_to)
         prices = silver_plans.silver_prices(
             self.landing, lines=self.landing.price_lines.join(assets, "asset", "left_semi"),

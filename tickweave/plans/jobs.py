@@ -341,7 +341,7 @@ def warehouse_upsert(spark: SparkSession, root: str, table: str | None = None) -
     if table is None:
         table = f"{_new_warehouse(spark)}.gold"
         wh.create_gold_table(spark, table, partitioned=True)
-    wh.upsert_gold(gold, table, run_folder(spark, "merge-staging"))
+    wh.upsert_gold(gold, table)
     return spark.table(table).select(*wh.GOLD_TABLE_SCHEMA.fieldNames())
 
 

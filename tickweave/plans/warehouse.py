@@ -102,9 +102,9 @@ def create_gold_table(spark: SparkSession, table: str, partitioned: bool = False
     create_table(spark, table, GOLD_TABLE_SCHEMA, partition_by=("asset",) if partitioned else ())
 
 
-def upsert_gold(gold: DataFrame, table: str, staging_root: str) -> DataFrame:
+def upsert_gold(gold: DataFrame, table: str) -> DataFrame:
     """Merge gold into a table partitioned by asset, keyed by (asset, venue, date)."""
-    return merge_by_key(gold_for_table(gold), table, GOLD_KEYS, "asset", staging_root)
+    return merge_by_key(gold_for_table(gold), table, GOLD_KEYS, "asset")
 
 
 # ---------------------------------------------------------------- end to end

@@ -1,10 +1,8 @@
 """Partitioned Parquet stores that incremental and streaming jobs update in place.
 
-A store is a Parquet dataset partitioned by one column. Updates replace
-whole partitions: the new content of the touched partitions is first staged
-under a fresh folder (a store cannot be read and overwritten by one job),
-then written over the store with a dynamic partition overwrite, which
-leaves every other partition untouched.
+A store is a Parquet dataset partitioned by one column. Updates replace whole
+partitions: their new content goes to a fresh folder, and one small commit file
+then switches readers to it, which leaves every other partition untouched.
 
 Incremental jobs also keep a log of the files they have processed. The log
 is appended only after the stores are updated, so it is the commit point: a
@@ -26,13 +24,18 @@ from pyspark.sql import types as T
 
 from tickweave.sinks.parquet import parquet_scan
 
-#: Default number of hash buckets when a store is partitioned by key hash.
+#: Hash partitions of a new store, and the mean rows in one at which their number doubles.
 DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 20_000_000
 
 
 def hash_bucket(col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A stable partition number for ``col``: many keys share few directories."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
+    """A partition number for ``col``: many keys share few directories.
+
+    Numbers run from ``n_buckets``, a power of two, to just below its double, so any
+    of them tells how many buckets its store has.
+    """
+    return (F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)) + n_buckets).cast("int")
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -42,6 +45,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what a folder holds; none when it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(hpath)) if files.exists(hpath) else []
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet dataset, or an empty frame of ``schema`` when it does not exist."""
     try:
@@ -71,13 +81,9 @@ class PartitionedStore:
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _names(self, path: str) -> list[str]:
-        files, folder = self._files(path)
-        return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
-
     def _current(self) -> tuple[int, dict[str, str]]:
         """Number of the latest commit, and the folder that holds each partition."""
-        commits = [n for n in self._names(f"{self.path}/commits") if n.endswith(".json")]
+        commits = [n for n in folder_names(self.spark, f"{self.path}/commits") if n.endswith(".json")]
         if not commits:
             return 0, {}
         files, latest = self._files(f"{self.path}/commits/{commits[-1]}")
@@ -106,18 +112,30 @@ class PartitionedStore:
     def read(self) -> DataFrame:
         return self._load(self._current()[1])
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def bucket_count(self) -> int:
+        """Number of hash buckets the stored rows are dealt over; 0 for an empty store."""
+        highest = max((int(n.removeprefix("slice=")) for n in self._current()[1]), default=0)
+        return 1 << highest.bit_length() - 1 if highest else 0
+
+    def regroup(self, key: str, n_buckets: int) -> None:
+        """Deal all stored rows over ``n_buckets`` hash buckets of ``key``."""
+        if self.bucket_count() not in (0, n_buckets):
+            rows = self.read().withColumn(self.partition_col, hash_bucket(key, n_buckets))
+            self.replace_partitions(rows, keep_others=False)
+
+    def replace_partitions(self, rows: DataFrame, keep_others: bool = True) -> DataFrame:
         """Make ``rows`` the whole content of the partitions they touch.
 
+        Other partitions stay as they are, or go if ``keep_others`` is false.
         ``rows`` may be computed from this store. Returns the new content of the touched
         partitions. A large partition is written by several tasks.
         """
         folder = f"data-{uuid.uuid4().hex[:12]}"
         (rows.select(*self.schema.fieldNames(), F.col(self.partition_col).alias("slice"))
          .hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.path}/{folder}"))
-        written = {n: folder for n in self._names(f"{self.path}/{folder}") if n.startswith("slice=")}
+        written = {n: folder for n in folder_names(self.spark, f"{self.path}/{folder}") if n.startswith("slice=")}
         number, partitions = self._current()
-        self._commit(number + 1, partitions | written)
+        self._commit(number + 1, (partitions if keep_others else {}) | written)
         return self._load(written)
 
 

@@ -7,22 +7,25 @@ they differ. Rows are then reordered to the target's column order, because
 
 ``merge_by_key`` is an upsert without a transactional table format: the
 target is partitioned by a column (the asset), the merged rows of the touched
-partitions are computed and staged under a fresh folder, and only those
-partitions are replaced with a dynamic partition overwrite. The merge is a
-pure function of the target and the incoming rows, so a rerun, or a restart
-after a stop part way, converges to the same rows.
+partitions are written to a fresh folder inside the table's own, and then each
+of these partitions is pointed at its new files. A stop at any point leaves
+every partition with its old rows or its new ones, and because the merge is a
+pure function of the target and the incoming rows, a rerun completes it.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.sinks.parquet import parquet_scan, parquet_sink
+from tickweave.sinks.store import folder_names
 
 
 class SchemaMismatch(ValueError):
@@ -90,14 +93,35 @@ def append_rows(df: DataFrame, table: str) -> DataFrame:
                                 "table string, status string, rows_appended bigint")
 
 
-def merge_by_key(df: DataFrame, table: str, keys: Sequence[str], partition_col: str,
-                 staging_root: str) -> DataFrame:
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}")
+    return details.where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
+def _point_partitions(spark: SparkSession, table: str, column: str, folder: str) -> None:
+    """Let every partition found in ``folder`` read its files there."""
+    for name in folder_names(spark, folder):
+        if not name.startswith(f"{column}="):
+            continue
+        value = unquote(name.split("=", 1)[1])
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        literal = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{text}'"
+        partition = f"PARTITION ({quote(column)} = {literal})"
+        path = f"{folder}/{name}".replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def merge_by_key(df: DataFrame, table: str, keys: Sequence[str], partition_col: str) -> DataFrame:
     """Upsert ``df`` into ``table`` by ``keys``; report rows merged.
 
     Keys present in both take the incoming values, new keys are inserted and
-    keys absent from ``df`` stay unchanged. Only partitions of
+    keys absent from ``df`` stay unchanged. Only partitions of the text column
     ``partition_col`` that ``df`` touches are read and replaced. Key equality
-    is NULL-safe. ``df`` must hold each key once.
+    is NULL-safe. ``df`` must hold each key once. Replaced files stay for readers
+    that still use them; clear them by age.
     """
     spark = df.sparkSession
     target = spark.table(table)
@@ -105,27 +129,14 @@ def merge_by_key(df: DataFrame, table: str, keys: Sequence[str], partition_col:
     if partition_col not in order:
         raise ValueError(f"{table} is not partitioned by {partition_col}")
     incoming = _aligned(df, order)
-    touched = incoming.select(partition_col).distinct()
-    current = target.join(touched, partition_col, "left_semi")
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(incoming[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(incoming, cond, "left_anti")
-    merged = kept.unionByName(incoming)
-    staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    parquet_sink(merged, staging)
-    staged = parquet_scan(spark, staging).select(*order)
-    # Catalog inserts take the overwrite mode from the session, not from
-    # writer options, so it is set for this insert only.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        staged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
-    n = parquet_scan(spark, staging).count()
+    touched = incoming.select(F.col(partition_col).alias("_touched")).distinct()
+    current = target.join(touched, F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi")
+    same = reduce(and_, [current[k].eqNullSafe(incoming[k]) for k in keys])
+    merged = current.join(incoming, same, "left_anti").unionByName(incoming)
+    folder = f"{_location(spark, table)}/_merged-{uuid.uuid4().hex[:12]}"
+    merged.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(folder)
+    _point_partitions(spark, table, partition_col, folder)
+    n = spark.read.parquet(folder).count()
     return spark.createDataFrame([(table, "merged", n)],
                                  "table string, status string, rows_written bigint")
 
