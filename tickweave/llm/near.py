@@ -200,21 +200,26 @@ def _linked(members: DataFrame, units: DataFrame, least: float) -> DataFrame:
             .mapInArrow(_compare(least), "a long, b long"))
 
 
-def near_links(texts: DataFrame, least: float, group_size: int) -> DataFrame:
-    """Links between different texts (node, bands, units) that join all near duplicates.
+def near_links(rows: DataFrame, least: float, group_size: int) -> DataFrame:
+    """Links between different texts that join all near duplicates.
 
+    ``rows`` (doc_id, node, bands, units) may repeat a text; the row of its lowest id counts.
+    Only texts that share a bucket have their shingles moved.
     A bucket of up to ``group_size`` texts is one group. A larger one is dealt into
     groups that all hold its first text; whatever these leave unjoined is then compared
     with the whole bucket, in groups again.
     """
-    keys = texts.select("node", F.explode("bands").alias("key"))
+    first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    keys = (rows.select("node", "doc_id", "bands").join(first, ["node", "doc_id"], "left_semi")
+            .select("node", F.explode("bands").alias("key")))
     buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first"),
                                        F.sum(F.xxhash64("node").cast("decimal(20)")).alias("members"))
                .where("n > 1").groupBy("n", "first", "members").agg(F.min("key").alias("key")))
     groups = F.ceil(F.col("n") / group_size).cast("int")
     members = staged(keys.join(buckets.select("key", "first", groups.alias("groups")), "key"), "buckets")
-    units = staged(texts.select("node", "units").join(members.select("node").distinct(), "node", "left_semi"),
-                   "bucket-texts")
+    wanted = first.join(members.select("node").distinct(), "node", "left_semi")
+    units = staged(rows.select("node", "doc_id", "units").join(wanted, ["node", "doc_id"], "left_semi")
+                   .select("node", "units"), "bucket-texts")
     own = F.pmod(F.xxhash64("node", "key"), F.col("groups")).cast("int")
     every = F.sequence(F.lit(0), F.col("groups") - 1)
     dealt = members.select("node", "key", F.explode(
@@ -256,9 +261,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, banding: Banding = Band
     rows = staged(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("node"))
                   .select("doc_id", "node", signed("text", banding).alias("s"))
                   .select("doc_id", "node", "s.bands", "s.units"), "signatures")
-    first = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = rows.join(first, ["node", "doc_id"], "left_semi")
-    roots = components(near_links(texts, least, group_size))
+    roots = components(near_links(rows, least, group_size))
     classed = staged(rows.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")), "classed")
     classes = staged(classed.groupBy("root").agg(F.min("doc_id").alias("class_id"),
