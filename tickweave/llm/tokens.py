@@ -24,7 +24,7 @@ ADJACENT_SPACES = re.compile(r"\s\s")
 class Encoder:
     """Encodes texts to unsigned 32-bit ids with a cache of about ``remember`` parts."""
 
-    def __init__(self, path: str, remember: int = 600_000) -> None:
+    def __init__(self, path: str, remember: int = 200_000) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
