@@ -78,6 +78,12 @@ def test_near_duplicates_equal_brute_force(documents, odd_rows):
     assert near.without_near_copies(documents([])).count() == 0
 
 
+def test_near_copy_without_an_id_is_found(documents):
+    text = " ".join(f"w{i}" for i in range(200))  # made-up words
+    rows = near.near_duplicates(documents([(None, text), (7, text + " more")])).collect()
+    assert {(r.doc_id, r.class_id, r.kept) for r in rows} == {(None, 7, False), (7, 7, True)}
+
+
 def test_near_lines_equal_brute_force(documents):
     random.seed(2)
     texts = []

@@ -203,7 +203,7 @@ def _linked(members: DataFrame, units: DataFrame, least: float) -> DataFrame:
 def near_links(rows: DataFrame, least: float, group_size: int) -> DataFrame:
     """Links between different texts that join all near duplicates.
 
-    ``rows`` (doc_id, node, bands, units) may repeat a text; the row of its lowest id counts.
+    ``rows`` (doc_id, node, bands, units) may repeat a text; one row of each counts.
     Only texts that share a bucket have their shingles moved.
     A bucket of up to ``group_size`` texts is one group. A larger one is dealt into
     groups that all hold its first text; whatever these leave unjoined is then compared
@@ -261,7 +261,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, banding: Banding = Band
     rows = staged(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("node"))
                   .select("doc_id", "node", signed("text", banding).alias("s"))
                   .select("doc_id", "node", "s.bands", "s.units"), "signatures")
-    roots = components(near_links(rows, least, group_size))
+    numbered = rows.withColumn("doc_id", F.xxhash64("doc_id"))  # never NULL, so the row can be looked up
+    roots = components(near_links(numbered, least, group_size))
     classed = staged(rows.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", "node", F.coalesce("root", "node").alias("root")), "classed")
     classes = staged(classed.groupBy("root").agg(F.min("doc_id").alias("class_id"),
