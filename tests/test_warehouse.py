@@ -123,14 +123,16 @@ def _landing(spark, root, with_missing_file):
     return write_landing(spark, root, files, prices, interest)
 
 
-def test_pipeline_stops_at_a_missing_file(spark, scratch):
+def test_pipeline_stops_at_a_failed_stage(spark, scratch):
     root = _landing(spark, f"{scratch}/landing", with_missing_file=True)
     schema = _schema(spark, scratch, "wh_pipe_fail")
     wh.create_gold_table(spark, f"{schema}.gold")
+    spark.range(1).write.parquet(f"{scratch}/lake/raw/price_lines")  # may not be overwritten
     report = wh.run_pipeline(Landing(spark, root), f"{scratch}/lake", f"{schema}.gold")
     assert [(s, st, n) for s, st, n, _ in report.rows] == [
-        ("ingest", "failed", 6), ("silver_prices", "skipped", 0),
+        ("ingest", "failed", 0), ("silver_prices", "skipped", 0),
         ("silver_interest", "skipped", 0), ("gold", "skipped", 0), ("load", "skipped", 0)]
+    assert "already exists" in report.rows[0][3]
     assert not os.path.exists(f"{scratch}/lake/silver")
     assert not os.path.exists(f"{scratch}/lake/gold")
     assert spark.table(f"{schema}.gold").count() == 0
@@ -202,13 +204,14 @@ def test_command_line_writes_a_job_result(spark, data_dir, scratch):
     assert main(["interest_yearly_profile", f"{data_dir}/sf0.001", out, "--overwrite"]) == 0
 
 
-def test_pipeline_can_proceed_past_missing_files(spark, scratch):
+def test_pipeline_reports_missing_files_and_goes_on(spark, scratch):
     root = _landing(spark, f"{scratch}/landing", with_missing_file=True)
     schema = _schema(spark, scratch, "wh_pipe_allow")
     wh.create_gold_table(spark, f"{schema}.gold")
-    report = wh.run_pipeline(Landing(spark, root), f"{scratch}/lake", f"{schema}.gold",
-                             allow_missing_files=True)
-    assert [st for _, st, _, _ in report.rows] == ["done"] * 5
+    report = wh.run_pipeline(Landing(spark, root), f"{scratch}/lake", f"{schema}.gold")
+    assert [(s, st, n) for s, st, n, _ in report.rows] == [
+        ("ingest", "done", 6), ("silver_prices", "done", 4), ("silver_interest", "done", 1),
+        ("gold", "done", 1), ("load", "done", 1)]
     missing = spark.read.parquet(f"{scratch}/lake/raw/manifest_report").where(
         "status = 'missing_or_empty'").collect()
     assert [r["file_id"] for r in missing] == [3]

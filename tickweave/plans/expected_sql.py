@@ -576,23 +576,12 @@ SELECT 'price' AS target, asset, venue, date AS day, price_ma AS value FROM gold
 UNION ALL
 SELECT DISTINCT 'interest', asset, CAST(NULL AS VARCHAR), date, CAST(interest AS DOUBLE) FROM gold"""
 
-RAW_TO_WAREHOUSE_SQL = r"""
-WITH manifest AS (
-  SELECT count(*) FILTER (WHERE coalesce(n, 0) = 0) AS n_bad
-  FROM feed_files f LEFT JOIN (
-    SELECT file_id, 'price' AS feed, count(*) AS n FROM price_lines GROUP BY file_id
-    UNION ALL SELECT file_id, 'interest', count(*) FROM interest_lines GROUP BY file_id
-  ) c ON c.file_id = f.file_id AND c.feed = f.feed
-),
-landed AS (
-  SELECT (SELECT count(*) FROM price_lines) + (SELECT count(*) FROM interest_lines) AS n
-)
-SELECT 'ingest' AS stage, CASE WHEN n_bad > 0 THEN 'failed' ELSE 'done' END AS status,
-       (SELECT n FROM landed) AS n_rows
-FROM manifest
-UNION ALL SELECT stage, 'skipped', 0 FROM (VALUES ('silver_prices'), ('silver_interest'),
-                                                 ('gold'), ('load')) t(stage)
-WHERE (SELECT n_bad FROM manifest) > 0"""
+RAW_TO_WAREHOUSE_SQL = GOLD_CTE + r"""
+SELECT 'ingest' AS stage, 'done' AS status,
+       (SELECT count(*) FROM price_lines) + (SELECT count(*) FROM interest_lines) AS n_rows
+UNION ALL SELECT 'silver_prices', 'done', count(*) FROM silver
+UNION ALL SELECT 'silver_interest', 'done', count(*) FROM silver_interest
+UNION ALL SELECT stage, 'done', (SELECT count(*) FROM gold) FROM (VALUES ('gold'), ('load')) t(stage)"""
 
 STREAMING_WEEKLY_CLOSE_SQL = "WITH " + PRICE_LINES_PARSED_CTE + r""",
 on_time AS (

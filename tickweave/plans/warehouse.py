@@ -127,18 +127,13 @@ class StageReport:
             "stage string, status string, n_rows bigint")
 
 
-class StageFailed(RuntimeError):
-    """A pipeline stage did not complete."""
-
-
-def run_pipeline(landing: Landing, lake_root: str, table: str,
-                 allow_missing_files: bool = False) -> StageReport:
+def run_pipeline(landing: Landing, lake_root: str, table: str) -> StageReport:
     """Raw ingest, silver prices, silver interest, gold and load, stopping at a failure.
 
-    Ingest fails when any manifest entry is missing or empty (its row count
-    is still reported), unless ``allow_missing_files`` is set; the per-entry
-    report is kept in the raw layer either way. After a failure every later
-    stage is reported as skipped with no rows and writes nothing.
+    Manifest entries without lines do not fail the ingest: the per-entry report
+    in the raw layer names them, and the later stages work on all files that
+    arrived. A stage fails on an error; after it every later stage is reported
+    as skipped with no rows and writes nothing.
     """
     spark = landing.spark
     report = StageReport()
@@ -146,15 +141,8 @@ def run_pipeline(landing: Landing, lake_root: str, table: str,
     state: dict[str, DataFrame] = {}
 
     def ingest() -> int:
-        manifest_report = write_layer(ingest_raw(landing, f"{root}/raw"),
-                                      f"{root}/raw/manifest_report")
-        agg = manifest_report.agg(
-            F.sum("n_rows").alias("n"),
-            F.count(F.when(F.col("status") != F.lit("landed"), F.lit(1))).alias("bad")).first()
-        landed = landed_line_count(spark, f"{root}/raw").first()["n_rows"] or 0
-        if agg["bad"] and not allow_missing_files:
-            raise StageFailed(f"{agg['bad']} manifest entries are missing or empty", landed)
-        return landed
+        write_layer(ingest_raw(landing, f"{root}/raw"), f"{root}/raw/manifest_report")
+        return landed_line_count(spark, f"{root}/raw").first()["n_rows"] or 0
 
     def silver_p() -> int:
         state["prices"] = write_layer(silver_plans.silver_prices(landing), f"{root}/silver/prices")
@@ -182,11 +170,7 @@ def run_pipeline(landing: Landing, lake_root: str, table: str,
             continue
         try:
             report.add(name, "done", steps[name]())
-        except StageFailed as exc:
-            n = exc.args[1] if len(exc.args) > 1 else 0
-            report.add(name, "failed", n, str(exc.args[0]))
-            failed = True
         except Exception as exc:  # any error stops the run and is reported
-            report.add(name, "failed", 0, repr(exc))
+            report.add(name, "failed", 0, f"{type(exc).__name__}: {exc}")
             failed = True
     return report
