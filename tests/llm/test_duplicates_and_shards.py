@@ -31,6 +31,19 @@ def test_largest_shard_is_as_small_as_possible():
             range(len(sizes) + 1), 2))
 
 
+def test_a_group_of_a_third_of_all_bytes_leaves_no_shard_empty():
+    random.seed(6)
+    for place in (0, 1, 700, 5000, 9990, 10000):
+        sizes = [random.randint(50, 150) for _ in range(10000)]
+        sizes.insert(place, sum(sizes) // 2)
+        starts = sharding.smallest_split(sizes, 40)
+        filled = sorted(sum(sizes[a:b]) for a, b in itertools.pairwise([*starts, len(sizes)]))
+        fair = sum(filled[:-1]) / 39
+        assert filled[-1] == max(sizes)
+        # Beside a short run before or after the group, all others are close to a fair share.
+        assert filled[0] > 0 and filled[1] > 0.9 * fair and filled[-2] < 1.1 * fair
+
+
 def test_shards_keep_copies_together_and_slots_gapless(documents, odd_rows):
     docs = documents([*odd_rows, *[(i, f"text {i % 50} " * (i % 7)) for i in range(20, 220)]])
     rows = sharding.shard(docs, shards=4, slot_rows=10).collect()

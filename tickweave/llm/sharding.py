@@ -8,14 +8,14 @@ other needs no more shards than there are.
 
 The search works on sums of bytes over the first ``hash_bits`` bits of the hash, at
 most 2**hash_bits numbers whatever the size of the corpus. A group of copies larger
-than a shard's share gets a shard of its own size; the others share the rest.
+than a shard's share gets a shard of its own size; the others share the rest evenly.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,15 +43,34 @@ def smallest_split(sizes: list[int], shards: int) -> list[int]:
         else:
             low = middle + 1
     # Any split between the earliest and the latest feasible borders has that largest
-    # shard; borders near equal shares even out the others.
+    # shard. Within them, sizes above a fair share get a shard of their own, and each run
+    # between them gets its part of the other shards, evenly filled.
     earliest, at = [], len(sizes)
     for _ in range(shards - 1):
         at = bisect_left(total, total[at] - low)
         earliest.append(at)
+    rest, others = total[-1], shards
+    for size in sorted(sizes, reverse=True):
+        if others == 1 or size * others <= rest:
+            break
+        rest, others = rest - size, others - 1
+    large = [i for i, size in enumerate(sizes) if size * others > rest]
+    large_total = [0, *accumulate(sizes[i] for i in large)]
     starts = [0]
-    for k, least in enumerate(reversed(earliest), 1):
-        even = bisect_left(total, total[-1] * k / shards)
-        reach = bisect_right(total, total[starts[-1]] + low) - 1
+    for left, least in zip(range(shards, 1, -1), reversed(earliest), strict=True):
+        at = starts[-1]
+        passed = bisect_left(large, at)
+        stop = large[passed] if passed < len(large) else len(sizes)
+        if stop == at:
+            even = min(at + 1, len(sizes))
+        else:
+            free = max(1, left - (len(large) - passed))
+            fair = (total[-1] - total[at] - large_total[-1] + large_total[passed]) / free
+            run = total[stop] - total[at]
+            later = sum(b - a > 1 for a, b in pairwise([*large[passed:], len(sizes)]))
+            parts = max(1, min(round(run / fair), free - later))
+            even = bisect_left(total, total[at] + run / parts, hi=stop)
+        reach = bisect_right(total, total[at] + low) - 1
         starts.append(min(max(even, least), reach))
     return starts
 
