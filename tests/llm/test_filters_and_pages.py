@@ -51,3 +51,21 @@ def test_main_text_of_unseen_pages(documents):
     <footer>End</footer>"""
     got = documents([(1, page), (2, None), (3, ""), (4, "<nav>x</nav>")]).select(main_text.main_text("text")).collect()
     assert [r[0] for r in got] == ["Title & more\nFirst bold line.\nOk.", "", "", ""]
+
+
+def test_main_text_inside_wrappers_and_after_unclosed_elements():
+    extract = main_text.extractor(main_text.trained_tree())
+    # Made-up pages.
+    story = "<h1>Title</h1><p>The ferry was late again, and nobody on the pier was surprised.</p><p>It rained.</p>"
+    text = "Title\nThe ferry was late again, and nobody on the pier was surprised.\nIt rained."
+    comments = ("<section class=comments><article><p>I was on that ferry too, and the captain was very sorry about "
+                "it.</p></article></section>")
+    menu, footer = "<nav><a href=/>Home</a></nav>", "<footer>All rights reserved by the paper.</footer>"
+    for before, after in [("<body class='no-sidebar'>", "</body>"), ("<body class='sidebar'>", "</body>"),
+                          ("<form>", "</form>"), ("<div class='widget'>", "</div>")]:
+        for tag in ("article", "main"):
+            assert extract(f"{before}{menu}<{tag}>{story}</{tag}>{comments}{footer}{after}") == text
+    assert extract(f"<form>{menu}<div class=content>{story}</div>{comments}{footer}</form>") == text
+    assert extract(f"<article><p class=share>Share this{story}</article>") == text
+    assert extract("<article><ul><li class=share>Share<li>Bread<li>Salt</ul></article>") == "Bread\nSalt"
+    assert extract("<article><table><tr><td class=ad>Buy<td>Oats<tr><td>Rye</table></article>") == "Oats\nRye"

@@ -50,4 +50,15 @@ PAGES = [
     animals, readers or paper, whichever comes first in the next few years.</p></aside>
     <footer><p>All texts on this site belong to their authors. Prices include tax. Pictures may differ from the goods,
     and we answer letters within ten working days, holidays in our state not counted.</p></footer>""",
+    # The whole page in a form, and in an element whose name is that of an extra.
+    """<body class="no-sidebar"><form id="page-form"><div class="menu"><a href=/>Home</a> <a href=/t>Tides</a></div>
+    <div><a href=/1>Maps</a> <a href=/2>Ports</a></div>
+    <div data-text>At low tide the path to the island is dry for about three hours, and carts can use it as well.</div>
+    <div data-text>Watch the clock.</div>
+    <div data-text>Those who are late have to wait in a hut on poles until the water has gone down again.</div>
+    <div><a href=/next>Next island</a></div><div class="footer"><p>Printed and sent by the harbour office, which is
+    open on every day of the week but Monday.</p></div></form></body>""",
+    """<div class="widget"><nav><a href=/>Start</a></nav><article><h1 data-text>Moss</h1><p data-text>Moss has no roots
+    and drinks with its leaves.</p><p data-text>It is old.</p></article><div class="comments"><article><p>My roof is
+    full of it, and I have come to like the colour in winter when all else is grey.</p></article></div></div>""",
 ]

@@ -5,6 +5,10 @@ decision tree decides for each block whether it is main text, by the number of w
 and the link density of the block and of its two neighbours, and by whether an element
 around it says what it holds (``article`` or ``nav``, or such a word in its class or id).
 The tree is grown from a small table of labelled blocks.
+
+Some pages lie as a whole in an element that looks like an extra. So the articles with
+the fewest extras around them are the main ones, and a form with most of a page's words
+is no extra. Comments and teasers that are articles too lie deeper, or beside a main one.
 """
 
 from __future__ import annotations
@@ -27,13 +31,21 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose start ends an open one: which ones, and how far out to look for them.
+ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "table tr"),
+        "th": ("td th", "table tr"), "tr": ("tr", "table"), "tbody": ("thead tbody", "table"),
+        "tfoot": ("thead tbody", "table")}
+ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
+#: Elements that end an open paragraph.
+ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption
+figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section table ul""".split())
 UNSEEN = frozenset("script style template noscript head title svg math iframe object canvas textarea select "
                    "button".split())
 MAIN = frozenset("article main".split())
 EXTRA = frozenset("nav header footer aside form dialog menu".split())
 MAIN_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:$|[\s_-])", re.I)
 EXTRA_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
     r"footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
     r"recommended|related|reply|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
@@ -41,9 +53,14 @@ EXTRA_NAME = re.compile(
 
 @dataclass
 class Block:
-    """Text between block elements; ``place`` is 1 in an article, -1 in an extra, else 0."""
+    """Text between block elements; ``place`` is 1 in an article, -1 in an extra, else 0.
+
+    ``depth`` counts the extras around it.
+    """
 
     place: int
+    depth: int = 0
+    in_form: bool = False
     labelled: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -54,10 +71,12 @@ class Block:
 class Blocks(HTMLParser):
     """Collects the non-empty blocks of a page, white space collapsed."""
 
-    def __init__(self) -> None:
+    def __init__(self, extra: frozenset[str] = EXTRA) -> None:
         super().__init__(convert_charrefs=True)
+        self.extra = extra
         self.found: list[Block] = []
-        self.open: list[tuple[str, int]] = []  # elements around, with their place
+        self.open: list[tuple[str, int, int]] = []  # elements around, with their place and depth
+        self.forms = self.in_forms = 0  # open forms, and words in forms
         self.links = self.hidden = 0
         self.block = Block(0)
 
@@ -67,7 +86,27 @@ class Blocks(HTMLParser):
         if words:
             block.text, block.words = " ".join(words), len(words)
             self.found.append(block)
-        self.block = Block(self.open[-1][1] if self.open else 0, labelled)
+            if block.in_form:
+                self.in_forms += block.words
+        place, depth = self.open[-1][1:] if self.open else (0, 0)
+        self.block = Block(place, depth, self.forms > 0, labelled)
+
+    def _end_before(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        if tag in ENDS_P and self.open and self.open[-1][0] == "p":
+            self.open.pop()
+        if tag in ENDS:
+            ended, within = ENDS[tag]
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in ended:
+                    self._close(i)
+                    break
+                if self.open[i][0] in within:
+                    break
+
+    def _close(self, i: int) -> None:
+        self.forms -= sum(tag == "form" for tag, _, _ in self.open[i:])
+        del self.open[i:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -80,22 +119,26 @@ class Blocks(HTMLParser):
             self.hidden += 1
         elif tag == "body":
             self.hidden = 0  # whatever the head left open
-        place = self.open[-1][1] if self.open else 0
+        self._end_before(tag)
+        place, depth = self.open[-1][1:] if self.open else (0, 0)
         name, labelled = "", False
         for key, value in attrs:
             if key in ("class", "id", "role"):
                 name += f" {value or ''}"
             elif key == "data-text":
                 labelled = True
-        if place >= 0:
-            if tag in MAIN:
-                place = 1
-            elif (tag in EXTRA and not (tag == "header" and place)) or (name and EXTRA_NAME.search(name)):
-                place = -1
-            elif name and MAIN_NAME.search(name):
-                place = 1
+        if tag in ("html", "body"):
+            name = ""  # it describes the page, not a part of it
+        named_extra = bool(name and EXTRA_NAME.search(name))
+        if tag in MAIN and (place >= 0 or not named_extra):
+            place = 1
+        elif (tag in self.extra and not (tag == "header" and place > 0)) or named_extra:
+            place, depth = -1, depth + 1
+        elif place >= 0 and name and MAIN_NAME.search(name):
+            place = 1
         if tag not in VOID:
-            self.open.append((tag, place))
+            self.open.append((tag, place, depth))
+            self.forms += tag == "form"
         self._next(labelled)
 
     def handle_endtag(self, tag: str) -> None:
@@ -107,7 +150,7 @@ class Blocks(HTMLParser):
             self.hidden = max(0, self.hidden - 1)
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self._close(i)
                 self.links = 0
                 break
         self._next()
@@ -119,11 +162,22 @@ class Blocks(HTMLParser):
                 self.block.linked += len(data.split())
 
 
-def blocks(html: str) -> list[Block]:
-    parser = Blocks()
+def _parsed(html: str, extra: frozenset[str] = EXTRA) -> Blocks:
+    parser = Blocks(extra)
     parser.feed(html)
     parser.close()
     parser._next()
+    return parser
+
+
+def blocks(html: str) -> list[Block]:
+    parser = _parsed(html)
+    if 2 * parser.in_forms > sum(b.words for b in parser.found):
+        parser = _parsed(html, EXTRA - {"form"})
+    least = min((b.depth for b in parser.found if b.place > 0), default=0)
+    for b in parser.found:
+        if b.place > 0 and b.depth > least:
+            b.place = -1
     return parser.found
 
 
