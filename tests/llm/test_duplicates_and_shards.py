@@ -97,6 +97,15 @@ def test_near_copy_without_an_id_is_found(documents):
     assert {(r.doc_id, r.class_id, r.kept) for r in rows} == {(None, 7, False), (7, 7, True)}
 
 
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
 def test_near_lines_equal_brute_force(documents):
     random.seed(2)
     texts = []
@@ -108,16 +117,27 @@ def test_near_lines_equal_brute_force(documents):
                 at = random.randrange(len(copy))
                 copy[at: at + 1] = random.choice([[], ["z"], [copy[at], "y"]])
             texts.append("".join(copy))
-
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            row, last = [i], row
-            for j, y in enumerate(b, 1):
-                row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
-        return row[-1]
     different = set(texts)
     expected = {a: sum(a != b and distance(a, b) <= 2 for b in different) for a in different}
     docs = documents([(1, "\n".join(texts)), (2, None), (3, "short\nshorr\n"), (4, "")])
     got = {r.line: r.n_links for r in lines.near_lines(docs).collect()}
     assert got == {**expected, "short": 0, "shorr": 0}
+
+
+def test_short_lines_have_partners_within_one_edit(documents):
+    random.seed(3)
+    texts = {"Heti eror anesti.", "Heti, eror anesti."}
+    for size in range(5, 29):
+        line = [random.choice("abcdefgh ") for _ in range(size)]
+        for _ in range(8):  # made-up lines, up to two edits apart
+            copy = list(line)
+            for _ in range(random.randint(0, 2)):
+                at = random.randrange(len(copy))
+                copy[at: at + 1] = random.choice([[], ["z"], [copy[at], "y"]])
+            texts.add("".join(copy))
+
+    def linked(a, b):
+        size = min(len(a), len(b))
+        return a != b and distance(a, b) <= (size >= 8) + (size >= 24)
+    got = {r.line: r.n_links for r in lines.near_lines(documents([(1, "\n".join(texts))])).collect()}
+    assert got == {a: sum(linked(a, b) for b in texts) for a in texts} and got["Heti eror anesti."] == 1

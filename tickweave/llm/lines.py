@@ -1,15 +1,17 @@
 """Lines that differ from another line of the corpus by a few edits.
 
-A line is cut into ``edits + 1`` segments. Whatever the edits are, one segment stays whole
+How many edits are allowed depends on the length of the shorter line. A line is cut into ``edits + 1`` segments. Whatever the edits are, one segment stays whole
 and lies at most ``edits`` characters off, so each line is looked up by the substrings at
 those places, for every length that a partner can have. Most lines find nobody and are done.
 The others are joined by these keys; candidates whose letter counts are too far apart are
-dropped in the same join, and the rest are compared by a banded edit distance. Equal lines count as one line; lines shorter than ``shortest`` characters
-have only equal partners, because a few edits would turn them into anything.
+dropped in the same join, and the rest are compared by a banded edit distance. Equal lines
+count as one line; the shortest lines have only equal partners, because a single edit would
+turn them into anything.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +49,17 @@ def _segment(line: Column, length: Column, i: int, edits: int, shift: int = 0) -
     return F.xxhash64(F.lit(i), length, F.substring(line, start + shift + 1, size))
 
 
-def _lookups(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys under which partners of equal or smaller length may be found.
+def _segments(line: Column, length: Column, edits: int) -> list[Column]:
+    return [_segment(line, length, i, edits) for i in range(edits + 1)]
 
-    The first ``edits + 1`` are the line's own segments.
+
+def _lookups(line: Column, length: Column, edits: int, least: int = 0) -> list[Column]:
+    """Keys of partners that are ``least`` to ``edits`` characters shorter.
+
+    The line's own segments are left out.
     """
-    keys = [_segment(line, length, i, edits) for i in range(edits + 1)]
-    for shorter in range(edits + 1):
+    keys = []
+    for shorter in range(least, edits + 1):
         for i in range(edits + 1):
             left, right = i, edits - i
             for shift in range(max(-left, shorter - right), min(left, shorter + right) + 1):
@@ -62,25 +68,44 @@ def _lookups(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def near_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFrame:
+def _keys(line: Column, length: Column, classes: Sequence[tuple[int, int]]) -> Column:
+    """The line's own segments, then the keys of other partners of equal or smaller length."""
+    found = F.array().cast("array<bigint>")
+    below = 0
+    for shortest, edits in classes:
+        keys = _segments(line, length, edits) + _lookups(line, length, edits)
+        # Partners in the class below are cut into that class's segments.
+        border = _lookups(line, length, below, 1) if below else []
+        found = (F.when(length >= shortest + below, F.array(*keys))
+                 .when(length >= shortest, F.array(*keys, *border)).otherwise(found))
+        below = edits
+    return found
+
+
+def near_lines(docs: DataFrame, classes: Sequence[tuple[int, int]] = ((8, 1), (24, 2))) -> DataFrame:
     """One row per different line (``line_id``, ``line``) of ``text``.
 
-    ``copies`` counts its occurrences, ``n_links`` the other lines within ``edits`` edits,
-    and ``first_link`` is the smallest id among those and itself. Lines without a
-    character are left out; NULL texts have none.
+    ``classes`` holds lengths in ascending order, each with the edits allowed from there
+    on; a pair has those of its shorter line. ``copies`` counts a line's occurrences,
+    ``n_links`` the other lines within the allowed edits, and ``first_link`` is the
+    smallest id among those and itself. Lines without a character are left out; NULL
+    texts have none.
     """
+    def allowed(size: Column) -> Column:
+        return reduce(lambda below, c: F.when(size >= c[0], c[1]).otherwise(below), classes, F.lit(0))
     rows = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''")
     lines = staged(rows.groupBy(F.xxhash64("line").alias("line_id"))
                    .agg(F.any_value("line").alias("line"), F.count("*").alias("copies")), "lines")
     line, length = F.col("line"), F.length("line")
-    long = lines.where(length >= shortest)
-    buckets = (long.select(F.explode(F.array(*[_segment(line, length, i, edits) for i in range(edits + 1)]))
-                           .alias("key"), "line_id")
+    long = lines.where(length >= classes[0][0])
+    segments = reduce(lambda below, c: F.when(length >= c[0], F.array(*_segments(line, length, c[1])))
+                      .otherwise(below), classes, F.array().cast("array<bigint>"))
+    buckets = (long.select(F.explode(segments).alias("key"), "line_id")
                .groupBy("key").agg(F.count("*").alias("n"), F.min("line_id").alias("first")))
-    hits = staged(long.select(F.posexplode(F.array(*_lookups(line, length, edits))).alias("at", "key"),
-                              F.col("line_id").alias("b"))
+    hits = staged(long.select(F.posexplode(_keys(line, length, classes)).alias("at", "key"),
+                              F.col("line_id").alias("b"), allowed(length).alias("edits"))
                   .join(buckets, "key").where("n > 1 OR first <> b")
-                  .select("key", "b", (F.col("at") <= edits).alias("own"), "n", "first"), "line-hits")
+                  .select("key", "b", (F.col("at") <= F.col("edits")).alias("own"), "n", "first"), "line-hits")
     members = (hits.where("own AND n > 1").select("key", F.col("b").alias("a"))
                .unionByName(hits.where("n = 1").select("key", F.col("first").alias("a"))).distinct())
     found = hits.select(F.col("b").alias("line_id")).unionByName(members.select(F.col("a").alias("line_id")))
@@ -93,11 +118,12 @@ def near_lines(docs: DataFrame, edits: int = 2, shortest: int = 24) -> DataFrame
     once = (F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b"))
     pairs = (members.join(traits("a"), "a").join(hits.select("key", "b").join(traits("b"), "b"), "key")
              .where((F.col("a") != F.col("b")) & once
-                    & (_apart(F.col("of_a"), F.col("of_b")) <= 2 * edits))
+                    & (_apart(F.col("of_a"), F.col("of_b")) <= 2 * allowed(F.col("size_a"))))
              .select("a", "b").distinct())
     close = staged(pairs.join(alike.select(F.col("line_id").alias("a"), line.alias("line_a")), "a")
                    .join(alike.select(F.col("line_id").alias("b"), line.alias("line_b")), "b")
-                   .where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b"), "line-links")
+                   .where(F.levenshtein("line_a", "line_b", classes[-1][1]).between(
+                       0, allowed(F.least(F.length("line_a"), F.length("line_b"))))).select("a", "b"), "line-links")
     links = (close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .groupBy(F.col("a").alias("line_id")).agg(F.count("*").alias("n_links"), F.min("b").alias("lowest")))
     return lines.join(links, "line_id", "left").select(
