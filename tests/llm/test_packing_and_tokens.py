@@ -22,8 +22,8 @@ def tokenizer():
 TEXTS = ["", "a", " a  b ", "a \n b", "it's 's <|endoftext|> x", "tab\tand 　space", "é\U0001f600 ok", "end \n"]
 
 
-def test_cached_encoding_equals_the_tokenizer(tokenizer):
-    for text in TEXTS * 2:
+def test_encoding_equals_the_tokenizer(tokenizer):
+    for text in TEXTS:
         assert encoder(vocabulary()).encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -71,7 +71,7 @@ class Packer:
     """Cuts one stream of documents; holds at most ``block`` ids besides one document."""
 
     def __init__(self, limit: int, penalties: Penalties, sentence_end: np.ndarray,
-                 block: int = 1 << 20) -> None:
+                 block: int = 1 << 18) -> None:
         self.limit, self.penalties, self.sentence_end, self.block = limit, penalties, sentence_end, block
         self.waiting: list[tuple[object, int, np.ndarray]] = []  # document, ids packed before, all ids
         self.size = 0
@@ -136,38 +136,35 @@ def _sentence_ends(source: Encoder) -> np.ndarray:
 
 
 def _pack_partition(vocabulary: str, limit: int, end_id: int, penalties: Penalties,
-                    keep_ids: bool, schema: pa.Schema) -> Callable:
+                    keep_ids: bool, schema: pa.Schema, batch_ids: int = 1 << 19) -> Callable:
+    """Pack the documents of a partition; hand over rows once they hold ``batch_ids`` ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = encoder(vocabulary)
         packer = Packer(limit, penalties, _sentence_ends(source))
-        sequence = TaskContext.get().partitionId() << 40
-        rows: list[tuple] = []
-
-        def place(windows: Iterator[list[tuple]]) -> None:
-            nonlocal sequence
-            for window in windows:
-                offset = 0
-                for key, start, ids, total in window:
-                    raw = ids.tobytes()
-                    rows.append((key, start, len(ids), zlib.crc32(raw), total, sequence, offset,
-                                 *[raw] * keep_ids))
-                    offset += len(ids)
-                sequence += 1
-
-        def written() -> pa.RecordBatch:
+
+        def windows() -> Iterator[list[tuple]]:
+            for batch in batches:
+                for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    yield from packer.add(key, np.append(source.encode(text.as_py() or ""), np.uint32(end_id)))
+            yield from packer.finish()
+
+        def written(rows: list[tuple]) -> pa.RecordBatch:
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)]
-            rows.clear()
             return pa.RecordBatch.from_arrays(columns, schema=schema)
 
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(source.encode(text.as_py() or ""), np.uint32(end_id))
-                place(packer.add(key, ids))
-            if rows:
-                yield written()
-        place(packer.finish())
+        rows, n_ids = [], 0
+        for sequence, window in enumerate(windows(), TaskContext.get().partitionId() << 40):
+            offset = 0
+            for key, start, ids, total in window:
+                raw = ids.tobytes()
+                rows.append((key, start, len(ids), zlib.crc32(raw), total, sequence, offset, *[raw] * keep_ids))
+                offset += len(ids)
+            n_ids += offset
+            if n_ids >= batch_ids:
+                yield written(rows)
+                rows, n_ids = [], 0
         if rows:
-            yield written()
+            yield written(rows)
     return run
 
 

@@ -17,6 +17,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 2**64)
+BLOCK_BYTES = 1 << 18
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -36,7 +37,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 1 << 20)
+            size = max(n, BLOCK_BYTES + 1)
             steps = np.full(size, BASE, np.uint64), np.full(size, BASE_INVERSE, np.uint64)
             for s in steps:
                 s[0] = 1
@@ -83,7 +84,7 @@ class Block:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
-def blocks(texts: pa.Array, block_bytes: int = 1 << 20) -> Iterator[Block]:
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string array into blocks of about ``block_bytes``, whole texts each.
 
     NULL counts as the empty text. A text longer than a block has its own block.

@@ -1,16 +1,11 @@
 """Token ids of whole texts under a byte-level BPE vocabulary.
 
-The vocabulary is a rank file: one token per line, base64 bytes and id. Byte-level
-BPE never merges across the start of a word, so a text can be cut in front of each
-single space and the parts encoded on their own. Parts repeat a lot, hence each
-Python worker remembers their ids. Texts with two adjacent white-space characters
-are encoded in one piece, because there such a cut could change ids.
+The vocabulary is a rank file: one token per line, base64 bytes and id.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,40 +13,22 @@ import tiktoken
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-ADJACENT_SPACES = re.compile(r"\s\s")
 
 
 class Encoder:
-    """Encodes texts to unsigned 32-bit ids with a cache of about ``remember`` parts."""
+    """Encodes texts to unsigned 32-bit ids."""
 
-    def __init__(self, path: str, remember: int = 200_000) -> None:
+    def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.token_bytes[rank] = len(token)
-        self.remember = remember
-        self.known: dict[str, bytes] = {}  # by the part without its leading space
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), np.uint32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; none for an empty text."""
-        if ADJACENT_SPACES.search(text):
-            return np.frombuffer(self._ids(text), np.uint32)
-        first, *parts = text.split(" ")
-        ids = list(map(self.known.get, parts))
-        if None in ids:
-            if len(self.known) > self.remember:
-                self.known.clear()
-            for i, part in enumerate(parts):
-                if ids[i] is None:
-                    ids[i] = self._ids(" " + part)
-                    if len(part) < 50:  # longer ones hardly ever return
-                        self.known[part] = ids[i]
-        return np.frombuffer(self._ids(first) + b"".join(ids), np.uint32)
+        return np.array(self.bpe.encode_ordinary(text), np.uint32)
 
 
 @lru_cache(maxsize=2)
