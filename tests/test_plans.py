@@ -46,13 +46,17 @@ def test_reports_have_no_single_partition_exchange(landing):
         assert "SinglePartition" not in plan_text(df)
 
 
-def test_bucketed_silver_feeds_the_gold_window_without_a_shuffle(spark, data_dir, scratch):
-    from tickweave.plans import jobs
-    prices = jobs.silver_prices(spark, f"{data_dir}/sf0.001", out=f"{scratch}/silver",
-                                buckets=8)
-    interest = silver_plans.silver_interest(Landing(spark, f"{data_dir}/sf0.001"))
-    text = plan_text(gold_plans.gold_from_silver(prices, interest))
-    window_side = text.split("Window [")[1]
-    below_window = window_side.split("FileScan")[0]
-    assert "Exchange" not in below_window
-    assert "Bucketed: true" in text
+def test_gold_shuffles_only_for_its_series_window_and_its_week_join(spark, data_dir, scratch):
+    from tickweave.sinks.parquet import write_layer
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    prices = write_layer(silver_plans.silver_prices(landing), f"{scratch}/prices")
+    interest = write_layer(silver_plans.silver_interest(landing), f"{scratch}/interest")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(gold_plans.gold_from_silver(prices, interest))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # One for the moving average and one for each side of the join.
+    assert text.count("Exchange hashpartitioning") == 3
+    assert text.count("Window [") == 1
