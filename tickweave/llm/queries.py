@@ -1,6 +1,6 @@
 """The corpus operators over the standard tables, each as (spark, root) -> DataFrame.
 
-``root`` holds ``documents``, ``labels`` and ``pages`` as Parquet. Tokenizer files come
+``root`` holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as Parquet. Tokenizer files come
 from the folder in the environment variable TOKENIZER_DIR.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.llm import (
-    attribution, exact, lines, main_text, near, packing, pieces, quality, sharding, toxicity)
+    attribution, exact, lines, main_text, near, packing, pieces, quality, ranked_search, sharding, simhash, toxicity)
 from tickweave.llm.stage import staged
 
 BYTE_BPE = "byte_bpe_50k.tiktoken"
@@ -95,3 +95,13 @@ def line_tokens(spark: SparkSession, root: str) -> DataFrame:
     parts = attribution.part_tokens("text", attribution.line_borders("text"), vocabulary())
     return _table(spark, root, "documents").select("doc_id", F.posexplode(parts).alias("line", "part")).select(
         "doc_id", "line", "part.*")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by rarity of their words."""
+    return ranked_search.ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def fingerprint_classes(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its SimHash fingerprint and its class of near duplicates."""
+    return simhash.simhash_classes(_table(spark, root, "documents"))
