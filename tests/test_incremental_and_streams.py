@@ -26,17 +26,6 @@ def test_silver_prices_incremental_any_batching(spark, data_dir, scratch, runs):
                      ["asset", "venue", "date"])
 
 
-def test_stores_get_more_partitions_as_they_grow(spark, data_dir, scratch):
-    landing = Landing(spark, f"{data_dir}/sf0.001")
-    cuts = incremental.landing_cutoffs(landing, 2)
-    incremental.SilverPricesIncremental(landing, f"{scratch}/store").run(cuts[0])
-    job = incremental.SilverPricesIncremental(landing, f"{scratch}/store", rows_per_bucket=10)
-    job.run(cuts[1])
-    assert job.reps.bucket_count() == job.silver.bucket_count() == job.n_buckets > 64
-    assert_same_rows(job.table(), _batch_silver(landing), ["asset", "venue", "date", "price"],
-                     ["asset", "venue", "date"])
-
-
 def test_rerun_without_new_files_changes_nothing(spark, data_dir, scratch):
     landing = Landing(spark, f"{data_dir}/sf0.001")
     job = incremental.GoldIncrementalRefresh(landing, f"{scratch}/gold")
@@ -68,24 +57,23 @@ def test_restart_after_a_stop_before_commit(spark, data_dir, scratch, monkeypatc
     assert log.count() == log.select("file_id").distinct().count()
 
 
-def test_restart_between_store_updates(spark, data_dir, scratch, monkeypatch):
-    """A stop after the representatives but before silver is rewritten is also redone."""
-    from tickweave.sinks import store as store_mod
+@pytest.mark.parametrize("overwrites", [True, False])
+def test_restart_after_a_stop_in_the_silver_rewrite(spark, data_dir, scratch, monkeypatch, overwrites):
+    """A stop before silver is rewritten, or after some of it is gone, is redone from the deliveries."""
     landing = Landing(spark, f"{data_dir}/sf0.001")
     job = incremental.SilverPricesIncremental(landing, f"{scratch}/store")
-    original = store_mod.PartitionedStore.replace_partitions
-    calls = {"n": 0}
-
-    def flaky(self, rows):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise RuntimeError("stopped")
-        return original(self, rows)
+    cuts = incremental.landing_cutoffs(landing, 2)
+    job.run(cuts[0])
+    original = incremental.replace_partitions
 
-    monkeypatch.setattr(store_mod.PartitionedStore, "replace_partitions", flaky)
-    with pytest.raises(RuntimeError):
-        job.run()
-    monkeypatch.undo()
+    def stopped(rows, path, column, emptied=None):
+        if overwrites:
+            original(rows.limit(0), path, column, rows.select(column).distinct())
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "replace_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            job.run(cuts[1])
     job.run()
     assert_same_rows(job.table(), _batch_silver(landing), ["asset", "venue", "date", "price"],
                      ["asset", "venue", "date"])
@@ -119,26 +107,17 @@ def test_stream_resumes_from_checkpoint(spark, data_dir, scratch):
     assert_same_rows(job.table(), expected, ["asset", "week", "interest"], ["asset", "week"])
 
 
-def test_store_keeps_old_content_until_the_commit(spark, scratch, monkeypatch):
-    """A replacement stopped before its commit changes nothing; a rerun completes it."""
-    from pyspark.sql import types as T
-    from tickweave.sinks.store import PartitionedStore
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("part", T.IntegerType())])
-    store = PartitionedStore(spark, f"{scratch}/store", schema, "part")
-    store.replace_partitions(spark.createDataFrame([(1, 0), (2, 1)], schema))
-    new = store.read().where("part = 1").selectExpr("k + 10 AS k", "part")
-
-    def stopped(*_):
-        raise KeyboardInterrupt
-    with monkeypatch.context() as patch:
-        patch.setattr(PartitionedStore, "_commit", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            store.replace_partitions(new)
-    assert sorted(map(tuple, store.read().collect())) == [(1, 0), (2, 1)]
-    untouched = store.read().where("part = 0").inputFiles()
-    store.replace_partitions(new)
-    assert sorted(map(tuple, store.read().collect())) == [(1, 0), (12, 1)]
-    assert set(store.read().inputFiles()) & set(untouched)
+def test_replacing_partitions_leaves_others_untouched(spark, scratch):
+    from tickweave.sinks.store import read_or_empty, replace_partitions
+    path = f"{scratch}/layer"
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "k long, part int")
+    replace_partitions(rows, path, "part")
+    files = set(read_or_empty(spark, path, rows.schema).where("part = 0").inputFiles())
+    changed = spark.createDataFrame([(12, 1)], "k long, part int")
+    replace_partitions(changed, path, "part", emptied=spark.createDataFrame([(1,), (2,)], "part int"))
+    layer = read_or_empty(spark, path, rows.schema)
+    assert sorted(map(tuple, layer.where("k IS NOT NULL").collect())) == [(1, 0), (12, 1)]
+    assert set(layer.where("part = 0").inputFiles()) == files
 
 
 def test_lines_wait_for_their_manifest_entry(spark, scratch):
@@ -187,4 +166,7 @@ def test_replayed_batch_closes_its_weeks(spark, scratch, monkeypatch):
             stopped.handle(batches[1], 1)
     stopped.handle(batches[1], 1)
     assert rows(stopped) == rows(calm)
-    assert len(rows(calm)[0]) == 1 and rows(calm)[1] == [(2, 3)]
+    assert len(rows(calm)[0]) == 2 and rows(calm)[1] == [(2, 3)]  # the week of 2024-02-11 is still open
+    assert calm.emitted().count() == 1
+    calm.handle(batches[1], 2)  # the same lines again change no summary
+    assert spark.read.parquet(calm.emitted_path).count() == 1

@@ -1,59 +1,40 @@
-"""Incremental upkeep of silver and gold as files land, run after run.
-
-Each run takes the manifest files not yet in the job's processed log (and,
-when ``up_to`` is given, landed by then), merges their effect into the stored
-tables and finally appends them to the log. Merges are order-free: the
-representative of a key is the maximum of (landed_at, file_id, line_no) over
-every line seen, so any batching of the files ends in the same rows as one
-batch run over all of them.
-
-Stores are partitioned so a run rewrites only what it touches: silver by a
-hash bucket of the asset (few directories however many assets there are),
-gold by asset. Neighbour fills and moving averages depend on whole series,
-and a series lies within one partition, so recomputing the touched
-partitions from their stored representatives is exact.
+"""Upkeep of silver and gold as files land, run after run, and the way back.
+
+Each run takes the manifest files not yet in the job's processed log (and, when ``up_to``
+is given, landed by then), updates the stored layers and finally appends the files to the
+log. The lines of every delivery are kept, typed, beside the silver layer. Silver holds,
+per key, the line that is largest in (landed_at, file_id, line_no), so any batching of
+the files ends in the same rows as one batch run over all of them.
+
+Because earlier deliveries are still there, files can also be withdrawn: their lines stop
+counting, and what they had replaced counts again.
+
+Silver is partitioned by a hash bucket of the asset and gold by asset, and a run rewrites
+only the partitions it touches. Deliveries are sorted by bucket, so a rewrite skips the
+others' row groups. Neighbour fills and moving averages depend
+on whole series, and a series lies within one partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from tickweave.operators.cleaning import latest_per_key
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS
-from tickweave.sinks.parquet import parquet_scan, parquet_sink
-from tickweave.sinks.store import (DEFAULT_BUCKETS, ROWS_PER_BUCKET, PartitionedStore,
-                                   ProcessedLog, hash_bucket, remove_folder)
 from tickweave.session import materialize
+from tickweave.sinks.parquet import parquet_scan, parquet_sink
+from tickweave.sinks.store import ProcessedLog, hash_bucket, read_or_empty, remove_folder, replace_partitions
 from tickweave.sources.landing import Landing
 
-PRICE_REPS_SCHEMA = T.StructType([
-    T.StructField("asset", T.StringType()), T.StructField("venue", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("price", T.DoubleType()),
-    T.StructField("landed_at", T.TimestampType()), T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("part", T.IntegerType())])
-
-SILVER_PRICES_SCHEMA = T.StructType([
-    T.StructField("asset", T.StringType()), T.StructField("venue", T.StringType()),
-    T.StructField("date", T.DateType()), T.StructField("price", T.DoubleType()),
-    T.StructField("part", T.IntegerType())])
-
-INTEREST_REPS_SCHEMA = T.StructType([
-    T.StructField("asset", T.StringType()), T.StructField("week", T.DateType()),
-    T.StructField("interest", T.IntegerType()),
-    T.StructField("landed_at", T.TimestampType()), T.StructField("file_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("part", T.IntegerType())])
-
-GOLD_SCHEMA = T.StructType([
-    T.StructField("venue", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("price_ma", T.DoubleType()), T.StructField("interest", T.IntegerType()),
-    T.StructField("asset", T.StringType())])
+GOLD_COLUMNS = "asset string, venue string, date date, price_ma double, interest int"
 
 
 def _visible_files(landing: Landing, up_to) -> DataFrame:
@@ -115,7 +96,6 @@ class _IncrementalJob:
         self.spark = landing.spark
         self.root = store_root.rstrip("/")
         self.log = ProcessedLog(self.spark, f"{self.root}/processed")
-        self.staging = f"{self.root}/_staging"
 
     def run_all(self, cutoffs) -> int:
         """One run per cut-off, in order; returns the number of files processed."""
@@ -124,139 +104,161 @@ class _IncrementalJob:
     def run(self, up_to=None) -> int:
         """Process the files landed since the last committed run (up to ``up_to``).
 
-        Staged copies live in a folder of this run only, removed when the run
-        ends; a run that stops part way leaves it to no one but is redone.
+        The list of files is stored in a folder of this run only, removed when the run ends.
         """
-        staging = f"{self.staging}/run-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.root}/_staging/run-{uuid.uuid4().hex[:12]}"
         try:
             new = _new_files(self.landing, self.log, up_to, staging)
             if new is None:
                 return 0
-            self.summary = file_summary(new)
-            self.process(new, staging)
+            summary = file_summary(new)
+            self.process(new, summary)
             self.log.commit(new, uuid.uuid4().hex)
-            return self.summary["n"]
+            return summary["n"]
         finally:
             remove_folder(self.spark, staging)
 
-    def process(self, new: DataFrame, staging: str) -> None:
+    def process(self, new: DataFrame, summary) -> None:
         raise NotImplementedError
 
-    def fit_buckets(self, *stores: PartitionedStore) -> None:
-        """Double the number of asset buckets while they hold too many rows on average.
 
-        All ``stores`` get the same number, also after a stop between two of them.
-        """
-        n_rows = stores[0].read().count()
-        while n_rows > self.n_buckets * self.rows_per_bucket:
-            self.n_buckets *= 2
-        for store in stores:
-            store.regroup("asset", self.n_buckets)
+class Stored(NamedTuple):
+    """What one run or micro-batch has added: its typed lines and the buckets they touch."""
 
+    lines: DataFrame
+    buckets: list[int]
 
-class SilverPricesIncremental(_IncrementalJob):
-    """Stored silver prices kept current as price files land."""
 
-    def __init__(self, landing: Landing, store_root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+class _SilverUpkeep(_IncrementalJob):
+    """Typed lines of all deliveries of one feed, and the silver layer that follows from them."""
+
+    feed: str
+    keys: tuple[str, ...]
+    value: str
+    value_type: str
+
+    def __init__(self, landing: Landing, store_root: str, withdrawn: ProcessedLog | None = None):
         super().__init__(landing, store_root)
-        self.rows_per_bucket = rows_per_bucket
-        self.reps = PartitionedStore(self.spark, f"{self.root}/representatives",
-                                     PRICE_REPS_SCHEMA, "part")
-        self.silver = PartitionedStore(self.spark, f"{self.root}/silver",
-                                       SILVER_PRICES_SCHEMA, "part")
-        self.n_buckets = self.reps.bucket_count() or DEFAULT_BUCKETS
-
-    def process(self, new: DataFrame, staging: str) -> None:
-        self.fit_buckets(self.reps, self.silver)
-        lines = lines_of(self.landing.price_lines, new, self.summary)
-        candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
-                                                          files=new, with_origin=True)
-                      .withColumn("part", hash_bucket("asset", self.n_buckets)))
-        self.merge(candidates, staging)
-
-    def merge(self, candidates: DataFrame, staging: str) -> DataFrame:
-        """Fold candidate representatives into the stores and refill touched series.
-
-        Returns the new silver rows of the touched partitions (as stored).
-        """
-        candidates = materialize(candidates)
-        touched = candidates.select("part").distinct()
-        old = self.reps.read().join(touched, "part", "left_semi")
-        both = old.unionByName(candidates.select(*PRICE_REPS_SCHEMA.fieldNames()))
-        merged = latest_per_key(both, PRICE_KEYS, DELIVERY_ORDER, ("price",)).withColumn(
-            "part", hash_bucket("asset", self.n_buckets))
-        staged = self.reps.replace_partitions(merged)
-        filled = silver_plans.fill_prices(staged.select(*PRICE_KEYS, "price", "part"))
-        self.silver.replace_partitions(filled)
-        touched_parts = staged.select("part").distinct()
-        return self.silver.read().join(touched_parts, "part", "left_semi")
+        self.withdrawn = withdrawn or ProcessedLog(self.spark, f"{self.root}/withdrawn")
+        keys = ", ".join(f"{k} {'date' if k in ('date', 'week') else 'string'}" for k in self.keys)
+        silver = f"{keys}, {self.value} {self.value_type}"
+        self.silver_schema = StructType.fromDDL(f"{silver}, bucket int")
+        self.line_schema = StructType.fromDDL(f"{silver}, landed_at timestamp, file_id long, line_no int, bucket int")
+
+    def typed(self, lines: DataFrame, files: DataFrame | None) -> DataFrame:
+        """Usable lines with the columns of the keys, the value and the delivery order."""
+        raise NotImplementedError
+
+    def finished(self, kept: DataFrame) -> DataFrame:
+        """Silver rows from the kept line of every key."""
+        return kept
+
+    def process(self, new: DataFrame, summary) -> None:
+        self.fold(lines_of(self.landing.table(self.feed), new, summary), new)
+
+    def fold(self, lines: DataFrame, files: DataFrame | None = None) -> Stored:
+        """Take landed lines in, and bring the silver rows of their assets up to date."""
+        return self.add(self.typed(lines, files))
+
+    def add(self, typed: DataFrame) -> Stored:
+        """Like ``fold``, for lines that are typed already. Lines that come again change nothing."""
+        path = f"{self.root}/deliveries/run=r{uuid.uuid4().hex[:12]}"
+        (typed.withColumn("bucket", hash_bucket("asset")).select(*self.line_schema.fieldNames())
+         .hint("rebalance", "bucket").sortWithinPartitions("bucket").write.parquet(path))
+        lines = self.spark.read.schema(self.line_schema).parquet(path)
+        buckets = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
+        self.rewrite(buckets)
+        return Stored(lines, buckets)
+
+    def deliveries(self) -> DataFrame:
+        """The typed lines of all deliveries, withdrawn ones too."""
+        return read_or_empty(self.spark, f"{self.root}/deliveries", self.line_schema)
+
+    def rewrite(self, buckets: list[int], may_empty: bool = False) -> None:
+        """Derive the silver rows of some buckets from all deliveries that count."""
+        if not buckets:
+            return
+        lines = (self.deliveries().where(F.col("bucket").isin(buckets))
+                 .join(self.withdrawn.read().select("file_id"), "file_id", "left_anti"))
+        kept = latest_per_key(lines, (*self.keys, "bucket"), DELIVERY_ORDER, (self.value,))
+        emptied = self.spark.createDataFrame([(b,) for b in buckets], "bucket int") if may_empty else None
+        replace_partitions(self.finished(kept).select(*self.silver_schema.fieldNames()), f"{self.root}/silver",
+                           "bucket", emptied)
+
+    def silver(self) -> DataFrame:
+        """The silver layer with its buckets."""
+        return read_or_empty(self.spark, f"{self.root}/silver", self.silver_schema).where(
+            F.col(self.keys[-1]).isNotNull())
 
     def table(self) -> DataFrame:
-        return self.silver.read().select(*PRICE_KEYS, "price")
+        return self.silver().select(*self.keys, self.value)
+
+    def withdraw(self, files: DataFrame) -> DataFrame:
+        """Bring silver up to date after ``files`` were withdrawn; return their assets."""
+        assets = materialize(self.deliveries().join(files.select("file_id"), "file_id", "left_semi")
+                             .select("asset", "bucket").distinct())
+        self.rewrite([r["bucket"] for r in assets.select("bucket").distinct().collect()], may_empty=True)
+        return assets.select("asset")
+
+
+class SilverPricesIncremental(_SilverUpkeep):
+    """Stored silver prices kept current as price files land."""
+
+    feed, keys, value, value_type = "price_lines", PRICE_KEYS, "price", "double"
+
+    def typed(self, lines: DataFrame, files: DataFrame | None) -> DataFrame:
+        return silver_plans.price_lines_typed(self.landing, lines, files).where(F.col("date").isNotNull())
 
+    def finished(self, kept: DataFrame) -> DataFrame:
+        return silver_plans.fill_prices(kept)
 
-class SilverInterestIncremental(_IncrementalJob):
+
+class SilverInterestIncremental(_SilverUpkeep):
     """Stored silver interest kept current as interest files land."""
 
-    def __init__(self, landing: Landing, store_root: str, rows_per_bucket: int = ROWS_PER_BUCKET):
-        super().__init__(landing, store_root)
-        self.rows_per_bucket = rows_per_bucket
-        self.reps = PartitionedStore(self.spark, f"{self.root}/silver",
-                                     INTEREST_REPS_SCHEMA, "part")
-        self.n_buckets = self.reps.bucket_count() or DEFAULT_BUCKETS
-
-    def process(self, new: DataFrame, staging: str) -> None:
-        self.fit_buckets(self.reps)
-        lines = lines_of(self.landing.interest_lines, new, self.summary)
-        candidates = (silver_plans.silver_interest(self.landing, lines=lines, files=new,
-                                                   with_origin=True)
-                      .withColumn("part", hash_bucket("asset", self.n_buckets)))
-        self.merge(candidates, staging)
-
-    def merge(self, candidates: DataFrame, staging: str) -> DataFrame:
-        """Fold candidate lines into the store; return the touched partitions as stored."""
-        candidates = materialize(candidates)
-        touched = candidates.select("part").distinct()
-        old = self.reps.read().join(touched, "part", "left_semi")
-        both = old.unionByName(candidates.select(*INTEREST_REPS_SCHEMA.fieldNames()))
-        merged = latest_per_key(both, INTEREST_KEYS, DELIVERY_ORDER, ("interest",)).withColumn(
-            "part", hash_bucket("asset", self.n_buckets))
-        return self.reps.replace_partitions(merged)
+    feed, keys, value, value_type = "interest_lines", INTEREST_KEYS, "interest", "int"
 
-    def table(self) -> DataFrame:
-        return self.reps.read().select(*INTEREST_KEYS, "interest")
+    def typed(self, lines: DataFrame, files: DataFrame | None) -> DataFrame:
+        return silver_plans.interest_lines_typed(self.landing, lines, files).where(
+            F.col("week").isNotNull() & F.col("interest").isNotNull())
 
 
 class GoldIncrementalRefresh(_IncrementalJob):
-    """Gold stored by asset; a run recomputes only assets that received files."""
+    """Gold stored by asset; a run recomputes only assets that received lines."""
 
     def __init__(self, landing: Landing, store_root: str):
         super().__init__(landing, store_root)
-        self.gold = PartitionedStore(self.spark, f"{self.root}/gold", GOLD_SCHEMA, "asset")
-
-    def touched_assets(self, new: DataFrame) -> DataFrame:
-        """Assets named by the new files' manifest entries or carried by their lines."""
-        ids = new.select("file_id")
-        from_lines = [lines_of(self.landing.table(t), ids, self.summary).select("asset")
-                      for t in ("price_lines", "interest_lines")]
-        return new.select("asset").unionByName(from_lines[0]).unionByName(from_lines[1]).distinct()
-
-    def run(self, up_to=None) -> int:
-        self._up_to = up_to
-        return super().run(up_to)
-
-    def process(self, new: DataFrame, staging: str) -> None:
-        up_to = self._up_to
-        assets = materialize(self.touched_assets(new))
-        visible = _visible_files(self.landing, up_to)
-        prices = silver_plans.silver_prices(
-            self.landing, lines=self.landing.price_lines.join(assets, "asset", "left_semi"),
-            files=visible)
-        interest = silver_plans.silver_interest(
-            self.landing, lines=self.landing.interest_lines.join(assets, "asset", "left_semi"),
-            files=visible)
-        gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold)
+        self.withdrawn = ProcessedLog(self.spark, f"{self.root}/withdrawn")
+        self.prices = SilverPricesIncremental(landing, f"{self.root}/prices", self.withdrawn)
+        self.interest = SilverInterestIncremental(landing, f"{self.root}/interest", self.withdrawn)
+
+    def process(self, new: DataFrame, summary) -> None:
+        added = [feed.fold(lines_of(self.landing.table(feed.feed), new, summary), new)
+                 for feed in (self.prices, self.interest)]
+        self.refresh(added[0].lines.select("asset").unionByName(added[1].lines.select("asset")))
+
+    def refresh(self, assets: DataFrame, may_empty: bool = False) -> None:
+        """Recompute the gold rows of ``assets`` from stored silver."""
+        assets = materialize(assets.distinct())
+        gold = gold_plans.gold_from_silver(self.prices.table().join(assets, "asset", "left_semi"),
+                                           self.interest.table().join(assets, "asset", "left_semi"))
+        replace_partitions(gold, f"{self.root}/gold", "asset", assets if may_empty else None)
+
+    def withdraw(self, files: DataFrame) -> None:
+        """Take deliveries back: gold becomes what it would be without ``files`` (file_id).
+
+        What a withdrawn line had replaced counts again, and rows that only withdrawn files
+        supported go. The files are recorded first, so neither this run nor a later one
+        counts them, also if they had not been processed yet. Withdrawing files again
+        changes nothing and completes a withdrawal that was stopped.
+        """
+        files = materialize(files.select("file_id").distinct())
+        fresh = files.join(self.withdrawn.read(), "file_id", "left_anti")
+        self.withdrawn.commit(fresh.join(self.landing.feed_files.select("file_id", "landed_at"), "file_id", "left"),
+                              uuid.uuid4().hex)
+        assets = [feed.withdraw(files) for feed in (self.prices, self.interest)]
+        self.refresh(assets[0].unionByName(assets[1]), may_empty=True)
 
     def table(self) -> DataFrame:
-        return self.gold.read().select("asset", "venue", "date", "price_ma", "interest")
+        return read_or_empty(self.spark, f"{self.root}/gold", GOLD_COLUMNS).where("date IS NOT NULL").select(
+            *gold_plans.GOLD_COLUMNS)

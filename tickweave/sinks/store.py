@@ -1,20 +1,14 @@
-"""Partitioned Parquet stores that incremental and streaming jobs update in place.
+"""Parquet layers that incremental and streaming jobs keep current, and their logs.
 
-A store is a Parquet dataset partitioned by one column. Updates replace whole
-partitions: their new content goes to a fresh folder, and one small commit file
-then switches readers to it, which leaves every other partition untouched.
-
-Incremental jobs also keep a log of the files they have processed. The log
-is appended only after the stores are updated, so it is the commit point: a
-run that stops earlier is simply redone, and because every update is a pure
-function of the stored rows and the new input, redoing it gives the same
-rows.
+A layer is partitioned by one column, and an update overwrites the partitions that it
+touches. Jobs keep a log of the files they have processed and append to it only after
+their layers are updated, so the log is the commit point: a run that stops earlier is
+simply redone. Updated partitions are computed from stored deliveries and never from
+their own old rows, so a stop in the middle of an overwrite loses nothing.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -22,20 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.sinks.parquet import parquet_scan
-
-#: Hash partitions of a new store, and the mean rows in one at which their number doubles.
-DEFAULT_BUCKETS = 64
-ROWS_PER_BUCKET = 20_000_000
+#: Hash buckets of the assets in a layer; the same for the life of the layer.
+BUCKETS = 32
 
 
-def hash_bucket(col: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partition number for ``col``: many keys share few directories.
-
-    Numbers run from ``n_buckets``, a power of two, to just below its double, so any
-    of them tells how many buckets its store has.
-    """
-    return (F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)) + n_buckets).cast("int")
+def hash_bucket(col: str) -> Column:
+    """A partition number for ``col``: many keys share few directories."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -52,91 +39,28 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(hpath)) if files.exists(hpath) else []
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet dataset, or an empty frame of ``schema`` when it does not exist."""
     try:
-        return parquet_scan(spark, path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema)
         raise
 
 
-@dataclass
-class PartitionedStore:
-    """A Parquet dataset under ``path`` whose partitions are replaced all at once.
+def replace_partitions(rows: DataFrame, path: str, column: str, emptied: DataFrame | None = None) -> None:
+    """Make ``rows`` the whole content of the partitions of ``column`` that they touch.
 
-    New partitions go to a fresh folder. A small commit file then names the folder of
-    every current partition, and readers follow the latest commit, so a run stopped at
-    any point leaves the old content or the new one. Replaced folders are kept for
-    readers that still use them; clear them by age.
+    ``rows`` must not be read from ``path``. The partitions named in ``emptied`` (one
+    column, ``column``) are replaced even if no row is left for them: each gets a row that is
+    NULL in all other columns, which readers of the layer skip. A large partition is
+    written by several tasks.
     """
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    partition_col: str
-
-    def _files(self, path: str):
-        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """Number of the latest commit, and the folder that holds each partition."""
-        commits = [n for n in folder_names(self.spark, f"{self.path}/commits") if n.endswith(".json")]
-        if not commits:
-            return 0, {}
-        files, latest = self._files(f"{self.path}/commits/{commits[-1]}")
-        stream = files.open(latest)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return int(commits[-1].removesuffix(".json")), json.loads(text)
-
-    def _commit(self, number: int, partitions: dict[str, str]) -> None:
-        files, draft = self._files(f"{self.path}/commits/{uuid.uuid4().hex}.draft")
-        stream = files.create(draft)
-        stream.write(bytearray(json.dumps(partitions), "utf-8"))
-        stream.close()
-        _, final = self._files(f"{self.path}/commits/{number:012d}.json")
-        if not files.rename(draft, final):
-            raise RuntimeError(f"another run has written commit {number} of {self.path}")
-
-    def _load(self, partitions: dict[str, str]) -> DataFrame:
-        if not partitions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(
-            *[f"{self.path}/{folder}/{name}" for name, folder in partitions.items()])
-
-    def read(self) -> DataFrame:
-        return self._load(self._current()[1])
-
-    def bucket_count(self) -> int:
-        """Number of hash buckets the stored rows are dealt over; 0 for an empty store."""
-        highest = max((int(n.removeprefix("slice=")) for n in self._current()[1]), default=0)
-        return 1 << highest.bit_length() - 1 if highest else 0
-
-    def regroup(self, key: str, n_buckets: int) -> None:
-        """Deal all stored rows over ``n_buckets`` hash buckets of ``key``."""
-        if self.bucket_count() not in (0, n_buckets):
-            rows = self.read().withColumn(self.partition_col, hash_bucket(key, n_buckets))
-            self.replace_partitions(rows, keep_others=False)
-
-    def replace_partitions(self, rows: DataFrame, keep_others: bool = True) -> DataFrame:
-        """Make ``rows`` the whole content of the partitions they touch.
-
-        Other partitions stay as they are, or go if ``keep_others`` is false.
-        ``rows`` may be computed from this store. Returns the new content of the touched
-        partitions. A large partition is written by several tasks.
-        """
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        (rows.select(*self.schema.fieldNames(), F.col(self.partition_col).alias("slice"))
-         .hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{self.path}/{folder}"))
-        written = {n: folder for n in folder_names(self.spark, f"{self.path}/{folder}") if n.startswith("slice=")}
-        number, partitions = self._current()
-        self._commit(number + 1, (partitions if keep_others else {}) | written)
-        return self._load(written)
+    if emptied is not None:
+        rows = rows.unionByName(emptied.select(column), allowMissingColumns=True)
+    (rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 PROCESSED_SCHEMA = T.StructType([

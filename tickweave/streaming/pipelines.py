@@ -2,24 +2,23 @@
 
 Landed lines arrive as Parquet files in a folder and are read with
 ``readStream``; the manifest and venue tables are static lookups. Each
-micro-batch is folded into keyed stores with ``foreachBatch``:
+micro-batch is folded into stored layers with ``foreachBatch``:
 
-- price lines become candidate representatives per (asset, venue, date);
-  the representative is the maximum of (landed_at, file_id, line_no) ever
-  seen, so a late delivery of an old day still replaces what it should;
-- the touched store partitions (hash buckets of the asset) are rewritten,
-  and the fill and moving averages of their series are recomputed, so a late
-  line also updates the neighbours whose fill or average it changes.
+- typed lines join those of all earlier deliveries, and the largest in
+  (landed_at, file_id, line_no) counts per key, so a late delivery of an old
+  day still replaces what it should;
+- the touched partitions (hash buckets of the asset) are rewritten, and the
+  fill and moving averages of their series are recomputed, so a late line also
+  updates the neighbours whose fill or average it changes.
 
 Progress lives in the query's checkpoint. A batch that is replayed after a
-failure is folded in again with the same result, because each fold is a
-pure function of the stored rows and the batch. A query can be stopped and
-started again on the same checkpoint and stores.
+failure is folded in again with the same result, because lines that come twice
+count once. A query can be stopped and started again on the same checkpoint and
+layers.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 import uuid
 
@@ -29,14 +28,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.functions.calendar import utc_midnight, week_start_sunday
+from tickweave.functions.compare import same_number
 from tickweave.operators.cleaning import latest_per_key
 from tickweave.operators.rolling import moving_avg_rows, resample
-from tickweave.plans import gold as gold_plans
 from tickweave.plans import incremental
-from tickweave.plans import silver as silver_plans
-from tickweave.plans.silver import DELIVERY_ORDER, PRICE_KEYS, SERIES_KEYS
-from tickweave.sinks.store import (PartitionedStore, ProcessedLog, hash_bucket, read_or_empty,
-                                   remove_folder)
+from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
+from tickweave.sinks.store import ProcessedLog, read_or_empty, replace_partitions
 from tickweave.sources.landing import Landing
 
 
@@ -49,16 +46,6 @@ def line_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-@contextlib.contextmanager
-def _batch_staging(spark: SparkSession, root: str, batch_id: int):
-    """A staging folder for one micro-batch, removed when the batch is folded in."""
-    path = f"{root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    try:
-        yield path
-    finally:
-        remove_folder(spark, path)
-
-
 def _with_waiting_lines(landing: Landing, root: str, handler):
     """Read the manifest afresh for each batch, and let lines wait for their file's entry.
 
@@ -103,28 +90,17 @@ class StreamingSilverPrices:
         self.root = store_root.rstrip("/")
         self.store = incremental.SilverPricesIncremental(landing, self.root)
         self.ma_rows = ma_rows
-        self.smoothed = PartitionedStore(
-            landing.spark, f"{self.root}/smoothed",
-            T.StructType([*incremental.SILVER_PRICES_SCHEMA.fields[:4],
-                          T.StructField("price_ma", T.DoubleType()),
-                          T.StructField("part", T.IntegerType())]), "part")
-
-    def fold(self, lines: DataFrame, staging: str) -> DataFrame:
-        """Merge a batch of price lines; return the touched silver partitions."""
-        candidates = (silver_plans.silver_prices_unfilled(self.landing, lines=lines,
-                                                          with_origin=True)
-                      .withColumn("part", hash_bucket("asset", self.store.n_buckets)))
-        silver = self.store.merge(candidates, staging)
-        if self.ma_rows:
-            smoothed = moving_avg_rows(silver, SERIES_KEYS, "date", "price", self.ma_rows,
-                                       "price_ma")
-            self.smoothed.replace_partitions(smoothed)
-        return silver
+        self.smoothed_schema = T.StructType([*self.store.silver_schema.fields, T.StructField("price_ma", T.DoubleType())])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            with _batch_staging(self.landing.spark, self.store.staging, batch_id) as staging:
-                self.fold(batch, staging)
+        """Fold a batch of price lines in, and smooth the series of its buckets anew."""
+        if batch.isEmpty():
+            return
+        buckets = self.store.fold(batch).buckets
+        if self.ma_rows and buckets:
+            silver = self.store.silver().where(F.col("bucket").isin(buckets))
+            replace_partitions(moving_avg_rows(silver, SERIES_KEYS, "date", "price", self.ma_rows, "price_ma"),
+                               f"{self.root}/smoothed", "bucket")
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -137,7 +113,8 @@ class StreamingSilverPrices:
         return self.store.table()
 
     def smoothed_table(self) -> DataFrame:
-        return self.smoothed.read().select(*PRICE_KEYS, "price", "price_ma")
+        return read_or_empty(self.landing.spark, f"{self.root}/smoothed", self.smoothed_schema).select(
+            *PRICE_KEYS, "price", "price_ma")
 
 
 class StreamingSilverInterest:
@@ -147,15 +124,9 @@ class StreamingSilverInterest:
         self.landing = landing
         self.store = incremental.SilverInterestIncremental(landing, store_root)
 
-    def fold(self, lines: DataFrame, staging: str) -> DataFrame:
-        candidates = (silver_plans.silver_interest(self.landing, lines=lines, with_origin=True)
-                      .withColumn("part", hash_bucket("asset", self.store.n_buckets)))
-        return self.store.merge(candidates, staging)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            with _batch_staging(self.landing.spark, self.store.staging, batch_id) as staging:
-                self.fold(batch, staging)
+        if not batch.isEmpty():
+            self.store.fold(batch)
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -180,36 +151,18 @@ class StreamingGold:
     def __init__(self, landing: Landing, store_root: str):
         self.landing = landing
         self.root = store_root.rstrip("/")
-        self.prices = StreamingSilverPrices(landing, f"{self.root}/prices")
-        self.interest = StreamingSilverInterest(landing, f"{self.root}/interest")
-        self.gold = PartitionedStore(landing.spark, f"{self.root}/gold",
-                                     incremental.GOLD_SCHEMA, "asset")
-
-    def refresh(self, assets: DataFrame, staging: str) -> None:
-        prices = self.prices.table().join(assets, "asset", "left_semi")
-        interest = self.interest.table().join(assets, "asset", "left_semi")
-        gold = gold_plans.gold_from_silver(prices, interest)
-        self.gold.replace_partitions(gold)
+        self.store = incremental.GoldIncrementalRefresh(landing, self.root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Fold both feeds of one micro-batch, then refresh gold for their assets."""
-        if not batch.limit(1).count():
+        if batch.isEmpty():
             return
-        with _batch_staging(self.landing.spark, f"{self.root}/_staging", batch_id) as staging:
-            touched = None
-            prices = batch.where(F.col("feed") == F.lit("price")).select(
-                "file_id", "line_no", "asset", F.col("t1").alias("date"),
-                F.col("t2").alias("price"))
-            if prices.limit(1).count():
-                touched = self.prices.fold(prices, staging).select("asset")
-            interest = batch.where(F.col("feed") == F.lit("interest")).select(
-                "file_id", "line_no", "asset", F.col("t1").alias("week"),
-                F.col("t2").alias("value"))
-            if interest.limit(1).count():
-                more = self.interest.fold(interest, staging).select("asset")
-                touched = more if touched is None else touched.unionByName(more)
-            if touched is not None:
-                self.refresh(touched.distinct(), staging)
+        prices = batch.where("feed = 'price'").select(
+            "file_id", "line_no", "asset", F.col("t1").alias("date"), F.col("t2").alias("price"))
+        interest = batch.where("feed = 'interest'").select(
+            "file_id", "line_no", "asset", F.col("t1").alias("week"), F.col("t2").alias("value"))
+        added = self.store.prices.fold(prices), self.store.interest.fold(interest)
+        self.store.refresh(added[0].lines.select("asset").unionByName(added[1].lines.select("asset")))
 
     def start(self, price_folder: str, interest_folder: str, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
@@ -225,7 +178,7 @@ class StreamingGold:
                       available_now, "gold")
 
     def table(self) -> DataFrame:
-        return self.gold.read().select("asset", "venue", "date", "price_ma", "interest")
+        return self.store.table()
 
 
 class StreamingWeeklyClose:
@@ -234,12 +187,13 @@ class StreamingWeeklyClose:
     A line is on time when its file landed before the week's Sunday plus
     ``7 + grace_days`` days at 00:00 UTC; later lines go to a side table with
     their file_id and line_no. On-time lines are folded into their own silver
-    store. The stream's watermark is the latest landing time seen; a week is
-    closed once the watermark passes its deadline. Each batch emits the closed
-    weeks of the series it touched and the weeks that its watermark closed;
-    the summary table holds the latest emission per (asset, venue, week).
+    layer. The stream's watermark is the latest landing time seen; a week is
+    closed once the watermark passes its deadline. Each batch emits the weeks that
+    its watermark closed, and closed weeks whose summary its lines have changed.
     """
 
+    SUMMARY = "asset string, venue string, week date, price_avg double, n_obs long"
+
     def __init__(self, landing: Landing, store_root: str, grace_days: int = 14):
         self.landing = landing
         self.root = store_root.rstrip("/")
@@ -252,69 +206,61 @@ class StreamingWeeklyClose:
     def _deadline(self, week: F.Column) -> F.Column:
         return utc_midnight(F.date_add(week, 7 + self.grace_days))
 
-    def _watermark(self, before_batch: int):
-        """Latest landing time seen by the batches before ``before_batch``.
+    def _watermark(self, before_batch: int | None = None):
+        """Latest landing time seen by the batches before ``before_batch``, or by all.
 
         A replayed batch has left its own progress already, which must not count as
         earlier, or the weeks that it closes would seem closed.
         """
-        spark = self.landing.spark
-        schema = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("max_landed_at", T.TimestampType())])
-        return (read_or_empty(spark, self.progress_path, schema)
-                .where(F.col("batch_id") < before_batch)
-                .agg(F.max("max_landed_at").alias("w")).first()["w"])
+        progress = read_or_empty(self.landing.spark, self.progress_path,
+                                 T.StructType.fromDDL("batch_id long, max_landed_at timestamp"))
+        if before_batch is not None:
+            progress = progress.where(F.col("batch_id") < before_batch)
+        return progress.agg(F.max("max_landed_at").alias("w")).first()["w"]
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not batch.limit(1).count():
+        if batch.isEmpty():
             return
         before = self._watermark(batch_id)
-        typed = (silver_plans.price_lines_typed(self.landing, lines=batch)
-                 .where(F.col("date").isNotNull())
-                 .withColumn("week", week_start_sunday(F.col("date"))))
+        typed = self.silver.typed(batch, None).withColumn("week", week_start_sunday(F.col("date")))
         late = F.col("landed_at") >= self._deadline(F.col("week"))
         (typed.where(late)
          .select("file_id", "line_no", "asset", "venue", "date_text", "price_text", "date",
                  "week", "landed_at", F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("append").parquet(self.late_path))
-        on_time = typed.where(~late)
-        candidates = (latest_per_key(on_time, PRICE_KEYS, DELIVERY_ORDER, ("price",))
-                      .withColumn("part", hash_bucket("asset", self.silver.n_buckets)))
-        touched_assets = on_time.select("asset").distinct()
-        with _batch_staging(self.landing.spark, self.silver.staging, batch_id) as staging:
-            self.silver.merge(candidates, staging)
+        touched = self.silver.add(typed.where(~late)).lines.select("asset").distinct()
         landed = (batch.select("file_id").distinct()
                   .join(self.landing.feed_files.select("file_id", "landed_at"), "file_id"))
         (landed.agg(F.lit(batch_id).cast("long").alias("batch_id"),
                     F.max("landed_at").alias("max_landed_at"))
          .write.mode("append").parquet(self.progress_path))
-        after = self._watermark(batch_id + 1)
-        self._emit(batch_id, touched_assets, before, after)
+        self._emit(batch_id, touched, before, self._watermark(batch_id + 1))
 
     def _emit(self, batch_id: int, touched_assets: DataFrame, before, after) -> None:
-        """Append the closed weeks of touched assets and the weeks this batch closed.
+        """Append the weeks this batch closed and the closed weeks it changed.
 
-        Newly closed weeks are found from a date slice of silver (the weeks
-        whose deadline lies between the old and the new watermark), so a
-        batch never resummarises the whole history.
+        Of assets without new lines only the days are read whose week can have closed
+        since the watermark ``before``. A summary like the one emitted last is left out.
         """
         if after is None:
             return
-        silver = self.silver.table()
-        closed = self._deadline(F.col("week")) <= F.lit(after).cast("timestamp")
-        touched = resample(silver.join(touched_assets, "asset", "left_semi"), SERIES_KEYS,
-                           "date", "price", "week").where(closed)
-        window = silver
+        rows = self.silver.table().join(touched_assets.withColumn("touched", F.lit(True)), "asset", "left")
+        known = F.coalesce("touched", F.lit(False))
         if before is not None:
             earliest = before.date() - dt.timedelta(days=7 + self.grace_days + 7)
-            window = silver.where(F.col("date") >= F.lit(earliest))
-        newly = resample(window, SERIES_KEYS, "date", "price", "week").where(closed)
+            rows = rows.where(known | (F.col("date") >= F.lit(earliest)))
+        weeks = resample(rows.withColumn("touched", known), (*SERIES_KEYS, "touched"), "date", "price", "week").where(
+            self._deadline(F.col("week")) <= F.lit(after).cast("timestamp"))
         if before is not None:
-            newly = newly.where(self._deadline(F.col("week")) > F.lit(before).cast("timestamp"))
-        out = (touched.unionByName(newly)
-               .select(*SERIES_KEYS, "week", "price_avg", "n_obs",
-                       F.lit(batch_id).cast("long").alias("batch_id")))
-        out.write.mode("append").parquet(self.emitted_path)
+            weeks = weeks.where(F.col("touched") | (self._deadline(F.col("week")) > F.lit(before).cast("timestamp")))
+        last = self.emitted().alias("last")
+        new = weeks.alias("new")
+        same = (F.col("new.asset").eqNullSafe(F.col("last.asset")) & F.col("new.venue").eqNullSafe(F.col("last.venue"))
+                & (F.col("new.week") == F.col("last.week")) & (F.col("new.n_obs") == F.col("last.n_obs"))
+                & same_number("new.price_avg", "last.price_avg"))
+        (new.join(last, same, "left_anti")
+         .select(*SERIES_KEYS, "week", "price_avg", "n_obs", F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(self.emitted_path))
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -323,19 +269,22 @@ class StreamingWeeklyClose:
         return _start(self.landing, self.root, lines, self.handle, checkpoint, available_now,
                       "weekly_close")
 
-    def table(self) -> DataFrame:
+    def emitted(self) -> DataFrame:
         """The latest emitted summary of every closed week."""
-        spark = self.landing.spark
-        schema = T.StructType([T.StructField("asset", T.StringType()),
-                               T.StructField("venue", T.StringType()),
-                               T.StructField("week", T.DateType()),
-                               T.StructField("price_avg", T.DoubleType()),
-                               T.StructField("n_obs", T.LongType()),
-                               T.StructField("batch_id", T.LongType())])
-        emitted = read_or_empty(spark, self.emitted_path, schema)
+        schema = T.StructType.fromDDL(f"{self.SUMMARY}, batch_id long")
+        emitted = read_or_empty(self.landing.spark, self.emitted_path, schema)
         return latest_per_key(emitted, ("asset", "venue", "week"), ("batch_id",),
-                              ("price_avg", "n_obs")).select(
-            "asset", "venue", "week", "price_avg", "n_obs")
+                              ("price_avg", "n_obs")).select("asset", "venue", "week", "price_avg", "n_obs")
+
+    def table(self) -> DataFrame:
+        """The summary of every week: as emitted for closed ones, as it stands for open ones."""
+        watermark = self._watermark()
+        if watermark is None:
+            return self.emitted()
+        earliest = watermark.date() - dt.timedelta(days=7 + self.grace_days + 7)
+        recent = resample(self.silver.table().where(F.col("date") >= F.lit(earliest)), SERIES_KEYS, "date", "price", "week")
+        return self.emitted().unionByName(
+            recent.where(self._deadline(F.col("week")) > F.lit(watermark).cast("timestamp")))
 
     def late_lines(self) -> DataFrame:
         """Every late line once, also where a replayed batch stored it again."""
