@@ -206,6 +206,38 @@ def test_rescale_overlap_recovers_one_scale(spark):
     assert got.n_unscaled.sum() == 0
 
 
+def test_file_factors_equal_plain_rounds(spark, data_dir):
+    """Factors and rounds of all files, by loops over plain dictionaries."""
+    landing = Landing(spark, f"{data_dir}/odd")
+    lines = silver_plans.interest_lines_classified(landing).where("reason IS NULL").toPandas()
+    manifest = landing.feed_files.where("feed = 'interest'").toPandas()
+    values = {f: {} for f in manifest.file_id}
+    for row in lines.sort_values("line_no").itertuples():
+        values[row.file_id][row.week] = row.interest
+    factor = {}
+    for _, own in manifest.groupby("asset"):
+        files = {r.file_id: (len(values[r.file_id]), r.landed_at, r.file_id) for r in own.itertuples() if values[r.file_id]}
+        if files:
+            factor[max(files, key=files.get)] = (1.0, 0)
+        for number in range(1, len(files) + 1):
+            scaled = {f: factor[f][0] for f in files if f in factor}
+            for f in [f for f in files if f not in scaled]:
+                total = target = 0
+                for week, value in values[f].items():
+                    known = [values[g][week] * scaled[g] for g in scaled if week in values[g]]
+                    if known:
+                        total, target = total + value, target + sum(known) / len(known)
+                if total > 0 and target > 0:
+                    factor[f] = (target / total, number)
+    got = models.interest_file_scales(
+        silver_plans.interest_lines_classified(landing).where("reason IS NULL"), landing.feed_files).collect()
+    assert sorted(r.file_id for r in got) == sorted(manifest.file_id)
+    for r in got:
+        assert r.n_weeks == len(values[r.file_id])
+        assert (r.factor, r.round) == (pytest.approx(factor[r.file_id][0]), factor[r.file_id][1]) if (
+            r.file_id in factor) else (r.factor, r.round) == (None, None)
+
+
 @pytest.mark.parametrize("header,term,expected", [
     ('"Week","drokor coin: (Worldwide)"', "drokor coin", True),
     ("Week,Lulukor_interest", "lulukor", True),

@@ -63,6 +63,10 @@ CASES = {
     "interest_typed": (jobs.interest_typed, sql.INTEREST_LINES_TYPED_SQL),
     "drop_incomplete": (jobs.drop_incomplete, sql.INTEREST_LINES_COMPLETE_SQL),
     "join_exact_date": (jobs.join_exact_date, sql.SMOOTHED_PRICES_ON_INTEREST_WEEKS_SQL),
+    "silver_candles": (jobs.silver_candles, sql.SILVER_CANDLES_SQL),
+    "withdraw_deliveries": (jobs.withdraw_deliveries, sql.GOLD_WITHOUT_WITHDRAWN_FILES_SQL),
+    "asset_class_index": (jobs.asset_class_index, sql.ASSET_CLASS_INDEX_SQL),
+    "interest_strategy_backtest": (jobs.interest_strategy_backtest, sql.INTEREST_STRATEGY_BACKTEST_SQL),
 }
 
 KEYS = {

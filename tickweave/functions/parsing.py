@@ -122,6 +122,18 @@ def price_value(text: Column, thousands_sep: Column, decimal_mark: Column,
     return F.nullif(value, F.lit(float(sentinel)))
 
 
+def traded_volume(text: Column) -> Column:
+    """A volume such as '12.34K' or '1.05m' as a number; NULL for '-' and any other text.
+
+    K, M and B stand for thousand, million and billion.
+    """
+    trimmed = F.trim(text)
+    unit = F.upper(F.right(trimmed, F.lit(1)))
+    factor = F.when(unit == "K", 1e3).when(unit == "M", 1e6).when(unit == "B", 1e9).otherwise(1.0)
+    return F.when(trimmed.rlike(r"^[0-9]+(\.[0-9]+)?[KMBkmb]?\z"),
+                  F.regexp_replace(trimmed, "[KMBkmb]", "").try_cast("double") * factor)
+
+
 def price_text_state(text: Column, thousands_sep: Column, decimal_mark: Column,
                      sentinel: str = "-1") -> Column:
     """Classify a price text as 'missing', 'bad' or 'ok'.

@@ -228,3 +228,43 @@ def cross_asset_daily_panel(silver: DataFrame, venues: list[str]) -> DataFrame:
     assets there are. A venue without a row on a day has NULL there.
     """
     return silver.groupBy("asset", "date").pivot("venue", venues).agg(F.first("price"))
+
+
+# ---------------------------------------------------------------- markets and strategies
+
+def asset_class_index(weekly: DataFrame, assets: DataFrame) -> DataFrame:
+    """A weekly index per asset class, chained from the price ratios of its series.
+
+    ``weekly`` has the last price of each series and week. A series counts in a week if it
+    has a positive price there and in the week before, each with the same weight. The
+    index starts from 100 before its first week and moves by the geometric mean of the
+    ratios, so neither currencies nor price levels matter.
+    """
+    before = Window.partitionBy(*SERIES_KEYS).orderBy("week")
+    last = F.when(F.lag("week").over(before) == F.date_sub("week", 7), F.lag("last_price").over(before))
+    moves = (weekly.withColumn("last", last).where("last > 0 AND last_price > 0")
+             .join(assets.select("asset", "asset_class"), "asset")
+             .groupBy("asset_class", "week")
+             .agg(F.count("*").alias("n_series"), F.avg(F.ln(F.col("last_price") / F.col("last"))).alias("move")))
+    so_far = Window.partitionBy("asset_class").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return moves.select("asset_class", "week", "n_series", (100 * F.exp(F.sum("move").over(so_far))).alias("index_value"))
+
+
+def interest_strategy_backtest(weekly: DataFrame, interest: DataFrame) -> DataFrame:
+    """Growth of money that shorts a series after rising interest, and of money that holds it.
+
+    A week is traded if the price is positive in it and in the next, and interest is known
+    for it and the three weeks before. Above the mean of these three, the series is sold
+    short for the week; otherwise it is held. Only past interest decides.
+    """
+    after = Window.partitionBy(*SERIES_KEYS).orderBy("week")
+    following = F.when(F.lead("week").over(after) == F.date_add("week", 7), F.lead("last_price").over(after))
+    day = Window.partitionBy("asset").orderBy(F.unix_date("week"))
+    earlier = [F.max("interest").over(day.rangeBetween(-d, -d)) for d in (7, 14, 21)]
+    decided = interest.select("asset", "week", (3 * F.col("interest") > earlier[0] + earlier[1] + earlier[2]).alias("short"))
+    move = F.ln(F.col("following") / F.col("last_price"))
+    return (weekly.withColumn("following", following).where("following > 0 AND last_price > 0")
+            .join(decided.where("short IS NOT NULL"), ["asset", "week"]).groupBy(*SERIES_KEYS)
+            .agg(F.count("*").alias("n_weeks"), F.count_if("short").alias("n_short"),
+                 F.exp(F.sum(F.when(F.col("short"), -move).otherwise(move))).alias("strategy_growth"),
+                 F.exp(F.sum(move)).alias("hold_growth")))

@@ -641,3 +641,79 @@ WHERE week IS NOT NULL AND interest IS NOT NULL"""
 SMOOTHED_PRICES_ON_INTEREST_WEEKS_SQL = GOLD_CTE + r"""
 SELECT s.asset, s.venue, s.date, s.price, s.price_ma, i.interest
 FROM smoothed s JOIN silver_interest i ON i.asset = s.asset AND i.week = s.date"""
+
+# ---------------------------------------------------------------------------
+# Candles, withdrawn files, market index and strategy test.
+
+_CANDLE_NUMBER = r"""
+  CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            AND isfinite(TRY_CAST({text} AS FLOAT))
+       THEN nullif(CAST(TRY_CAST({text} AS FLOAT) AS DOUBLE), -1) END"""
+
+SILVER_CANDLES_SQL = "WITH " + PRICE_LINES_PARSED_CTE + r""",
+kept AS (
+  SELECT t.asset, t.venue, t.date, t.price AS close, t.thousands_sep AS sep, t.decimal_mark AS mark,
+         p.open, p.high, p.low, trim(p.volume) AS vol
+  FROM (SELECT DISTINCT * FROM typed WHERE date IS NOT NULL) t
+  JOIN (SELECT DISTINCT * FROM price_lines) p ON p.file_id = t.file_id AND p.line_no = t.line_no
+  QUALIFY row_number() OVER (PARTITION BY t.asset, t.venue, t.date
+                             ORDER BY t.landed_at DESC, t.file_id DESC, t.line_no DESC) = 1
+),
+texts AS (
+  SELECT *, CASE WHEN mark <> '.' THEN replace(o, mark, '.') ELSE o END AS ot,
+         CASE WHEN mark <> '.' THEN replace(h, mark, '.') ELSE h END AS ht,
+         CASE WHEN mark <> '.' THEN replace(l, mark, '.') ELSE l END AS lt
+  FROM (SELECT *, CASE WHEN sep <> '' THEN replace(trim(open), sep, '') ELSE trim(open) END AS o,
+               CASE WHEN sep <> '' THEN replace(trim(high), sep, '') ELSE trim(high) END AS h,
+               CASE WHEN sep <> '' THEN replace(trim(low), sep, '') ELSE trim(low) END AS l FROM kept)
+),
+numbers AS (
+  SELECT asset, venue, date, close, vol,""" + ",".join(
+    f"{_CANDLE_NUMBER.format(text=text)} AS {name}" for text, name in (("ot", "open"), ("ht", "high"), ("lt", "low"))) + r"""
+  FROM texts
+)
+SELECT asset, venue, date, open, high, low, close,
+       CASE WHEN regexp_full_match(vol, '[0-9]+([.][0-9]+)?[KMBkmb]?')
+            THEN CAST(regexp_replace(vol, '[KMBkmb]', '') AS DOUBLE)
+                 * CASE upper(right(vol, 1)) WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 WHEN 'B' THEN 1e9 ELSE 1 END
+       END AS volume,
+       CASE WHEN open + high + low + close IS NOT NULL
+            THEN low <= least(open, close) AND high >= greatest(open, close) END AS consistent
+FROM numbers"""
+
+GOLD_WITHOUT_WITHDRAWN_FILES_SQL = GOLD_PRICE_INTEREST_SQL.replace("WITH ", r"""WITH feed_files AS (
+  SELECT * FROM main.feed_files
+  WHERE landed_at < TIMESTAMPTZ '2025-01-15 00:00:00+00' OR landed_at >= TIMESTAMPTZ '2025-02-15 00:00:00+00'
+),
+""", 1)
+
+ASSET_CLASS_INDEX_SQL = "WITH weekly AS (" + WEEKLY_OHLC_SQL + r"""
+),
+ratios AS (
+  SELECT a.asset_class, w.week, ln(w.last_price / b.last_price) AS move
+  FROM weekly w JOIN weekly b ON b.asset = w.asset AND b.venue IS NOT DISTINCT FROM w.venue AND b.week = w.week - 7
+  JOIN assets a ON a.asset = w.asset
+  WHERE w.last_price > 0 AND b.last_price > 0
+),
+moves AS (SELECT asset_class, week, count(*) AS n_series, avg(move) AS move FROM ratios GROUP BY ALL)
+SELECT asset_class, week, n_series,
+       100 * exp(sum(move) OVER (PARTITION BY asset_class ORDER BY week)) AS index_value
+FROM moves"""
+
+INTEREST_STRATEGY_BACKTEST_SQL = "WITH weekly AS (" + WEEKLY_OHLC_SQL + r"""
+),
+known AS (""" + SILVER_INTEREST_SQL + r"""
+),
+traded AS (
+  SELECT w.asset, w.venue, ln(n.last_price / w.last_price) AS move,
+         i.interest > (a.interest + b.interest + c.interest) / 3.0 AS short
+  FROM weekly w JOIN weekly n ON n.asset = w.asset AND n.venue IS NOT DISTINCT FROM w.venue AND n.week = w.week + 7
+  JOIN known i ON i.asset = w.asset AND i.week = w.week
+  JOIN known a ON a.asset = w.asset AND a.week = w.week - 7
+  JOIN known b ON b.asset = w.asset AND b.week = w.week - 14
+  JOIN known c ON c.asset = w.asset AND c.week = w.week - 21
+  WHERE w.last_price > 0 AND n.last_price > 0
+)
+SELECT asset, venue, count(*) AS n_weeks, count(*) FILTER (WHERE short) AS n_short,
+       exp(sum(CASE WHEN short THEN -move ELSE move END)) AS strategy_growth, exp(sum(move)) AS hold_growth
+FROM traded GROUP BY ALL"""

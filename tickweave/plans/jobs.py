@@ -11,9 +11,11 @@ Catalyst fuses the silver stages into them, so nothing is written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweave.plans import analytics
 from tickweave.plans import gold as gold_plans
+from tickweave.plans import history
 from tickweave.plans import incremental
 from tickweave.plans import models
 from tickweave.plans import quality
@@ -45,6 +47,12 @@ def silver_interest(spark: SparkSession, root: str, out: str | None = None,
     return write_layer(silver_plans.silver_interest(landing), path, mode)
 
 
+def silver_candles(spark: SparkSession, root: str, out: str | None = None,
+                   mode: str = "errorifexists") -> DataFrame:
+    """Write the layer of daily candles and return it."""
+    return write_layer(silver_plans.silver_candles(Landing(spark, root)), out or run_folder(spark, "silver-candles"), mode)
+
+
 def gold_price_interest(spark: SparkSession, root: str, out: str | None = None,
                         mode: str = "errorifexists") -> DataFrame:
     """Write silver prices, silver interest and gold; return gold.
@@ -299,6 +307,19 @@ def cross_asset_daily_panel(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cross_asset_daily_panel(silver_plans.silver_prices(landing), venues)
 
 
+def asset_class_index(spark: SparkSession, root: str) -> DataFrame:
+    """A weekly market index per asset class."""
+    landing = Landing(spark, root)
+    return analytics.asset_class_index(series_plans.weekly_ohlc_prices(landing), landing.assets)
+
+
+def interest_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: growth by trading on search interest, and by holding."""
+    landing = Landing(spark, root)
+    return analytics.interest_strategy_backtest(series_plans.weekly_ohlc_prices(landing),
+                                                silver_plans.silver_interest(landing))
+
+
 # ---------------------------------------------------------------- raw layer and warehouse
 
 def raw_ingest(spark: SparkSession, root: str, out: str | None = None,
@@ -385,6 +406,28 @@ def gold_incremental_refresh(spark: SparkSession, root: str, runs: int = 4,
     return job.table()
 
 
+def withdraw_deliveries(spark: SparkSession, root: str, landed_from: str = "2025-01-15T00:00:00Z",
+                        landed_before: str = "2025-02-15T00:00:00Z", store: str | None = None) -> DataFrame:
+    """Build silver and gold from all files, take back those landed in a span, and return gold."""
+    landing = Landing(spark, root)
+    job = incremental.GoldIncrementalRefresh(landing, store or run_folder(spark, "gold-withdrawn"))
+    job.run()
+    job.withdraw(landing.feed_files.where(
+        (F.col("landed_at") >= F.lit(landed_from).cast("timestamp"))
+        & (F.col("landed_at") < F.lit(landed_before).cast("timestamp"))))
+    return job.table()
+
+
+def silver_prices_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each silver price with the time it held."""
+    return history.silver_prices_history(Landing(spark, root))
+
+
+def gold_change_feed(spark: SparkSession, root: str, since: str = "2025-01-15T00:00:00Z") -> DataFrame:
+    """Gold rows that are new or changed by files landed after ``since``."""
+    return history.gold_change_feed(Landing(spark, root), since)
+
+
 # ---------------------------------------------------------------- models and derived series
 
 def asset_interest_similarity(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -398,6 +441,13 @@ def interest_rescale_overlap(spark: SparkSession, root: str) -> DataFrame:
     return models.interest_rescale_overlap(lines.where(lines["reason"].isNull()))
 
 
+def interest_file_scales(spark: SparkSession, root: str) -> DataFrame:
+    """Per interest file: the factor that maps it onto its asset's stitched scale."""
+    landing = Landing(spark, root)
+    lines = silver_plans.interest_lines_classified(landing)
+    return models.interest_file_scales(lines.where(lines["reason"].isNull()), landing.feed_files)
+
+
 def interest_forecast_next_week(spark: SparkSession, root: str) -> DataFrame:
     """Each asset's interest of the next week, from a model trained on past weeks."""
     landing = Landing(spark, root)

@@ -17,6 +17,8 @@ built-in aggregates; none collects data to the driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -42,45 +44,67 @@ def asset_interest_similarity(interest: DataFrame, k: int = 5, min_weeks: int =
 
 # ---------------------------------------------------------------- stitching
 
-def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
-    """Stitch each asset's separately scaled interest files into one weekly series.
+def weekly_values(interest_lines: DataFrame) -> DataFrame:
+    """One value ``v`` per file and week from valid interest lines; of several, the last line's."""
+    return materialize(
+        latest_per_key(interest_lines, ("asset", "file_id", "week"), ("line_no",), ("interest", "landed_at"))
+        .select("asset", "file_id", "landed_at", "week", F.col("interest").cast("double").alias("v")))
 
-    Each file is its own scale (its peak is near 100). Per asset, the anchor
-    is the file with the most valid weeks (then the latest landed, then the
-    larger file_id). Every other file is mapped onto the anchor's scale by the
-    least-squares factor over the weeks both have, sum(a*f) / sum(f*f). Files
-    without such weeks are mapped by the same rule onto the stitched series of
-    the files scaled so far, round by round, until no further file overlaps
-    it. The stitched value of a week is the mean of
-    its scaled values, and the asset's series is finally rescaled so that its
-    peak is 100.
 
-    Input: typed interest lines with a valid week and value (file_id,
-    line_no, asset, landed_at, week, interest). Output: asset, week,
-    interest (double, stitched), n_files (files covering the week),
-    n_unscaled (those among them that overlapped nothing and kept factor 1).
+def file_factors(per_file: DataFrame) -> DataFrame:
+    """The factor that maps each interest file onto its asset's scale, and the round it was found in.
+
+    Each file is its own scale (its peak is near 100). Per asset, the anchor is the file
+    with the most weeks (then the latest landed, then the larger file id); it has factor 1
+    and round 0. In every further round, files look at the weeks that they share with
+    files scaled so far: the factor is the sum of these files' mean scaled values there over
+    the sum of the file's own. Files that never share positive weeks get no row.
     """
-    per_file = materialize(
-        latest_per_key(interest_lines_typed, ("asset", "file_id", "week"), ("line_no",),
-                       ("interest", "landed_at"))
-        .select("asset", "file_id", "landed_at", "week",
-                F.col("interest").cast("double").alias("v")))
     sizes = per_file.groupBy("asset", "file_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("landed_at"))
-    anchor = (sizes.groupBy("asset")
-              .agg(F.max(F.struct("n", "landed_at", "file_id")).alias("_a"))
-              .select("asset", F.col("_a.file_id").alias("anchor_id")))
-    factors = anchor.select("asset", F.col("anchor_id").alias("file_id"),
-                            F.lit(1.0).alias("factor"))
-    while True:
+    factors = (sizes.groupBy("asset").agg(F.max(F.struct("n", "landed_at", "file_id")).alias("a"))
+               .select("asset", F.col("a.file_id").alias("file_id"), F.lit(1.0).alias("factor"), F.lit(0).alias("round")))
+    for number in itertools.count(1):
         stitched = (per_file.join(factors, ["asset", "file_id"]).groupBy("asset", "week")
                     .agg(F.avg(F.col("v") * F.col("factor")).alias("ref")))
-        rest = per_file.join(factors, ["asset", "file_id"], "left_anti")
-        gained = materialize(_factors(rest, stitched))
+        shared = per_file.join(factors, ["asset", "file_id"], "left_anti").join(stitched, ["asset", "week"])
+        gained = materialize(shared.groupBy("asset", "file_id")
+                             .agg(F.sum("ref").alias("target"), F.sum("v").alias("own"))
+                             .where("target > 0 AND own > 0")
+                             .select("asset", "file_id", (F.col("target") / F.col("own")).alias("factor"),
+                                     F.lit(number).alias("round")))
         if gained.isEmpty():
-            break
+            return factors
         factors = factors.unionByName(gained)
-    scaled = (per_file.join(factors, ["asset", "file_id"], "left")
+
+
+def interest_file_scales(interest_lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per interest file of the manifest: its weeks, and its factor and round in the stitching.
+
+    ``factor`` and ``round`` are NULL for files without values and for those that share
+    no weeks with any chain of files from the anchor.
+    """
+    own_asset = files.where("feed = 'interest'").select("file_id", "asset")
+    per_file = weekly_values(interest_lines.drop("asset").join(own_asset, "file_id"))
+    weeks = per_file.groupBy("file_id").agg(F.count("*").alias("n_weeks"))
+    return (own_asset.join(weeks, "file_id", "left").join(file_factors(per_file).drop("asset"), "file_id", "left")
+            .select("file_id", "asset", F.coalesce("n_weeks", F.lit(0)).alias("n_weeks"), "factor", "round"))
+
+
+def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
+    """Stitch each asset's separately scaled interest files into one weekly series.
+
+    Values are mapped onto one scale with ``file_factors``. The stitched value of a week
+    is the mean of its scaled values, and the asset's series is finally rescaled so that
+    its peak is 100.
+
+    Input: typed interest lines with a valid week and value (file_id,
+    line_no, asset, landed_at, week, interest). Output: asset, week,
+    interest (double, stitched), n_files (files covering the week),
+    n_unscaled (those among them that overlapped nothing and kept factor 1).
+    """
+    per_file = weekly_values(interest_lines_typed)
+    scaled = (per_file.join(file_factors(per_file), ["asset", "file_id"], "left")
               .withColumn("_unscaled", F.col("factor").isNull())
               .withColumn("factor", F.coalesce(F.col("factor"), F.lit(1.0))))
     weekly = scaled.groupBy("asset", "week").agg(
@@ -93,16 +117,6 @@ def interest_rescale_overlap(interest_lines_typed: DataFrame) -> DataFrame:
                          "n_files", F.col("n_unscaled").cast("long"))
 
 
-def _factors(files: DataFrame, ref: DataFrame) -> DataFrame:
-    """Least-squares factor mapping each file onto ``ref`` over shared weeks."""
-    joined = files.join(ref, ["asset", "week"])
-    return (joined.groupBy("asset", "file_id")
-            .agg(F.sum(F.col("v") * F.col("ref")).alias("_fr"),
-                 F.sum(F.col("v") * F.col("v")).alias("_ff"))
-            .where(F.col("_ff") > 0)
-            .select("asset", "file_id", (F.col("_fr") / F.col("_ff")).alias("factor")))
-
-
 # ---------------------------------------------------------------- forecasting
 
 FORECAST_FEATURES = ("interest", "interest_lag1", "interest_lag2", "recent_mean", "price_move")

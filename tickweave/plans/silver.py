@@ -21,12 +21,15 @@ so repeated deliveries of a hot asset shrink before they move) and the window
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.parsing import (interest_text_invalid, interest_value, line_date,
                                          normalise_number_text, parse_float_number,
-                                         parse_iso_date, price_text_state, price_value)
+                                         parse_iso_date, price_text_state, price_value, traded_volume)
 from tickweave.operators.cleaning import impute_centered_mean, latest_per_key
 from tickweave.sources.landing import Landing
 
@@ -37,9 +40,10 @@ DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
 
 def price_lines_located(landing: Landing, lines: DataFrame | None = None,
-                        files: DataFrame | None = None) -> DataFrame:
+                        files: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Price lines with their venue, landing time and venue text conventions.
 
+    ``keep`` names further columns of the lines to carry along.
     Lines whose file is not in the manifest are dropped by the inner join.
     Columns: file_id, line_no, asset, venue, landed_at, date_text, price_text,
     date_format, thousands_sep, decimal_mark, weekend_trading.
@@ -48,7 +52,7 @@ def price_lines_located(landing: Landing, lines: DataFrame | None = None,
     files = landing.feed_files if files is None else files
     venues = landing.venue_lookup().frame
     return (lines.select("file_id", "line_no", "asset", F.col("date").alias("date_text"),
-                         F.col("price").alias("price_text"))
+                         F.col("price").alias("price_text"), *keep)
             .join(files.select("file_id", "venue", "landed_at"), "file_id", "inner")
             .join(venues, "venue", "left"))
 
@@ -117,6 +121,25 @@ def silver_prices_with_raw(landing: Landing, lines: DataFrame | None = None,
     return fill_prices(unfilled).select(*PRICE_KEYS, "price_raw", "price")
 
 
+def silver_candles(landing: Landing) -> DataFrame:
+    """The whole candle of each silver day: open, high, low, close, volume and consistent.
+
+    All values come from the line that silver keeps for the day, typed like its price, and
+    nothing is filled. ``consistent`` says whether low and high enclose open and close.
+    """
+    texts = ("price_text", "open", "high", "low", "volume", "thousands_sep", "decimal_mark")
+    dated = (price_lines_located(landing, keep=("open", "high", "low", "volume"))
+             .withColumn("date", parsed_date(landing)).where(F.col("date").isNotNull()))
+    kept = latest_per_key(dated, PRICE_KEYS, DELIVERY_ORDER, texts)
+    typed = {name: price_value(F.col(text), F.col("thousands_sep"), F.col("decimal_mark"))
+             for name, text in (("open", "open"), ("high", "high"), ("low", "low"), ("close", "price_text"))}
+    candles = kept.select(*PRICE_KEYS, *[value.alias(name) for name, value in typed.items()],
+                          traded_volume(F.col("volume")).alias("volume"))
+    complete = reduce(and_, [F.col(name).isNotNull() for name in typed])
+    encloses = (F.col("low") <= F.least("open", "close")) & (F.col("high") >= F.greatest("open", "close"))
+    return candles.withColumn("consistent", F.when(complete, encloses))
+
+
 def price_lines_classified(landing: Landing, lines: DataFrame | None = None,
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Every price line with its parse results and why it cannot feed silver.
