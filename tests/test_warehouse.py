@@ -133,11 +133,29 @@ def test_pipeline_stops_at_a_failed_stage(spark, scratch):
         ("ingest", "failed", 0), ("silver_prices", "skipped", 0),
         ("silver_interest", "skipped", 0), ("gold", "skipped", 0), ("load", "skipped", 0)]
     assert "already exists" in report.rows[0][3]
+    stored = spark.read.parquet(f"{scratch}/lake/stage_report").where("stage = 'ingest'").first()
+    assert stored["status"] == "failed" and "already exists" in stored["error"]
     assert not os.path.exists(f"{scratch}/lake/silver")
     assert not os.path.exists(f"{scratch}/lake/gold")
     assert spark.table(f"{schema}.gold").count() == 0
 
 
+def test_a_failed_stage_reaches_the_caller(spark, scratch, monkeypatch, capsys):
+    from tickweave.__main__ import main
+    from tickweave.plans import jobs
+    root = _landing(spark, f"{scratch}/landing", with_missing_file=False)
+
+    def broken(*_):
+        raise OSError("disk is full")
+    monkeypatch.setattr(wh.silver_plans, "silver_interest", broken)
+    with pytest.raises(wh.StageFailed, match="stage silver_interest failed: OSError: disk is full") as failed:
+        jobs.raw_to_warehouse(spark, root)
+    assert [row[1] for row in failed.value.report.rows] == ["done", "done", "failed", "skipped", "skipped"]
+    assert main(["raw_to_warehouse", root, f"{scratch}/report"]) == 1
+    assert "disk is full" in capsys.readouterr().err
+    assert spark.read.parquet(f"{scratch}/report").where("status = 'failed'").count() == 1
+
+
 def test_pipeline_runs_every_stage(spark, scratch):
     root = _landing(spark, f"{scratch}/landing", with_missing_file=False)
     schema = _schema(spark, scratch, "wh_pipe_ok")

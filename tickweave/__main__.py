@@ -6,8 +6,8 @@
 ``<job>`` is any function of ``tickweave.plans.jobs`` that takes
 ``(spark, landing_root)``. The session is the one ``spark-submit`` provides
 (or a local one when run with plain Python); layers the job publishes go
-under ``spark.checkpoint.dir`` as usual. If a job reports stages and one of them
-failed, the command ends with status 1 after writing the report.
+under ``spark.checkpoint.dir`` as usual. If a stage of a job fails, the command writes
+the report of its stages, prints the error and ends with status 1.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tickweave.plans import jobs
+from tickweave.plans.warehouse import StageFailed
 from tickweave.sinks.parquet import parquet_sink
 
 
@@ -37,11 +38,15 @@ def main(argv: list[str] | None = None) -> int:
                         help="replace the output if it exists")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tickweave-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.landing_root)
+    failure = None
+    try:
+        result = getattr(jobs, args.job)(spark, args.landing_root)
+    except StageFailed as failed:
+        failure, result = failed, failed.report.to_frame(spark)
     parquet_sink(result, args.output_path, "overwrite" if args.overwrite else "errorifexists")
-    if args.job == "raw_to_warehouse":
-        return int(not result.where("status = 'failed'").isEmpty())
-    return 0
+    if failure:
+        print(failure, file=sys.stderr)
+    return int(failure is not None)
 
 
 if __name__ == "__main__":

@@ -366,12 +366,17 @@ def warehouse_upsert(spark: SparkSession, root: str, table: str | None = None) -
     return spark.table(table).select(*wh.GOLD_TABLE_SCHEMA.fieldNames())
 
 
-def raw_to_warehouse(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Run ingest, silver, gold and load as one job; report each stage."""
+def raw_to_warehouse(spark: SparkSession, root: str, table: str | None = None, lake: str | None = None) -> DataFrame:
+    """Run ingest, silver, gold and load as one job; report each stage.
+
+    If a stage fails, the later ones are skipped and the call ends with ``StageFailed``, which
+    names the error and holds the report.
+    """
     if table is None:
         table = f"{_new_warehouse(spark)}.gold"
         wh.create_gold_table(spark, table)
-    report = wh.run_pipeline(Landing(spark, root), run_folder(spark, "lake"), table)
+    report = wh.run_pipeline(Landing(spark, root), lake or run_folder(spark, "lake"), table)
+    report.raise_if_failed()
     return report.to_frame(spark)
 
 

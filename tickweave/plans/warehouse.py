@@ -112,12 +112,29 @@ def upsert_gold(gold: DataFrame, table: str) -> DataFrame:
 STAGES = ("ingest", "silver_prices", "silver_interest", "gold", "load")
 
 
+REPORT_SCHEMA = "stage string, status string, n_rows bigint, error string"
+
+
+class StageFailed(RuntimeError):
+    """A stage of a pipeline run has failed; ``report`` holds the outcome of all stages."""
+
+    def __init__(self, report: "StageReport") -> None:
+        stage, _, _, error = next(row for row in report.rows if row[1] == "failed")
+        super().__init__(f"stage {stage} failed: {error}")
+        self.report = report
+
+
 @dataclass
 class StageReport:
-    """Outcome of each stage of one pipeline run."""
+    """Outcome of each stage of one pipeline run, with the error text of a failed one."""
 
     rows: list = field(default_factory=list)
 
+    def raise_if_failed(self) -> None:
+        """Raise ``StageFailed`` unless every stage is done."""
+        if any(row[1] == "failed" for row in self.rows):
+            raise StageFailed(self)
+
     def add(self, stage: str, status: str, n_rows: int, error: str | None = None) -> None:
         self.rows.append((stage, status, int(n_rows), error))
 
@@ -133,7 +150,9 @@ def run_pipeline(landing: Landing, lake_root: str, table: str) -> StageReport:
     Manifest entries without lines do not fail the ingest: the per-entry report
     in the raw layer names them, and the later stages work on all files that
     arrived. A stage fails on an error; after it every later stage is reported
-    as skipped with no rows and writes nothing.
+    as skipped with no rows and writes nothing. The report is also added to
+    ``stage_report`` in the lake folder, with the error text. Use its
+    ``raise_if_failed`` to pass a failure on.
     """
     spark = landing.spark
     report = StageReport()
@@ -173,4 +192,5 @@ def run_pipeline(landing: Landing, lake_root: str, table: str) -> StageReport:
         except Exception as exc:  # any error stops the run and is reported
             report.add(name, "failed", 0, f"{type(exc).__name__}: {exc}")
             failed = True
+    spark.createDataFrame(report.rows, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/stage_report")
     return report
