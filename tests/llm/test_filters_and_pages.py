@@ -1,4 +1,5 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,30 @@ def test_main_text_inside_wrappers_and_after_unclosed_elements():
     assert extract(f"<article><p class=share>Share this{story}</article>") == text
     assert extract("<article><ul><li class=share>Share<li>Bread<li>Salt</ul></article>") == "Bread\nSalt"
     assert extract("<article><table><tr><td class=ad>Buy<td>Oats<tr><td>Rye</table></article>") == "Oats\nRye"
+
+
+def test_main_text_keeps_articles_in_telling_wrappers():
+    """Made-up pages of known articles, with wrappers, headers and unclosed elements as they occur."""
+    extract = main_text.extractor(main_text.trained_tree())
+    random.seed(9)
+    words = "the ferry was late again and nobody on the pier had seen such rain since spring".split()
+    for _ in range(150):
+        lines = [" ".join(random.choices(words, k=random.randint(12, 30))) for _ in range(random.randint(2, 5))]
+        before, after = random.choice([
+            ("<div class='content ad-free'>", "</div>"), ("<div class='post comments-open'>", "</div>"), ("<article>", "</article>"),
+            ("<main class=has-sidebar>", "</main>"), ("<article><section id=social-history>", "</section></article>"),
+            ("<div class='entry-content'>", "</div>")])
+        title = random.choice(["<h1>Title</h1>", "<header class='entry-header'><h1>Title</h1></header>"])
+        between = random.choice(["", "<iframe src=x>", "<button>", "<p class=share>Share</p>", "<iframe>x</iframe>", "<!-- <p>y -->"])
+        page = (f"<body><nav class=main-nav><a href=/>Home</a></nav>{before}{title}"
+                f"{between.join(f'<p>{line}</p>' for line in lines)}{after}"
+                f"<div class=post-comments><p>{' '.join(words)}</p></div><footer class=site-footer>End of page</footer>")
+        assert extract(page) == "\n".join(["Title", *lines]), page
+
+
+def test_main_text_with_formulas_and_open_comments():
+    extract = main_text.extractor(main_text.trained_tree())
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics></math>"
+    assert extract(f"<article><p>Here {formula} holds.</p></article>") == "Here x=2 holds."
+    assert extract("<article><p>Seen.</p><!-- x <p>Not seen.</p></article>") == "Seen."
+    assert extract("<script>a = '<!--'</script><article><p>Seen.</p></article>") == "Seen."

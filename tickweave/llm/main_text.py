@@ -28,7 +28,9 @@ from pyspark.sql.types import StringType
 from tickweave.llm.labelled_pages import PAGES
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark
-q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+math menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup
+mtable mtd mtext mtr munder munderover semantics""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start ends an open one: which ones, and how far out to look for them.
@@ -39,16 +41,63 @@ ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (end
 #: Elements that end an open paragraph.
 ENDS_P = frozenset("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section table ul""".split())
-UNSEEN = frozenset("script style template noscript head title svg math iframe object canvas textarea select "
-                   "button".split())
+UNSEEN = frozenset("script style template noscript head title svg iframe object canvas textarea select "
+                   "button annotation annotation-xml".split())
+UNSEEN_TAG = re.compile(rf"<(/?)({'|'.join(sorted(UNSEEN, key=len, reverse=True))})(?=[\s/>])", re.I)
 MAIN = frozenset("article main".split())
 EXTRA = frozenset("nav header footer aside form dialog menu".split())
-MAIN_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main)(?:$|[\s_-])", re.I)
-EXTRA_NAME = re.compile(
-    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|"
-    r"footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|"
-    r"recommended|related|reply|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words in names of elements: for main text, for extras, and words that add nothing to either.
+MAIN_WORDS = frozenset("article content post entry story main".split())
+HEADER_WORDS = frozenset("header masthead".split())
+EXTRA_WORDS = HEADER_WORDS | frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment
+comments consent cookie cookies disclaimer footer login menu modal nav navbar navigation newsletter notice pagination
+popup promo recommended related reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
+widget widgets""".split())
+PLAIN_WORDS = frozenset("""area bar block body bottom box button buttons card container form group inner item items
+left link links list message module outer page panel primary right row secondary section site slot text thread top
+unit wrap wrapper""".split())
+
+
+def name_says(names: str, in_main: bool) -> int:
+    """What the class names around a text say: 1 for main text, -1 for an extra, 0 for nothing.
+
+    A name counts if all of its words are known, so ``ad-free`` or ``social-history`` says
+    nothing; with an extra among them it names an extra. Of several names, one for main text
+    decides. A header inside the main text (``in_main``) belongs to it.
+    """
+    said = 0
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[-_]+", name) if w and not w.isdigit()}
+        extras = words & EXTRA_WORDS
+        if words <= MAIN_WORDS | EXTRA_WORDS | PLAIN_WORDS:
+            if not extras and words & MAIN_WORDS:
+                return 1
+            if extras and not (in_main and extras <= HEADER_WORDS):
+                said = -1
+    return said
+
+
+def ended_tags(html: str) -> set[int]:
+    """Where the unseen elements start that have an end tag before the next one of their kind.
+
+    The others hide nothing, or an end tag that is missing would cost the rest of the page.
+    """
+    last: dict[str, int] = {}
+    ended = set()
+    for tag in UNSEEN_TAG.finditer(html):
+        kind = tag[2].lower()
+        if not tag[1]:
+            last[kind] = tag.start()
+        elif kind in last:
+            ended.add(last.pop(kind))
+    return ended
+
+
+def without_open_comment(html: str) -> str:
+    """The page up to a comment that never ends."""
+    start = html.rfind("<!--")
+    in_script = html.rfind("<script", 0, max(start, 0)) > html.rfind("</script", 0, max(start, 0))
+    return html if start < 0 or in_script or html.find("-->", start + 2) >= 0 else html[:start]
 
 
 @dataclass
@@ -77,9 +126,24 @@ class Blocks(HTMLParser):
         self.found: list[Block] = []
         self.open: list[tuple[str, int, int]] = []  # elements around, with their place and depth
         self.forms = self.in_forms = 0  # open forms, and words in forms
-        self.links = self.hidden = 0
+        self.links = 0
+        self.hidden: list[str] = []  # open elements whose text is not seen
+        self.ended: set[int] = set()
+        self.lines: list[int] = []  # where each line of the page starts
         self.block = Block(0)
 
+    def read(self, html: str) -> None:
+        """Read a whole page."""
+        self.ended = ended_tags(html)
+        self.lines = [0, *[m.end() for m in re.finditer("\n", html)]]
+        self.feed(html)
+        self.close()
+        self._next()
+
+    def _hides(self) -> bool:
+        line, column = self.getpos()
+        return self.lines[line - 1] + column in self.ended
+
     def _next(self, labelled: bool = False) -> None:
         block = self.block
         words = "".join(block.parts).split()
@@ -116,9 +180,11 @@ class Blocks(HTMLParser):
                 self.block.parts.append(" ")
             return
         if tag in UNSEEN:
-            self.hidden += 1
-        elif tag == "body":
-            self.hidden = 0  # whatever the head left open
+            if self._hides():
+                self.hidden.append(tag)
+            return
+        if tag == "body":
+            self.hidden.clear()  # whatever the head left open
         self._end_before(tag)
         place, depth = self.open[-1][1:] if self.open else (0, 0)
         name, labelled = "", False
@@ -129,12 +195,12 @@ class Blocks(HTMLParser):
                 labelled = True
         if tag in ("html", "body"):
             name = ""  # it describes the page, not a part of it
-        named_extra = bool(name and EXTRA_NAME.search(name))
-        if tag in MAIN and (place >= 0 or not named_extra):
+        said = name_says(name, place > 0) if name else 0
+        if tag in MAIN and (place >= 0 or said >= 0):
             place = 1
-        elif (tag in self.extra and not (tag == "header" and place > 0)) or named_extra:
+        elif (tag in self.extra and not (tag == "header" and place > 0)) or said < 0:
             place, depth = -1, depth + 1
-        elif place >= 0 and name and MAIN_NAME.search(name):
+        elif place >= 0 and said > 0:
             place = 1
         if tag not in VOID:
             self.open.append((tag, place, depth))
@@ -147,7 +213,9 @@ class Blocks(HTMLParser):
         if tag in INLINE:
             return
         if tag in UNSEEN:
-            self.hidden = max(0, self.hidden - 1)
+            if tag in self.hidden:
+                self.hidden.remove(tag)
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self._close(i)
@@ -164,13 +232,12 @@ class Blocks(HTMLParser):
 
 def _parsed(html: str, extra: frozenset[str] = EXTRA) -> Blocks:
     parser = Blocks(extra)
-    parser.feed(html)
-    parser.close()
-    parser._next()
+    parser.read(html)
     return parser
 
 
 def blocks(html: str) -> list[Block]:
+    html = without_open_comment(html)
     parser = _parsed(html)
     if 2 * parser.in_forms > sum(b.words for b in parser.found):
         parser = _parsed(html, EXTRA - {"form"})
