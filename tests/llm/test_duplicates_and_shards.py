@@ -31,17 +31,34 @@ def test_largest_shard_is_as_small_as_possible():
             range(len(sizes) + 1), 2))
 
 
-def test_a_group_of_a_third_of_all_bytes_leaves_no_shard_empty():
+def test_shards_beside_large_groups_are_even(documents):
+    """Groups of a third, or two of a fifth, of all bytes get shards of their own; the rest is even."""
     random.seed(6)
-    for place in (0, 1, 700, 5000, 9990, 10000):
-        sizes = [random.randint(50, 150) for _ in range(10000)]
-        sizes.insert(place, sum(sizes) // 2)
-        starts = sharding.smallest_split(sizes, 40)
-        filled = sorted(sum(sizes[a:b]) for a, b in itertools.pairwise([*starts, len(sizes)]))
-        fair = sum(filled[:-1]) / 39
-        assert filled[-1] == max(sizes)
-        # Beside a short run before or after the group, all others are close to a fair share.
-        assert filled[0] > 0 and filled[1] > 0.9 * fair and filled[-2] < 1.1 * fair
+    small = [(i, "x" * random.randint(50, 150) + str(i)) for i in range(6000)]
+    for groups in ([200], [120, 120], [120, 120, 40]):  # copies of texts of 1,000 characters for each group
+        copies = [(10_000 * (g + 1) + i, chr(97 + g) * 3000) for g, n in enumerate(groups) for i in range(n)]
+        sizes = {}
+        for r in sharding.shard(documents(small + copies), shards=10).collect():
+            sizes.setdefault(r.shard, [0, set()])
+            sizes[r.shard][0] += r.size
+            sizes[r.shard][1].add(r.size == 3016)
+        assert set(sizes) == set(range(10))
+        own = [size for size, kinds in sizes.values() if kinds == {True}]
+        rest = [size for size, kinds in sizes.values() if kinds != {True}]
+        fair = sum(rest) / len(rest)
+        assert len(own) >= sum(n * 3016 > fair * 1.2 for n in groups)
+        assert all(0.9 * fair < size < 1.1 * fair for size in rest)
+
+
+def test_an_even_split_next_to_the_smallest_capacity():
+    random.seed(7)
+    sizes = [random.randint(50, 150) for _ in range(10000)]
+    starts = sharding.smallest_split(sizes, 39)
+    filled = [sum(sizes[a:b]) for a, b in itertools.pairwise([*starts, len(sizes)])]
+    assert max(filled) < 1.01 * sum(sizes) / 39 and min(filled) > 0.99 * sum(sizes) / 39
+    for place in (0, 700, 10000):
+        large = sizes[:place] + [sum(sizes) // 2] + sizes[place:]
+        assert sharding.above_fair_share(large, 40) == [place]
 
 
 def test_shards_keep_copies_together_and_slots_gapless(documents, odd_rows):
@@ -141,3 +158,13 @@ def test_short_lines_have_partners_within_one_edit(documents):
         return a != b and distance(a, b) <= (size >= 8) + (size >= 24)
     got = {r.line: r.n_links for r in lines.near_lines(documents([(1, "\n".join(texts))])).collect()}
     assert got == {a: sum(linked(a, b) for b in texts) for a in texts} and got["Heti eror anesti."] == 1
+
+
+def test_columns_with_clashing_names_stay(documents):
+    names = ["_length", "_prefix", "_word", "_bits", "_normal", "_survives", "_node", "_gone", "node", "key", "hash", "row"]
+    docs = documents([(1, "same text"), (2, "same text"), (3, "other")]).drop("row")
+    for name in names:
+        docs = docs.selectExpr("*", f"doc_id * 10 AS `{name}`")
+    for kept in (exact.without_copies(docs), near.without_near_copies(docs)):
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, r._node, r.key) for r in kept.collect()) == [(1, 10, 10), (3, 30, 30)]

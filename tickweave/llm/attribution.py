@@ -71,10 +71,11 @@ def field_tokens(rows: DataFrame, fields: list[str], vocabulary: str, between: s
         borders.append(border)
         border = border + sizes[-1]
     parts = part_tokens(whole, F.array(*borders).cast("array<int>"), vocabulary, rule)
-    counted = rows.withColumn("_parts", parts)
+    name = max(rows.columns, key=len) + "_parts"  # longer than any column of the rows
+    counted = rows.withColumn(name, parts)
 
     def tokens(start: Column, size: Column) -> Column:
-        own = F.filter("_parts", lambda part: part["start"] == start)
+        own = F.filter(F.col(f"`{name}`"), lambda part: part["start"] == start)
         return F.when(size > 0, F.coalesce(F.get(own, F.lit(0))["n_tokens"], F.lit(0))).otherwise(0)
     return counted.select(*[F.col(f"`{c}`") for c in rows.columns], *[
         tokens(start, size).alias(f"{f}_tokens")

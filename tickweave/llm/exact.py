@@ -79,9 +79,9 @@ def without_copies(docs: DataFrame) -> DataFrame:
     Documents without a possible copy are not shuffled; copies are combined before
     the shuffle, so a text with any number of copies stays small.
     """
-    marked = refined(docs)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = refined(docs.select(row, "doc_id", "text"))
     order = F.struct(-F.coalesce(F.length("text"), F.lit(0)), "doc_id", F.xxhash64("text"))
     kept = (marked.where("_survives").groupBy(F.sha2("_normal", 256))
-            .agg(F.min_by(row, order).alias("row")).select("row.*"))
-    return marked.where("NOT _survives").select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(kept)
+            .agg(F.min_by("row", order).alias("row")).select("row.*"))
+    return marked.where("NOT _survives").select("row.*").unionByName(kept)

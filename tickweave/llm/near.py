@@ -272,8 +272,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, banding: Banding = Band
 
 
 def without_near_copies(docs: DataFrame, **options: object) -> DataFrame:
-    """The documents with one left of each class of near duplicates, columns unchanged."""
-    gone = near_duplicates(docs, **options).where("NOT kept").select(
-        F.col("doc_id").alias("_gone"), F.col("node").alias("_node")).distinct()
-    same = (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_gone"))
-    return docs.join(gone, same, "left_anti")
+    """The documents with one id and text left of each class of near duplicates, columns unchanged.
+
+    Rows that repeat both share their verdict; remove exact copies first to keep one of them.
+    """
+    gone = near_duplicates(docs, **options).where("NOT kept").select("doc_id", "node").distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, F.col("doc_id").alias("key"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    same = (F.col("hash") == F.col("node")) & F.col("key").eqNullSafe(F.col("doc_id"))
+    return rows.join(gone, same, "left_anti").select("row.*")

@@ -7,15 +7,16 @@ shard is found by binary search: a size is feasible if filling one shard after t
 other needs no more shards than there are.
 
 The search works on sums of bytes over the first ``hash_bits`` bits of the hash, at
-most 2**hash_bits numbers whatever the size of the corpus. A group of copies larger
-than a shard's share gets a shard of its own size; the others share the rest evenly.
+most 2**hash_bits numbers whatever the size of the corpus. Groups of copies larger than
+a fair share come last in the order, each in a shard of its own, so that no short run
+is left between them; the others share the rest evenly.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from functools import reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,38 +44,33 @@ def smallest_split(sizes: list[int], shards: int) -> list[int]:
         else:
             low = middle + 1
     # Any split between the earliest and the latest feasible borders has that largest
-    # shard. Within them, sizes above a fair share get a shard of their own, and each run
-    # between them gets its part of the other shards, evenly filled.
+    # shard. Within them, each shard takes its part of what is left.
     earliest, at = [], len(sizes)
     for _ in range(shards - 1):
         at = bisect_left(total, total[at] - low)
         earliest.append(at)
-    rest, others = total[-1], shards
-    for size in sorted(sizes, reverse=True):
-        if others == 1 or size * others <= rest:
-            break
-        rest, others = rest - size, others - 1
-    large = [i for i, size in enumerate(sizes) if size * others > rest]
-    large_total = [0, *accumulate(sizes[i] for i in large)]
     starts = [0]
     for left, least in zip(range(shards, 1, -1), reversed(earliest), strict=True):
         at = starts[-1]
-        passed = bisect_left(large, at)
-        stop = large[passed] if passed < len(large) else len(sizes)
-        if stop == at:
-            even = min(at + 1, len(sizes))
-        else:
-            free = max(1, left - (len(large) - passed))
-            fair = (total[-1] - total[at] - large_total[-1] + large_total[passed]) / free
-            run = total[stop] - total[at]
-            later = sum(b - a > 1 for a, b in pairwise([*large[passed:], len(sizes)]))
-            parts = max(1, min(round(run / fair), free - later))
-            even = bisect_left(total, total[at] + run / parts, hi=stop)
-        reach = bisect_right(total, total[at] + low) - 1
-        starts.append(min(max(even, least), reach))
+        even = total[at] + (total[-1] - total[at]) / left
+        border = bisect_left(total, even)
+        if border > at + 1 and even - total[border - 1] < total[border] - even:
+            border -= 1
+        starts.append(min(max(border, least), bisect_right(total, total[at] + low) - 1))
     return starts
 
 
+def above_fair_share(sizes: list[int], shards: int) -> list[int]:
+    """Indices of the sizes that each fill more than an equal part of what larger ones leave."""
+    rest, large = sum(sizes), []
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        if len(large) == shards - 1 or sizes[i] * (shards - len(large)) <= rest:
+            break
+        large.append(i)
+        rest -= sizes[i]
+    return sorted(large)
+
+
 def shard(docs: DataFrame, shards: int = 40, row_bytes: int = 16, hash_bits: int = 16,
           slot_rows: int = 20_000) -> DataFrame:
     """Give every document a ``shard`` and a ``slot``, its gapless place from 0 there.
@@ -89,10 +85,13 @@ def shard(docs: DataFrame, shards: int = 40, row_bytes: int = 16, hash_bits: int
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "shard-rows")
     atom = F.shiftrightunsigned("text_hash", 64 - hash_bits).cast("int")
     atoms = sorted(rows.groupBy(atom.alias("atom")).agg(F.sum("size"), F.count("*")).collect())
-    starts = [atoms[i][0] for i in smallest_split([size for _, size, _ in atoms], shards)[1:]
-              if i < len(atoms)]
+    large = [atoms[i][0] for i in above_fair_share([size for _, size, _ in atoms], shards)]
+    others = [(start, size) for start, size, _ in atoms if start not in large]
+    starts = [others[i][0] for i in smallest_split([size for _, size in others], shards - len(large))[1:]
+              if i < len(others)]
+    in_order = reduce(lambda found, start: found + (atom >= start).cast("int"), starts, F.lit(0))
     rows = rows.withColumn("shard", reduce(
-        lambda found, start: found + (atom >= start).cast("int"), starts, F.lit(0)))
+        lambda below, i: F.when(atom == large[i], shards - len(large) + i).otherwise(below), range(len(large)), in_order))
 
     # Slots count on from the parts before, so no window holds a whole shard.
     parts = 1 + sum(count for _, _, count in atoms) // (shards * slot_rows)
