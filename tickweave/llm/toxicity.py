@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,11 +49,13 @@ N_VOTERS = MINED + len(INSULTS) + len(PATTERNS)
 @F.arrow_udf(ArrayType(StringType()))
 def stems(texts: pa.Array) -> pa.Array:
     """The different beginnings of each text's words, in lower case."""
-    found = []
-    for text in texts.to_pylist():
-        words = set(WORD.findall((text or "").lower()))
-        found.append(list({w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}))
-    return pa.array(found, pa.list_(pa.string()))
+    def each(part: pa.Array) -> Iterator[set[str]]:
+        for text in part:
+            words = set(WORD.findall((text.as_py() or "").lower()))
+            yield {w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}
+    kind = pa.list_(pa.string())
+    parts = [pa.array(map(list, each(texts[i: i + 100])), kind) for i in range(0, len(texts), 100)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
 def mine_stems(labelled: DataFrame, limit: int = 4000, error: float = 0.05) -> list[str]:
@@ -90,8 +93,8 @@ def votes(text: str, mined: list[str]) -> Column:
     @F.arrow_udf(LongType())
     def masks(texts: pa.Array) -> pa.Array:
         found = []
-        for text in texts.to_pylist():
-            text, mask = (text or "").lower(), 0
+        for text in texts:
+            text, mask = (text.as_py() or "").lower(), 0
             for word in set(WORD.findall(text)):
                 if word[:SHORTEST] in heads:
                     for n in range(SHORTEST, min(LONGEST, len(word)) + 1):
