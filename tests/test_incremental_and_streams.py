@@ -112,12 +112,15 @@ def test_replacing_partitions_leaves_others_untouched(spark, scratch):
     path = f"{scratch}/layer"
     rows = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "k long, part int")
     replace_partitions(rows, path, "part")
-    files = set(read_or_empty(spark, path, rows.schema).where("part = 0").inputFiles())
+
+    def untouched():
+        return {f for f in read_or_empty(spark, path, rows.schema).inputFiles() if "part=0" in f}
+    files = untouched()
     changed = spark.createDataFrame([(12, 1)], "k long, part int")
     replace_partitions(changed, path, "part", emptied=spark.createDataFrame([(1,), (2,)], "part int"))
     layer = read_or_empty(spark, path, rows.schema)
     assert sorted(map(tuple, layer.where("k IS NOT NULL").collect())) == [(1, 0), (12, 1)]
-    assert set(layer.where("part = 0").inputFiles()) == files
+    assert untouched() == files and len(files) == 1
 
 
 def test_lines_wait_for_their_manifest_entry(spark, scratch):
