@@ -49,16 +49,19 @@ def _neighbours(days: DataFrame, gaps: DataFrame, radius: int, reach: int) -> tu
 
     ``days`` tells since when each day has had a row. Looking away from a gap, all days
     count up to the ``radius``-th that was known when the gap began; nearer ones may have
-    come later. Returns gaps with their neighbours (``near``), and the gaps for which
-    ``reach`` rows either side were not enough to tell.
+    come later. Days beyond ``reach`` rows never count if ``radius`` nearer ones came no later
+    than the first of them. Returns gaps with their neighbours (``near``), and the gaps for
+    which ``reach`` rows either side were not enough to tell.
     """
     series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
     row = F.struct("date", "since")
     sides = {"back": F.reverse(F.collect_list(row).over(series.rowsBetween(-reach, -1))),
              "ahead": F.collect_list(row).over(series.rowsBetween(1, reach))}
-    around = days.withColumns(sides).drop("since")
+    beyond = {"back_first": F.min("since").over(series.rowsBetween(Window.unboundedPreceding, -reach - 1)),
+              "ahead_first": F.min("since").over(series.rowsBetween(reach + 1, Window.unboundedFollowing))}
+    around = days.withColumns({**sides, **beyond}).drop("since")
     found = gaps.join(around, [gaps[k].eqNullSafe(around[k]) for k in PRICE_KEYS]).select(
-        *[gaps[c] for c in gaps.columns], "back", "ahead")
+        *[gaps[c] for c in gaps.columns], *sides, *beyond)
 
     def known(side: str) -> Column:
         return F.filter(side, lambda d: d.since <= F.col("known_from"))
@@ -68,7 +71,11 @@ def _neighbours(days: DataFrame, gaps: DataFrame, radius: int, reach: int) -> tu
         distance = F.abs(F.date_diff(F.col("date"), last))
         return F.filter(side, lambda d: (last.isNull() | (F.abs(F.date_diff(F.col("date"), d.date)) <= distance))
                         & (F.col("known_to").isNull() | (d.since < F.col("known_to"))))
-    open_side = [(F.size(known(s)) < radius) & (F.size(s) == reach) for s in sides]
+
+    def is_open(side: str) -> Column:
+        arrived = F.get(F.sort_array(F.transform(side, lambda d: d.since)), F.lit(radius - 1))
+        return (F.size(known(side)) < radius) & F.coalesce(arrived > F.col(f"{side}_first"), F.lit(False))
+    open_side = [is_open(side) for side in sides]
     found = found.withColumn("_open", open_side[0] | open_side[1])
     done = found.where("NOT _open").select(*gaps.columns, F.explode(F.concat(near("back"), near("ahead"))).alias("near"))
     return done, found.where("_open").select(*gaps.columns)
