@@ -67,9 +67,14 @@ CASES = {
     "withdraw_deliveries": (jobs.withdraw_deliveries, sql.GOLD_WITHOUT_WITHDRAWN_FILES_SQL),
     "asset_class_index": (jobs.asset_class_index, sql.ASSET_CLASS_INDEX_SQL),
     "interest_strategy_backtest": (jobs.interest_strategy_backtest, sql.INTEREST_STRATEGY_BACKTEST_SQL),
+    "interest_surge_prices": (jobs.interest_surge_prices, sql.INTEREST_SURGE_PRICES_SQL),
+    "gold_lineage": (jobs.gold_lineage, sql.GOLD_LINEAGE_SQL),
+    "price_delivery_check": (jobs.price_delivery_check, sql.PRICE_DELIVERY_CHECK_SQL),
 }
 
 KEYS = {
+    "gold_lineage": ("asset", "venue", "date", "feed", "file_id", "line_no"), "price_delivery_check": ("file_id",),
+    "interest_surge_prices": ("asset", "venue", "offset_weeks"),
     "price_quarantine": ("file_id", "line_no"), "interest_quarantine": ("file_id", "line_no"),
     "raw_ingest": ("file_id",), "price_validation_report": ("file_id",),
     "interest_validation_report": ("file_id",), "late_arrivals": ("file_id",),

@@ -9,6 +9,8 @@ are combined map-side before any shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -268,3 +270,26 @@ def interest_strategy_backtest(weekly: DataFrame, interest: DataFrame) -> DataFr
             .agg(F.count("*").alias("n_weeks"), F.count_if("short").alias("n_short"),
                  F.exp(F.sum(F.when(F.col("short"), -move).otherwise(move))).alias("strategy_growth"),
                  F.exp(F.sum(move)).alias("hold_growth")))
+
+
+def interest_surge_prices(weekly: DataFrame, interest: DataFrame,
+                          offsets: Sequence[int] = tuple(range(-4, 9))) -> DataFrame:
+    """How the price of a series moves around weeks in which search interest surges.
+
+    Interest surges in a week if it is at least twice its mean of the four weeks before.
+    For each offset in weeks, ``surge_ratio`` is the geometric mean of the price then to the
+    price in the week of the surge; ``usual_ratio`` is the same over all weeks, to compare with.
+    """
+    day = Window.partitionBy("asset").orderBy(F.unix_date("week"))
+    before = reduce(add, [F.max("interest").over(day.rangeBetween(-d, -d)) for d in (7, 14, 21, 28)])
+    judged = interest.select("asset", "week", ((F.col("interest") > 0) & (2 * F.col("interest") >= before)).alias("surge"),
+                             before.alias("before")).where("before IS NOT NULL")
+    at = Window.partitionBy(*SERIES_KEYS).orderBy(F.unix_date("week"))
+    moves = F.array(*[F.max("level").over(at.rangeBetween(7 * k, 7 * k)) - F.col("level") for k in offsets])
+    return (weekly.select(*SERIES_KEYS, "week", F.when(F.col("last_price") > 0, F.ln("last_price")).alias("level"))
+            .withColumn("moves", moves).where("level IS NOT NULL").join(judged, ["asset", "week"])
+            .select(*SERIES_KEYS, "surge", F.posexplode("moves").alias("place", "move")).where("move IS NOT NULL")
+            .groupBy(*SERIES_KEYS, F.get(F.array(*map(F.lit, offsets)), F.col("place")).alias("offset_weeks"))
+            .agg(F.count_if("surge").alias("n_surges"), F.exp(F.avg(F.when(F.col("surge"), F.col("move")))).alias("surge_ratio"),
+                 F.count("*").alias("n_weeks"), F.exp(F.avg("move")).alias("usual_ratio"))
+            .where("n_surges > 0"))

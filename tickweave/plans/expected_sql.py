@@ -717,3 +717,76 @@ traded AS (
 SELECT asset, venue, count(*) AS n_weeks, count(*) FILTER (WHERE short) AS n_short,
        exp(sum(CASE WHEN short THEN -move ELSE move END)) AS strategy_growth, exp(sum(move)) AS hold_growth
 FROM traded GROUP BY ALL"""
+
+INTEREST_SURGE_PRICES_SQL = "WITH weekly AS (" + WEEKLY_OHLC_SQL + r"""
+),
+known AS (""" + SILVER_INTEREST_SQL + r"""
+),
+judged AS (
+  SELECT i.asset, i.week, i.interest > 0 AND i.interest >= 2 * sum(b.interest) / 4.0 AS surge
+  FROM known i JOIN known b ON b.asset = i.asset AND b.week IN (i.week - 7, i.week - 14, i.week - 21, i.week - 28)
+  GROUP BY i.asset, i.week, i.interest HAVING count(*) = 4
+)
+SELECT w.asset, w.venue, CAST((o.week - w.week) // 7 AS INTEGER) AS offset_weeks, count(*) FILTER (WHERE surge) AS n_surges,
+       exp(avg(ln(o.last_price / w.last_price)) FILTER (WHERE surge)) AS surge_ratio,
+       count(*) AS n_weeks, exp(avg(ln(o.last_price / w.last_price))) AS usual_ratio
+FROM weekly w JOIN judged j ON j.asset = w.asset AND j.week = w.week
+JOIN weekly o ON o.asset = w.asset AND o.venue IS NOT DISTINCT FROM w.venue AND o.week BETWEEN w.week - 28 AND w.week + 56
+WHERE w.last_price > 0 AND o.last_price > 0
+GROUP BY ALL HAVING n_surges > 0"""
+
+GOLD_LINEAGE_SQL = "WITH " + SILVER_PRICES_CTE + "," + SILVER_INTEREST_CTE + r""",
+kept AS (
+  SELECT asset, venue, date, price, file_id, line_no, row_number() OVER (PARTITION BY asset, venue ORDER BY date) AS n
+  FROM ranked WHERE rn = 1
+),
+sources AS (
+  SELECT k.asset, k.venue, k.n, s.file_id, s.line_no, 1.0 / count(*) OVER (PARTITION BY k.asset, k.venue, k.n) AS part
+  FROM kept k JOIN kept s ON s.asset = k.asset AND s.venue IS NOT DISTINCT FROM k.venue
+   AND s.n BETWEEN k.n - 2 AND k.n + 2 AND s.price IS NOT NULL AND (k.price IS NULL OR s.n = k.n)
+),
+matched AS (
+  SELECT k.asset, k.venue, k.date, k.n, i.file_id, i.line_no
+  FROM kept k JOIN iranked i ON i.rn = 1 AND i.asset = k.asset AND i.week = k.date
+),
+parts AS (
+  SELECT m.asset, m.venue, m.date, s.file_id, s.line_no, sum(s.part) AS part
+  FROM matched m JOIN sources s ON s.asset = m.asset AND s.venue IS NOT DISTINCT FROM m.venue AND s.n BETWEEN m.n - 9 AND m.n
+  GROUP BY ALL
+)
+SELECT asset, venue, date, 'price' AS feed, file_id, line_no,
+       part / sum(part) OVER (PARTITION BY asset, venue, date) AS weight FROM parts
+UNION ALL
+SELECT asset, venue, date, 'interest', file_id, line_no, 1.0 FROM matched"""
+
+PRICE_DELIVERY_CHECK_SQL = "WITH " + PRICE_LINES_PARSED_CTE + r""",
+chosen AS (
+  SELECT file_id, asset, venue, date, landed_at, CASE WHEN price > 0 THEN price END AS price
+  FROM typed WHERE date IS NOT NULL AND venue IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id, date ORDER BY line_no DESC) = 1
+),
+known AS (
+  SELECT f.file_id, c.date, c.price
+  FROM feed_files f JOIN chosen c ON c.asset = f.asset AND c.venue = f.venue
+   AND (c.landed_at < f.landed_at OR (c.landed_at = f.landed_at AND c.file_id < f.file_id))
+  QUALIFY row_number() OVER (PARTITION BY f.file_id, c.date ORDER BY c.landed_at DESC, c.file_id DESC) = 1
+),
+common AS (
+  SELECT c.file_id, count(*) AS n_common, count(*) FILTER (WHERE c.price <> k.price) AS n_changed,
+         median(c.price / k.price) AS ratio
+  FROM chosen c JOIN known k ON k.file_id = c.file_id AND k.date = c.date
+  WHERE c.price IS NOT NULL AND k.price IS NOT NULL GROUP BY ALL
+),
+apart AS (
+  SELECT c.file_id, abs(c.date - k.date) AS gap_days, median(c.price / k.price) AS ratio
+  FROM chosen c JOIN known k ON k.file_id = c.file_id
+  WHERE c.price IS NOT NULL AND k.price IS NOT NULL AND c.file_id NOT IN (SELECT file_id FROM common)
+  GROUP BY ALL
+),
+closest AS (SELECT file_id, min(gap_days) AS gap_days, arg_min(ratio, gap_days) AS ratio FROM apart GROUP BY file_id)
+SELECT f.file_id, f.asset, f.venue,
+       (SELECT count(price) FROM chosen c WHERE c.file_id = f.file_id) AS n_days,
+       coalesce(m.n_common, 0) AS n_common, coalesce(m.n_changed, 0) AS n_changed,
+       CAST(CASE WHEN m.n_common > 0 THEN 0 ELSE a.gap_days END AS INTEGER) AS gap_days, coalesce(m.ratio, a.ratio) AS ratio
+FROM feed_files f LEFT JOIN common m ON m.file_id = f.file_id LEFT JOIN closest a ON a.file_id = f.file_id
+WHERE f.feed = 'price'"""

@@ -8,7 +8,7 @@ follows each landing time into these fills without rebuilding any past state.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,56 +44,44 @@ def delivered_states(landing: Landing) -> DataFrame:
     return _changes(landed, ~F.col("price").eqNullSafe(F.col("_before")))
 
 
-def _neighbours(days: DataFrame, gaps: DataFrame, radius: int, reach: int) -> tuple[DataFrame, DataFrame]:
-    """The days that are within ``radius`` rows of a gap at some moment of its time.
+def _neighbours(days: DataFrame, gaps: DataFrame, radius: int) -> DataFrame:
+    """Each gap with every day (``near``) that is within ``radius`` rows of it at some moment of its time.
 
-    ``days`` tells since when each day has had a row. Looking away from a gap, all days
-    count up to the ``radius``-th that was known when the gap began; nearer ones may have
-    come later. Days beyond ``reach`` rows never count if ``radius`` nearer ones came no later
-    than the first of them. Returns gaps with their neighbours (``near``), and the gaps for
-    which ``reach`` rows either side were not enough to tell.
+    ``days`` tells since when each day has had a row. Of neighbouring days that came at one
+    moment, only the ``radius`` nearest to a gap can matter to it. So beside its own
+    neighbours, a gap needs no other days than those at the borders of such stretches, and
+    of these none beyond the ``radius``-th that was known when the gap began. A series has few
+    borders, and never more than its calendar has days.
     """
     series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
-    row = F.struct("date", "since")
-    sides = {"back": F.reverse(F.collect_list(row).over(series.rowsBetween(-reach, -1))),
-             "ahead": F.collect_list(row).over(series.rowsBetween(1, reach))}
-    beyond = {"back_first": F.min("since").over(series.rowsBetween(Window.unboundedPreceding, -reach - 1)),
-              "ahead_first": F.min("since").over(series.rowsBetween(reach + 1, Window.unboundedFollowing))}
-    around = days.withColumns({**sides, **beyond}).drop("since")
-    found = gaps.join(around, [gaps[k].eqNullSafe(around[k]) for k in PRICE_KEYS]).select(
-        *[gaps[c] for c in gaps.columns], *sides, *beyond)
-
-    def known(side: str) -> Column:
-        return F.filter(side, lambda d: d.since <= F.col("known_from"))
-
-    def near(side: str) -> Column:
-        last = F.get(known(side), F.lit(radius - 1)).date
-        distance = F.abs(F.date_diff(F.col("date"), last))
-        return F.filter(side, lambda d: (last.isNull() | (F.abs(F.date_diff(F.col("date"), d.date)) <= distance))
+    beside = F.collect_list(F.struct("date", "since")).over(series.rowsBetween(-radius, radius))
+    around = days.withColumn("beside", beside)
+    inner = (F.size("beside") == 2 * radius + 1) & F.forall("beside", lambda d: d.since == F.col("since"))
+    borders = (around.where(~inner).groupBy(*SERIES_KEYS)
+               .agg(F.collect_list(F.struct("date", "since")).alias("borders")))
+    found = (gaps.join(around, [gaps[k].eqNullSafe(around[k]) for k in PRICE_KEYS])
+             .select(*[gaps[c] for c in gaps.columns], "beside"))
+    found = (found.join(borders, [found[k].eqNullSafe(borders[k]) for k in SERIES_KEYS], "left")
+             .select(*[found[c] for c in gaps.columns],
+                     F.array_union("beside", F.coalesce("borders", "beside")).alias("all")))
+
+    def near(side: Callable[[Column], Column]) -> Column:
+        def distance(day: Column) -> Column:
+            return F.abs(F.date_diff(day, F.col("date")))
+        known = F.filter("all", lambda d: side(d.date) & (d.since <= F.col("known_from")))
+        last = F.get(F.sort_array(F.transform(known, lambda d: distance(d.date))), F.lit(radius - 1))
+        return F.filter("all", lambda d: side(d.date) & (last.isNull() | (distance(d.date) <= last))
                         & (F.col("known_to").isNull() | (d.since < F.col("known_to"))))
-
-    def is_open(side: str) -> Column:
-        arrived = F.get(F.sort_array(F.transform(side, lambda d: d.since)), F.lit(radius - 1))
-        return (F.size(known(side)) < radius) & F.coalesce(arrived > F.col(f"{side}_first"), F.lit(False))
-    open_side = [is_open(side) for side in sides]
-    found = found.withColumn("_open", open_side[0] | open_side[1])
-    done = found.where("NOT _open").select(*gaps.columns, F.explode(F.concat(near("back"), near("ahead"))).alias("near"))
-    return done, found.where("_open").select(*gaps.columns)
+    return found.select(*gaps.columns, F.explode(F.concat(
+        near(lambda day: day < F.col("date")), near(lambda day: day > F.col("date")))).alias("near"))
 
 
 def _filled(states: DataFrame, radius: int) -> DataFrame:
     """Every value that the fill of a missing price takes: PRICE_KEYS, known_from, price."""
     gaps = materialize(states.where("price IS NULL").drop("price"))
-    days = materialize(states.groupBy(*PRICE_KEYS).agg(F.min("known_from").alias("since")))
-    parts, reach, rest = [], 4 * radius, gaps
-    while not rest.isEmpty():
-        done, rest = map(materialize, _neighbours(days, rest, radius, reach))
-        parts.append(done)
-        reach *= 8
-    if not parts:
-        return states.where("false").select(*PRICE_KEYS, "known_from", "price")
+    days = states.groupBy(*PRICE_KEYS).agg(F.min("known_from").alias("since"))
     gap = [*PRICE_KEYS, "known_from", "known_to"]
-    near = reduce(DataFrame.unionAll, parts).select(
+    near = _neighbours(days, gaps, radius).select(
         F.struct(*gap).alias("gap"), "asset", "venue", F.col("near.date").alias("date"))
     other = states.alias("s")
     overlaps = ((F.col("s.asset").eqNullSafe(near["asset"])) & (F.col("s.venue").eqNullSafe(near["venue"]))

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.plans import analytics
+from tickweave.plans import causality
+from tickweave.plans import deliveries
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import history
 from tickweave.plans import incremental
+from tickweave.plans import lineage
 from tickweave.plans import models
 from tickweave.plans import quality
 from tickweave.plans import series as series_plans
@@ -229,6 +232,16 @@ def asset_reference_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.asset_reference_check(Landing(spark, root))
 
 
+def price_delivery_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per price file: how its prices compare with those known before it landed."""
+    return deliveries.price_delivery_check(Landing(spark, root))
+
+
+def gold_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every gold row with the raw lines behind it and their weights."""
+    return lineage.gold_lineage(Landing(spark, root))
+
+
 # ---------------------------------------------------------------- analytics
 
 def price_interest_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -320,6 +333,20 @@ def interest_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
                                                 silver_plans.silver_interest(landing))
 
 
+def interest_surge_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices in the weeks around a surge of search interest, and in ordinary weeks."""
+    landing = Landing(spark, root)
+    return analytics.interest_surge_prices(series_plans.weekly_ohlc_prices(landing),
+                                           silver_plans.silver_interest(landing))
+
+
+def interest_causality_test(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: whether past interest helps to predict prices, and the reverse."""
+    landing = Landing(spark, root)
+    return causality.interest_causality_test(series_plans.weekly_ohlc_prices(landing),
+                                             silver_plans.silver_interest(landing))
+
+
 # ---------------------------------------------------------------- raw layer and warehouse
 
 def raw_ingest(spark: SparkSession, root: str, out: str | None = None,
