@@ -2,6 +2,9 @@ import itertools
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tickweave.llm import exact, lines, near, sharding
 from tickweave.llm.components import components
 
@@ -123,6 +126,24 @@ def distance(a, b):
     return row[-1]
 
 
+@pytest.mark.parametrize("edits", [1, 2, 5, 30])
+def test_bit_parallel_distance_equals_the_full_table(spark, edits):
+    random.seed(edits)
+    pairs = [("", ""), ("", "ab"), ("a", "a"), ("é", "\U0001f600é"), ("x" * 300, "y" + "x" * 300)]
+    for _ in range(300):  # made-up texts, a few edits apart
+        text = [random.choice("abc \U0001f600é") for _ in range(random.randint(0, 90))]
+        copy = list(text)
+        for _ in range(random.randint(0, edits + 2)):
+            at = random.randint(0, len(copy))
+            copy[at: at + random.randint(0, 1)] = random.choice([[], ["a"], ["b", "c"]])
+        pairs.append(tuple(sorted(("".join(text), "".join(copy)), key=len)))
+    found = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", lines.edit_distance_within(F.col("a"), F.col("b"), edits).alias("d")).collect()
+    for r in found:
+        true = distance(r.a, r.b)
+        assert r.d == true if true <= edits else r.d > edits, (r.a, r.b)
+
+
 def test_near_lines_equal_brute_force(documents):
     random.seed(2)
     texts = []

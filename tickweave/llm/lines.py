@@ -1,17 +1,19 @@
 """Lines that differ from another line of the corpus by a few edits.
 
-How many edits are allowed depends on the length of the shorter line. A line is cut into ``edits + 1`` segments. Whatever the edits are, one segment stays whole
-and lies at most ``edits`` characters off, so each line is looked up by the substrings at
-those places, for every length that a partner can have. Most lines find nobody and are done.
+How many edits are allowed depends on the length of the shorter line. A line is cut into
+``edits + 1`` segments. Whatever the edits are, one segment stays whole and lies at most
+``edits`` characters off, so each line is looked up by the substrings at those places, for
+every length that a partner can have. Most lines find nobody and are done.
 The others are joined by these keys; candidates whose letter counts are too far apart are
-dropped in the same join, and the rest are compared by a banded edit distance. Equal lines
+dropped in the same join, and the rest are compared by an edit distance that keeps the cells
+around the diagonal as the bits of one number. Equal lines
 count as one line; the shortest lines have only equal partners, because a single edit would
 turn them into anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +84,59 @@ def _keys(line: Column, length: Column, classes: Sequence[tuple[int, int]]) -> C
     return found
 
 
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def edit_distance_within(short: Column, long: Column, edits: int) -> Column:
+    """Edit distance of two texts, the shorter first; any number above ``edits`` if it is larger.
+
+    Neighbouring cells of the distance table differ by at most 1. For each character of
+    ``short``, two numbers hold where the cells up to ``edits`` beside the diagonal rise and fall
+    downwards; additions carry a change through all of them at once. ``edits`` is 30 at most, and
+    no text may be NULL.
+    """
+    width = 2 * edits + 1
+    band = (1 << width) - 1
+
+    def matches(letters: Column, letter: Column, at: Column) -> Column:
+        """The places around the diagonal where ``long`` has the letter."""
+        return reduce(Column.bitwiseOR, [
+            F.when(F.get(letters, at + (place - edits)) == letter, F.lit(1 << place)).otherwise(F.lit(0)).cast("long")
+            for place in range(width)])
+
+    def state(rises: Column, falls: Column, distance: Column) -> Column:
+        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"),
+                        distance.cast("int").alias("distance"))
+
+    def step(before: Column, same: Column) -> Column:
+        carried = (same.bitwiseAND(before.rises) + before.rises).bitwiseXOR(before.rises)
+        free = carried.bitwiseOR(same).bitwiseOR(before.falls).bitwiseAND(F.lit(band))  # as low as up and left of it
+
+        def column(free: Column) -> Column:
+            up = before.falls.bitwiseOR(F.bitwise_not(free.bitwiseOR(before.rises)))  # higher than to its left
+            down = free.bitwiseAND(before.rises)
+            below = F.shiftright(free, 1)
+            return state(down.bitwiseOR(F.bitwise_not(below.bitwiseOR(up))).bitwiseAND(F.lit(band)),
+                         below.bitwiseAND(up).bitwiseAND(F.lit(band)),
+                         before.distance + 1 - F.shiftright(free, edits).bitwiseAND(F.lit(1)))
+        return _let(free, column)
+    start = state(F.lit(band - (1 << edits) + 1), F.lit(0), F.lit(0))
+
+    def last(end: Column) -> Column:
+        """From the diagonal down to the end of the longer text."""
+        more = F.least(F.length(long) - F.length(short), F.lit(edits + 1))
+        rest = F.shiftleft(F.call_function("shiftleft", F.lit(1).cast("long"), more) - 1, edits)
+        return end.distance + F.bit_count(end.rises.bitwiseAND(rest)) - F.bit_count(end.falls.bitwiseAND(rest))
+
+    def letters_of(text: Column) -> Column:
+        return F.array_remove(F.split(text, ""), "")
+    masks = _let(letters_of(long), lambda letters: F.transform(
+        letters_of(short), lambda letter, at: matches(letters, letter, at)))
+    return F.aggregate(masks, start, step, last)
+
+
 def near_lines(docs: DataFrame, classes: Sequence[tuple[int, int]] = ((8, 1), (24, 2))) -> DataFrame:
     """One row per different line (``line_id``, ``line``) of ``text``.
 
@@ -122,8 +177,8 @@ def near_lines(docs: DataFrame, classes: Sequence[tuple[int, int]] = ((8, 1), (2
              .select("a", "b").distinct())
     close = staged(pairs.join(alike.select(F.col("line_id").alias("a"), line.alias("line_a")), "a")
                    .join(alike.select(F.col("line_id").alias("b"), line.alias("line_b")), "b")
-                   .where(F.levenshtein("line_a", "line_b", classes[-1][1]).between(
-                       0, allowed(F.least(F.length("line_a"), F.length("line_b"))))).select("a", "b"), "line-links")
+                   .where(edit_distance_within(F.col("line_a"), F.col("line_b"), classes[-1][1])
+                          <= allowed(F.length("line_a"))).select("a", "b"), "line-links")
     links = (close.unionByName(close.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .groupBy(F.col("a").alias("line_id")).agg(F.count("*").alias("n_links"), F.min("b").alias("lowest")))
     return lines.join(links, "line_id", "left").select(
