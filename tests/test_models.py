@@ -284,3 +284,20 @@ def test_cross_asset_panel_takes_any_number_of_series(spark):
     silver = spark.range(2500).selectExpr(  # made-up prices
         "concat('A', id) AS asset", "'X' AS venue", "DATE'2024-01-01' AS date", "1.0D AS price")
     assert analytics.cross_asset_daily_panel(silver, ["X"]).count() == 2500
+
+
+@pytest.fixture(scope="module")
+def steady_gold(spark):
+    """Made-up gold rows: a series that varies, one with a constant price, one with constant interest, one short."""
+    weeks = [dt.date(2024, 1, 7) + dt.timedelta(days=7 * i) for i in range(6)]
+    rows = [(asset, "AAA", week, price, interest) for i, week in enumerate(weeks)
+            for asset, price, interest in (("UP", 2.0 + i, 10 + 3 * i), ("PEG", 1.0, 10 + 3 * i), ("CALM", 2.0 + i, 7))]
+    return spark.createDataFrame([*rows, ("NEW", "AAA", weeks[0], 5.0, 5)],
+                                 "asset string, venue string, date date, price_ma double, interest int")
+
+
+def test_lagged_correlation_of_constant_series_is_null(steady_gold):
+    interest = steady_gold.select("asset", F.col("date").alias("week"), "interest")
+    got = {r["asset"]: (r["n_pairs"], r["r"]) for r in analytics.lagged_interest_correlation(
+        steady_gold, interest).where("lag_weeks = 1").collect()}
+    assert got == {"UP": (5, pytest.approx(1.0)), "PEG": (5, None), "CALM": (5, None), "NEW": (0, None)}

@@ -21,6 +21,16 @@ from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
 MIN_PAIRS = 3
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation of the pairs of a group; NULL for few pairs or when one side never varies.
+
+    ``corr`` divides by the spread whatever guards it, which is an error in ANSI mode for a
+    constant series. Here the division takes place only once both spreads are known not to be zero.
+    """
+    varied = (F.count(x) >= MIN_PAIRS) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0)
+    return F.when(varied, F.covar_pop(x, y) / F.stddev_pop(x) / F.stddev_pop(y))
+
+
 def price_interest_correlation(gold: DataFrame) -> DataFrame:
     """Per series: pairs with a smoothed price, and the correlation with interest."""
     pair = F.col("price_ma").isNotNull() & F.col("interest").isNotNull()
@@ -51,11 +61,8 @@ def lagged_interest_correlation(gold: DataFrame, interest: DataFrame,
     pair = F.col("price_ma").isNotNull() & F.col("_i").isNotNull()
     x = F.when(pair, F.col("price_ma"))
     y = F.when(pair, F.col("_i"))
-    n = F.count(x)
     return (matched.groupBy(*SERIES_KEYS, "lag_weeks")
-            .agg(n.alias("n_pairs"),
-                 F.when((n >= MIN_PAIRS) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0),
-                        F.corr(x, y)).alias("r"))
+            .agg(F.count(x).alias("n_pairs"), _correlation(x, y).alias("r"))
             .select(*SERIES_KEYS, F.col("lag_weeks").cast("int"),
                     F.col("n_pairs").cast("long"), "r"))
 
