@@ -301,3 +301,8 @@ def test_lagged_correlation_of_constant_series_is_null(steady_gold):
     got = {r["asset"]: (r["n_pairs"], r["r"]) for r in analytics.lagged_interest_correlation(
         steady_gold, interest).where("lag_weeks = 1").collect()}
     assert got == {"UP": (5, pytest.approx(1.0)), "PEG": (5, None), "CALM": (5, None), "NEW": (0, None)}
+
+
+def test_correlation_of_constant_series_is_null(steady_gold):
+    got = {r["asset"]: (r["n_pairs"], r["r"]) for r in analytics.price_interest_correlation(steady_gold).collect()}
+    assert got == {"UP": (6, pytest.approx(1.0)), "PEG": (6, None), "CALM": (6, None), "NEW": (1, None)}
