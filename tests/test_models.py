@@ -306,3 +306,9 @@ def test_lagged_correlation_of_constant_series_is_null(steady_gold):
 def test_correlation_of_constant_series_is_null(steady_gold):
     got = {r["asset"]: (r["n_pairs"], r["r"]) for r in analytics.price_interest_correlation(steady_gold).collect()}
     assert got == {"UP": (6, pytest.approx(1.0)), "PEG": (6, None), "CALM": (6, None), "NEW": (1, None)}
+
+
+def test_regression_skips_constant_prices_and_fits_constant_interest(steady_gold):
+    got = {r["asset"]: tuple(r)[2:] for r in analytics.price_interest_regression(steady_gold).collect()}
+    assert got == {"UP": (6, pytest.approx(4.0), pytest.approx(3.0), pytest.approx(1.0)),
+                   "CALM": (6, pytest.approx(7.0), pytest.approx(0.0), None)}

@@ -1,6 +1,6 @@
 """Analytics over silver and gold: correlations, profiles, roll-ups and estimates.
 
-Statistics are built-in aggregate expressions (``corr``, ``covar_pop``,
+Statistics are built-in aggregate expressions (``covar_pop``, ``var_pop``,
 ``percentile_approx``, ``approx_count_distinct``) so they run with partial
 aggregation inside whole-stage code generation; per-series or per-asset groups
 are combined map-side before any shuffle.
@@ -218,13 +218,13 @@ def price_interest_regression(gold: DataFrame) -> DataFrame:
     agg = rows.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
         F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"),
-        F.covar_pop(x, y).alias("_cxy"), F.corr(x, y).alias("_r"))
+        F.covar_pop(x, y).alias("_cxy"), _correlation(x, y).alias("_r"))
     slope = F.col("_cxy") / F.col("_vx")
     return (agg.where((F.col("n") >= MIN_PAIRS) & (F.col("_vx") > 0))
             .select(*SERIES_KEYS, "n",
                     (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
                     slope.alias("slope"),
-                    F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r")).alias("r2")))
+                    (F.col("_r") * F.col("_r")).alias("r2")))
 
 
 def cross_asset_daily_panel(silver: DataFrame, venues: list[str]) -> DataFrame:
