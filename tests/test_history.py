@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from landing_fixtures import interest_file, price_file, ts, write_landing
+from tickweave.operators.fill import fill_changes
 from tickweave.plans import history, incremental
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import silver as silver_plans
@@ -118,3 +120,34 @@ def test_an_asset_whose_files_are_all_withdrawn_is_gone(made_up, scratch):
     job.withdraw(made_up.feed_files.where("asset = 'XYZ'"))
     assert {tuple(r) for r in job.table().collect()} == other and other
     assert job.prices.table().where("asset = 'XYZ'").isEmpty()
+
+
+def test_fill_changes_follow_every_delivery():
+    """Made-up changes of one series, compared with a fill of all its rows after each moment."""
+    rng = np.random.default_rng(5)
+    changes = {(int(d), int(m)): float(rng.choice([np.nan, np.nan, 3.0, 5.0, 9.0]))
+               for d, m in zip(rng.integers(0, 60, 400), rng.integers(0, 80, 400))}
+    day, moment = (np.array(column) for column in zip(*changes))
+    told = {}
+    for d, m, fill in zip(*fill_changes(day, moment, np.array(list(changes.values())))):
+        told.setdefault(int(m), {})[int(d)] = fill
+    held, fills = {}, {}
+    for m in range(80):
+        held |= {d: value for (d, at), value in changes.items() if at == m}
+        fills |= told.get(m, {})
+        days = sorted(held)
+        for k, d in enumerate(days):
+            if np.isnan(held[d]):
+                near = [held[x] for x in days[max(k - 2, 0):k + 3] if not np.isnan(held[x])]
+                assert fills[d] == pytest.approx(np.mean(near) if near else np.nan, nan_ok=True)
+
+
+def test_history_of_a_series_delivered_day_by_day(spark, tmp_path):
+    """Made-up files that each bring one day, far apart first: no gap may be paired with all days."""
+    days = [str(np.datetime64("2010-01-01") + (k * 373) % 1000) for k in range(1000)]
+    files = [price_file(k, "XYZ", "AAA", ts("2024-01-01", k)) for k in range(1000)]
+    lines = [(k, 1, "XYZ", day, "-1" if k % 3 else "5") for k, day in enumerate(days)]
+    landing = Landing(spark, write_landing(spark, str(tmp_path / "t"), files, lines, [(1, 1, "XYZ", None, None)]))
+    states = history.silver_prices_history(landing)
+    assert_same_rows(states.where("known_to IS NULL").select(*SILVER), silver_plans.silver_prices(landing).toPandas(),
+                     SILVER, SILVER[:3])

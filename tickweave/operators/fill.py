@@ -7,6 +7,9 @@ missing values, so it is computed per series with ``applyInPandas``: Spark
 shuffles the rows by series key and each task iterates over whole series in
 numpy. Only series that one window pass cannot settle take that path. A
 series holds at most one row per day of its span, which bounds every group.
+
+``fills_over_time`` follows one pass of the fill through the deliveries of a series: each
+landing moment touches only the gaps within reach of the rows that it brings or changes.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,3 +116,63 @@ def _fill_in_python(df: DataFrame, keys: list[str], order: str, value: str, radi
         return pdf
 
     return df.groupBy(*keys).applyInPandas(per_series, schema=out_schema)
+
+
+def fill_changes(day: np.ndarray, moment: np.ndarray, value: np.ndarray,
+                 radius: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """When the fill of each missing value of one series begins or changes, and to what.
+
+    The input has one row per day and moment at which the day's value became ``value`` (NaN:
+    missing). A day exists from its first moment on. Returns days, moments and fills (NaN:
+    no valid value within ``radius`` rows), in the order of the moments.
+    """
+    order = np.lexsort((day, moment))
+    day, moment, value = day[order], moment[order], value[order]
+    known, now, fill = day[:0], value[:0], value[:0]  # rows so far by day, their values and fills
+    reach = np.arange(-radius, radius + 1)
+    beside = reach[reach != 0]
+    out = [(day[:0], moment[:0], value[:0])]
+    starts = np.flatnonzero(np.r_[True, moment[1:] != moment[:-1]]) if len(moment) else []
+    for start, end in zip(starts, [*starts[1:], len(moment)]):
+        days = day[start:end]
+        added = np.setdiff1d(days, known, assume_unique=True)
+        if len(added):
+            place = np.searchsorted(known, added)
+            known, now, fill = (np.insert(known, place, added), np.insert(now, place, np.nan),
+                                np.insert(fill, place, np.nan))
+        at = np.searchsorted(known, days)
+        now[at] = value[start:end]
+        near = np.unique(np.clip(at[:, None] + reach, 0, len(known) - 1))
+        near = near[np.isnan(now[near])]
+        rows = near[:, None] + beside
+        values = np.where((rows >= 0) & (rows < len(known)), now[np.clip(rows, 0, len(known) - 1)], np.nan)
+        n = (~np.isnan(values)).sum(axis=1)
+        filled = np.where(n > 0, np.nansum(values, axis=1) / np.maximum(n, 1), np.nan)
+        differs = (filled != fill[near]) & ~(np.isnan(filled) & np.isnan(fill[near]))
+        told = differs | np.isin(near, at)
+        fill[near] = filled
+        out.append((known[near[told]], np.full(told.sum(), moment[start]), filled[told]))
+    return tuple(np.concatenate(parts) for parts in zip(*out))
+
+
+def fills_over_time(states: DataFrame, keys: Sequence[str], order: str, moment: str, value: str,
+                    radius: int = 2) -> DataFrame:
+    """Every value that the neighbour-mean fill of a missing value has taken, and since when.
+
+    ``states`` has a row whenever the ``value`` of a series' day (``order``) changed at a
+    ``moment``; NULL is missing. Returns the same columns. Each series is followed in one
+    pass over its changes, so the work grows with them and not with pairs of gaps and days.
+    """
+    keys = list(keys)
+    names = [order, moment, value]
+
+    def per_series(key: tuple, table: pa.Table) -> pa.Table:
+        changes = fill_changes(table[order].to_numpy(), table[moment].to_numpy(),
+                               table[value].cast(pa.float64()).to_numpy(), radius)
+        series = [pa.repeat(pa.scalar(k.as_py(), pa.string()), len(changes[0])) for k in key]
+        return pa.table([*series, *[pa.array(c, from_pandas=True) for c in changes]], names=[*keys, *names])
+
+    numbers = states.select(*keys, F.unix_date(order).alias(order), F.unix_micros(moment).alias(moment), value)
+    schema = ", ".join([*[f"`{k}` string" for k in keys], f"`{order}` int, `{moment}` long, `{value}` double"])
+    return numbers.groupBy(*keys).applyInArrow(per_series, schema=schema).select(
+        *keys, F.date_from_unix_date(order).alias(order), F.timestamp_micros(moment).alias(moment), value)

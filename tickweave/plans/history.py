@@ -8,14 +8,13 @@ follows each landing time into these fills without rebuilding any past state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.compare import same_number
 from tickweave.operators.align import join_exact_date
 from tickweave.operators.cleaning import impute_centered_mean
+from tickweave.operators.fill import fills_over_time
 from tickweave.operators.rolling import moving_avg_rows
 from tickweave.plans.silver import (DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS, SERIES_KEYS, interest_lines_typed,
                                     price_lines_typed)
@@ -44,66 +43,6 @@ def delivered_states(landing: Landing) -> DataFrame:
     return _changes(landed, ~F.col("price").eqNullSafe(F.col("_before")))
 
 
-def _neighbours(days: DataFrame, gaps: DataFrame, radius: int) -> DataFrame:
-    """Each gap with every day (``near``) that is within ``radius`` rows of it at some moment of its time.
-
-    ``days`` tells since when each day has had a row. Of neighbouring days that came at one
-    moment, only the ``radius`` nearest to a gap can matter to it. So beside its own
-    neighbours, a gap needs no other days than those at the borders of such stretches, and
-    of these none beyond the ``radius``-th that was known when the gap began. A series has few
-    borders, and never more than its calendar has days.
-    """
-    series = Window.partitionBy(*SERIES_KEYS).orderBy("date")
-    beside = F.collect_list(F.struct("date", "since")).over(series.rowsBetween(-radius, radius))
-    around = days.withColumn("beside", beside)
-    inner = (F.size("beside") == 2 * radius + 1) & F.forall("beside", lambda d: d.since == F.col("since"))
-    borders = (around.where(~inner).groupBy(*SERIES_KEYS)
-               .agg(F.collect_list(F.struct("date", "since")).alias("borders")))
-    found = (gaps.join(around, [gaps[k].eqNullSafe(around[k]) for k in PRICE_KEYS])
-             .select(*[gaps[c] for c in gaps.columns], "beside"))
-    found = (found.join(borders, [found[k].eqNullSafe(borders[k]) for k in SERIES_KEYS], "left")
-             .select(*[found[c] for c in gaps.columns],
-                     F.array_union("beside", F.coalesce("borders", "beside")).alias("all")))
-
-    def near(side: Callable[[Column], Column]) -> Column:
-        def distance(day: Column) -> Column:
-            return F.abs(F.date_diff(day, F.col("date")))
-        known = F.filter("all", lambda d: side(d.date) & (d.since <= F.col("known_from")))
-        last = F.get(F.sort_array(F.transform(known, lambda d: distance(d.date))), F.lit(radius - 1))
-        return F.filter("all", lambda d: side(d.date) & (last.isNull() | (distance(d.date) <= last))
-                        & (F.col("known_to").isNull() | (d.since < F.col("known_to"))))
-    return found.select(*gaps.columns, F.explode(F.concat(
-        near(lambda day: day < F.col("date")), near(lambda day: day > F.col("date")))).alias("near"))
-
-
-def _filled(states: DataFrame, radius: int) -> DataFrame:
-    """Every value that the fill of a missing price takes: PRICE_KEYS, known_from, price."""
-    gaps = materialize(states.where("price IS NULL").drop("price"))
-    days = states.groupBy(*PRICE_KEYS).agg(F.min("known_from").alias("since"))
-    gap = [*PRICE_KEYS, "known_from", "known_to"]
-    near = _neighbours(days, gaps, radius).select(
-        F.struct(*gap).alias("gap"), "asset", "venue", F.col("near.date").alias("date"))
-    other = states.alias("s")
-    overlaps = ((F.col("s.asset").eqNullSafe(near["asset"])) & (F.col("s.venue").eqNullSafe(near["venue"]))
-                & (F.col("s.date") == near["date"])
-                & (F.col("gap.known_to").isNull() | (F.col("s.known_from") < F.col("gap.known_to")))
-                & (F.col("s.known_to").isNull() | (F.col("s.known_to") > F.col("gap.known_from"))))
-    beside = materialize(near.join(other, overlaps).select("gap", "s.date", "s.known_from", "s.known_to", "s.price"))
-
-    start = F.greatest("known_from", "gap.known_from")
-    moments = beside.select("gap", start.alias("moment")).unionAll(
-        gaps.select(F.struct(*gap).alias("gap"), F.col("known_from").alias("moment"))).distinct()
-    holds = ((F.col("m.moment") >= F.col("b.known_from"))
-             & (F.col("b.known_to").isNull() | (F.col("m.moment") < F.col("b.known_to"))))
-    at = moments.alias("m").join(beside.alias("b"), F.col("m.gap").eqNullSafe(F.col("b.gap")) & holds, "left").select(
-        "m.gap", "m.moment", "b.date", "b.price")
-    distance = F.date_diff(F.col("date"), F.col("gap.date"))
-    nearest = Window.partitionBy("gap", "moment", distance > 0).orderBy(F.abs(distance))
-    return (at.withColumn("place", F.row_number().over(nearest)).groupBy("gap", "moment")
-            .agg(F.avg(F.when(F.col("place") <= radius, F.col("price"))).alias("price"))
-            .select(*[F.col(f"gap.{k}") for k in PRICE_KEYS], F.col("moment").alias("known_from"), "price"))
-
-
 def silver_prices_history(landing: Landing, radius: int = 2) -> DataFrame:
     """Every state of each silver price: PRICE_KEYS, known_from, known_to, price.
 
@@ -113,7 +52,8 @@ def silver_prices_history(landing: Landing, radius: int = 2) -> DataFrame:
     """
     states = materialize(delivered_states(landing))
     seen = states.where("price IS NOT NULL").select(*PRICE_KEYS, "known_from", "price")
-    return _changes(seen.unionByName(_filled(states, radius)), ~same_number("price", "_before")).select(
+    filled = fills_over_time(states, SERIES_KEYS, "date", "known_from", "price", radius)
+    return _changes(seen.unionByName(filled), ~same_number("price", "_before")).select(
         *PRICE_KEYS, "known_from", "known_to", "price")
 
 
