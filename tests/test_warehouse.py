@@ -104,6 +104,22 @@ def test_a_stopped_upsert_loses_no_row(spark, scratch, monkeypatch):
     assert keys() == {("QQQ", None, 50), ("XYZ", "AAA", 50), ("XYZ", "BBB", 10), ("a/b='c'", None, 3), (None, None, 50)}
 
 
+def test_an_upsert_adds_many_assets_with_few_statements(spark, scratch, monkeypatch):
+    table = f"{_schema(spark, scratch, 'wh_many')}.gold"
+    wh.create_gold_table(spark, table, partitioned=True)
+    # Made-up rows, one for each of many assets.
+    gold = spark.range(120).select(F.format_string("A%03d", "id").alias("asset"), F.lit("AAA").alias("venue"),
+                                   F.to_date(F.lit("2024-01-07")).alias("date"), F.lit(1.0).alias("price_ma"),
+                                   F.col("id").cast("int").alias("interest"))
+    statements, run = [], type(spark).sql
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
+        wh.upsert_gold(gold, table)
+    assert len(statements) < 10
+    wh.upsert_gold(gold.where("interest < 2").withColumn("interest", F.lit(500)), table)
+    assert sorted(r["interest"] for r in spark.table(table).collect()) == [*range(2, 120), 500, 500]
+
+
 def test_split_tables_have_declared_types(spark, scratch):
     p, i = wh.load_split(_gold(spark), "wh_split", f"{scratch}/wh_split")
     assert dict(spark.table(p).dtypes) == {"asset": "string", "venue": "string", "date": "date",

@@ -27,6 +27,9 @@ from pyspark.sql import types as T
 
 from tickweave.sinks.store import folder_names
 
+#: Partitions that one catalog statement adds to a table.
+ADDED_AT_ONCE = 500
+
 
 class SchemaMismatch(ValueError):
     """The rows to load do not have the target table's columns and types."""
@@ -100,7 +103,13 @@ def _location(spark: SparkSession, table: str) -> str:
 
 
 def _point_partitions(spark: SparkSession, table: str, column: str, folder: str) -> None:
-    """Let every partition found in ``folder`` read its files there."""
+    """Let every partition found in ``folder`` read its files there.
+
+    New partitions are added many at a time. Only those that the table has already are moved
+    one by one, because each must change from its old files to its new ones in one step.
+    """
+    known = {unquote(r["partition"]) for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").toLocalIterator()}
+    added = []
     for name in folder_names(spark, folder):
         if not name.startswith(f"{column}="):
             continue
@@ -109,8 +118,12 @@ def _point_partitions(spark: SparkSession, table: str, column: str, folder: str)
         literal = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{text}'"
         partition = f"PARTITION ({quote(column)} = {literal})"
         path = f"{folder}/{name}".replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{path}'")
+        if unquote(name) in known:
+            spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{path}'")
+        else:
+            added.append(f"{partition} LOCATION '{path}'")
+    for start in range(0, len(added), ADDED_AT_ONCE):
+        spark.sql(f"ALTER TABLE {quote(table)} ADD {' '.join(added[start:start + ADDED_AT_ONCE])}")
     spark.catalog.refreshTable(table)
 
 
