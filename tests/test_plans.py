@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tickweave.plans import analytics
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import quality
 from tickweave.plans import silver as silver_plans
@@ -60,3 +61,12 @@ def test_gold_shuffles_only_for_its_series_window_and_its_week_join(spark, data_
     # One for the moving average and one for each side of the join.
     assert text.count("Exchange hashpartitioning") == 3
     assert text.count("Window [") == 1
+
+
+def test_panel_groups_its_rows_by_day_only(landing):
+    silver = landing.spark.createDataFrame(
+        [("XYZ", "AAA", 1, 10.0), ("XYZ", "BBB", 1, 11.0), ("XYZ", "AAA", 2, None)],  # made-up prices
+        "asset string, venue string, date int, price double")
+    panel = analytics.cross_asset_daily_panel(silver, ["AAA", "BBB"])
+    assert plan_text(panel).count("HashAggregate(") == 2  # within the tasks, and after one exchange
+    assert sorted(map(tuple, panel.collect())) == [("XYZ", 1, 10.0, 11.0), ("XYZ", 2, None, None)]

@@ -231,9 +231,12 @@ def cross_asset_daily_panel(silver: DataFrame, venues: list[str]) -> DataFrame:
     """One row per asset and day, one price column per venue.
 
     The columns follow the venue table, so their number stays small however many
-    assets there are. A venue without a row on a day has NULL there.
+    assets there are. A venue without a row on a day has NULL there. Silver has one price
+    per venue and day, so a single aggregation lays them out; a pivot would first group
+    all rows by venue too and hold three tables of groups in each task.
     """
-    return silver.groupBy("asset", "date").pivot("venue", venues).agg(F.first("price"))
+    prices = [F.max(F.when(F.col("venue") == v, F.col("price"))).alias(v) for v in venues]
+    return silver.groupBy("asset", "date").agg(*prices) if prices else silver.select("asset", "date").distinct()
 
 
 # ---------------------------------------------------------------- markets and strategies
