@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from landing_fixtures import FILES_DDL, price_file, ts, write_landing
+from landing_fixtures import FILES_DDL, interest_file, price_file, ts, write_landing
 from tickweave.plans import incremental
 from tickweave.plans import silver as silver_plans
 from tickweave.plans import gold as gold_plans
@@ -173,3 +173,22 @@ def test_replayed_batch_closes_its_weeks(spark, scratch, monkeypatch):
     assert calm.emitted().count() == 1
     calm.handle(batches[1], 2)  # the same lines again change no summary
     assert spark.read.parquet(calm.emitted_path).count() == 1
+
+
+def test_streamed_gold_of_many_assets_lies_in_few_folders(spark, scratch):
+    from tickweave.sinks.store import BUCKETS, folder_names
+    from tickweave.streaming.pipelines import StreamingGold
+    names = [f"A{k}" for k in range(3 * BUCKETS)]  # made-up assets, prices and interest
+    files = [f for k, a in enumerate(names) for f in (price_file(2 * k, a, "AAA", ts("2024-01-08")),
+                                                      interest_file(2 * k + 1, a, ts("2024-01-08")))]
+    root = write_landing(spark, f"{scratch}/landing", files,
+                         [(2 * k, 2, a, "2024-01-07", str(k + 1)) for k, a in enumerate(names)],
+                         [(2 * k + 1, 2, a, "2024-01-07", "50") for k, a in enumerate(names)])
+    landing = Landing(spark, root)
+    job = StreamingGold(landing, f"{scratch}/store")
+    job.start(f"{root}/price_lines.parquet", f"{root}/interest_lines.parquet", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted((r["asset"], r["price_ma"], r["interest"]) for r in job.table().collect()) == sorted(
+        (a, k + 1.0, 50) for k, a in enumerate(names))
+    assert len([n for n in folder_names(spark, f"{scratch}/store/gold") if "=" in n]) <= BUCKETS
+    job.store.withdraw(landing.feed_files.where("asset = 'A0'"))
+    assert sorted(r["asset"] for r in job.table().collect()) == sorted(names[1:])

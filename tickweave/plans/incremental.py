@@ -262,3 +262,20 @@ class GoldIncrementalRefresh(_IncrementalJob):
     def table(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/gold", GOLD_COLUMNS).where("date IS NOT NULL").select(
             *gold_plans.GOLD_COLUMNS)
+
+
+class GoldUpkeepByBucket(GoldIncrementalRefresh):
+    """Gold stored in the hash buckets of silver, so that frequent updates write few files.
+
+    A folder for each asset would make every update of many assets create as many files.
+    """
+
+    def refresh(self, assets: DataFrame, may_empty: bool = False) -> None:
+        """Recompute the gold rows of the buckets of ``assets`` from stored silver."""
+        buckets = [r["bucket"] for r in assets.select(hash_bucket("asset").alias("bucket")).distinct().collect()]
+        if not buckets:
+            return
+        touched = F.col("bucket").isin(buckets)
+        gold = gold_plans.gold_from_silver(self.prices.silver().where(touched), self.interest.silver().where(touched))
+        emptied = self.spark.createDataFrame([(b,) for b in buckets], "bucket int") if may_empty else None
+        replace_partitions(gold.withColumn("bucket", hash_bucket("asset")), f"{self.root}/gold", "bucket", emptied)

@@ -143,18 +143,18 @@ class StreamingGold:
     """Gold kept current from two streams, price lines and interest lines.
 
     Each batch of either stream updates its silver store, then recomputes
-    gold for the assets it touched from both stores and replaces their gold
-    partitions, so a week that arrives before or after its day's prices, or
+    gold for the buckets of assets it touched from both stores and replaces their
+    gold partitions, so a week that arrives before or after its day's prices, or
     a later replacement of either, ends in the same gold rows.
     """
 
     def __init__(self, landing: Landing, store_root: str):
         self.landing = landing
         self.root = store_root.rstrip("/")
-        self.store = incremental.GoldIncrementalRefresh(landing, self.root)
+        self.store = incremental.GoldUpkeepByBucket(landing, self.root)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold both feeds of one micro-batch, then refresh gold for their assets."""
+        """Fold both feeds of one micro-batch, then refresh gold for their buckets."""
         if batch.isEmpty():
             return
         prices = batch.where("feed = 'price'").select(
