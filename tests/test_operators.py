@@ -218,3 +218,13 @@ def test_iterative_gap_fill_matches_brute_force_on_landing_tables(spark, data_di
             assert (price is None and e is None) or price == pytest.approx(e, rel=1e-12)
             n += 1
     assert n == len(got)
+
+
+def test_latest_per_key_sorts_only_after_the_shuffle(spark):
+    """Splits of the scan are not sorted, so that their size does not decide the memory of a task."""
+    from tickweave.operators.cleaning import latest_per_key
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("b", 1, "y")], "k string, n int, v string")
+    kept = latest_per_key(rows, ("k",), ("n",), ("v",))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Sort")
+    assert sorted(map(tuple, kept.collect())) == [("a", 2, None), ("b", 1, "y")]
