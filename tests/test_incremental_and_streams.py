@@ -192,3 +192,30 @@ def test_streamed_gold_of_many_assets_lies_in_few_folders(spark, scratch):
     assert len([n for n in folder_names(spark, f"{scratch}/store/gold") if "=" in n]) <= BUCKETS
     job.store.withdraw(landing.feed_files.where("asset = 'A0'"))
     assert sorted(r["asset"] for r in job.table().collect()) == sorted(names[1:])
+
+
+def test_gold_partitions_are_written_by_several_tasks(spark, scratch):
+    """Many small partitions must not all be left to one task. Made-up prices of 40 assets."""
+    from pyspark.sql import functions as F
+    assets = [f"A{i:02d}" for i in range(40)]
+    root = write_landing(
+        spark, f"{scratch}/landing",
+        [f for i, a in enumerate(assets) for f in (price_file(i, a, "AAA", ts("2024-01-08")),
+                                                   interest_file(100 + i, a, ts("2024-01-08")))],
+        [(i, 2, a, "2024-01-07", "10") for i, a in enumerate(assets)],
+        [(100 + i, 2, a, "2024-01-07", "50") for i, a in enumerate(assets)])
+    job = incremental.GoldIncrementalRefresh(Landing(spark, root), f"{scratch}/gold")
+    job.run()
+    assert sorted(r.asset for r in job.table().collect()) == assets
+    files = spark.read.parquet(f"{scratch}/gold/gold").select(F.input_file_name().alias("f")).distinct().collect()
+    assert len(files) == 40
+    assert len({r.f.rsplit("/part-", 1)[1][:5] for r in files}) > 1
+
+
+def test_a_missing_log_costs_no_join(spark, scratch):
+    log = ProcessedLog(spark, f"{scratch}/none").read()
+    assert log.columns == ["file_id", "landed_at", "run_id"] and log.count() == 0
+    rows = spark.range(9).withColumnRenamed("id", "file_id")
+    left = rows.join(log.select("file_id"), "file_id", "left_anti")
+    assert left.count() == 9
+    assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()

@@ -242,7 +242,7 @@ class GoldIncrementalRefresh(_IncrementalJob):
         assets = materialize(assets.distinct())
         gold = gold_plans.gold_from_silver(self.prices.table().join(assets, "asset", "left_semi"),
                                            self.interest.table().join(assets, "asset", "left_semi"))
-        replace_partitions(gold, f"{self.root}/gold", "asset", assets if may_empty else None)
+        replace_partitions(gold, f"{self.root}/gold", "asset", assets if may_empty else None, many_small=True)
 
     def withdraw(self, files: DataFrame) -> None:
         """Take deliveries back: gold becomes what it would be without ``files`` (file_id).

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickweave.session import few_listing_tasks
+
 #: Hash buckets of the assets in a layer; the same for the life of the layer.
 BUCKETS = 32
 
@@ -39,27 +41,39 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(hpath)) if files.exists(hpath) else []
 
 
+def _empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A frame without rows that the planner knows to be empty, so that joins with it cost no shuffle."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).where(F.lit(False)).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet dataset, or an empty frame of ``schema`` when it does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        with few_listing_tasks(spark):
+            return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], schema)
+            return _empty(spark, schema)
         raise
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, emptied: DataFrame | None = None) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, emptied: DataFrame | None = None,
+                       many_small: bool = False) -> None:
     """Make ``rows`` the whole content of the partitions of ``column`` that they touch.
 
     ``rows`` must not be read from ``path``. The partitions named in ``emptied`` (one
     column, ``column``) are replaced even if no row is left for them: each gets a row that is
     NULL in all other columns, which readers of the layer skip. A large partition is
-    written by several tasks.
+    written by several tasks. With ``many_small``, partitions are dealt out evenly over all
+    cores instead: creating their files then takes the time, and not their few bytes.
     """
     if emptied is not None:
         rows = rows.unionByName(emptied.select(column), allowMissingColumns=True)
-    (rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dealt = (rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column) if many_small
+             else rows.hint("rebalance", column))
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
