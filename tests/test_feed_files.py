@@ -46,3 +46,13 @@ def test_files_of_two_layouts(spark, scratch):
         (1, "A1", "2024-01-01", "1,5"), (1, "A1", "2024-01-01", "1,5"), (1, "A1", ' a "b" ', "-"),
         (1, "A1", "x\ny\rz\\n", "é;"), (2, "A2", "NaN", "-1"), (2, "A2", "Datum", "Schluss")])
     assert scan_feed_files(spark, scratch, manifest.where("false"), PRICE_NAMES).columns == got.columns
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    from tickweave.session import few_listing_tasks
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    with pytest.raises(RuntimeError), few_listing_tasks(spark):
+        assert int(spark.conf.get(setting)) == 4 * spark.sparkContext.defaultParallelism
+        raise RuntimeError
+    assert spark.conf.get(setting) == before
