@@ -219,3 +219,24 @@ def test_a_missing_log_costs_no_join(spark, scratch):
     left = rows.join(log.select("file_id"), "file_id", "left_anti")
     assert left.count() == 9
     assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_weekly_close_sorts_out_late_lines_without_parsing_again(spark, scratch, monkeypatch):
+    """Late and on-time lines are told apart on stored dates. Made-up prices; the second line is late."""
+    from tickweave.sinks.store import folder_names
+    from tickweave.streaming.pipelines import StreamingWeeklyClose, price_stream
+    root = write_landing(spark, f"{scratch}/landing", [price_file(1, "XYZ", "AAA", ts("2024-02-20"))],
+                         [(1, 2, "XYZ", "2024-02-12", "20"), (1, 3, "XYZ", "2024-01-09", "30"), (1, 4, "XYZ", "?", "1")], [])
+    landing = Landing(spark, root)
+    job, plans = StreamingWeeklyClose(landing, f"{scratch}/store"), []
+    add = job.silver.add
+
+    def watched(typed):
+        plans.append(typed._jdf.queryExecution().optimizedPlan().toString())
+        return add(typed)
+    monkeypatch.setattr(job.silver, "add", watched)
+    job.handle(landing.price_lines, 0)
+    assert len(plans) == 1 and "yyyy" not in plans[0]
+    assert [r["line_no"] for r in job.late_lines().collect()] == [3] and job.silver.deliveries().count() == 1
+    assert folder_names(spark, f"{scratch}/store/_staging") == []
+    assert price_stream(landing, f"{root}/price_lines.parquet").columns == ["file_id", "line_no", "asset", "date", "price"]

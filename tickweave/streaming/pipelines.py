@@ -32,8 +32,10 @@ from tickweave.functions.compare import same_number
 from tickweave.operators.cleaning import latest_per_key
 from tickweave.operators.rolling import moving_avg_rows, resample
 from tickweave.plans import incremental
+from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
-from tickweave.sinks.store import ProcessedLog, read_or_empty, replace_partitions
+from tickweave.sinks.parquet import parquet_sink
+from tickweave.sinks.store import ProcessedLog, read_or_empty, remove_folder, replace_partitions
 from tickweave.sources.landing import Landing
 
 
@@ -82,6 +84,16 @@ def _start(landing: Landing, root: str, df: DataFrame, handler, checkpoint: str,
     return writer.start()
 
 
+def price_stream(landing: Landing, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream price lines with the columns that silver needs.
+
+    The plan of a micro-batch is fixed before its handler runs, so every pass over the
+    batch reads all columns that are selected here.
+    """
+    return line_stream(landing.spark, folder, landing.price_lines.schema, max_files_per_trigger).select(
+        "file_id", "line_no", "asset", "date", "price")
+
+
 class StreamingSilverPrices:
     """Silver prices (and optionally their moving average) kept current from a stream."""
 
@@ -104,8 +116,7 @@ class StreamingSilverPrices:
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
-        lines = line_stream(self.landing.spark, folder, self.landing.price_lines.schema,
-                            max_files_per_trigger)
+        lines = price_stream(self.landing, folder, max_files_per_trigger)
         return _start(self.landing, self.root, lines, self.handle, checkpoint, available_now,
                       "silver_prices")
 
@@ -222,13 +233,11 @@ class StreamingWeeklyClose:
         if batch.isEmpty():
             return
         before = self._watermark(batch_id)
-        typed = self.silver.typed(batch, None).withColumn("week", week_start_sunday(F.col("date")))
-        late = F.col("landed_at") >= self._deadline(F.col("week"))
-        (typed.where(late)
-         .select("file_id", "line_no", "asset", "venue", "date_text", "price_text", "date",
-                 "week", "landed_at", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("append").parquet(self.late_path))
-        touched = self.silver.add(typed.where(~late)).lines.select("asset").distinct()
+        staged = f"{self.root}/_staging/batch-{uuid.uuid4().hex[:12]}"
+        try:
+            touched = self._take_in(self._typed_once(batch, staged), batch_id)
+        finally:
+            remove_folder(self.landing.spark, staged)
         landed = (batch.select("file_id").distinct()
                   .join(self.landing.feed_files.select("file_id", "landed_at"), "file_id"))
         (landed.agg(F.lit(batch_id).cast("long").alias("batch_id"),
@@ -236,6 +245,26 @@ class StreamingWeeklyClose:
          .write.mode("append").parquet(self.progress_path))
         self._emit(batch_id, touched, before, self._watermark(batch_id + 1))
 
+    def _typed_once(self, batch: DataFrame, staged: str) -> DataFrame:
+        """The dated lines of a batch, stored in ``staged``.
+
+        Filters on a parsed date would parse the text again for each mention of the date.
+        """
+        typed = silver_plans.price_lines_typed(self.landing, batch).select(
+            "file_id", "line_no", "asset", "venue", "date_text", "price_text", "date", "price", "landed_at")
+        parquet_sink(typed, staged)
+        return (self.landing.spark.read.schema(typed.schema).parquet(staged).where(F.col("date").isNotNull())
+                .withColumn("week", week_start_sunday(F.col("date"))))
+
+    def _take_in(self, typed: DataFrame, batch_id: int) -> DataFrame:
+        """Set late lines aside and fold the others into silver; return the assets of the latter."""
+        late = F.col("landed_at") >= self._deadline(F.col("week"))
+        (typed.where(late)
+         .select("file_id", "line_no", "asset", "venue", "date_text", "price_text", "date",
+                 "week", "landed_at", F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("append").parquet(self.late_path))
+        return self.silver.add(typed.where(~late)).lines.select("asset").distinct()
+
     def _emit(self, batch_id: int, touched_assets: DataFrame, before, after) -> None:
         """Append the weeks this batch closed and the closed weeks it changed.
 
@@ -264,8 +293,7 @@ class StreamingWeeklyClose:
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
-        lines = line_stream(self.landing.spark, folder, self.landing.price_lines.schema,
-                            max_files_per_trigger)
+        lines = price_stream(self.landing, folder, max_files_per_trigger)
         return _start(self.landing, self.root, lines, self.handle, checkpoint, available_now,
                       "weekly_close")
 
