@@ -240,3 +240,18 @@ def test_weekly_close_sorts_out_late_lines_without_parsing_again(spark, scratch,
     assert [r["line_no"] for r in job.late_lines().collect()] == [3] and job.silver.deliveries().count() == 1
     assert folder_names(spark, f"{scratch}/store/_staging") == []
     assert price_stream(landing, f"{root}/price_lines.parquet").columns == ["file_id", "line_no", "asset", "date", "price"]
+
+
+def test_streamed_averages_are_stored_with_their_prices(spark, scratch):
+    """One layer holds both, so that a batch sorts and writes each series once. Made-up prices."""
+    from tickweave.sinks.store import folder_names
+    from tickweave.streaming.pipelines import StreamingSilverPrices
+    root = write_landing(spark, f"{scratch}/landing", [price_file(k, "XYZ", "AAA", ts(f"2024-01-0{k + 4}")) for k in (1, 2)],
+                         [(1, 2, "XYZ", "2024-01-01", "10"), (1, 3, "XYZ", "2024-01-03", "30"), (2, 2, "XYZ", "2024-01-02", "20")], [])
+    landing = Landing(spark, root)
+    job = StreamingSilverPrices(landing, f"{scratch}/store", ma_rows=2)
+    for k in (1, 2):  # the second batch brings a day between those of the first
+        job.handle(landing.price_lines.where(f"file_id = {k}"), k)
+    assert sorted((r["price"], r["price_ma"]) for r in job.smoothed_table().collect()) == [(10.0, 10.0), (20.0, 15.0), (30.0, 25.0)]
+    assert sorted(r["price"] for r in job.table().collect()) == [10.0, 20.0, 30.0]
+    assert folder_names(spark, f"{scratch}/store") == ["deliveries", "smoothed"]

@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickweave.operators.cleaning import latest_per_key
 from tickweave.plans import gold as gold_plans
@@ -136,6 +136,7 @@ class _SilverUpkeep(_IncrementalJob):
     keys: tuple[str, ...]
     value: str
     value_type: str
+    layer = "silver"
 
     def __init__(self, landing: Landing, store_root: str, withdrawn: ProcessedLog | None = None):
         super().__init__(landing, store_root)
@@ -182,12 +183,12 @@ class _SilverUpkeep(_IncrementalJob):
                  .join(self.withdrawn.read().select("file_id"), "file_id", "left_anti"))
         kept = latest_per_key(lines, (*self.keys, "bucket"), DELIVERY_ORDER, (self.value,))
         emptied = self.spark.createDataFrame([(b,) for b in buckets], "bucket int") if may_empty else None
-        replace_partitions(self.finished(kept).select(*self.silver_schema.fieldNames()), f"{self.root}/silver",
+        replace_partitions(self.finished(kept).select(*self.silver_schema.fieldNames()), f"{self.root}/{self.layer}",
                            "bucket", emptied)
 
     def silver(self) -> DataFrame:
         """The silver layer with its buckets."""
-        return read_or_empty(self.spark, f"{self.root}/silver", self.silver_schema).where(
+        return read_or_empty(self.spark, f"{self.root}/{self.layer}", self.silver_schema).where(
             F.col(self.keys[-1]).isNotNull())
 
     def table(self) -> DataFrame:
@@ -213,6 +214,24 @@ class SilverPricesIncremental(_SilverUpkeep):
         return silver_plans.fill_prices(kept)
 
 
+class SmoothedPricesIncremental(SilverPricesIncremental):
+    """Stored silver prices with their moving average ``price_ma`` over ``ma_rows`` rows.
+
+    The average is computed with the fill, over the same sorted series, and stored in the
+    same rows. Its layer has a folder of its own, ``smoothed``.
+    """
+
+    layer = "smoothed"
+
+    def __init__(self, landing: Landing, store_root: str, ma_rows: int):
+        super().__init__(landing, store_root)
+        self.ma_rows = ma_rows
+        self.silver_schema = StructType([*self.silver_schema.fields, StructField("price_ma", DoubleType())])
+
+    def finished(self, kept: DataFrame) -> DataFrame:
+        return gold_plans.smoothed_prices(super().finished(kept), self.ma_rows)
+
+
 class SilverInterestIncremental(_SilverUpkeep):
     """Stored silver interest kept current as interest files land."""
 

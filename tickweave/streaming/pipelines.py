@@ -30,12 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.functions.calendar import utc_midnight, week_start_sunday
 from tickweave.functions.compare import same_number
 from tickweave.operators.cleaning import latest_per_key
-from tickweave.operators.rolling import moving_avg_rows, resample
+from tickweave.operators.rolling import resample
 from tickweave.plans import incremental
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import PRICE_KEYS, SERIES_KEYS
 from tickweave.sinks.parquet import parquet_sink
-from tickweave.sinks.store import ProcessedLog, read_or_empty, remove_folder, replace_partitions
+from tickweave.sinks.store import ProcessedLog, read_or_empty, remove_folder
 from tickweave.sources.landing import Landing
 
 
@@ -100,19 +100,13 @@ class StreamingSilverPrices:
     def __init__(self, landing: Landing, store_root: str, ma_rows: int | None = None):
         self.landing = landing
         self.root = store_root.rstrip("/")
-        self.store = incremental.SilverPricesIncremental(landing, self.root)
-        self.ma_rows = ma_rows
-        self.smoothed_schema = T.StructType([*self.store.silver_schema.fields, T.StructField("price_ma", T.DoubleType())])
+        self.store = (incremental.SmoothedPricesIncremental(landing, self.root, ma_rows) if ma_rows
+                      else incremental.SilverPricesIncremental(landing, self.root))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold a batch of price lines in, and smooth the series of its buckets anew."""
-        if batch.isEmpty():
-            return
-        buckets = self.store.fold(batch).buckets
-        if self.ma_rows and buckets:
-            silver = self.store.silver().where(F.col("bucket").isin(buckets))
-            replace_partitions(moving_avg_rows(silver, SERIES_KEYS, "date", "price", self.ma_rows, "price_ma"),
-                               f"{self.root}/smoothed", "bucket")
+        """Fold a batch of price lines in."""
+        if not batch.isEmpty():
+            self.store.fold(batch)
 
     def start(self, folder: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -124,8 +118,8 @@ class StreamingSilverPrices:
         return self.store.table()
 
     def smoothed_table(self) -> DataFrame:
-        return read_or_empty(self.landing.spark, f"{self.root}/smoothed", self.smoothed_schema).select(
-            *PRICE_KEYS, "price", "price_ma")
+        """Silver prices with their moving average; for a store made with ``ma_rows``."""
+        return self.store.silver().select(*PRICE_KEYS, "price", "price_ma")
 
 
 class StreamingSilverInterest:
