@@ -255,3 +255,18 @@ def test_streamed_averages_are_stored_with_their_prices(spark, scratch):
     assert sorted((r["price"], r["price_ma"]) for r in job.smoothed_table().collect()) == [(10.0, 10.0), (20.0, 15.0), (30.0, 25.0)]
     assert sorted(r["price"] for r in job.table().collect()) == [10.0, 20.0, 30.0]
     assert folder_names(spark, f"{scratch}/store") == ["deliveries", "smoothed"]
+
+
+def test_large_partitions_are_written_in_small_tasks(spark, scratch, monkeypatch):
+    """A partition above the task size is split, and the session's own setting is kept."""
+    from pyspark.sql import functions as F
+    from tickweave import session
+    from tickweave.sinks.store import replace_partitions
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(session, "SMALL_TASK_BYTES", 50_000)
+    rows = spark.range(0, 200_000, 1, 8).withColumn("bucket", F.lit(1))
+    replace_partitions(rows, f"{scratch}/layer", "bucket")
+    stored = spark.read.parquet(f"{scratch}/layer")
+    assert stored.count() == 200_000 and stored.select(F.input_file_name()).distinct().count() > 1
+    assert spark.conf.get(setting) == before

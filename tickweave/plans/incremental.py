@@ -29,7 +29,7 @@ from tickweave.operators.cleaning import latest_per_key
 from tickweave.plans import gold as gold_plans
 from tickweave.plans import silver as silver_plans
 from tickweave.plans.silver import DELIVERY_ORDER, INTEREST_KEYS, PRICE_KEYS
-from tickweave.session import materialize
+from tickweave.session import materialize, small_tasks
 from tickweave.sinks.parquet import parquet_scan, parquet_sink
 from tickweave.sinks.store import ProcessedLog, hash_bucket, read_or_empty, remove_folder, replace_partitions
 from tickweave.sources.landing import Landing
@@ -164,8 +164,9 @@ class _SilverUpkeep(_IncrementalJob):
     def add(self, typed: DataFrame) -> Stored:
         """Like ``fold``, for lines that are typed already. Lines that come again change nothing."""
         path = f"{self.root}/deliveries/run=r{uuid.uuid4().hex[:12]}"
-        (typed.withColumn("bucket", hash_bucket("asset")).select(*self.line_schema.fieldNames())
-         .hint("rebalance", "bucket").sortWithinPartitions("bucket").write.parquet(path))
+        with small_tasks(typed.sparkSession):
+            (typed.withColumn("bucket", hash_bucket("asset")).select(*self.line_schema.fieldNames())
+             .hint("rebalance", "bucket").sortWithinPartitions("bucket").write.parquet(path))
         lines = self.spark.read.schema(self.line_schema).parquet(path)
         buckets = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
         self.rewrite(buckets)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickweave.session import few_listing_tasks
+from tickweave.session import few_listing_tasks, small_tasks
 
 #: Hash buckets of the assets in a layer; the same for the life of the layer.
 BUCKETS = 32
@@ -73,8 +73,9 @@ def replace_partitions(rows: DataFrame, path: str, column: str, emptied: DataFra
         rows = rows.unionByName(emptied.select(column), allowMissingColumns=True)
     dealt = (rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column) if many_small
              else rows.hint("rebalance", column))
-    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    with small_tasks(rows.sparkSession):
+        (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
 
 
 PROCESSED_SCHEMA = T.StructType([
